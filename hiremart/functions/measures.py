@@ -41,10 +41,8 @@ class Measure:
 
 POSTINGS = Measure("postings", "1")
 JOBS = Measure("jobs", OPENINGS)
-SALARY = (
-    Measure("half_cents", HALF_CENTS),
-    Measure("n_salaried", "IF(min_salary IS NULL OR max_salary IS NULL, 0, 1)"),
-)
+N_SALARIED = Measure("n_salaried", "IF(min_salary IS NULL OR max_salary IS NULL, 0, 1)")
+SALARY = (Measure("half_cents", HALF_CENTS), N_SALARIED)
 
 
 def pay() -> Column:

@@ -97,9 +97,14 @@ def valid_rows(feed: DataFrame) -> DataFrame:
     return checked_rows(feed).where("is_valid").select(*CLEAN_COLUMNS)
 
 
+def invalid_rows(feed: DataFrame) -> DataFrame:
+    """Every invalid row exactly as delivered, with the ``rules`` that it breaks."""
+    return checked_rows(feed).where("NOT is_valid").select("delivered.*", "rules")
+
+
 def rejected_rows(feed: DataFrame) -> DataFrame:
-    """Each invalid version once, exactly as delivered, with the ``rules`` that it breaks."""
-    return without_repeats(checked_rows(feed).where("NOT is_valid").select("delivered.*", "rules"))
+    """What goes into quarantine: ``invalid_rows`` without repeats."""
+    return without_repeats(invalid_rows(feed))
 
 
 def _newest_per(rows: DataFrame, key: str) -> DataFrame:

@@ -60,6 +60,10 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         return self.tables[name].read(self.spark)
 
+    def attachment(self, name: str) -> str:
+        """The path that ``Draft.attach`` gave out under ``name``."""
+        return f"{self.root}/{self.notes[name].removeprefix('./')}"
+
 
 def _manifest_path(root: str, version: int) -> str:
     return f"{root}/{MANIFESTS}/{version:08d}.json"
@@ -155,6 +159,12 @@ class Draft:
         self.tables[name] = replace(self.tables[name], parts=earlier + self.tables[name].parts)
         return added
 
+    def attach(self, name: str) -> str:
+        """A path at which to save something that isn't a table, such as a fitted model."""
+        path = f"{self._folder}/{name}"
+        self.notes[name] = self._relative(path)
+        return path
+
     def commit(self) -> Snapshot:
         """Publish the draft. Raises FileExistsError if another job published in the meantime."""
         self.write_all(dict(self._unwritten))
