@@ -9,3 +9,8 @@ def names_where(conditions: Mapping[str, str]) -> str:
     """SQL for the sorted array of the names whose SQL condition is true; null isn't true."""
     names = (f"IF({condition}, '{name}', NULL)" for name, condition in sorted(conditions.items()))
     return f"array_except(CAST(array({', '.join(names)}) AS array<string>), array(NULL))"
+
+
+def any_of(conditions: Mapping[str, str]) -> str:
+    """SQL for whether ``names_where`` would name anything, without building the array."""
+    return f"coalesce({' OR '.join(f'({condition})' for condition in conditions.values())}, false)"

@@ -13,9 +13,15 @@ from hiremart.schema import MONEY
 PADDING = r" \t\r\n"
 
 
+def is_blank(text: str) -> str:
+    """Whether the text is empty or all padding."""
+    # Padding sorts before '!', so one cheap comparison settles nearly every value.
+    return f"({text} < '!' AND btrim({text}, '{PADDING}') = '')"
+
+
 def cleaned(text: str) -> str:
     """The text without outer padding; null if nothing is left. Case is kept."""
-    return f"nullif(btrim({text}, '{PADDING}'), '')"
+    return f"IF({is_blank(text)}, NULL, btrim({text}, '{PADDING}'))"
 
 
 def _matching(text: str, pattern: str) -> str:
@@ -33,9 +39,9 @@ def as_money(text: str) -> str:
     return f"try_cast({_matching(text, '[+-]?[0-9]++(?:[.][0-9]++)?')} AS {MONEY})"
 
 
-def digit_run(text: str, index: int) -> str:
-    """The run of ASCII digits at ``index``, counted from 0; null if the text has fewer."""
-    return f"get(regexp_extract_all({text}, '[0-9]+', 0), {index})"
+def digit_runs(text: str) -> str:
+    """The runs of ASCII digits in the text, in order."""
+    return f"regexp_extract_all({text}, '[0-9]+', 0)"
 
 
 def comma_entries(text: str) -> str:

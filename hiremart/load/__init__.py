@@ -4,3 +4,59 @@
 returns. Jobs that take a warehouse look for the feed in the warehouse's folder unless given one.
 Jobs that write publish a snapshot under ``output_dir`` and never change their input.
 """
+
+from hiremart.load.dimensions import (
+    build_dim_benefit,
+    build_dim_company,
+    build_dim_experience,
+    build_dim_job,
+    build_dim_location,
+    build_dim_portal,
+    build_dim_preference,
+    build_dim_qualification,
+    build_dim_skill,
+    build_dim_time,
+    build_dim_work_type,
+    extend_dim_job,
+    extend_name_dimensions,
+    upsert_dim_company,
+)
+from hiremart.load.exchange import ingest_posting_files
+from hiremart.load.facts import (
+    build_benefit_bridge,
+    build_fact,
+    build_skill_bridge,
+    derive_measures,
+)
+from hiremart.load.keys import assign_posting_keys
+from hiremart.load.merge import append_new_postings, build_warehouse, upsert_postings
+from hiremart.load.preview import refresh_salary_report
+from hiremart.load.strict import load_batches_strict
+
+__all__ = [
+    "append_new_postings",
+    "assign_posting_keys",
+    "build_benefit_bridge",
+    "build_dim_benefit",
+    "build_dim_company",
+    "build_dim_experience",
+    "build_dim_job",
+    "build_dim_location",
+    "build_dim_portal",
+    "build_dim_preference",
+    "build_dim_qualification",
+    "build_dim_skill",
+    "build_dim_time",
+    "build_dim_work_type",
+    "build_fact",
+    "build_skill_bridge",
+    "build_warehouse",
+    "derive_measures",
+    "extend_dim_job",
+    "extend_name_dimensions",
+    "ingest_posting_files",
+    "load_batches_strict",
+    "refresh_salary_report",
+    "upsert_dim_company",
+    "upsert_postings",
+]

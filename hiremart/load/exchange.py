@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremart.functions.text import cleaned
+from hiremart.functions.text import cleaned, list_entries
 from hiremart.operators.frames import union_all
-from hiremart.plans.feed import clean_rows
+from hiremart.plans.feed import typed_rows
 from hiremart.session import run_together
 from hiremart.sources.feed import FILE_FORMATS, FeedLike, open_feed, read_postings, write_postings
 from hiremart.sources.scratch import output_folder
@@ -30,16 +30,15 @@ def ingest_posting_files(
 
     def round_trip(file_format: str) -> DataFrame:
         write_postings(postings, f"{export}/{file_format}", file_format)
-        return clean_rows(read_postings(spark, f"{export}/{file_format}", file_format)).selectExpr(
+        rows = typed_rows(read_postings(spark, f"{export}/{file_format}", file_format))
+        return rows.selectExpr(
             f"'{file_format}' AS file_format",
             "feed_id",
             "source_job_id",
-            "company_name",
-            "job_title",
-            f"{cleaned('delivered.skills')} AS skills",
+            *(f"{cleaned(name)} AS {name}" for name in ("company_name", "job_title", "skills")),
             "posting_date",
             "min_salary",
-            "size(benefits) AS benefit_count",
+            f"size({list_entries('benefits')}) AS benefit_count",
         )
 
     rows = union_all(run_together(spark, [partial(round_trip, name) for name in FILE_FORMATS]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hiremart.functions.rules import names_where
 from hiremart.operators.first_come import refused_claimants
 from hiremart.operators.joins import lookup
-from hiremart.plans.feed import CLEAN_COLUMNS, checked_rows, without_repeats
+from hiremart.plans.feed import as_delivered, checked_rows, clean, typed_rows, without_repeats
 from hiremart.sources.feed import FeedLike, feed_for
 from hiremart.sources.scratch import materialize
 from hiremart.sources.snapshots import Draft
@@ -81,16 +81,16 @@ def load_batches_strict(
 
     def rows_that_were(outcome: str) -> DataFrame:
         chosen = batches.where(F.col("status") == outcome).select("batch_id")
-        return without_repeats(attach(checked_rows(rows), chosen, ["batch_id"], "left_semi"))
+        return typed_rows(without_repeats(attach(rows, chosen, ["batch_id"], "left_semi")))
 
     claim = ["batch_id", "source_job_id"]
     conflicts = claims.where("size(conflicts) > 0").select(*claim, "conflicts")
-    refused = attach(rows_that_were("refused"), conflicts, claim, "left")
+    refused = attach(as_delivered(rows_that_were("refused")), conflicts, claim, "left")
     reasons = "concat(rules, coalesce(conflicts, array())) AS reasons"
     draft.write_all(
         {
-            "loaded_rows": rows_that_were("loaded").select(*CLEAN_COLUMNS),
-            "refused_rows": refused.selectExpr("delivered.*", reasons),
+            "loaded_rows": clean(rows_that_were("loaded")),
+            "refused_rows": refused.selectExpr(*rows.columns, reasons),
         }
     )
     draft.commit()

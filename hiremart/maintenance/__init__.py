@@ -2,3 +2,13 @@
 
 Each job publishes a new snapshot under ``output_dir``. The files it read stay as they are.
 """
+
+from hiremart.maintenance.deletes import delete_members_restrict, delete_postings_cascade
+from hiremart.maintenance.layout import cluster_warehouse, publish_warehouse_snapshot
+
+__all__ = [
+    "cluster_warehouse",
+    "delete_members_restrict",
+    "delete_postings_cascade",
+    "publish_warehouse_snapshot",
+]

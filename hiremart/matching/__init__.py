@@ -3,3 +3,14 @@
 ``requests`` is a DataFrame or a Parquet path, by default recruit_requests.parquet in the
 warehouse's folder.
 """
+
+from hiremart.matching.groups import similar_posting_groups
+from hiremart.matching.recommend import recommend_markets
+from hiremart.matching.similar import similar_postings, similar_postings_all
+
+__all__ = [
+    "recommend_markets",
+    "similar_posting_groups",
+    "similar_postings",
+    "similar_postings_all",
+]

@@ -7,49 +7,37 @@ with the highest feed_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hiremart.functions import text
-from hiremart.functions.rules import names_where
+from hiremart.functions.rules import any_of, names_where
 from hiremart.schema import DIM_EXPERIENCE, DIM_LOCATION, DIM_TIME, FACT, POSTING_FEED
 
-_YEARS = {"min_years": 0, "max_years": 1}
-
-# Every column of a clean row, as SQL over a delivered row.
-_CLEAN_VALUES = {
-    name: text.cleaned(name) if sql_type == "string" else name
-    for name, sql_type in POSTING_FEED.columns.items()
-} | {
+# The text columns that get another type, and the SQL that gives it to them.
+_TYPED = {
     "posting_date": text.as_date("posting_date"),
     "min_salary": text.as_money("min_salary"),
     "max_salary": text.as_money("max_salary"),
-    "skills": text.comma_entries("skills"),
-    "benefits": text.list_entries("benefits"),
-    **{
-        name: f"try_cast({text.digit_run('experience_text', index)} AS int)"
-        for name, index in _YEARS.items()
-    },
 }
 
-CLEAN_COLUMNS = tuple(_CLEAN_VALUES)
+# These are the first and the second number in experience_text.
+_YEARS = ("min_years", "max_years")
 
+# The other columns that cleaning changes.
+_CLEANED = {
+    name: text.cleaned(name)
+    for name, sql_type in POSTING_FEED.columns.items()
+    if sql_type == "string" and name not in _TYPED
+} | {"skills": text.comma_entries("skills"), "benefits": text.list_entries("benefits")}
 
-def _given(name: str) -> str:
-    """SQL for a delivered value after cleaning, but before it has its type."""
-    is_text = POSTING_FEED.columns[name] == "string"
-    return text.cleaned(f"delivered.{name}") if is_text else f"delivered.{name}"
-
+# Where ``typed_rows`` keeps each value as it was delivered.
+DELIVERED = {name: f"raw_{name}" if name in _TYPED else name for name in POSTING_FEED.columns}
 
 # A value is mistyped if it was given and yet has no typed form.
 MISTYPED = {
-    **{
-        name: f"{name} IS NULL AND {_given(name)} IS NOT NULL"
-        for name in ("posting_date", "min_salary", "max_salary")
-    },
+    **{name: f"{name} IS NULL AND NOT {text.is_blank(DELIVERED[name])}" for name in _TYPED},
     "experience_text": " OR ".join(
-        f"{name} IS NULL AND {text.digit_run('experience_text', index)} IS NOT NULL"
-        for name, index in _YEARS.items()
+        f"{name} IS NULL AND size(numbers) > {index}" for index, name in enumerate(_YEARS)
     ),
 }
 
@@ -61,50 +49,48 @@ _RANGES = {
     **{name: FACT.ranges[name] for name in ("min_salary", "max_salary", "job_count")},
 }
 
-# Each rule's name, and the SQL condition under which a row breaks it.
+
+def _is_missing(name: str) -> str:
+    value, is_text = DELIVERED[name], POSTING_FEED.columns[name] == "string"
+    return f"{value} IS NULL OR {text.is_blank(value)}" if is_text else f"{value} IS NULL"
+
+
+# Each rule's name, and the SQL condition under which one of ``typed_rows`` breaks it.
 RULES = {
-    **{
-        f"missing_{name}": f"{name} IS NULL AND {_given(name)} IS NULL"
-        for name in POSTING_FEED.required
-    },
+    **{f"missing_{name}": _is_missing(name) for name in POSTING_FEED.required},
     **{f"type_{name}": condition for name, condition in MISTYPED.items()},
     **{f"range_{name}": f"NOT ({predicate})" for name, predicate in _RANGES.items()},
 }
 
 
-def clean_rows(feed: DataFrame) -> DataFrame:
-    """Every row cleaned and typed, with the untouched row in the struct ``delivered``."""
-    return feed.selectExpr(
-        *(f"{value} AS {name}" for name, value in _CLEAN_VALUES.items()),
-        "struct(*) AS delivered",
+def typed_rows(feed: DataFrame) -> DataFrame:
+    """Every row with its date, salaries and years typed, or null where they don't fit."""
+    parsed = feed.selectExpr(
+        *(f"{name} AS {kept_as}" for name, kept_as in DELIVERED.items()),
+        *(f"{value} AS {name}" for name, value in _TYPED.items()),
+        f"{text.digit_runs('experience_text')} AS numbers",
     )
+    years = (f"try_cast(get(numbers, {i}) AS int) AS {name}" for i, name in enumerate(_YEARS))
+    return parsed.selectExpr("*", *years, "year(posting_date) AS year")
 
 
 def checked_rows(feed: DataFrame) -> DataFrame:
-    """``clean_rows`` with ``rules``, the sorted names of the rules broken, and ``is_valid``."""
-    return (
-        clean_rows(feed)
-        .selectExpr("*", "year(posting_date) AS year")
-        # The verdict comes out of a generator so that Catalyst can't push filters on it down to
-        # the scan, where every rule would parse its operands again.
-        .selectExpr("*", f"explode(array({names_where(RULES)})) AS rules")
-        .selectExpr(*CLEAN_COLUMNS, "delivered", "rules", "size(rules) = 0 AS is_valid")
-    )
-
-
-def valid_rows(feed: DataFrame) -> DataFrame:
-    """The clean form of every valid row, with repeats and superseded versions."""
-    return checked_rows(feed).where("is_valid").select(*CLEAN_COLUMNS)
+    """``typed_rows`` with ``is_valid``, ready for ``clean`` or ``as_delivered``."""
+    # The verdict comes out of a generator so that Catalyst can't push a filter on it below the
+    # typing, where each rule would parse its operands again.
+    return typed_rows(feed).selectExpr("*", f"explode(array(NOT {any_of(RULES)})) AS is_valid")
 
 
-def invalid_rows(feed: DataFrame) -> DataFrame:
-    """Every invalid row exactly as delivered, with the ``rules`` that it breaks."""
-    return checked_rows(feed).where("NOT is_valid").select("delivered.*", "rules")
+def clean(rows: DataFrame, *extra: str) -> DataFrame:
+    """Typed ``rows`` with their text cleaned and their lists as arrays of distinct entries."""
+    values = (f"{_CLEANED.get(name, name)} AS {name}" for name in POSTING_FEED.columns)
+    return rows.selectExpr(*values, *_YEARS, *extra)
 
 
-def rejected_rows(feed: DataFrame) -> DataFrame:
-    """What goes into quarantine: ``invalid_rows`` without repeats."""
-    return without_repeats(invalid_rows(feed))
+def as_delivered(rows: DataFrame) -> DataFrame:
+    """Typed ``rows`` exactly as they were delivered, with the sorted ``rules`` that they break."""
+    values = (f"{kept_as} AS {name}" for name, kept_as in DELIVERED.items())
+    return rows.selectExpr(*values, f"{names_where(RULES)} AS rules")
 
 
 def _newest_per(rows: DataFrame, key: str) -> DataFrame:
@@ -113,8 +99,8 @@ def _newest_per(rows: DataFrame, key: str) -> DataFrame:
     Spark applies the limit of one row per key in every map task before it shuffles, so a key
     with any number of versions or repeats reaches its reducer as one row per task.
     """
-    newest_first = Window.partitionBy(key).orderBy(F.desc("feed_id"))
-    return rows.withColumn("_nth", F.row_number().over(newest_first)).where("_nth = 1").drop("_nth")
+    nth = f"row_number() OVER (PARTITION BY {key} ORDER BY feed_id DESC) AS nth"
+    return rows.selectExpr("*", nth).where("nth = 1").drop("nth")
 
 
 def without_repeats(rows: DataFrame) -> DataFrame:
@@ -127,9 +113,24 @@ def newest_versions(rows: DataFrame) -> DataFrame:
     return _newest_per(rows, "source_job_id")
 
 
+def valid_rows(feed: DataFrame) -> DataFrame:
+    """The clean form of every valid row, with repeats and superseded versions."""
+    return clean(checked_rows(feed).where("is_valid"))
+
+
+def invalid_rows(feed: DataFrame) -> DataFrame:
+    """Every invalid row as it was delivered, with the ``rules`` that it breaks."""
+    return as_delivered(checked_rows(feed).where("NOT is_valid"))
+
+
+def rejected_rows(feed: DataFrame) -> DataFrame:
+    """What goes into quarantine: ``invalid_rows`` without repeats."""
+    return as_delivered(without_repeats(checked_rows(feed).where("NOT is_valid")))
+
+
 def current_versions(feed: DataFrame) -> DataFrame:
-    """One clean row per posting: its valid version with the highest feed_id."""
-    return newest_versions(valid_rows(feed))
+    """One clean row per posting. Only the versions that are kept are cleaned."""
+    return clean(newest_versions(checked_rows(feed).where("is_valid")))
 
 
 def with_link_counts(versions: DataFrame) -> DataFrame:

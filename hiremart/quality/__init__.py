@@ -1 +1,25 @@
 """Checking a feed or a stored warehouse against the rules that ``hiremart.schema`` declares."""
+
+from hiremart.quality.consistency import audit_consistency
+from hiremart.quality.constraints import (
+    check_references,
+    check_warehouse_ranges,
+    validate_warehouse,
+)
+from hiremart.quality.feed import (
+    check_feed_required,
+    check_feed_types,
+    check_feed_unique_keys,
+    quarantine_feed_rows,
+)
+
+__all__ = [
+    "audit_consistency",
+    "check_feed_required",
+    "check_feed_types",
+    "check_feed_unique_keys",
+    "check_references",
+    "check_warehouse_ranges",
+    "quarantine_feed_rows",
+    "validate_warehouse",
+]

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremart.functions.rules import names_where
+from hiremart.functions.rules import any_of, names_where
 from hiremart.operators.frames import stack_tables, union_all
 from hiremart.operators.joins import is_small, lookup
 from hiremart.schema import BRIDGES, FACT, FOREIGN_KEYS, ForeignKey, Table
@@ -105,7 +105,7 @@ def _violations(wh: Warehouse, table: Table, repeated_keys: Sequence[Key]) -> Da
         for rule_class, conditions in classes.items()
         for name, condition in conditions.items()
     }
-    return rows.where(" OR ".join(f"({condition})" for condition in rules.values())).selectExpr(
+    return rows.where(any_of(rules)).selectExpr(
         f"'{table.name}' AS table_name",
         f"to_json(struct({', '.join(table.primary_key)})) AS row_key",
         f"{names_where(rules)} AS rules",
@@ -157,7 +157,7 @@ def check_warehouse_ranges(spark: SparkSession, warehouse: WarehouseLike) -> Dat
     wh = open_warehouse(spark, warehouse)
     return union_all(
         wh.table(table)
-        .where(" OR ".join(_range_rules(table).values()))
+        .where(any_of(_range_rules(table)))
         .selectExpr(
             f"'{table.name}' AS table_name",
             f"{table.id} AS row_id",
@@ -178,7 +178,7 @@ def check_references(spark: SparkSession, warehouse: WarehouseLike) -> DataFrame
     def orphans(table: Table, member_id: str) -> DataFrame:
         rows, broken = _with_orphan_flags(wh, table)
         return (
-            rows.where(" OR ".join(broken.values()))
+            rows.where(any_of(broken))
             .selectExpr("*", f"explode({names_where(broken)}) AS constraint_name")
             .selectExpr("constraint_name", "fact_job_id", f"{member_id} AS member_id")
         )

@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.rules import names_where
-from hiremart.functions.text import cleaned
+from hiremart.functions.text import cleaned, is_blank
 from hiremart.operators.frames import union_all
-from hiremart.plans.feed import MISTYPED, clean_rows, rejected_rows, valid_rows, without_repeats
+from hiremart.plans.feed import (
+    DELIVERED,
+    MISTYPED,
+    checked_rows,
+    clean,
+    rejected_rows,
+    typed_rows,
+    without_repeats,
+)
 from hiremart.schema import DIM_COMPANY, DIM_LOCATION, FACT, POSTING_FEED, Table
 from hiremart.sources.feed import FeedLike, open_feed
 from hiremart.sources.snapshots import Draft
@@ -26,18 +34,17 @@ def quarantine_feed_rows(
     """
     rows = open_feed(spark, feed)
     draft = Draft.continuing(spark, output_dir)
-    draft.write_all(
-        {"valid_rows": without_repeats(valid_rows(rows)), "rejected_rows": rejected_rows(rows)}
-    )
+    valid = clean(without_repeats(checked_rows(rows).where("is_valid")))
+    draft.write_all({"valid_rows": valid, "rejected_rows": rejected_rows(rows)})
     return draft.commit().read("rejected_rows").select("feed_id", "source_job_id", "rules")
 
 
 def check_feed_types(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """Every date, salary and number of years that doesn't fit its type, with its ``raw_value``."""
-    values = " ".join(f"WHEN '{name}' THEN delivered.{name}" for name in MISTYPED)
+    values = " ".join(f"WHEN '{name}' THEN {DELIVERED[name]}" for name in MISTYPED)
     return (
-        clean_rows(open_feed(spark, feed))
-        .selectExpr("feed_id", "delivered", f"explode({names_where(MISTYPED)}) AS column_name")
+        typed_rows(open_feed(spark, feed))
+        .selectExpr("*", f"explode({names_where(MISTYPED)}) AS column_name")
         .selectExpr("feed_id", "column_name", f"CASE column_name {values} END AS raw_value")
         .distinct()
     )
@@ -47,11 +54,7 @@ def check_feed_required(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """Per portal and required column: the portal's rows, and in how many it is null or blank."""
     required = POSTING_FEED.required
     null = {name: f"{name} IS NULL" for name in required}
-    blank = {
-        name: f"{name} IS NOT NULL AND {cleaned(name)} IS NULL"
-        for name in required
-        if POSTING_FEED.columns[name] == "string"
-    }
+    blank = {name: is_blank(name) for name in required if POSTING_FEED.columns[name] == "string"}
     versions = open_feed(spark, feed).selectExpr(
         "feed_id",
         f"{cleaned('portal_name')} AS portal_name",
@@ -93,7 +96,7 @@ def check_feed_unique_keys(spark: SparkSession, feed: FeedLike) -> DataFrame:
 
     Inserted as they are, these would break the warehouse's unique keys; a load keeps the latest.
     """
-    rows = clean_rows(open_feed(spark, feed))
+    rows = clean(typed_rows(open_feed(spark, feed)))
     return union_all(
         [
             _conflicting_keys(rows, FACT, ["feed_id"]),

@@ -23,13 +23,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# PySpark otherwise records a call site for every Column, which triples the time to build a plan.
+_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def get_session(
     app_name: str = "hiremart", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with ``settings``, plus the recommended ones that nobody has set."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
-    spark = builder.getOrCreate()
+    at_start = _STARTUP_SETTINGS | dict(settings or {})
+    spark = SparkSession.builder.appName(app_name).config(map=at_start).getOrCreate()
     for name, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -5,3 +5,17 @@ hasn't seen, and returns its table. Run it again with the same ``output_dir`` to
 files or to resume after a stop. There is no watermark: a correction may come years late, and the
 result is the same however the rows are ordered or split into files.
 """
+
+from hiremart.streaming.monitors import (
+    stream_feed_quality,
+    stream_hiring_by_country,
+    stream_skill_demand,
+)
+from hiremart.streaming.postings import stream_upsert_postings
+
+__all__ = [
+    "stream_feed_quality",
+    "stream_hiring_by_country",
+    "stream_skill_demand",
+    "stream_upsert_postings",
+]
