@@ -13,10 +13,19 @@ GRAINS = tuple(_MONTHS)
 CALENDAR_FIELDS = {field: f"{field}(full_date)" for field in ("day", *GRAINS)}
 
 
-def months_in(grain: str) -> int:
-    if grain not in _MONTHS:
+def _checked(grain: str) -> str:
+    if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
-    return _MONTHS[grain]
+    return grain
+
+
+def months_in(grain: str) -> int:
+    return _MONTHS[_checked(grain)]
+
+
+def period_of(day: str, grain: str) -> str:
+    """SQL for the period that holds ``day``."""
+    return f"trunc({day}, '{_checked(grain)}')"
 
 
 def shift_period(period: Column | str, grain: str, steps: int) -> Column:

@@ -30,7 +30,7 @@ from hiremart.load.facts import (
 )
 from hiremart.load.keys import assign_posting_keys
 from hiremart.load.merge import append_new_postings, build_warehouse, upsert_postings
-from hiremart.load.preview import refresh_salary_report
+from hiremart.load.preview import preview_corrections, refresh_salary_report
 from hiremart.load.strict import load_batches_strict
 
 __all__ = [
@@ -56,6 +56,7 @@ __all__ = [
     "extend_name_dimensions",
     "ingest_posting_files",
     "load_batches_strict",
+    "preview_corrections",
     "refresh_salary_report",
     "upsert_dim_company",
     "upsert_postings",

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from hiremart.load.members import (
     EXPERIENCE_BANDS,
+    first_members,
     new_members,
     overwritten_members,
+    resolved_members,
     used_experience,
-    used_labels,
     used_members,
 )
 from hiremart.operators.frames import union_all
@@ -31,21 +32,13 @@ from hiremart.schema import (
     NAME_DIMENSIONS,
     Table,
 )
-from hiremart.session import run_together
 from hiremart.sources.feed import FeedLike, feed_for, open_feed
-from hiremart.sources.scratch import materialize
 from hiremart.sources.warehouse import HIGHEST_IDS, Warehouse, WarehouseLike, open_warehouse
 
 
 def _build(spark: SparkSession, feed: FeedLike, table: Table) -> DataFrame:
     used = used_members(current_versions(open_feed(spark, feed)), table)
-    return new_members(table, used, stored=None, after=0)
-
-
-def _build_names(spark: SparkSession, feed: FeedLike, kind: str) -> DataFrame:
-    used = used_labels(current_versions(open_feed(spark, feed)), [kind])
-    names = used.withColumnRenamed("label_name", f"{kind}_name")
-    return new_members(NAME_DIMENSIONS[kind], names, stored=None, after=0)
+    return first_members(table, used).select(*table.columns)
 
 
 def build_dim_time(spark: SparkSession, feed: FeedLike) -> DataFrame:
@@ -78,53 +71,46 @@ def build_dim_experience(
     the least min_years that belongs to it.
     """
     used = used_experience(current_versions(open_feed(spark, feed)), bands)
-    members = new_members(DIM_EXPERIENCE, used, stored=None, after=0)
+    members = first_members(DIM_EXPERIENCE, used)
     return members.select("experience_text", "experience_id", *DIM_EXPERIENCE.attributes)
 
 
 def build_dim_qualification(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """One member per required qualification."""
-    return _build_names(spark, feed, "qualification")
+    return _build(spark, feed, NAME_DIMENSIONS["qualification"])
 
 
 def build_dim_work_type(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """One member per work type."""
-    return _build_names(spark, feed, "work_type")
+    return _build(spark, feed, NAME_DIMENSIONS["work_type"])
 
 
 def build_dim_preference(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """One member per stated gender preference."""
-    return _build_names(spark, feed, "preference")
+    return _build(spark, feed, NAME_DIMENSIONS["preference"])
 
 
 def build_dim_portal(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """One member per job portal."""
-    return _build_names(spark, feed, "portal")
+    return _build(spark, feed, NAME_DIMENSIONS["portal"])
 
 
 def build_dim_skill(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """One member per entry of the postings' comma-separated skills."""
-    return _build_names(spark, feed, "skill")
+    return _build(spark, feed, NAME_DIMENSIONS["skill"])
 
 
 def build_dim_benefit(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """One member per element of the postings' benefit lists."""
-    return _build_names(spark, feed, "benefit")
+    return _build(spark, feed, NAME_DIMENSIONS["benefit"])
 
 
-def _used_and_new(
-    wh: Warehouse, feed: FeedLike | None, table: Table
-) -> tuple[DataFrame, DataFrame]:
-    """The members that a feed uses, and those of them that the stored dimension lacks."""
+def _resolve(wh: Warehouse, feed: FeedLike | None, table: Table) -> DataFrame:
+    """The members that a feed uses, with their stored ids or with new ones."""
     stored = wh.table(table)
-    used, highest = run_together(
-        wh.spark,
-        [
-            lambda: materialize(used_members(current_versions(feed_for(wh, feed)), table)),
-            lambda: wh.highest_ids.get(table.name) or stored.agg(F.max(table.id)).first()[0] or 0,
-        ],
-    )
-    return used, new_members(table, used, stored, highest)
+    highest = wh.highest_ids.get(table.name) or stored.agg(F.max(table.id)).first()[0] or 0
+    used = used_members(current_versions(feed_for(wh, feed)), table)
+    return resolved_members(table, used, stored, highest)
 
 
 def _publish(wh: Warehouse, table: Table, members: DataFrame, output_dir: str | None) -> None:
@@ -141,11 +127,11 @@ def _extend(
     wh: Warehouse, feed: FeedLike | None, table: Table, output_dir: str | None
 ) -> DataFrame:
     """Publish a dimension with a feed's new members; list each key's ids and its postings."""
-    used, new = _used_and_new(wh, feed, table)
+    resolved = _resolve(wh, feed, table)
     stored = wh.table(table).withColumn("stored_id", F.col(table.id))
-    _publish(wh, table, union_all([stored, new]), output_dir)
+    _publish(wh, table, union_all([stored, new_members(table, resolved)]), output_dir)
     return (
-        union_all([stored, new, used])
+        union_all([stored, resolved])
         .groupBy(*table.natural_key)
         .agg(
             F.min("stored_id").alias("stored_id"),
@@ -166,8 +152,9 @@ def upsert_dim_company(
     Returns every company with its ``action``: inserted, updated or unchanged. Stored ids stay.
     """
     wh = open_warehouse(spark, warehouse)
-    used, new = _used_and_new(wh, feed, DIM_COMPANY)
-    companies = union_all([overwritten_members(DIM_COMPANY, used, wh.table(DIM_COMPANY)), new])
+    resolved = _resolve(wh, feed, DIM_COMPANY)
+    stored = overwritten_members(DIM_COMPANY, resolved, wh.table(DIM_COMPANY))
+    companies = union_all([stored, new_members(DIM_COMPANY, resolved)])
     _publish(wh, DIM_COMPANY, companies, output_dir)
     action = "IF(is_changed IS NULL, 'inserted', IF(is_changed, 'updated', 'unchanged')) AS action"
     return companies.selectExpr("company_name", "company_id", *DIM_COMPANY.attributes, action)

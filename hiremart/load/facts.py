@@ -2,58 +2,62 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremart.load.members import member_ids, member_key, new_members, used_labels, used_members
+from hiremart.load.members import first_members, member_key, used_members
 from hiremart.operators.joins import lookup
 from hiremart.operators.numbering import number_rows
 from hiremart.plans.feed import current_versions, with_link_counts
-from hiremart.schema import (
-    DESCRIBED_DIMENSIONS,
-    DIM_LABEL,
-    DIM_TIME,
-    DIMENSIONS,
-    FACT,
-    LABEL_KINDS,
-    POSTING_DIMENSIONS,
-    POSTING_LABEL_KINDS,
-)
+from hiremart.schema import DIMENSIONS, FACT, POSTING_DIMENSIONS
+from hiremart.session import run_together
 from hiremart.sources.feed import FeedLike, open_feed
-from hiremart.sources.warehouse import Warehouse, labels_of_kind
 
 MEASURES = ("min_salary", "max_salary", "skill_count", "benefit_count", "job_count")
 
 
-def _with_id(wh: Warehouse, rows: DataFrame, dimension: str, source: DataFrame) -> DataFrame:
-    """``rows``, which derive from ``source``, with the id of their member of ``dimension``."""
+def _feed_key(dimension: str) -> tuple[str, ...]:
+    """The feed's columns that name a member of ``dimension``."""
+    return ("posting_date",) if dimension == "time" else DIMENSIONS[dimension].natural_key
+
+
+def _with_id(rows: DataFrame, dimension: str, members: DataFrame, source: DataFrame) -> DataFrame:
+    """``rows``, which derive from ``source``, with the id of their one of ``members``."""
     table = DIMENSIONS[dimension]
-    is_label = dimension in LABEL_KINDS
-    members = labels_of_kind(wh.table(DIM_LABEL), dimension) if is_label else wh.table(table)
-    key = member_key(["posting_date"] if table is DIM_TIME else table.natural_key)
-    return lookup(
-        rows.select("*", key),
-        member_ids(table, members),
-        "member",
-        spread_by=["fact_job_id"],
-        sample_from=source.select(key),
-    ).drop("member")
-
-
-def fact_rows(wh: Warehouse, postings: DataFrame) -> DataFrame:
-    """Numbered ``postings`` with their link counts and nine ids; ``wh`` has all their members."""
-    rows = with_link_counts(postings)
+    ids = members.select(member_key(table.natural_key), table.id)
+    key = member_key(_feed_key(dimension))
+    keyed, keys = rows.select("*", key), source.select(key)
+    return lookup(keyed, ids, "member", spread_by=["fact_job_id"], sample_from=keys).drop("member")
+
+
+def fact_rows(postings: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
+    """Numbered ``postings`` with the ids of their nine members.
+
+    ``members`` has, for each dimension, those that the postings use. For an increment that is few
+    enough to broadcast, however large the stored dimension is.
+    """
+    rows = postings
     for dimension in POSTING_DIMENSIONS:
-        rows = _with_id(wh, rows, dimension, postings)
+        rows = _with_id(rows, dimension, members[dimension], postings)
     return rows
 
 
-def link_rows(wh: Warehouse, postings: DataFrame, kind: str) -> DataFrame:
+def link_rows(postings: DataFrame, kind: str, members: DataFrame) -> DataFrame:
     """One row per numbered posting and skill or benefit, with the names and ids of both."""
     entries = postings.select(
         "source_job_id", F.explode(f"{kind}s").alias(f"{kind}_name"), "fact_job_id"
     )
-    return _with_id(wh, entries, kind, entries)
+    return _with_id(entries, kind, members, entries)
+
+
+def _first_ids(postings: DataFrame, dimension: str) -> DataFrame:
+    """The natural keys that ``postings`` use, with the ids that a first load gives them."""
+    table = DIMENSIONS[dimension]
+    keys = postings.select(*_feed_key(dimension)).toDF(*table.natural_key).distinct()
+    return first_members(table, keys)
 
 
 def derive_measures(spark: SparkSession, feed: FeedLike) -> DataFrame:
@@ -67,20 +71,20 @@ def derive_measures(spark: SparkSession, feed: FeedLike) -> DataFrame:
 
 def build_fact(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """The fact of a first load: per posting, its id, its nine members' ids and its measures."""
-    versions = current_versions(open_feed(spark, feed))
-    postings = number_rows(versions, ["source_job_id"], "fact_job_id")
-    used = {table: used_members(postings, table) for table in DESCRIBED_DIMENSIONS.values()}
-    used[DIM_LABEL] = used_labels(postings, POSTING_LABEL_KINDS)
-    members = {table.name: new_members(table, used[table], stored=None, after=0) for table in used}
-    fact = fact_rows(Warehouse(spark, members), postings)
+    versions = with_link_counts(current_versions(open_feed(spark, feed)))
+    keys = [name for dimension in POSTING_DIMENSIONS for name in _feed_key(dimension)]
+    postings = versions.select("source_job_id", *keys, *MEASURES)
+    postings = number_rows(postings, ["source_job_id"], "fact_job_id")
+    steps = [partial(_first_ids, postings, dimension) for dimension in POSTING_DIMENSIONS]
+    fact = fact_rows(postings, dict(zip(POSTING_DIMENSIONS, run_together(spark, steps))))
     return fact.select("source_job_id", "fact_job_id", *FACT.attributes)
 
 
 def _build_bridge(spark: SparkSession, feed: FeedLike, kind: str) -> DataFrame:
     lists = current_versions(open_feed(spark, feed)).select("source_job_id", f"{kind}s")
     postings = number_rows(lists, ["source_job_id"], "fact_job_id")
-    labels = new_members(DIM_LABEL, used_labels(postings, [kind]), stored=None, after=0)
-    return link_rows(Warehouse(spark, {DIM_LABEL.name: labels}), postings, kind)
+    table = DIMENSIONS[kind]
+    return link_rows(postings, kind, first_members(table, used_members(postings, table)))
 
 
 def build_skill_bridge(spark: SparkSession, feed: FeedLike) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.operators.frames import union_all
+from hiremart.operators.joins import narrowed_to
 from hiremart.operators.numbering import number_rows
 from hiremart.plans.feed import valid_rows
 from hiremart.schema import FACT, Table, keys_pointing_to
@@ -24,17 +26,28 @@ def highest_ids(wh: Warehouse, tables: Sequence[Table]) -> dict[str, int]:
     covers the foreign keys: a new row must not adopt the orphans that still carry its id.
     """
     unknown = [table for table in tables if table.name not in wh.highest_ids]
-    mentions = [
-        wh.table(holder).selectExpr(f"{index} AS position", f"{column} AS id")
-        for index, table in enumerate(unknown)
-        for holder, column in [
-            (table, table.id),
-            *((key.child, key.column) for key in keys_pointing_to(table)),
-        ]
-    ]
-    found = dict(union_all(mentions).groupBy("position").max("id").collect()) if unknown else {}
-    scanned = {table.name: found.get(index) or 0 for index, table in enumerate(unknown)}
-    return {**wh.highest_ids, **scanned}
+    if not unknown:
+        return dict(wh.highest_ids)
+    # Per table that holds such ids, and per table that they point to: the holder's columns.
+    mentions: dict[Table, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
+    for table in unknown:
+        mentions[table][table.name].append(table.id)
+        for key in keys_pointing_to(table):
+            mentions[key.child][table.name].append(key.column)
+    ids = union_all(
+        wh.table(holder).selectExpr(
+            *(f"greatest({', '.join(own)}, NULL) AS {name}" for name, own in columns.items())
+        )
+        for holder, columns in mentions.items()
+    )
+    found = ids.selectExpr(*(f"nvl(max({name}), 0) AS {name}" for name in ids.columns)).first()
+    return {**wh.highest_ids, **found.asDict()}
+
+
+def stored_keys(wh: Warehouse, feed: DataFrame) -> DataFrame:
+    """Both ids of at least those stored postings that ``feed`` mentions, for joining to it."""
+    keys = wh.fact.select("source_job_id", "fact_job_id")
+    return narrowed_to(keys, feed.select("source_job_id")).hint("merge")
 
 
 def assign_posting_keys(
@@ -50,9 +63,9 @@ def assign_posting_keys(
     the snapshot's note "highest_fact_job_id".
     """
     wh = open_warehouse(spark, warehouse)
-    stored = wh.fact.select("source_job_id", "fact_job_id")
-    delivered = valid_rows(feed_for(wh, feed)).select("source_job_id").distinct()
-    unseen = delivered.join(stored.hint("merge"), "source_job_id", "left_anti")
+    rows = feed_for(wh, feed)
+    delivered = valid_rows(rows).select("source_job_id").distinct()
+    unseen = delivered.join(stored_keys(wh, rows), "source_job_id", "left_anti")
     numbered, highest = run_together(
         spark,
         [
@@ -65,6 +78,7 @@ def assign_posting_keys(
     issued = draft.write("new_posting_keys", keys)
     draft.notes["highest_fact_job_id"] = highest + issued.count()
     draft.commit()
+    stored = wh.fact.select("source_job_id", "fact_job_id")
     return union_all(
         [stored.withColumn("is_new", F.lit(False)), issued.withColumn("is_new", F.lit(True))]
     )

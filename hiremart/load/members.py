@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.functions.periods import CALENDAR_FIELDS
-from hiremart.operators.numbering import number_members
+from hiremart.operators.joins import is_small
+from hiremart.operators.numbering import number_few_rows, number_rows
 from hiremart.schema import (
     DIM_EXPERIENCE,
     DIM_LABEL,
     DIM_TIME,
+    KIND_OF,
     LABEL_KINDS,
     LINK_KINDS,
     Table,
 )
+from hiremart.sources.scratch import materialize
 
 # Each experience band, and the least min_years that falls into it.
 EXPERIENCE_BANDS = {"Entry": 0, "Mid": 2, "Senior": 5, "Lead": 10}
@@ -59,6 +62,9 @@ def used_members(versions: DataFrame, table: Table) -> DataFrame:
     derived = {DIM_TIME: used_dates, DIM_EXPERIENCE: used_experience, DIM_LABEL: used_labels}
     if table in derived:
         return derived[table](versions)
+    if table in KIND_OF:
+        labels = used_labels(versions, [KIND_OF[table]])
+        return labels.select("label_name", "postings").toDF(*table.natural_key, "postings")
     if not table.attributes:
         return _counted(versions, *table.natural_key)
     latest = F.max_by(F.struct(*table.attributes), F.struct("posting_date", "source_job_id"))
@@ -75,30 +81,45 @@ def member_key(columns: Sequence[str]) -> Column:
     return F.expr(f"{columns[0]} AS member" if len(columns) == 1 else f"struct({parts}) AS member")
 
 
-def new_members(table: Table, used: DataFrame, stored: DataFrame | None, after: int) -> DataFrame:
-    """Rows of ``table`` for the ``used`` members that aren't ``stored``, with ids above ``after``.
+def first_members(table: Table, used: DataFrame) -> DataFrame:
+    """The ``used`` members with the ids that they get in a new ``table``.
 
     Ids follow the order of the natural key, so they don't depend on how the input is split.
     """
-    if stored is not None:
-        key = member_key(table.natural_key)
-        used = used.select("*", key).join(stored.select(key), "member", "left_anti")
-    members = used.select(*table.natural_key, *table.attributes)
-    return number_members(members, table.natural_key, table.id, after).select(*table.columns)
+    number = number_few_rows if is_small(used) else number_rows
+    return number(used, table.natural_key, table.id)
 
 
-def overwritten_members(table: Table, used: DataFrame, stored: DataFrame) -> DataFrame:
-    """``stored`` with the attributes of the ``used`` members, and whether each ``is_changed``."""
-    key, attributes = member_key(table.natural_key), F.struct(*table.attributes)
-    delivered = used.select(key, attributes.alias("delivered"))
+def resolved_members(table: Table, used: DataFrame, stored: DataFrame, after: int) -> DataFrame:
+    """The ``used`` members, written once, each with its id and whether it ``is_new``.
+
+    A stored member keeps its id, the lowest if it is stored twice. New ones count up from
+    ``after`` in the order of their natural key.
+    """
+    key = member_key(table.natural_key)
+    stored_ids = stored.groupBy(key).agg(F.min(table.id).alias("stored_id"))
+    matched = used.select("*", key).join(stored_ids, "member", "left").drop("member")
+    new_first = ["stored_id", *table.natural_key]
+    if is_small(used):
+        numbered = materialize(number_few_rows(matched, new_first, "new_id", after))
+    else:
+        numbered = number_rows(matched, new_first, "new_id", after)
+    return numbered.selectExpr(
+        f"coalesce(stored_id, new_id) AS {table.id}", *used.columns, "stored_id IS NULL AS is_new"
+    )
+
+
+def new_members(table: Table, resolved: DataFrame) -> DataFrame:
+    """The rows that ``resolved`` members add to ``table``."""
+    return resolved.where("is_new").select(*table.columns)
+
+
+def overwritten_members(table: Table, resolved: DataFrame, stored: DataFrame) -> DataFrame:
+    """``stored`` with the attributes of ``resolved`` members, and whether each ``is_changed``."""
+    attributes = F.struct(*table.attributes)
     return (
-        stored.select(table.id, *table.natural_key, key, attributes.alias("before"))
-        .join(delivered, "member", "left")
+        stored.select(table.id, *table.natural_key, attributes.alias("before"))
+        .join(resolved.select(table.id, attributes.alias("delivered")), table.id, "left")
         .withColumn("after", F.coalesce("delivered", "before"))
         .selectExpr(table.id, *table.natural_key, "after.*", "before != after AS is_changed")
     )
-
-
-def member_ids(table: Table, members: DataFrame) -> DataFrame:
-    """The id for each natural key, as ``member``; the lowest where a key is stored twice."""
-    return members.groupBy(member_key(table.natural_key)).agg(F.min(table.id).alias(table.id))

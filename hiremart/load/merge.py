@@ -9,21 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.load.facts import fact_rows, link_rows
-from hiremart.load.keys import highest_ids
-from hiremart.load.members import new_members, overwritten_members, used_members
+from hiremart.load.keys import highest_ids, stored_keys
+from hiremart.load.members import new_members, overwritten_members, resolved_members, used_members
 from hiremart.operators.frames import stack_tables, union_all
-from hiremart.operators.joins import lookup
+from hiremart.operators.joins import is_small, lookup, sized
 from hiremart.operators.numbering import number_rows
-from hiremart.plans.feed import current_versions, rejected_rows
+from hiremart.plans.feed import current_versions, rejected_rows, with_link_counts
 from hiremart.plans.links import join_by_posting, with_links_counted, with_name_list
 from hiremart.plans.star import star
 from hiremart.schema import (
     BRIDGES,
+    DESCRIBED_DIMENSIONS,
     DIM_COMPANY,
     DIM_LABEL,
     DIM_LOCATION,
     DIMENSIONS,
     FACT,
+    LABEL_KINDS,
     LINK_KINDS,
     MEMBER_TABLES,
     POSTING_DIMENSIONS,
@@ -31,9 +33,14 @@ from hiremart.schema import (
 )
 from hiremart.session import run_together
 from hiremart.sources.feed import FeedLike, feed_for, open_feed
-from hiremart.sources.scratch import materialize
 from hiremart.sources.snapshots import Draft
-from hiremart.sources.warehouse import HIGHEST_IDS, Warehouse, WarehouseLike, open_warehouse
+from hiremart.sources.warehouse import (
+    HIGHEST_IDS,
+    Warehouse,
+    WarehouseLike,
+    labels_of_kind,
+    open_warehouse,
+)
 
 CONFLICT_POLICIES = ("skip", "replace", "error")
 
@@ -71,10 +78,10 @@ def load_feed(
     """
     if on_conflict not in CONFLICT_POLICIES:
         raise ValueError(f"on_conflict must be one of {CONFLICT_POLICIES}, not {on_conflict!r}")
-    spark, replace = wh.spark, on_conflict == "replace"
+    replace = on_conflict == "replace"
     draft = wh.next_snapshot(output_dir)
     staged, highest, _ = run_together(
-        spark,
+        wh.spark,
         [
             lambda: _stage(wh, feed),
             lambda: highest_ids(wh, [*MEMBER_TABLES, FACT]),
@@ -86,53 +93,67 @@ def load_feed(
     fact_job_id = F.coalesce("stored_id", F.col("number") + highest[FACT.name])
     staged = staged.withColumn("fact_job_id", fact_job_id)
     incoming = staged if replace else staged.where("NOT was_stored")
-
-    def store_members(table: Table) -> DataFrame:
-        overwrite = replace and table in (DIM_COMPANY, DIM_LOCATION)
-        return _store_members(wh, draft, table, incoming, highest[table.name], overwrite)
-
-    members = run_together(spark, [partial(store_members, table) for table in MEMBER_TABLES])
-    extended = Warehouse(spark, dict(draft.tables))
-    replaced = incoming.where("was_stored").select("fact_job_id") if replace else None
-    store = partial(_store_postings, wh, draft, replaced)
-    issued, *_ = run_together(
-        spark,
-        [
-            lambda: _largest_ids({**dict(zip(MEMBER_TABLES, members)), FACT: incoming}),
-            lambda: store(FACT, fact_rows(extended, incoming)),
-            lambda: store(BRIDGES["skill"], link_rows(extended, incoming, "skill")),
-            lambda: store(BRIDGES["benefit"], link_rows(extended, incoming, "benefit")),
-        ],
-    )
-    draft.notes[HIGHEST_IDS] = {name: max(highest[name], issued[name] or 0) for name in highest}
+    draft.notes[HIGHEST_IDS] = highest
+    if not incoming.isEmpty():
+        _store(wh, draft, incoming, replace)
     return Load(Warehouse.of(draft.commit()), staged.select("fact_job_id", "was_stored"))
 
 
 def _stage(wh: Warehouse, feed: DataFrame) -> DataFrame:
     """Current versions, written once, with any ``stored_id``; new ones are numbered from 1."""
-    stored = wh.fact.selectExpr("source_job_id", "fact_job_id AS stored_id")
-    versions = current_versions(feed).join(stored.hint("merge"), "source_job_id", "left")
+    stored = stored_keys(wh, feed).withColumnRenamed("fact_job_id", "stored_id")
+    versions = with_link_counts(current_versions(feed)).join(stored, "source_job_id", "left")
     versions = versions.selectExpr(
         "*", "stored_id IS NOT NULL AS was_stored", "year(posting_date) AS posting_year"
     )
     return number_rows(versions, ["was_stored", "source_job_id"], "number")
 
 
+def _store(wh: Warehouse, draft: Draft, postings: DataFrame, replace: bool) -> None:
+    """Put numbered ``postings``, their links and their members into ``draft``.
+
+    Once the members have their ids, no table waits for another, and all are written side by side.
+    """
+    highest = draft.notes[HIGHEST_IDS]
+
+    def resolve(table: Table) -> DataFrame:
+        used = used_members(postings, table)
+        return resolved_members(table, used, wh.table(table), highest[table.name])
+
+    steps = [partial(resolve, table) for table in MEMBER_TABLES]
+    resolved = dict(zip(MEMBER_TABLES, run_together(wh.spark, steps)))
+    members = {name: resolved[table] for name, table in DESCRIBED_DIMENSIONS.items()}
+    members |= {kind: sized(labels_of_kind(resolved[DIM_LABEL], kind)) for kind in LABEL_KINDS}
+    replaced = sized(postings.where("was_stored").select("fact_job_id")) if replace else None
+    store = partial(_store_postings, wh, draft, replaced)
+    largest, *_ = run_together(
+        wh.spark,
+        [
+            lambda: _largest_ids({**resolved, FACT: postings}),
+            lambda: store(FACT, fact_rows(postings, members)),
+            lambda: store(BRIDGES["skill"], link_rows(postings, "skill", members["skill"])),
+            lambda: store(BRIDGES["benefit"], link_rows(postings, "benefit", members["benefit"])),
+            *(partial(_store_members, wh, draft, *own, replace) for own in resolved.items()),
+        ],
+    )
+    draft.notes[HIGHEST_IDS] = {name: max(highest[name], largest[name]) for name in highest}
+
+
 def _store_members(
-    wh: Warehouse, draft: Draft, table: Table, postings: DataFrame, after: int, overwrite: bool
-) -> DataFrame:
-    """Bring one dimension of ``draft`` up to date with ``postings``; return the rows written."""
-    stored, used = wh.table(table), used_members(postings, table)
-    new = new_members(table, used, stored, after)
-    if overwrite:
-        updated = overwritten_members(table, used, stored).drop("is_changed")
-        return draft.rewrite(table.name, updated.unionByName(new))
-    if table is not DIM_LABEL or wh.is_compact:
-        return draft.append(table.name, new)
-    new = materialize(new)
-    tables = wh.in_own_layout(table, new)
-    run_together(wh.spark, [partial(draft.append, name, rows) for name, rows in tables.items()])
-    return new
+    wh: Warehouse, draft: Draft, table: Table, resolved: DataFrame, replace: bool
+) -> None:
+    """Bring one dimension of ``draft`` up to date with the ``resolved`` members."""
+    stored, new = wh.table(table), new_members(table, resolved)
+    if replace and table in (DIM_COMPANY, DIM_LOCATION):
+        overwritten = overwritten_members(table, resolved, stored).drop("is_changed")
+        write, rows = draft.rewrite, overwritten.unionByName(new)
+    elif is_small(stored):
+        # Rewriting is cheap here, and spares the dimension one more tiny part with every load.
+        write, rows = draft.rewrite, stored.unionByName(new)
+    else:
+        write, rows = draft.append, new
+    tables = wh.in_own_layout(table, rows)
+    run_together(wh.spark, [partial(write, name, own) for name, own in tables.items()])
 
 
 def _store_postings(
@@ -148,9 +169,9 @@ def _store_postings(
         draft.rewrite(table.name, kept.unionByName(rows))
 
 
-def _largest_ids(tables: dict[Table, DataFrame]) -> dict[str, int | None]:
-    ids = {table.name: rows.selectExpr(f"{table.id} AS id") for table, rows in tables.items()}
-    return dict(stack_tables(ids).groupBy("table_name").max("id").collect())
+def _largest_ids(tables: dict[Table, DataFrame]) -> dict[str, int]:
+    ids = union_all(rows.selectExpr(f"{t.id} AS {t.name}") for t, rows in tables.items())
+    return ids.selectExpr(*(f"max({name}) AS {name}" for name in ids.columns)).first().asDict()
 
 
 def _postings_reached(wh: Warehouse) -> DataFrame:

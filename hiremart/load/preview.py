@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.measures import POSTINGS, SALARY, mean_pay
+from hiremart.functions.rules import names_where
 from hiremart.operators.frames import union_all
+from hiremart.operators.joins import narrowed_to
 from hiremart.plans.feed import current_versions
-from hiremart.plans.star import summarize
+from hiremart.plans.links import with_name_list
+from hiremart.plans.star import star, summarize
+from hiremart.schema import BRIDGES, DIMENSIONS, POSTING_DIMENSIONS
 from hiremart.sources.feed import FeedLike, feed_for
 from hiremart.sources.scratch import materialize
 from hiremart.sources.snapshots import publish_table
@@ -49,3 +53,30 @@ def refresh_salary_report(
         ),
     )
     return publish_table("salary_report", report, output_dir)
+
+
+def preview_corrections(
+    spark: SparkSession, warehouse: WarehouseLike, feed: FeedLike | None = None
+) -> DataFrame:
+    """The stored postings that merging a feed would alter, with the sorted names of what changes.
+
+    The warehouse keeps no history, so this is the time to review corrections. Members are compared
+    by their natural keys, and skills and benefits as sets of names.
+    """
+    wh = open_warehouse(spark, warehouse)
+    keys = [name for dimension in POSTING_DIMENSIONS for name in DIMENSIONS[dimension].natural_key]
+    compared = [*keys, "min_salary", "max_salary", "job_count", "skills", "benefits"]
+    versions = current_versions(feed_for(wh, feed)).withColumnRenamed("posting_date", "full_date")
+    versions = versions.withColumns({name: F.sort_array(name) for name in ("skills", "benefits")})
+    versions = materialize(versions.select("source_job_id", F.struct(*compared).alias("new")))
+    stored = narrowed_to(wh.fact, versions.select("source_job_id"))
+    postings = materialize(stored.join(versions.hint("merge"), "source_job_id"))
+
+    ids = postings.select("fact_job_id")
+    links = {bridge.name: narrowed_to(wh.table(bridge), ids) for bridge in BRIDGES.values()}
+    affected = wh.with_tables(fact_job_posting=postings, **links)
+    postings = star(affected, keys, "left")
+    for kind in BRIDGES:
+        postings = with_name_list(affected, postings, kind)
+    changed = names_where({name: f"{name} IS DISTINCT FROM new.{name}" for name in compared})
+    return postings.selectExpr("source_job_id", f"{changed} AS changed").where("size(changed) > 0")

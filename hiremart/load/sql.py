@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from hiremart.lookups.sql import name_list
 from hiremart.quality.sql import FEED
 from hiremart.reports.sql import MEAN_PAY, postings
 
@@ -96,19 +97,11 @@ _MEASURES = """min_salary, max_salary, CAST(len(skill_names) AS INT) AS skill_co
 
 DERIVE_MEASURES = f"WITH {FEED} SELECT source_job_id, {_MEASURES} FROM latest"
 
-# Label ids run on from one kind to the next, in the order of the kinds' names.
 BUILD_FACT = f"""
-    WITH {FEED},
-    fact AS (
-        SELECT source_job_id, row_number() OVER (ORDER BY source_job_id) AS fact_job_id,
-            {", ".join(map(_id, _NATURAL_KEYS))}, {_MEASURES}
-        FROM latest),
-    n AS (SELECT max(portal_id) AS a, max(preference_id) AS b, max(qualification_id) AS c FROM fact)
-    SELECT * REPLACE (
-        preference_id + (SELECT a FROM n) AS preference_id,
-        qualification_id + (SELECT a + b FROM n) AS qualification_id,
-        work_type_id + (SELECT a + b + c FROM n) AS work_type_id)
-    FROM fact"""
+    WITH {FEED}
+    SELECT source_job_id, row_number() OVER (ORDER BY source_job_id) AS fact_job_id,
+        {", ".join(map(_id, _NATURAL_KEYS))}, {_MEASURES}
+    FROM latest"""
 
 UPSERT_DIM_COMPANY = f"""
     WITH {FEED}, delivered AS {_latest_per("company")}
@@ -238,3 +231,21 @@ REFRESH_SALARY_REPORT = f"""
     FROM (SELECT country, count(*) AS n, {MEAN_PAY} AS pay FROM stored GROUP BY ALL) b
     FULL JOIN (SELECT country, count(*) AS n, {MEAN_PAY} AS pay FROM merged GROUP BY ALL) a
     USING (country)"""
+
+_COMPARED = [
+    *", ".join(_NATURAL_KEYS.values()).replace("posting_date", "full_date").split(", "),
+    *("min_salary", "max_salary", "job_count", "skills", "benefits"),
+]
+_CHANGES = ", ".join(f"if(a.{c} IS DISTINCT FROM b.{c}, '{c}', NULL)" for c in _COMPARED)
+
+PREVIEW_CORRECTIONS = f"""
+    WITH {FEED},
+    stored AS (
+        SELECT *, {name_list("skill")} AS skills, {name_list("benefit")} AS benefits
+        FROM {postings(*_NATURAL_KEYS, join="LEFT JOIN")}),
+    delivered AS (
+        SELECT * REPLACE (list_sort(skill_names) AS skills, list_sort(benefit_names) AS benefits),
+            posting_date AS full_date
+        FROM latest)
+    SELECT source_job_id, list_sort(list_distinct([{_CHANGES}])) AS changed
+    FROM stored a JOIN delivered b USING (source_job_id) WHERE len(changed) > 0"""

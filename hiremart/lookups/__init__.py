@@ -2,6 +2,7 @@
 
 from hiremart.lookups.search import (
     postings_in_salary_range,
+    postings_near,
     postings_with_skills_or_benefits,
     search_postings,
     slice_by_members,
@@ -14,6 +15,7 @@ __all__ = [
     "posting_profile",
     "posting_star_view",
     "postings_in_salary_range",
+    "postings_near",
     "postings_with_skills_or_benefits",
     "search_postings",
     "slice_by_members",

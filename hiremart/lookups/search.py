@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiremart.functions.geography import great_circle_km
 from hiremart.functions.measures import pay
 from hiremart.lookups.filters import (
     Amount,
@@ -19,9 +20,11 @@ from hiremart.lookups.filters import (
     with_members,
 )
 from hiremart.operators.frames import union_all
+from hiremart.operators.joins import sized
 from hiremart.operators.ranking import rank_by
 from hiremart.plans.links import join_by_posting
-from hiremart.plans.star import dated_between, star
+from hiremart.plans.star import dated_between, join_members, star
+from hiremart.schema import DIM_LOCATION
 from hiremart.sources.warehouse import WarehouseLike, open_warehouse
 
 EXAMPLE_MEMBERS = {
@@ -84,6 +87,29 @@ def postings_in_salary_range(
     )
 
 
+def postings_near(
+    spark: SparkSession,
+    warehouse: WarehouseLike,
+    latitude: float = 21.0,
+    longitude: float = 105.8,
+    radius_km: float = 2500,
+) -> DataFrame:
+    """The postings whose city lies within ``radius_km`` of a point, with their ``distance_km``.
+
+    Distances are worked out once per city. A city without valid coordinates is never near.
+    """
+    wh = open_warehouse(spark, warehouse)
+    distance = great_circle_km("latitude", "longitude", f"{latitude}D", f"{longitude}D")
+    cities = (
+        wh.table(DIM_LOCATION)
+        .where(" AND ".join(DIM_LOCATION.ranges.values()))
+        .selectExpr("location_id", "country", "city", f"{distance} AS distance_km")
+        .where(F.col("distance_km") <= radius_km)
+    )
+    near = join_members(wh, wh.fact, {"location_id": sized(cities)})
+    return near.select("source_job_id", "country", "city", "distance_km")
+
+
 def postings_with_skills_or_benefits(
     spark: SparkSession,
     warehouse: WarehouseLike,

@@ -60,6 +60,13 @@ POSTINGS_IN_SALARY_RANGE = """
     FROM fact_job_posting
     WHERE min_salary IS NOT NULL AND max_salary IS NOT NULL AND (is_within OR is_overlapping)"""
 
+POSTINGS_NEAR = f"""
+    SELECT source_job_id, country, city,
+        2 * 6371 * asin(least(1, sqrt(abs(sin(radians(latitude - 21) / 2) ** 2 + cos(radians(21))
+            * cos(radians(latitude)) * sin(radians(longitude - 105.8) / 2) ** 2)))) AS distance_km
+    FROM {postings("location")}
+    WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND distance_km <= 2500"""
+
 POSTINGS_WITH_SKILLS_OR_BENEFITS = " UNION ALL ".join(
     f"""
     SELECT '{kind}' AS link_kind, source_job_id,

@@ -3,12 +3,24 @@
 Each job publishes a new snapshot under ``output_dir``. The files it read stay as they are.
 """
 
-from hiremart.maintenance.deletes import delete_members_restrict, delete_postings_cascade
-from hiremart.maintenance.layout import cluster_warehouse, publish_warehouse_snapshot
+from hiremart.maintenance.deletes import (
+    delete_members_restrict,
+    delete_postings_cascade,
+    unused_members,
+)
+from hiremart.maintenance.layout import (
+    bucket_warehouse,
+    cluster_warehouse,
+    publish_warehouse_snapshot,
+)
+from hiremart.maintenance.repair import repair_warehouse
 
 __all__ = [
+    "bucket_warehouse",
     "cluster_warehouse",
     "delete_members_restrict",
     "delete_postings_cascade",
     "publish_warehouse_snapshot",
+    "repair_warehouse",
+    "unused_members",
 ]

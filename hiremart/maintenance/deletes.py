@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hiremart.load.keys import highest_ids
 from hiremart.operators.frames import union_all
-from hiremart.operators.joins import lookup
+from hiremart.operators.joins import lookup, narrowed_to
 from hiremart.schema import BRIDGES, DELETE_REQUESTS, FACT, MEMBER_TABLES, Table, keys_pointing_to
 from hiremart.session import run_together
 from hiremart.sources.scratch import materialize
@@ -63,17 +63,34 @@ def delete_postings_cascade(
 
 
 def _member_states(wh: Warehouse) -> DataFrame:
-    """Every existing member, and whether any posting or link has it ``in_use``."""
-    mentions = [
-        wh.table(holder).selectExpr(f"{index} AS dimension", f"{column} AS id", f"true AS {flag}")
+    """Every id that a dimension has, and so ``is_member``, or that a posting or link has in_use."""
+    members = [
+        wh.table(table).selectExpr(f"{index} AS dimension", f"{table.id} AS id", "true AS is_member")
         for index, table in enumerate(MEMBER_TABLES)
-        for holder, column, flag in [
-            (table, table.id, "is_member"),
-            *((key.child, key.column, "in_use") for key in keys_pointing_to(table)),
-        ]
     ]
-    flags = [F.max(flag).alias(flag) for flag in ("is_member", "in_use")]
-    return union_all(mentions).groupBy(*_MEMBER).agg(*flags).where("is_member")
+
+    def uses(holder: Table) -> DataFrame:
+        ids = [
+            f"{index}, {key.column}"
+            for index, table in enumerate(MEMBER_TABLES)
+            for key in keys_pointing_to(table)
+            if key.child is holder
+        ]
+        stacked = f"stack({len(ids)}, {', '.join(ids)}) AS (dimension, id)"
+        return wh.table(holder).selectExpr(stacked, "true AS in_use")
+
+    mentions = union_all([*members, uses(FACT), *map(uses, BRIDGES.values())])
+    return mentions.groupBy(*_MEMBER).agg(*(F.max(f).alias(f) for f in ("is_member", "in_use")))
+
+
+def unused_members(spark: SparkSession, warehouse: WarehouseLike) -> DataFrame:
+    """The members that no posting or link points to, and that can therefore be deleted.
+
+    The six name-only dimensions are listed together, as dim_label.
+    """
+    names = F.array(*(F.lit(table.name) for table in MEMBER_TABLES))
+    unused = _member_states(open_warehouse(spark, warehouse)).where("in_use IS NULL")
+    return unused.select(names[F.col("dimension")], "id").toDF("table_name", "member_id")
 
 
 def delete_members_restrict(
@@ -93,8 +110,9 @@ def delete_members_restrict(
     named = read_requests(wh, DELETE_REQUESTS, requests)
     named = named.select("request_id", F.posexplode(ids).alias(*_MEMBER))
     named = named.where("id IS NOT NULL").distinct()
+    existing = narrowed_to(_member_states(wh).where("is_member"), named.select(*_MEMBER))
     states, highest = run_together(
-        spark, [lambda: materialize(_member_states(wh)), lambda: highest_ids(wh, MEMBER_TABLES)]
+        spark, [lambda: materialize(existing), lambda: highest_ids(wh, MEMBER_TABLES)]
     )
     judged = lookup(named, states, _MEMBER, "left", spread_by=["request_id"])
     verdicts = materialize(

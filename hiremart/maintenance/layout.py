@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremart.operators.frames import stack_tables, union_all
+from hiremart.operators.frames import row_counts, stack_tables, union_all
 from hiremart.plans.star import star
 from hiremart.schema import BRIDGES, DIM_LABEL, FACT, STAR_LAYOUT
 from hiremart.session import run_together
+from hiremart.sources.buckets import Buckets
 from hiremart.sources.snapshots import Draft
 from hiremart.sources.warehouse import (
     HIGHEST_IDS,
@@ -88,6 +89,27 @@ def cluster_warehouse(
     return _rows_per_year(Warehouse.of(draft.commit()))
 
 
+def bucket_warehouse(
+    spark: SparkSession,
+    warehouse: WarehouseLike,
+    output_dir: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Put each posting and its links into the same bucket, so that they join without a shuffle.
+
+    That join is the only large shuffle in most reports on skills and benefits. Use this layout
+    for reporting, and that of ``cluster_warehouse`` for lookups. By default there are as many
+    ``buckets`` as shuffle partitions. Returns the rows of each rewritten table.
+    """
+    wh = open_warehouse(spark, warehouse)
+    layout = Buckets(FACT.id, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tables = {t.name: wh.table(t).select(*t.columns) for t in (FACT, *BRIDGES.values())}
+    draft = wh.next_snapshot(output_dir)
+    run_together(spark, [partial(draft.write_bucketed, *own, layout) for own in tables.items()])
+    snapshot = draft.commit()
+    return row_counts({name: snapshot.read(name) for name in tables})
+
+
 def publish_warehouse_snapshot(
     spark: SparkSession, warehouse: WarehouseLike, output_dir: str | None = None
 ) -> DataFrame:

@@ -67,3 +67,38 @@ PUBLISH_WAREHOUSE_SNAPSHOT = " UNION ALL ".join(
     FROM {_LABELS_OF.get(table, table.name)} AS t({", ".join(table.columns)})"""
     for table in STAR_LAYOUT
 )
+
+BUCKET_WAREHOUSE = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}"
+    for table in ("fact_job_posting", "bridge_job_skill", "bridge_job_benefit")
+)
+
+UNUSED_MEMBERS = " UNION ALL ".join(
+    f"""
+    SELECT 'dim_{name}' AS table_name, {name}_id AS member_id
+    FROM dim_{name} WHERE {name}_id NOT IN ({used})"""
+    for name, used in _USED_IDS.items()
+)
+
+_IS_SOUND_LINK = """fact_job_id IN (SELECT fact_job_id FROM fact_job_posting)
+    AND {0}_id IN (SELECT label_id FROM dim_label)"""
+
+REPAIR_WAREHOUSE = """
+    WITH repeats AS (
+        SELECT job_id FROM dim_job
+        WHERE role IS NULL QUALIFY job_id > min(job_id) OVER (PARTITION BY job_title))
+    SELECT 'date_fields' AS repair, count(*) AS row_count FROM dim_time
+    WHERE (day, month, quarter, year)
+        != (day(full_date), month(full_date), quarter(full_date), year(full_date))
+    UNION ALL SELECT 'repeated_null_role', count(*) FROM repeats
+    UNION ALL SELECT 'job_id', count(*) FROM fact_job_posting SEMI JOIN repeats USING (job_id)
+    """ + "".join(
+    f"""
+    UNION ALL SELECT 'orphan_{kind}_links', count(*) FROM bridge_job_{kind}
+    WHERE NOT ({_IS_SOUND_LINK.format(kind)})
+    UNION ALL SELECT '{kind}_count', count(*) FROM fact_job_posting f
+    WHERE {kind}_count IS DISTINCT FROM (
+        SELECT count(*) FROM bridge_job_{kind}
+        WHERE fact_job_id = f.fact_job_id AND {_IS_SOUND_LINK.format(kind)})"""
+    for kind in ("skill", "benefit")
+)

@@ -5,8 +5,9 @@ warehouse's folder.
 """
 
 from hiremart.matching.groups import similar_posting_groups
+from hiremart.matching.neighbours import similar_postings_all
 from hiremart.matching.recommend import recommend_markets
-from hiremart.matching.similar import similar_postings, similar_postings_all
+from hiremart.matching.similar import similar_postings
 
 __all__ = [
     "recommend_markets",

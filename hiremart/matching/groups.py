@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremart.matching.profiles import posting_profiles, with_cores
+from hiremart.matching.profiles import CORE, posting_profiles, with_cores
 from hiremart.operators.components import connected_components
 from hiremart.operators.frames import empty_frame, union_all
 from hiremart.operators.joins import lookup
@@ -49,18 +49,19 @@ def _edges_among_short_lists(variants: DataFrame) -> DataFrame:
     one of them. They merge into one hub per core and pay band, and variants link only to hubs.
     """
     cores = with_cores(variants.where(f"size(skills) <= {_MANY_SKILLS + 1}"), "size(skills) DIV 5")
-    cores = cores.selectExpr("*", "xxhash64(role, core) AS hash", "size(skills) - size(core) extras")
-    key = ["hash", "role", "core"]
+    cores = cores.withColumn("extras", F.size("extras"))
+    cores = cores.selectExpr("*", "size(skills) - extras AS shared")
     hubs = (
-        cores.where("8 * extras <= size(core)")
-        .groupBy(*key, "extras", "band")
+        cores.where("8 * extras <= shared")
+        .groupBy(*CORE, "extras", "band")
         .agg(F.min("id").alias("id"), F.min("low").alias("low"), F.max("high").alias("high"))
     )
     summary = "struct(id, low, high, extras)"
-    pairs = cores.selectExpr(*key, f"{summary} AS x").join(
-        hubs.selectExpr(*key, f"{summary} AS y").hint("merge"), key
+    # Nothing follows this join in its stage, so Spark splits the partitions of a popular core.
+    pairs = cores.selectExpr(*CORE, "shared", f"{summary} AS x").join(
+        hubs.selectExpr(*CORE, f"{summary} AS y").hint("merge"), CORE
     )
-    return _edges(pairs, f"4 * (x.extras + y.extras) <= size(core) AND {_PAYS_CLOSE}")
+    return _edges(pairs, f"4 * (x.extras + y.extras) <= shared AND {_PAYS_CLOSE}")
 
 
 def _long_list_blocks(variants: DataFrame) -> DataFrame:

@@ -5,39 +5,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremart.functions.measures import OPENINGS, SALARY, Measure, mean_pay
+from hiremart.functions.measures import HALF_CENTS, OPENINGS, Measure, mean_pay
 from hiremart.operators.joins import lookup
-from hiremart.operators.ranking import rank_by
+from hiremart.operators.ranking import at_decimals, rank_by
 from hiremart.plans.links import join_by_posting
-from hiremart.plans.star import roll_up, star, summarize
+from hiremart.plans.star import join_members, roll_up, summarize
 from hiremart.schema import RECRUIT_REQUESTS
+from hiremart.sources.scratch import materialize
 from hiremart.sources.warehouse import Warehouse, WarehouseLike, open_warehouse, read_requests
 
 # Scores are ranked at this many decimals.
 SCORE_DECIMALS = 6
 
+_TOTALS = [
+    Measure("coverage", "n_listed * openings"),
+    Measure("half_cents", "half_cents"),
+    Measure("n_salaried", "1"),
+]
 
-def _fitting_postings(wh: Warehouse, requests: DataFrame) -> DataFrame:
-    """Each request with each posting that fits it, and ``n_listed`` of its ``n_wanted`` skills."""
-    distinct = requests.withColumn("skills", F.array_distinct(F.array_compact("skills")))
-    wanted = distinct.selectExpr(
-        "request_id", "budget", "role", "size(skills) AS n_wanted", "explode(skills) AS skill_name"
+
+def _wanted_skills(wh: Warehouse, requests: DataFrame) -> DataFrame:
+    """Each request once per label that it wants; ``skill`` is one number for each label name."""
+    wanted = requests.withColumn("skills", F.array_distinct(F.array_compact("skills"))).selectExpr(
+        "request_id",
+        "role",
+        "rint(CAST(budget AS double) * 200) AS most_half_cents",
+        "size(skills) AS n_wanted",
+        "explode(skills) AS skill_name",
+    )
+    labels = wh.members("skill").selectExpr(
+        "*", "min(skill_id) OVER (PARTITION BY skill_name) AS skill"
     )
+    return materialize(lookup(wanted, labels, "skill_name", spread_by=["request_id"]))
+
+
+def _fitting_postings(wh: Warehouse, wanted: DataFrame) -> DataFrame:
+    """Each request with each posting that fits it, and ``n_listed`` of its ``n_wanted`` skills."""
     # Roles and skills that nobody asks for are dropped before postings meet their links.
     jobs = wh.members("job").join(wanted.select("role").distinct(), "role", "left_semi")
-    postings = star(wh.with_tables(dim_job=jobs), ["role"])
-    postings = postings.where("min_salary IS NOT NULL AND max_salary IS NOT NULL")
-    names = wanted.select("skill_name").distinct()
-    labels = wh.members("skill").join(names, "skill_name", "left_semi")
+    postings = join_members(wh, wh.fact, {"job_id": jobs.select("job_id", "role")}).selectExpr(
+        "*", f"{HALF_CENTS} AS half_cents", f"{OPENINGS} AS openings"
+    )
+    labels = wanted.select("skill_id", "skill").distinct()
     links = lookup(wh.bridge("skill"), labels, "skill_id", spread_by=["fact_job_id"])
+    # From this shuffle on a posting's rows stay together, so its requests are never shuffled.
+    links = links.select("fact_job_id", "skill").repartition("fact_job_id").distinct()
 
-    offered = join_by_posting(postings, links)
-    hits = lookup(offered, wanted, ["role", "skill_name"], spread_by=["fact_job_id"])
-    posting = ["fact_job_id", "location_id", "company_id", "min_salary", "max_salary", "job_count"]
+    offered = join_by_posting(postings.where("half_cents IS NOT NULL"), links)
+    asked = wanted.where("skill_id = skill")
     return (
-        hits.where("min_salary + max_salary <= budget + budget")
-        .groupBy("request_id", "n_wanted", *posting)
-        .agg(F.count_distinct("skill_name").alias("n_listed"))
+        lookup(offered, asked, ["skill", "role"], spread_by=["fact_job_id"])
+        .where("half_cents <= most_half_cents")
+        .groupBy("fact_job_id", "request_id")
+        .agg(
+            F.count("*").alias("n_listed"),
+            *(
+                F.max(name).alias(name)
+                for name in ("n_wanted", "location_id", "company_id", "half_cents", "openings")
+            ),
+        )
     )
 
 
@@ -55,18 +81,17 @@ def recommend_markets(
     the warehouse knows nothing about the supply of candidates.
     """
     wh = open_warehouse(spark, warehouse)
-    fits = _fitting_postings(wh, read_requests(wh, RECRUIT_REQUESTS, requests))
+    fits = _fitting_postings(wh, _wanted_skills(wh, read_requests(wh, RECRUIT_REQUESTS, requests)))
     request = ["request_id", "n_wanted"]
-    measures = [Measure("coverage", f"n_listed * {OPENINGS}"), *SALARY]
-    cells = summarize(wh, [*request, "country", "industry"], measures, fits).selectExpr(
+    cells = summarize(wh, [*request, "country", "industry"], _TOTALS, fits).selectExpr(
         "*", "stack(2, 'country', country, 'industry', industry) AS (market_type, market)"
     )
-    markets = roll_up(cells, [*request, "market_type", "market"], measures).select(
+    markets = roll_up(cells, [*request, "market_type", "market"], _TOTALS).select(
         "request_id",
         "market_type",
         "market",
         F.expr("coverage / n_wanted AS score"),
         mean_pay().alias("avg_salary"),
     )
-    order, ties = F.round("score", SCORE_DECIMALS), ["avg_salary", "market"]
+    order, ties = at_decimals("score", SCORE_DECIMALS), ["avg_salary", "market"]
     return rank_by(markets, order, ties, k, within=["request_id", "market_type"])

@@ -1,4 +1,11 @@
-"""Finding the postings most like a given one: exactly for examples, approximately for all."""
+"""Finding exactly the postings that are most like given examples.
+
+Any posting that shares a skill with an example is a candidate, which for a popular skill is half
+of them. So an example's skills are tried from the rarest up, each as a **probe** that finds the
+postings with that skill and none of the rarer ones. The later a probe, the fewer skills its
+postings can share, and a probe is skipped if they can't beat what earlier ones found (Bayardo, Ma
+and Srikant, WWW 2007).
+"""
 
 from __future__ import annotations
 
@@ -7,10 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hiremart.matching.profiles import Weights, posting_profiles, with_cores, with_score
+from hiremart.matching.profiles import Weights, posting_profiles, with_score
 from hiremart.operators.frames import union_all
-from hiremart.operators.joins import hot_key_shards, lookup
-from hiremart.operators.ranking import rank_by
+from hiremart.operators.joins import lookup
+from hiremart.operators.ranking import at_decimals, rank_by
 from hiremart.schema import RECRUIT_REQUESTS
 from hiremart.sources.scratch import materialize
 from hiremart.sources.warehouse import Warehouse, WarehouseLike, open_warehouse, read_requests
@@ -18,50 +25,45 @@ from hiremart.sources.warehouse import Warehouse, WarehouseLike, open_warehouse,
 # Scores are ranked at this many decimals, so that mathematically equal ones tie.
 SCORE_DECIMALS = 9
 
-# Lists of up to LONGEST_CORED skills are grouped by their cores, whose number grows with the
-# square of the length. From SHORTEST_SKETCHED skills on, lists are grouped by MinHash sketches.
-LONGEST_CORED = 10
-SHORTEST_SKETCHED = 9
-SKETCHES = 16
-HASHES_PER_SKETCH = 3
+# This many probes in the example's own role set the score that the other probes have to reach.
+FIRST_PROBES = 2
 
 
-def _scored_candidates(
-    profiles: DataFrame, examples: DataFrame, on: Sequence[str], weights: Weights
-) -> DataFrame:
-    """Score each example ``a`` once against every other posting with one of its ``probes``."""
-    postings = profiles.selectExpr("struct(*) AS b", *on, "explode(skills) AS skill_id")
-    probes = examples.selectExpr("*", "explode(probes) AS skill_id")
-    pairs = lookup(postings, probes, [*on, "skill_id"], spread_by=["b.source_job_id"])
-    is_first_probe = "skill_id = array_min(array_intersect(probes, b.skills))"
-    return with_score(
-        pairs.where(f"a.source_job_id != b.source_job_id AND {is_first_probe}"), weights
+def _probes(wh: Warehouse, examples: DataFrame) -> DataFrame:
+    """One row per example ``a`` and skill_id of it, with the example's ``rarer`` skills."""
+    rarest_first = Window.partitionBy("example_job_id").orderBy("count", "skill_id")
+    before = rarest_first.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        examples.selectExpr("source_job_id AS example_job_id", "role_group", "struct(*) AS a")
+        .withColumn("skill_id", F.explode("a.skills"))
+        .join(wh.bridge("skill").groupBy("skill_id").count(), "skill_id")
+        .withColumn("rarer", F.collect_list("skill_id").over(before))
     )
 
 
+def _found_by(probes: DataFrame, profiles: DataFrame, own_role: bool, weights: Weights) -> DataFrame:
+    """The scored candidates that ``probes`` find, in the example's own role or in all others."""
+    postings = profiles.selectExpr("struct(*) AS b", "role_group", "explode(skills) AS skill_id")
+    keys = ["skill_id", "role_group"] if own_role else ["skill_id"]
+    probes = probes.select(*keys, "example_job_id", "a", "rarer")
+    differs_in = "source_job_id" if own_role else "role_group"
+    pairs = lookup(postings, probes, keys, spread_by=["b.source_job_id"]).where(
+        f"a.{differs_in} != b.{differs_in} AND NOT arrays_overlap(rarer, b.skills)"
+    )
+    return with_score(pairs, weights).select("example_job_id", "b.source_job_id", "score")
+
+
 def _best(candidates: DataFrame, k: int) -> DataFrame:
-    order = F.round("score", SCORE_DECIMALS)
+    order = at_decimals("score", SCORE_DECIMALS)
     return rank_by(candidates, order, ["source_job_id"], k, within=["example_job_id"])
 
 
-def _other_role_probes(
-    wh: Warehouse, examples: DataFrame, bars: DataFrame, weights: Weights
-) -> DataFrame:
-    """The examples whose ``bar`` another role can reach, with the skills to look for it under.
-
-    A posting that needs m of an example's n skills has at least one of the n - m + 1 rarest.
-    """
-    overlap = f"ceil(size(a.skills) * try_divide(bar - {weights.pay}D, {weights.skills}D))"
-    rarest_first = Window.partitionBy("example_job_id").orderBy("count", "skill_id")
-    return (
-        examples.join(bars, "example_job_id", "left")
-        .selectExpr("example_job_id", "a", "nvl(bar, 0) AS bar", "explode(a.skills) AS skill_id")
-        .join(wh.bridge("skill").groupBy("skill_id").count(), "skill_id")
-        .withColumn("position", F.row_number().over(rarest_first))
-        .where(f"position <= size(a.skills) - nvl({overlap}, 0) + 1")
-        .groupBy("example_job_id", "a", "bar")
-        .agg(F.collect_list("skill_id").alias("probes"))
-    )
+def _promising(probes: DataFrame, bars: DataFrame, own_role: bool, weights: Weights) -> DataFrame:
+    """The ``probes`` whose candidates could reach their example's ``bar``, if it has one."""
+    best_case = weights.pay + (weights.role if own_role else 0) + 10**-SCORE_DECIMALS
+    ceiling = weights.skills * (1 - F.size("rarer") / F.size("a.skills")) + best_case
+    hopeless = (F.col("example_job_id") == F.col("barred_id")) & (ceiling < F.col("bar"))
+    return probes.join(bars, hopeless, "left_anti")
 
 
 def similar_postings(
@@ -73,73 +75,19 @@ def similar_postings(
 ) -> DataFrame:
     """For each posting that a request names as example_job_id, exactly its ``k`` most similar.
 
-    Any posting that shares a skill is a candidate, which for a popular skill is half of them. The
-    example's own role is therefore searched first. Its k-th best score is a bar that other roles
-    can reach only with enough shared skills, and just those that could are scored.
+    ``weights`` are those of skills, pay and role in the ``score``. Ties go to the lower id.
     """
     wh, weights = open_warehouse(spark, warehouse), Weights(*weights)
-    profiles = materialize(posting_profiles(wh)).withColumn("role_group", F.xxhash64("role"))
-    named = read_requests(wh, RECRUIT_REQUESTS, requests).select("example_job_id").distinct()
-    examples = profiles.selectExpr(
-        "source_job_id AS example_job_id", "struct(*) AS a", "role_group", "skills AS probes"
-    )
-    examples = materialize(examples.join(named, "example_job_id", "left_semi"))
-    columns = ["example_job_id", "b.source_job_id", "score"]
-
-    own_role = _scored_candidates(profiles, examples, ["role_group"], weights)
-    own_role = materialize(_best(own_role.select(*columns), k))
-    bar = f"score - 1e-{SCORE_DECIMALS} AS bar"
-    bars = own_role.where(F.col("rank") == k).selectExpr("example_job_id", bar)
-    probes = materialize(_other_role_probes(wh, examples, bars, weights))
-    other_roles = _scored_candidates(profiles, probes, [], weights)
-    other_roles = other_roles.where("a.role_group != b.role_group AND score >= bar")
-    return _best(own_role.drop("rank").unionByName(other_roles.select(*columns)), k)
-
-
-def _blocks(profiles: DataFrame) -> DataFrame:
-    """Each profile ``a`` once for every ``block`` of likely matches that it belongs to."""
-    # With under three fifths of their skills in common, two postings can't score well.
-    spare = "size(skills) * 2 DIV 5"
-    profiles = profiles.selectExpr("struct(*) AS a", "role", "skills")
-    cores = with_cores(profiles.where(f"size(skills) <= {LONGEST_CORED}"), spare)
-    minima = ", ".join(
-        f"array_min(transform(skills, skill -> xxhash64(skill, sketch, {index})))"
-        for index in range(HASHES_PER_SKETCH)
-    )
-    sketches = profiles.where(f"size(skills) >= {SHORTEST_SKETCHED}").selectExpr(
-        "*", f"explode(sequence(1, {SKETCHES})) AS sketch"
-    )
-    return union_all(
-        [
-            cores.selectExpr("xxhash64(role, core) AS block", "size(core) AS core_size", "a"),
-            sketches.selectExpr(f"xxhash64(role, {minima}) AS block", "a"),
-            profiles.selectExpr("xxhash64(skills, 'any role') AS block", "a"),
-        ]
-    )
-
-
-def similar_postings_all(
-    spark: SparkSession, warehouse: WarehouseLike, k: int = 5, weights: Sequence[float] = Weights()
-) -> DataFrame:
-    """Up to ``k`` similar postings for every posting. Scores are exact; matches can be missed.
-
-    Postings meet in blocks: of one role and nearly the same skills, or of the same skills in any
-    role. What mostly sets a block's members apart is pay, so each is scored only against its k
-    neighbours in pay on either side. The work per posting is thus bounded, however large a block
-    is. A posting that resembles no other closely gets fewer rows, or none.
-    """
-    members = _blocks(materialize(posting_profiles(open_warehouse(spark, warehouse))))
-    shards = hot_key_shards(members, ["block"])
-    shard = [] if shards is None else [F.pmod(F.hash("a.source_job_id"), shards)]
-    by_pay = Window.partitionBy("block", *shard).orderBy("a.pay", "a.source_job_id")
-    following = F.collect_list("a").over(by_pay.rowsBetween(1, k))
-    pairs = members.withColumn("b", following).withColumn("b", F.explode("b"))
-    # A pair that shares more than this core also meets under the larger one, and is kept there.
-    scored = with_score(pairs, Weights(*weights)).where("nvl(shared = core_size, true)")
-    both_ways = "a.source_job_id, b.source_job_id, b.source_job_id, a.source_job_id"
-    matches = scored.selectExpr(
-        f"stack(2, {both_ways}) AS (source_job_id, similar_job_id)", "score"
-    )
-    best_first = Window.partitionBy("source_job_id").orderBy(F.desc("score"), "similar_job_id")
-    ranked = matches.withColumn("rank", F.dense_rank().over(best_first))
-    return ranked.where(F.col("rank") <= k).distinct()
+    profiles = materialize(posting_profiles(wh).withColumn("role_group", F.xxhash64("role")))
+    named = read_requests(wh, RECRUIT_REQUESTS, requests)
+    named = named.selectExpr("example_job_id AS source_job_id").distinct()
+    probes = materialize(_probes(wh, profiles.join(named, "source_job_id", "left_semi")))
+
+    is_first = F.size("rarer") < FIRST_PROBES
+    leaders = materialize(_best(_found_by(probes.where(is_first), profiles, True, weights), k))
+    bars = leaders.where(F.col("rank") == k).selectExpr("example_job_id barred_id", "score bar")
+    challengers = [
+        _found_by(_promising(untried, bars, own_role, weights), profiles, own_role, weights)
+        for untried, own_role in ((probes.where(~is_first), True), (probes, False))
+    ]
+    return _best(union_all([leaders.drop("rank"), *challengers]), k)

@@ -3,18 +3,47 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hiremart.functions.measures import POSTINGS, Measure
-from hiremart.operators.ranking import rank_by
+from hiremart.functions.measures import Measure
+from hiremart.operators.ranking import at_decimals, rank_by
 from hiremart.plans.links import summarize_links
 from hiremart.plans.star import Day, last_complete_periods
-from hiremart.sources.warehouse import WarehouseLike, open_warehouse
+from hiremart.sources.warehouse import Warehouse, WarehouseLike, open_warehouse
 
 # Forecasts are ranked at this many decimals.
 FORECAST_DECIMALS = 6
 
 
+def _trend_lines(
+    wh: Warehouse, history: int, horizon: int, as_of: Day | None, held_back: int = 0
+) -> DataFrame:
+    """Each skill's line through the ``history`` months before the last ``held_back`` complete ones.
+
+    ``actual`` is the skill's count in the last complete month.
+    """
+    if history < 2 or horizon < 1:
+        raise ValueError("A forecast needs at least two months of history and one of horizon.")
+    months_ago = "12 * (year(last_period) - year(period)) + month(last_period) - month(period)"
+    postings = last_complete_periods(wh, history + held_back, "month", as_of)
+    postings = postings.selectExpr("fact_job_id", f"{months_ago} - {held_back} AS age")
+    # With time counted in half-months from the middle of the history, the line follows from two
+    # whole-number sums. An empty month adds nothing to either, so none has to be filled in.
+    sums = [
+        Measure("postings", "IF(age >= 0, 1, 0)"),
+        Measure("moment", f"IF(age >= 0, {history - 1} - 2 * age, 0)"),
+        Measure("actual", f"IF(age = -{held_back}, 1, 0)"),
+    ]
+    slope = f"6 * moment / {history * (history**2 - 1)}"
+    months_ahead = (history - 1) / 2 + horizon
+    return summarize_links(wh, "skill", postings, [], sums).selectExpr(
+        "skill_name",
+        "postings",
+        f"{slope} AS slope",
+        f"greatest(postings / {history} + {slope} * {months_ahead}D, 0) AS forecast",
+        "actual",
+    )
+
+
 def forecast_hot_skills(
     spark: SparkSession,
     warehouse: WarehouseLike,
@@ -29,22 +58,27 @@ def forecast_hot_skills(
     end by ``as_of``, empty months included. ``slope`` is its change per month, ``forecast`` its
     value at the horizon but at least 0, and ``postings`` the sum of the counts.
     """
-    if history < 2:
-        raise ValueError("A line needs at least two months of history.")
+    lines = _trend_lines(open_warehouse(spark, warehouse), history, horizon, as_of).drop("actual")
+    return rank_by(lines, at_decimals("forecast", FORECAST_DECIMALS), ["skill_name"], k)
+
+
+def backtest_skill_forecast(
+    spark: SparkSession,
+    warehouse: WarehouseLike,
+    history: int = 12,
+    horizon: int = 3,
+    as_of: Day | None = None,
+) -> DataFrame:
+    """How far the forecast can be trusted: what it would have said about the last complete month.
+
+    Each skill's ``forecast`` uses only what was known ``horizon`` months earlier. Its ``error``
+    against the ``actual`` count stands beside ``flat_error``, that of assuming no trend at all.
+    """
     wh = open_warehouse(spark, warehouse)
-    # With time counted in half-months from the middle of the history, the line follows from two
-    # whole-number sums. An empty month adds nothing to either, so none has to be filled in.
-    months_ago = "12 * (year(last_period) - year(period)) + month(last_period) - month(period)"
-    postings = last_complete_periods(wh, history, "month", as_of).selectExpr(
-        "fact_job_id", f"{history - 1} - 2 * ({months_ago}) AS half_months"
-    )
-    sums = summarize_links(wh, "skill", postings, [], [POSTINGS, Measure("moment", "half_months")])
-    slope = f"6 * moment / {history * (history**2 - 1)}"
-    months_ahead = (history - 1) / 2 + horizon
-    lines = sums.selectExpr(
+    return _trend_lines(wh, history, horizon, as_of, held_back=horizon).selectExpr(
         "skill_name",
-        "postings",
-        f"{slope} AS slope",
-        f"greatest(postings / {history} + {slope} * {months_ahead}D, 0) AS forecast",
+        "forecast",
+        "actual",
+        "forecast - actual AS error",
+        f"postings / {history} - actual AS flat_error",
     )
-    return rank_by(lines, F.round("forecast", FORECAST_DECIMALS), ["skill_name"], k)

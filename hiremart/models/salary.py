@@ -10,12 +10,13 @@ import logging
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.measures import pay
+from hiremart.load.keys import stored_keys
 from hiremart.plans.feed import current_versions
 from hiremart.plans.links import with_name_list
 from hiremart.plans.star import star
@@ -48,6 +49,11 @@ PAY_SPREAD = 5
 # Postings whose source_job_id is divisible by this are held out to test the model.
 HOLDOUT_EVERY = 5
 
+# Log pay is learned in steps of about 0.1%. Sums of such steps are exact in any order, so the same
+# postings give the same model however they are partitioned.
+_LOG_STEPS = 1024
+_LOG_PAY = f"rint(log1p(greatest(pay, 0)) * {_LOG_STEPS})"
+
 _MODEL = "salary_model"
 
 
@@ -65,21 +71,30 @@ def _with_terms(features: DataFrame) -> DataFrame:
     return features.selectExpr("*", f"concat(array({attributes}), {skills}) AS terms")
 
 
+def _commonest_terms(rows: DataFrame) -> list[str]:
+    counts = rows.select(F.explode("terms").alias("term")).groupBy("term").count()
+    return [row.term for row in counts.orderBy(F.desc("count"), "term").take(MAX_TERMS)]
+
+
 def fit_salary_model(features: DataFrame) -> PipelineModel:
-    """Learn from the ``features`` that have pay. They are read several times, so write them first."""
-    training = features.where("pay IS NOT NULL")
-    count, typical = training.selectExpr("count(*)", "avg(log1p(IF(pay > 0, pay, NULL)))").first()
+    """Learn from the ``features`` that have pay. They are read several times, so write them."""
+    training = _with_terms(features.where("pay IS NOT NULL"))
+    totals = training.selectExpr("count(*)", f"avg(IF(pay > 0, {_LOG_PAY}, NULL))")
+    (count, typical), terms = run_together(
+        features.sparkSession, [totals.first, lambda: _commonest_terms(training)]
+    )
     if typical is None:
         log.warning("No posting has a positive pay to learn from; every prediction will be 0.")
         return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")])
-    low, high = typical - math.log(PAY_SPREAD), typical + math.log(PAY_SPREAD)
-    label = f"least(greatest(log1p(greatest(pay, 0)), {low}D), {high}D) AS label"
+    spread = math.log(PAY_SPREAD) * _LOG_STEPS
+    low, high = round(typical - spread), round(typical + spread)
+    label = f"least(greatest({_LOG_PAY}, {low}), {high}) / {_LOG_STEPS} AS label"
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS),
+        CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features"),
         # A penalty worth about one posting holds back only the weights of rare values.
         LinearRegression(regParam=1 / count, standardization=False, solver="normal"),
     ]
-    return Pipeline(stages=stages).fit(_with_terms(training).selectExpr("terms", label))
+    return Pipeline(stages=stages).fit(training.selectExpr("terms", label))
 
 
 def score_postings(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -112,6 +127,14 @@ def _holdout_error(predictions: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
+def _train_on_all(spark: SparkSession, warehouse: WarehouseLike, output_dir: str | None) -> str:
+    """Publish a model of all postings with pay, and return the folder to load it from."""
+    features = materialize(salary_features(spark, warehouse).where("pay IS NOT NULL"))
+    draft = Draft.continuing(spark, output_dir)
+    fit_salary_model(features).save(draft.attach(_MODEL))
+    return draft.commit().root
+
+
 def _train_and_test(
     spark: SparkSession, warehouse: WarehouseLike, output_dir: str | None
 ) -> Snapshot:
@@ -160,11 +183,28 @@ def score_new_postings(
     from all stored postings with pay and published under ``output_dir``.
     """
     wh = open_warehouse(spark, warehouse)
-    if model_dir is None:
-        features = materialize(salary_features(spark, wh).where("pay IS NOT NULL"))
-        draft = Draft.continuing(spark, output_dir)
-        fit_salary_model(features).save(draft.attach(_MODEL))
-        model_dir = draft.commit().root
-    stored = wh.fact.select("source_job_id").hint("merge")
-    new = current_versions(feed_for(wh, feed)).join(stored, "source_job_id", "left_anti")
-    return score_postings(load_salary_model(spark, model_dir), new.select("*", pay()))
+    model = load_salary_model(spark, model_dir or _train_on_all(spark, wh, output_dir))
+    rows = feed_for(wh, feed)
+    new = current_versions(rows).join(stored_keys(wh, rows), "source_job_id", "left_anti")
+    return score_postings(model, new.select("*", pay()))
+
+
+def salary_factors(
+    spark: SparkSession,
+    warehouse: WarehouseLike,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """What each skill, country, role and so on is worth when all else is equal.
+
+    A ``pay_factor`` of 1.1 means that this ``value`` of the ``input`` raises predicted pay by a
+    tenth. Unlike a plain mean, it doesn't credit a skill with the pay of the roles that use it.
+    The model is found or learned as in ``score_new_postings``.
+    """
+    stages = load_salary_model(spark, model_dir or _train_on_all(spark, warehouse, output_dir)).stages
+    weights = zip(stages[0].vocabulary, stages[1].coefficients.tolist()) if stages[1:] else []
+    return spark.createDataFrame(list(weights), "term string, weight double").selectExpr(
+        "split(term, '=', 2)[0] AS input",
+        "get(split(term, '=', 2), 1) AS value",
+        "exp(weight) AS pay_factor",
+    )

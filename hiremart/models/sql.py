@@ -12,17 +12,24 @@ SALARY_FEATURES = f"""
         industry, {name_list("skill")} AS skills, {PAY} AS pay
     FROM {postings(*_DIMENSIONS, join="LEFT JOIN")}"""
 
+
+def _series(months: int) -> str:
+    """A CTE, ``series``: each skill's count y in the last complete months, numbered x from 0."""
+    return f"""
+        months AS (
+            SELECT x, CAST((SELECT date_trunc('month', max(full_date) + 1) FROM {postings("time")})
+                - to_months({months} - CAST(x AS INT)) AS DATE) AS period
+            FROM range({months}) AS r(x)),
+        demand AS (FROM ({SKILL_DEMAND_OVER_TIME}) SEMI JOIN months USING (period)),
+        series AS (
+            SELECT skill_name, x, coalesce(postings, 0) AS y
+            FROM (SELECT DISTINCT skill_name FROM demand) JOIN months ON true
+            LEFT JOIN demand USING (skill_name, period))"""
+
+
 FORECAST_HOT_SKILLS = ranked(
     f"""
-    WITH months AS (
-        SELECT x, CAST((SELECT date_trunc('month', max(full_date) + 1) FROM {postings("time")})
-            - to_months(12 - CAST(x AS INT)) AS DATE) AS period
-        FROM range(12) AS r(x)),
-    demand AS (FROM ({SKILL_DEMAND_OVER_TIME}) SEMI JOIN months USING (period)),
-    series AS (
-        SELECT skill_name, x, coalesce(postings, 0) AS y
-        FROM (SELECT DISTINCT skill_name FROM demand) JOIN months ON true
-        LEFT JOIN demand USING (skill_name, period))
+    WITH {_series(12)}
     SELECT skill_name, CAST(sum(y) AS BIGINT) AS postings, regr_slope(y, x) AS slope,
         greatest(regr_intercept(y, x) + 14 * slope, 0) AS forecast
     FROM series GROUP BY skill_name""",
@@ -30,3 +37,11 @@ FORECAST_HOT_SKILLS = ranked(
     "skill_name",
     10,
 )
+
+BACKTEST_SKILL_FORECAST = f"""
+    WITH {_series(15)}
+    SELECT skill_name,
+        greatest(regr_intercept(known, x) + 14 * regr_slope(known, x), 0) AS forecast,
+        max(y) FILTER (x = 14) AS actual, forecast - actual AS error,
+        avg(known) - actual AS flat_error
+    FROM (SELECT *, if(x < 12, y, NULL) AS known FROM series) GROUP BY skill_name"""

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,3 +34,9 @@ def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, rows in tables.items()
     )
     return union_all([*tagged, placeholders])
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``table_name`` and ``row_count`` of each of ``tables``."""
+    rows = stack_tables({name: table.select() for name, table in tables.items()})
+    return rows.groupBy("table_name").agg(F.sum("row_count").alias("row_count"))

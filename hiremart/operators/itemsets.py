@@ -6,7 +6,7 @@ Here baskets stream through a scan and only counts are shuffled, so memory doesn
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,38 +14,48 @@ from pyspark.sql import functions as F
 from hiremart.operators.joins import lookup
 from hiremart.sources.scratch import materialize
 
+ITEMSET_COLUMNS = {"items": "array<bigint>", "count": "bigint"}
+
 
 def to_baskets(rows: DataFrame, basket: str, item: str) -> DataFrame:
     """Each distinct basket once, as sorted ``items``, with its number of copies as ``weight``."""
     baskets = rows.groupBy(basket).agg(F.sort_array(F.collect_set(item)).alias("items"))
-    return baskets.where("size(items) > 1").groupBy("items").agg(F.count("*").alias("weight"))
+    return baskets.groupBy("items").agg(F.count("*").alias("weight"))
+
+
+def _item_columns(size: int) -> list[str]:
+    return [f"item_{number}" for number in range(1, size + 1)]
 
 
-def _extend(occurrences: DataFrame, chosen: list[str], item: str) -> DataFrame:
-    """Add each of a basket's later items to the ``chosen`` ones."""
-    return occurrences.selectExpr("*", f"posexplode(items) AS (position, {item})").selectExpr(
-        *chosen, item, "slice(items, position + 2, size(items)) AS items", "weight"
-    )
+def _candidates(baskets: DataFrame, size: int, frequent: Sequence[DataFrame]) -> DataFrame:
+    """Each basket's sets of ``size`` items whose first 2, 3, ... items are among ``frequent``."""
+    rows = baskets.where(f"size(items) >= {size}").withColumn("position", F.lit(-1))
+    for depth, item in enumerate(_item_columns(size), start=1):
+        last_useful = f"size(items) - 1 - {size - depth}"
+        rows = rows.withColumn("position", F.expr(f"explode(sequence(position + 1, {last_useful}))"))
+        rows = rows.selectExpr("*", f"items[position] AS {item}")
+        if 1 < depth < size:
+            chosen = _item_columns(depth)
+            known = frequent[depth - 2].select(*chosen)
+            rows = lookup(rows, known, chosen, "left_semi", spread_by=["items"])
+    return rows
 
 
 def frequent_itemsets(baskets: DataFrame, min_count: int) -> Iterator[DataFrame]:
     """Yield the sets of 2, then 3, ... items that lie in at least ``min_count`` baskets.
 
-    Each result has sorted ``items`` and their ``count``. A set is counted only in baskets where
-    its first items are already known to be frequent, so long baskets don't expand into all of
-    their subsets. ``baskets`` is scanned once per size.
+    Each result has the ``ITEMSET_COLUMNS``. A set is counted only in baskets where its first
+    items are already known to be frequent, so long baskets don't expand into all of their
+    subsets. ``baskets`` is scanned once per size.
     """
-    chosen = ["item_1"]
-    occurrences = _extend(baskets, [], "item_1")
+    frequent: list[DataFrame] = []
     while True:
-        item = f"item_{len(chosen) + 1}"
-        occurrences = _extend(occurrences, chosen, item)
-        chosen = [*chosen, item]
-        counts = occurrences.groupBy(*chosen).agg(F.sum("weight").alias("count"))
-        frequent = materialize(counts.where(F.col("count") >= min_count))
-        if frequent.isEmpty():
+        size = len(frequent) + 2
+        chosen = _item_columns(size)
+        candidates = _candidates(baskets, size, frequent)
+        counts = candidates.groupBy(*chosen).agg(F.sum("weight").alias("count"))
+        frequent.append(materialize(counts.where(F.col("count") >= min_count)))
+        yield frequent[-1].select(F.array(*chosen).alias("items"), "count")
+        # A frequent set of one more item would have size + 1 subsets among these.
+        if len(frequent[-1].take(size + 1)) <= size:
             return
-        yield frequent.select(F.array(*chosen).alias("items"), "count")
-        occurrences = lookup(
-            occurrences, frequent.select(*chosen), chosen, "left_semi", spread_by=["items"]
-        )

@@ -1,4 +1,4 @@
-"""Joins that hold up when one key carries a large share of the rows."""
+"""Joins that broadcast only what is checked to be small, and that hold up under hot keys."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.sources.scratch import materialize
+
 # Hot keys are looked for in a sample. What it finds decides how rows are spread over tasks, and
 # never which rows come out.
 SAMPLE_FRACTION = 0.01
@@ -23,18 +25,40 @@ def is_small(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def hot_key_shards(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def sized(rows: DataFrame) -> DataFrame:
+    """``rows`` in a form that ``is_small`` judges fairly.
+
+    Spark takes a filtered table to be as large as the whole one. Unless that is small already,
+    the rows are written out, so that a few members of a huge dimension can still be broadcast.
+    """
+    return rows if is_small(rows) else materialize(rows)
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows``, less those that match none of ``keys`` if that can be told without a shuffle.
+
+    Put before a join, this keeps a small increment from shuffling a whole stored table.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
+
+
+def sampled(rows: DataFrame) -> DataFrame:
+    """The part of ``rows`` in which to look for hot keys."""
+    return rows.sample(SAMPLE_FRACTION, seed=0)
+
+
+def hot_key_shards(sample: DataFrame, keys: Sequence[str]) -> Column | None:
     """A column with the number of shards that a row's key needs, or None if no key is hot.
 
-    A key is hot if it holds more of ``rows`` than half an even shuffle partition. It is spread
+    A key is hot if it holds more of the rows than half an even shuffle partition. It is spread
     over as many shards as there are partitions; every other key has one shard.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)
-    sample = rows.select(key_hash.alias("key_hash")).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup("key_hash").count().orderBy(F.desc("count"))
-    commonest = dict(counts.limit(MAX_HOT_KEYS + 1).collect())
-    threshold = max(commonest.pop(None, 0) / partitions / 2, MIN_SAMPLED_ROWS)
+    counts = sample.select(key_hash.alias("key_hash")).rollup("key_hash").count()
+    commonest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    all_rows = commonest.pop(None, 0)
+    threshold = max(all_rows / partitions / 2, MIN_SAMPLED_ROWS)
     hot = [key for key, count in commonest.items() if count >= threshold]
     return F.when(key_hash.isin(hot), partitions).otherwise(1) if hot else None
 
@@ -58,7 +82,8 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    shards = hot_key_shards(rows if sample_from is None else sample_from, keys)
+    source = rows if sample_from is None else sample_from
+    shards = hot_key_shards(sampled(source.select(*keys)), keys)
     if shards is None:
         return rows.join(table, keys, how)
     salted = rows.withColumn("_shard", F.pmod(F.hash(*spread_by), shards))

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiremart.operators.joins import is_small
 from hiremart.sources.scratch import materialize
 
 
@@ -33,11 +32,9 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], column: str, after: in
     return placed.withColumn(column, number).drop("_range", "_position")
 
 
-def number_members(
-    members: DataFrame, order_by: Sequence[str], column: str, after: int = 0
+def number_few_rows(
+    rows: DataFrame, order_by: Sequence[str], column: str, after: int = 0
 ) -> DataFrame:
-    """The ids of ``number_rows``, skipping its extra steps where ``members`` is checked small."""
-    if not is_small(members):
-        return number_rows(members, order_by, column, after)
+    """The ids of ``number_rows`` without its extra steps, for rows that are checked to be few."""
     position = F.row_number().over(Window.orderBy(*order_by))
-    return members.withColumn(column, position.cast("bigint") + after)
+    return rows.withColumn(column, position.cast("bigint") + after)

@@ -30,11 +30,27 @@ def rank_by(
     return rows.orderBy(*order).limit(k).withColumn("rank", rank)
 
 
-def total(measure: str, within: Sequence[str] = ()) -> Column:
+def at_decimals(measure: str, decimals: int) -> Column:
+    """``measure`` as a value to rank by, in which differences past ``decimals`` are ties."""
+    return F.expr(f"rint({measure} * 1e{decimals})")
+
+
+def total(measure: str, within: Sequence[str]) -> Column:
     """The sum of ``measure`` over the rows of a summary that agree on ``within``."""
     return F.sum(measure).over(Window.partitionBy(*within))
 
 
-def share(measure: str, within: Sequence[str] = ()) -> Column:
+def share(measure: str, within: Sequence[str]) -> Column:
     """A summary row's part of its ``total``; null where that total is 0."""
     return F.try_divide(measure, total(measure, within))
+
+
+def with_overall(summary: DataFrame, **aggregates: Column) -> DataFrame:
+    """Add the struct ``overall`` to every row, holding ``aggregates`` of the whole summary.
+
+    This is a subquery, because a window without partitions would gather the summary in one task.
+    """
+    fields = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    # With no column pruned, the subquery's shuffle equals the summary's, and Spark runs it once.
+    every_column = F.max(F.hash(*summary.columns)).alias("_every_column")
+    return summary.withColumn("overall", summary.agg(F.struct(*fields, every_column)).scalar())

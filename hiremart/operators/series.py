@@ -8,24 +8,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremart.functions.periods import months_in, shift_period
+from hiremart.operators.ranking import with_overall
 
 
 def fill_periods(summary: DataFrame, groups: Sequence[str], grain: str) -> DataFrame:
     """Give every group a row for each period from the summary's first to its last.
 
-    ``summary`` has one row per group and ``period``, so its size follows the calendar and not the
-    number of postings. Its other columns are totals, which are 0 in the added rows. Each row
-    generates the gap that follows it, so no grid of groups and periods is joined.
+    ``summary`` has one row per group and ``period``. Its other columns are totals, which are 0 in
+    the added rows. Each row generates the gap that follows it, and a group's first row also the
+    gap before, so no grid of groups and periods is joined.
     """
-    whole = Window.partitionBy()
     in_order = Window.partitionBy(*groups).orderBy("period")
-    bounded = summary.withColumns(
-        {"_first": F.min("period").over(whole), "_last": F.max("period").over(whole)}
-    )
-    spans = bounded.withColumns(
+    before_next = shift_period(F.lead("period").over(in_order), grain, -1)
+    spans = with_overall(summary, first=F.min("period"), last=F.max("period")).withColumns(
         {
-            "_first": F.nvl2(F.lag("period").over(in_order), "period", "_first"),
-            "_last": F.coalesce(shift_period(F.lead("period").over(in_order), grain, -1), "_last"),
+            "_first": F.nvl2(F.lag("period").over(in_order), "period", "overall.first"),
+            "_last": F.coalesce(before_next, "overall.last"),
         }
     )
     step = F.expr(f"INTERVAL {months_in(grain)} MONTH")

@@ -118,13 +118,8 @@ def valid_rows(feed: DataFrame) -> DataFrame:
     return clean(checked_rows(feed).where("is_valid"))
 
 
-def invalid_rows(feed: DataFrame) -> DataFrame:
-    """Every invalid row as it was delivered, with the ``rules`` that it breaks."""
-    return as_delivered(checked_rows(feed).where("NOT is_valid"))
-
-
 def rejected_rows(feed: DataFrame) -> DataFrame:
-    """What goes into quarantine: ``invalid_rows`` without repeats."""
+    """What goes into quarantine: each invalid row once, as delivered, with its broken ``rules``."""
     return as_delivered(without_repeats(checked_rows(feed).where("NOT is_valid")))
 
 

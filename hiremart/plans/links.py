@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.functions.measures import POSTINGS, Measure
-from hiremart.operators.joins import lookup
+from hiremart.operators.joins import lookup, sized
 from hiremart.plans.star import roll_up
 from hiremart.sources.warehouse import Warehouse
 
@@ -26,7 +26,7 @@ def named_links(wh: Warehouse, kind: str, names: Sequence[str] | None = None) ->
     """The links whose label exists, with ``<kind>_name``; optionally only those to ``names``."""
     labels = wh.members(kind)
     if names is not None:
-        labels = labels.where(F.col(f"{kind}_name").isin(list(names)))
+        labels = sized(labels.where(F.col(f"{kind}_name").isin(list(names))))
     return lookup(wh.bridge(kind), labels, f"{kind}_id", spread_by=["fact_job_id"])
 
 

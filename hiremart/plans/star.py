@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.functions.measures import Measure
-from hiremart.functions.periods import CALENDAR_FIELDS, GRAINS, last_complete_period, shift_period
+from hiremart.functions.periods import (
+    CALENDAR_FIELDS,
+    GRAINS,
+    last_complete_period,
+    period_of,
+    shift_period,
+)
 from hiremart.operators.joins import is_small, lookup
 from hiremart.schema import DIMENSIONS, POSTING_DIMENSIONS
 from hiremart.sources.warehouse import Warehouse
@@ -22,7 +28,7 @@ from hiremart.sources.warehouse import Warehouse
 # A date, or its text as YYYY-MM-DD.
 Day = date | str
 
-_DERIVED = CALENDAR_FIELDS | {f"{grain}_start": f"trunc(full_date, '{grain}')" for grain in GRAINS}
+_DERIVED = CALENDAR_FIELDS | {f"{grain}_start": period_of("full_date", grain) for grain in GRAINS}
 
 DIMENSION_OF = {
     column: dimension

@@ -12,6 +12,7 @@ from hiremart.quality.feed import (
     check_feed_unique_keys,
     quarantine_feed_rows,
 )
+from hiremart.quality.plausibility import member_name_variants, salary_outliers
 
 __all__ = [
     "audit_consistency",
@@ -20,6 +21,8 @@ __all__ = [
     "check_feed_unique_keys",
     "check_references",
     "check_warehouse_ranges",
+    "member_name_variants",
     "quarantine_feed_rows",
+    "salary_outliers",
     "validate_warehouse",
 ]

@@ -14,6 +14,8 @@ from hiremart.plans.links import with_links_counted
 from hiremart.schema import DIM_EXPERIENCE, DIM_JOB, DIM_TIME, FACT, LINK_KINDS, Table
 from hiremart.sources.warehouse import WarehouseLike, open_warehouse
 
+WRONG_DATE_FIELDS = " OR ".join(f"{name} != {value}" for name, value in CALENDAR_FIELDS.items())
+
 
 def _findings(table: Table, rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(
@@ -33,7 +35,6 @@ def audit_consistency(spark: SparkSession, warehouse: WarehouseLike) -> DataFram
     * skill_count, benefit_count: the stored count differs from the posting's rows in the bridge.
     """
     wh = open_warehouse(spark, warehouse)
-    wrong_date = " OR ".join(f"{name} != {value}" for name, value in CALENDAR_FIELDS.items())
     roleless = wh.table(DIM_JOB).where("role IS NULL")
     titles = roleless.groupBy("job_title").count().where("count > 1")
     repeated = lookup(roleless, titles, "job_title", "left_semi", spread_by=["job_id"])
@@ -43,7 +44,7 @@ def audit_consistency(spark: SparkSession, warehouse: WarehouseLike) -> DataFram
     experience = wh.table(DIM_EXPERIENCE)
     return union_all(
         [
-            _findings(DIM_TIME, wh.table(DIM_TIME), {"date_fields": wrong_date}),
+            _findings(DIM_TIME, wh.table(DIM_TIME), {"date_fields": WRONG_DATE_FIELDS}),
             _findings(DIM_JOB, repeated, {"repeated_null_role": "true"}),
             _findings(DIM_EXPERIENCE, experience, {"negative_maximum": negative("years")}),
             _findings(FACT, postings, {"negative_maximum": negative("salary"), **miscounts}),

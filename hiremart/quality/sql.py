@@ -5,6 +5,8 @@ The rules are written out again on purpose, so that a mistake in ``hiremart.sche
 
 from __future__ import annotations
 
+from hiremart.reports.sql import PAY, postings
+
 _TEXT_COLUMNS = """posting_date country city company_name company_size industry sector website
     ticker job_title role experience_text qualification_name work_type_name preference_name
     portal_name min_salary max_salary skills""".split()
@@ -230,3 +232,14 @@ AUDIT_CONSISTENCY = """
     SELECT 'fact_job_posting', fact_job_id, 'benefit_count' FROM fact_job_posting f
     WHERE benefit_count
         != (SELECT count(*) FROM bridge_job_benefit WHERE fact_job_id = f.fact_job_id)"""
+
+SALARY_OUTLIERS = f"""
+    WITH paid AS (
+        SELECT source_job_id, role, country, {PAY} AS pay FROM {postings("job", "location")}),
+    compared AS (
+        SELECT *, exp(avg(ln(if(pay > 0, pay, NULL))) OVER peers) AS typical_pay
+        FROM paid WHERE role IS NOT NULL
+        WINDOW peers AS (PARTITION BY role, country)
+        QUALIFY count(*) FILTER (pay > 0) OVER peers >= 5)
+    SELECT *, if(pay < typical_pay, 'too_low', 'too_high') AS finding
+    FROM compared WHERE pay < typical_pay / 5 OR pay > typical_pay * 5"""

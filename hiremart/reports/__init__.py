@@ -49,10 +49,9 @@ from hiremart.reports.salary import (
     salary_by_work_type,
     top_paying_roles,
 )
+from hiremart.reports.skill_sets import frequent_skill_sets, related_skills, skill_combinations
 from hiremart.reports.skills import (
-    frequent_skill_sets,
     salary_by_skill,
-    skill_combinations,
     skill_demand_over_time,
     skills_per_industry,
     top_skills,
@@ -95,6 +94,7 @@ __all__ = [
     "preference_by_role",
     "publish_all_reports",
     "qualifications_by_industry",
+    "related_skills",
     "remote_hotspots",
     "salary_by_benefit",
     "salary_by_company_size",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.measures import JOBS, POSTINGS
-from hiremart.operators.ranking import rank_by, share, total
+from hiremart.operators.ranking import rank_by, share, total, with_overall
 from hiremart.plans.star import summarize
 from hiremart.reports.shapes import hiring_trend, jobs_ranking
 from hiremart.sources.warehouse import WarehouseLike, open_warehouse
@@ -49,8 +49,8 @@ def portal_specialization(
     """
     pairs = summarize(open_warehouse(spark, warehouse), ["portal_name", "role"], [JOBS])
     # The second factor is the same throughout a portal, so equal lifts are equal doubles and tie.
-    lift = share("jobs", ["role"]) * F.try_divide(total("jobs"), total("jobs", ["portal_name"]))
-    pairs = pairs.withColumn("lift", lift)
+    lift = share("jobs", ["role"]) * F.try_divide("overall.jobs", total("jobs", ["portal_name"]))
+    pairs = with_overall(pairs, jobs=F.sum("jobs")).select(*pairs.columns, lift.alias("lift"))
     if min_jobs is not None:
         pairs = pairs.where(F.col("jobs") >= min_jobs)
     return rank_by(pairs, "lift", ["role"], k, within=["portal_name"])

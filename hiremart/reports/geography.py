@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.measures import JOBS, OPENINGS, Measure
-from hiremart.operators.ranking import rank_by, share
+from hiremart.operators.ranking import rank_by, with_overall
 from hiremart.plans.star import star, summarize
 from hiremart.reports.shapes import hiring_trend, jobs_breakdown, jobs_ranking, pay_ranking
 from hiremart.sources.warehouse import WarehouseLike, open_warehouse
@@ -39,6 +39,8 @@ def hiring_trend_by_country(
 
 def work_type_mix(spark: SparkSession, warehouse: WarehouseLike, level: str = "city") -> DataFrame:
     """How the openings of each city, or each country, divide among work types."""
+    if level not in PLACE_LEVELS:
+        raise ValueError(f"level must be one of {tuple(PLACE_LEVELS)}, not {level!r}")
     return jobs_breakdown(open_warehouse(spark, warehouse), PLACE_LEVELS[level], "work_type_name")
 
 
@@ -58,7 +60,10 @@ def remote_hotspots(
     postings = star(wh, ["work_type_name"])
     postings = postings.withColumn("is_remote", F.col("work_type_name").isin(list(labels)))
     remote_jobs = Measure("remote_jobs", f"IF(is_remote, {OPENINGS}, 0)")
-    cities = summarize(wh, city, [remote_jobs, JOBS], postings).withColumns(
-        {"local_share": F.try_divide("remote_jobs", "jobs"), "global_share": share("remote_jobs")}
+    cities = summarize(wh, city, [remote_jobs, JOBS], postings)
+    shares = with_overall(cities, remote_jobs=F.sum("remote_jobs")).selectExpr(
+        *cities.columns,
+        "try_divide(remote_jobs, jobs) AS local_share",
+        "try_divide(remote_jobs, overall.remote_jobs) AS global_share",
     )
-    return rank_by(cities.where("remote_jobs > 0"), "remote_jobs", city, k)
+    return rank_by(shares.where("remote_jobs > 0"), "remote_jobs", city, k)

@@ -6,13 +6,13 @@ import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hiremart.matching import recommend, similar
 from hiremart.models import forecast
 from hiremart.models.salary import predict_salary
-from hiremart.operators.frames import stack_tables
+from hiremart.operators.frames import row_counts
 from hiremart.reports import benefits, employers, geography, salary, skills, trends, workforce
+from hiremart.reports.skill_sets import skill_combinations
 from hiremart.schema import RECRUIT_REQUESTS
 from hiremart.session import run_together
 from hiremart.sources import files
@@ -31,7 +31,7 @@ QUESTIONS = (
     salary.salary_by_preference,
     skills.top_skills,
     skills.salary_by_skill,
-    skills.skill_combinations,
+    skill_combinations,
     skills.skills_per_industry,
     skills.top_skills_by_industry,
     skills.skill_demand_over_time,
@@ -108,10 +108,9 @@ def publish_all_reports(
             draft.write(name, question(spark, wh, **arguments.get(question, {})))
             draft.notes["input"] = fingerprint
             published = draft.commit()
-        return name, published.read(name).select()
+        return name, published.read(name)
 
     # The last questions take longest, so they start first.
     steps = [partial(answer, question) for question in reversed(QUESTIONS)]
-    answers = stack_tables(dict(run_together(spark, steps, at_once)))
-    report = F.col("table_name").alias("report")
-    return answers.groupBy(report).agg(F.sum("row_count").alias("row_count"))
+    answers = dict(run_together(spark, steps, at_once))
+    return row_counts(answers).withColumnRenamed("table_name", "report")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiremart.functions.measures import SALARY, Measure, mean_pay, salary_columns
-from hiremart.operators.ranking import total
+from hiremart.operators.ranking import with_overall
 from hiremart.plans.star import summarize
 from hiremart.reports.shapes import average_pay, pay_ranking
 from hiremart.sources.warehouse import WarehouseLike, open_warehouse
@@ -74,5 +74,6 @@ def salary_by_company_size(spark: SparkSession, warehouse: WarehouseLike) -> Dat
 def salary_by_preference(spark: SparkSession, warehouse: WarehouseLike) -> DataFrame:
     """Mean pay per stated gender preference, and its ``gap`` to the mean over all preferences."""
     totals = summarize(open_warehouse(spark, warehouse), ["preference_name"], SALARY)
-    gap = mean_pay() - mean_pay(total("half_cents"), total("n_salaried"))
+    totals = with_overall(totals, mean=mean_pay(F.sum("half_cents"), F.sum("n_salaried")))
+    gap = mean_pay() - F.col("overall.mean")
     return totals.select("preference_name", *salary_columns(), gap.alias("gap"))

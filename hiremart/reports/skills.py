@@ -1,27 +1,16 @@
-"""Which skills employers ask for, alone and together, and what they pay for them."""
+"""Which skills employers ask for, and what they pay for them."""
 
 from __future__ import annotations
 
-import math
-from fractions import Fraction
-from itertools import islice
-from string import ascii_lowercase
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.measures import SALARY, salary_columns
-from hiremart.operators.frames import empty_frame, union_all
-from hiremart.operators.itemsets import frequent_itemsets, to_baskets
-from hiremart.operators.joins import lookup
 from hiremart.operators.ranking import rank_by
-from hiremart.plans.links import named_links, summarize_links
+from hiremart.plans.links import summarize_links
 from hiremart.plans.star import star
 from hiremart.reports.shapes import links_per_posting
-from hiremart.sources.scratch import materialize
-from hiremart.sources.warehouse import Warehouse, WarehouseLike, open_warehouse
-
-_ITEMSETS = {"items": "array<string>", "count": "bigint"}
+from hiremart.sources.warehouse import WarehouseLike, open_warehouse
 
 
 def top_skills(spark: SparkSession, warehouse: WarehouseLike, k: int | None = 10) -> DataFrame:
@@ -40,63 +29,6 @@ def salary_by_skill(
     return rank_by(paid, "avg_salary", ["skill_name"], k)
 
 
-def _baskets(wh: Warehouse, min_postings: int) -> DataFrame:
-    """Postings' skill names, without skills too rare to be in a set of ``min_postings``."""
-    common = summarize_links(wh, "skill").where(F.col("postings") >= min_postings)
-    labels = wh.members("skill").join(common, "skill_name", "left_semi")
-    links = lookup(wh.bridge("skill"), labels, "skill_id", spread_by=["fact_job_id"])
-    return to_baskets(links, "fact_job_id", "skill_name")
-
-
-def skill_combinations(
-    spark: SparkSession, warehouse: WarehouseLike, size: int = 2, k: int = 20
-) -> DataFrame:
-    """The pairs of skills most often asked for together, or the sets of another ``size``.
-
-    The skills are in columns skill_a, skill_b, ... in name order. No set is more common than its
-    rarest skill, so the search starts among the few most common skills and lowers that bar only
-    until it has k sets. The result is exact, without counting every pair in every posting.
-    """
-    if size < 2:
-        raise ValueError("A combination has at least two skills.")
-    wh = open_warehouse(spark, warehouse)
-    leading = summarize_links(wh, "skill").orderBy(F.desc("postings")).limit(6 * k)
-    bar = leading.agg(F.min("postings")).first()[0] or 1
-    while True:
-        baskets = _baskets(wh, bar) if size == 2 else materialize(_baskets(wh, bar))
-        levels = islice(frequent_itemsets(baskets, bar), size - 2, None)
-        sets = next(levels, empty_frame(spark, _ITEMSETS))
-        if bar == 1 or sets.count() >= k:
-            break
-        bar = max(bar // 8, 1)
-    names = [f"skill_{letter}" for letter in ascii_lowercase[:size]]
-    columns = [f"items[{index}] AS {name}" for index, name in enumerate(names)]
-    return rank_by(sets.selectExpr(*columns, "count AS postings"), "postings", names, k)
-
-
-def frequent_skill_sets(
-    spark: SparkSession,
-    warehouse: WarehouseLike,
-    min_support: float = 0.002,
-    min_postings: int = 10,
-) -> DataFrame:
-    """Every set of two or more skills, of any size, that postings commonly list together.
-
-    A set must occur in ``min_postings`` postings and in the fraction ``min_support`` of all the
-    postings that have a labelled skill. Its ``support`` is that fraction.
-    """
-    wh = open_warehouse(spark, warehouse)
-    postings = named_links(wh, "skill").select("fact_job_id").distinct().count()
-    bar = max(min_postings, math.ceil(Fraction(str(min_support)) * postings))
-    levels = frequent_itemsets(materialize(_baskets(wh, bar)), bar)
-    return union_all([empty_frame(spark, _ITEMSETS), *levels]).selectExpr(
-        "items AS skills",
-        "size(items) AS n_skills",
-        "count AS postings",
-        f"try_divide(count, {postings}) AS support",
-    )
-
-
 def skills_per_industry(
     spark: SparkSession, warehouse: WarehouseLike, k: int | None = None
 ) -> DataFrame:

@@ -139,7 +139,10 @@ SALARY_BY_SKILL = ranked(
 _NAMED_SKILLS = f"""
     named AS (
         SELECT DISTINCT fact_job_id, skill_name
-        FROM bridge_job_skill JOIN {members("skill")} USING (skill_id))"""
+        FROM bridge_job_skill JOIN {members("skill")} USING (skill_id)),
+    baskets AS (SELECT count(DISTINCT fact_job_id) AS n FROM named)"""
+
+_FREQUENT = "(SELECT greatest(10, (n + 499) // 500) FROM baskets)"
 
 SKILL_COMBINATIONS = ranked(
     f"""
@@ -154,18 +157,31 @@ SKILL_COMBINATIONS = ranked(
 
 FREQUENT_SKILL_SETS = f"""
     WITH RECURSIVE {_NAMED_SKILLS},
-    baskets AS (SELECT count(DISTINCT fact_job_id) AS n FROM named),
     sets AS (
         SELECT fact_job_id, [skill_name] AS skills FROM named
         UNION ALL
         SELECT fact_job_id, list_append(skills, skill_name)
         FROM sets JOIN named USING (fact_job_id) WHERE skill_name > skills[-1]
-        QUALIFY count(*) OVER (PARTITION BY skills, skill_name)
-            >= (SELECT greatest(10, (n + 499) // 500) FROM baskets))
+        QUALIFY count(*) OVER (PARTITION BY skills, skill_name) >= {_FREQUENT})
     SELECT skills, CAST(len(skills) AS INT) AS n_skills, count(*) AS postings,
         count(*) / (SELECT n FROM baskets) AS support
     FROM sets WHERE len(skills) > 1 GROUP BY skills"""
 
+RELATED_SKILLS = ranked(
+    f"""
+    WITH {_NAMED_SKILLS},
+    counted AS (SELECT *, count(*) OVER (PARTITION BY skill_name) AS n FROM named)
+    SELECT a.skill_name, b.skill_name AS related_skill, count(*) AS postings,
+        count(*) / a.n AS confidence,
+        count(*) * (SELECT n FROM baskets) / (a.n * b.n) AS lift
+    FROM counted a JOIN counted b ON a.fact_job_id = b.fact_job_id AND a.skill_name != b.skill_name
+    GROUP BY a.skill_name, b.skill_name, a.n, b.n HAVING count(*) >= {_FREQUENT}""",
+    "lift",
+    "related_skill",
+    5,
+    within="skill_name",
+)
+
 SKILLS_PER_INDUSTRY = _links_per_posting("skill", "industry")
 
 TOP_SKILLS_BY_INDUSTRY = ranked(

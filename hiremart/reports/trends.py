@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.measures import JOBS, POSTINGS, SALARY, Measure, growth, salary_columns
-from hiremart.functions.periods import GRAINS, last_complete_period, shift_period
+from hiremart.functions.periods import GRAINS, last_complete_period, period_of, shift_period
 from hiremart.operators.frames import union_all
-from hiremart.operators.ranking import rank_by, total
+from hiremart.operators.ranking import rank_by, total, with_overall
 from hiremart.operators.series import fill_periods, previous
 from hiremart.plans.links import summarize_links
 from hiremart.plans.star import last_complete_periods, roll_up, star, summarize, summarize_by_period
@@ -33,12 +33,12 @@ def salary_trend(
     A period without pay has a null mean, and growth is not carried across it.
     """
     months = summarize_by_period(open_warehouse(spark, warehouse), [], "month", SALARY)
-
-    def series(grain: str) -> DataFrame:
-        totals = roll_up(months, [F.trunc("period", grain).alias("period")], SALARY)
-        return fill_periods(totals, [], grain).withColumn("grain", F.lit(grain))
-
-    means = union_all(map(series, grains)).select("grain", "period", *salary_columns())
+    periods = ", ".join(f"'{grain}', {period_of('period', grain)}" for grain in grains)
+    per_grain = fill_periods(months, [], "month").selectExpr(
+        f"stack({len(grains)}, {periods}) AS (grain, period)", "half_cents", "n_salaried"
+    )
+    keys = ["grain", "period"]
+    means = roll_up(per_grain, keys, SALARY).select(*keys, *salary_columns())
     return (
         means.withColumn("previous", previous("avg_salary", ["grain"]))
         .select("*", growth("avg_salary", "previous"))
@@ -78,17 +78,16 @@ def _fastest_growing(
 ) -> DataFrame:
     """Rank a summary's groups by the growth of ``measure`` into the period ``last_period``."""
     before = f"previous_{measure}"
-    recent = F.col("period").between(shift_period("last_period", grain, -1), F.col("last_period"))
+    periods = {before: shift_period("last_period", grain, -1), measure: F.col("last_period")}
     label = "year(last_period) AS year" if grain == "year" else "last_period AS period"
-    change = (
-        summary.where(recent)
-        .groupBy(by, F.expr(label))
-        .agg(
-            F.expr(f"sum(IF(period < last_period, {measure}, 0)) AS {before}"),
-            F.expr(f"sum(IF(period = last_period, {measure}, 0)) AS {measure}"),
+    totals = summary.groupBy(by, F.expr(label)).agg(
+        *(
+            F.sum(F.when(F.col("period") == period, F.col(measure))).alias(name)
+            for name, period in periods.items()
         )
     )
-    return rank_by(change.select("*", growth(measure, before)), "growth", [by], k)
+    active = totals.dropna(how="all", subset=list(periods)).fillna(0, list(periods))
+    return rank_by(active.select("*", growth(measure, before)), "growth", [by], k)
 
 
 def growing_industries(
@@ -108,7 +107,8 @@ def growing_industries(
     postings = star(wh, ["full_date", start]).withColumnRenamed(start, "period")
     measures = [JOBS, Measure("latest", "full_date", "max")]
     summary = summarize(wh, ["industry", "period"], measures, postings)
-    day = F.max("latest").over(Window.partitionBy()) if as_of is None else F.to_date(F.lit(as_of))
+    summary = with_overall(summary, latest=F.max("latest"))
+    day = F.col("overall.latest") if as_of is None else F.to_date(F.lit(as_of))
     summary = summary.withColumn("last_period", last_complete_period(day, grain))
     return _fastest_growing(summary, "industry", "jobs", grain, k)
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hiremart.operators.ranking import rank_by
+from hiremart.functions.measures import JOBS
+from hiremart.operators.ranking import rank_by, with_overall
+from hiremart.plans.star import summarize
 from hiremart.reports.shapes import jobs_breakdown
 from hiremart.sources.warehouse import WarehouseLike, open_warehouse
 
@@ -24,7 +27,9 @@ def qualifications_by_industry(
 
 def experience_demand(spark: SparkSession, warehouse: WarehouseLike) -> DataFrame:
     """How all openings divide among experience bands."""
-    return jobs_breakdown(open_warehouse(spark, warehouse), [], "experience_band")
+    bands = summarize(open_warehouse(spark, warehouse), ["experience_band"], [JOBS])
+    share = "try_divide(jobs, overall.jobs) AS share"
+    return with_overall(bands, jobs=F.sum("jobs")).selectExpr(*bands.columns, share)
 
 
 def experience_by_work_type(spark: SparkSession, warehouse: WarehouseLike) -> DataFrame:

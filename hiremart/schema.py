@@ -149,6 +149,8 @@ NAME_DIMENSIONS = {
     for kind in LABEL_KINDS
 }
 
+KIND_OF = {table: kind for kind, table in NAME_DIMENSIONS.items()}
+
 DESCRIBED_DIMENSIONS = {
     "time": DIM_TIME,
     "location": DIM_LOCATION,

@@ -40,7 +40,7 @@ def get_session(
 
 
 def run_together(
-    spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 8
+    spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 16
 ) -> list[T]:
     """Run independent steps as concurrent Spark jobs, and return their results in order.
 

@@ -79,3 +79,6 @@ class OwnFolder:
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._location)

@@ -9,6 +9,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,21 +34,38 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path in this application's scratch folder."""
-    application = spark.sparkContext.applicationId
-    with _lock:
-        if application not in _folders:
-            _folders[application] = OwnFolder(spark, shared_folder(spark), "hiremart-scratch")
-        return f"{_folders[application].path}/{uuid.uuid4().hex}"
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, shared_folder(spark), "hiremart-scratch")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, and return a scan of that table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark)
+def _written(folder: OwnFolder, rows: DataFrame) -> DataFrame:
+    path = f"{folder.path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, and return a scan of that table.
+
+    The table lasts until ``release_scratch`` is called or the application ends.
+    """
+    application = rows.sparkSession.sparkContext.applicationId
+    with _lock:
+        if application not in _folders:
+            _folders[application] = _new_folder(rows.sparkSession)
+            _folders[application].remove_at_exit()
+        folder = _folders[application]
+    return _written(folder, rows)
+
+
+@contextmanager
+def brief_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` whose tables last only for the block, as a stream may run for months."""
+    folder = _new_folder(spark)
+    try:
+        yield partial(_written, folder)
+    finally:
+        folder.remove()
 
 
 def release_scratch(spark: SparkSession) -> None:

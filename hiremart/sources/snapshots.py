@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hiremart.operators.frames import union_all
 from hiremart.session import run_together
 from hiremart.sources import files
+from hiremart.sources.buckets import Buckets
 from hiremart.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
@@ -38,8 +39,11 @@ class StoredTable:
     parts: tuple[str, ...]
     schema: str
     partition_by: tuple[str, ...] = ()
+    buckets: Buckets | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
+        if self.buckets:
+            return self.buckets.read(spark, self.parts[0], self.schema)
         reader = spark.read.schema(self.schema)
         if self.partition_by:
             # Spark discovers partitions under one base folder at a time.
@@ -65,6 +69,10 @@ class Snapshot:
         return f"{self.root}/{self.notes[name].removeprefix('./')}"
 
 
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in rows.dtypes)
+
+
 def _manifest_path(root: str, version: int) -> str:
     return f"{root}/{MANIFESTS}/{version:08d}.json"
 
@@ -88,6 +96,7 @@ def open_snapshot(spark: SparkSession, root: str, version: int | None = None) ->
             tuple(f"{root}/{p[2:]}" if p.startswith("./") else p for p in table["parts"]),
             table["schema"],
             tuple(table["partition_by"]),
+            table["buckets"] and Buckets(*table["buckets"]),
         )
         for name, table in manifest["tables"].items()
     }
@@ -117,9 +126,10 @@ class Draft:
         return draft
 
     def keep(self, name: str, table: StoredTable | DataFrame) -> None:
-        """Start with a table as it is. A DataFrame is written at commit, unless replaced first."""
+        """Take a table in as it is. A DataFrame is written at commit, unless replaced first."""
         if isinstance(table, StoredTable):
             self.tables[name] = table
+            self._unwritten.pop(name, None)
         else:
             self._unwritten[name] = table
 
@@ -136,11 +146,15 @@ class Draft:
         """Make ``rows`` the whole table ``name``, and return a scan of what was written."""
         path = f"{self._folder}/{name}"
         rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(path)
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-        self.tables[name] = StoredTable((path,), schema, tuple(partition_by))
-        self._unwritten.pop(name, None)
+        self.keep(name, StoredTable((path,), _ddl(rows), tuple(partition_by)))
         return self.read(name)
 
+    def write_bucketed(self, name: str, rows: DataFrame, buckets: Buckets) -> None:
+        """``write`` into buckets. The table has them until it is next appended to or rewritten."""
+        path = f"{self._folder}/{name}"
+        buckets.write(rows, path)
+        self.keep(name, StoredTable((path,), _ddl(rows), buckets=buckets))
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write independent tables side by side."""
         run_together(self.spark, [partial(self.write, *table) for table in tables.items()])
@@ -173,6 +187,7 @@ class Draft:
                 "parts": [self._relative(part) for part in table.parts],
                 "schema": table.schema,
                 "partition_by": table.partition_by,
+                "buckets": table.buckets,
             }
             for name, table in sorted(self.tables.items())
         }

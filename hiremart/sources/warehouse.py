@@ -14,6 +14,7 @@ from hiremart.schema import (
     DIM_LABEL,
     DIMENSIONS,
     FACT,
+    KIND_OF,
     NAME_DIMENSIONS,
     STAR_LAYOUT,
     Table,
@@ -23,8 +24,6 @@ from hiremart.sources.snapshots import Draft, Snapshot, StoredTable, open_snapsh
 
 HIGHEST_IDS = "highest_ids"
 
-_KIND_OF = {table: kind for kind, table in NAME_DIMENSIONS.items()}
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -67,7 +66,7 @@ class Warehouse:
         In the compact layout a label id matches without regard to kind, so each name-only
         dimension is all of dim_label under that dimension's column names.
         """
-        if table in _KIND_OF and self.is_compact:
+        if table in KIND_OF and self.is_compact:
             return self.table(DIM_LABEL).select("label_id", "label_name").toDF(*table.columns)
         if table is DIM_LABEL and not self.is_compact:
             return union_all(

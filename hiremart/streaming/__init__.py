@@ -2,8 +2,11 @@
 
 Each job reads ``<feed_dir>/posting_feed.parquet`` as a stream, works through the files that it
 hasn't seen, and returns its table. Run it again with the same ``output_dir`` to take in later
-files or to resume after a stop. There is no watermark: a correction may come years late, and the
-result is the same however the rows are ordered or split into files.
+files or to resume after a stop. Given ``every``, such as "1 minute", it instead keeps looking for
+files until it is stopped. ``files_per_batch`` limits the files in one micro-batch.
+
+There is no watermark: a correction may come years late, and the result is the same however the
+rows are ordered or split into files.
 """
 
 from hiremart.streaming.monitors import (

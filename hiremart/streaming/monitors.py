@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hiremart.functions.measures import HALF_CENTS, JOBS, N_SALARIED, POSTINGS, Measure, mean_pay
 from hiremart.functions.periods import utc_day
-from hiremart.plans.feed import checked_rows, newest_versions, valid_rows
+from hiremart.plans.feed import checked_rows, clean, current_versions, newest_versions, valid_rows
 from hiremart.streaming.running import RunningTable, RunningTotals, run_stream
 
 SPAN_DAYS = 7
@@ -16,7 +16,7 @@ LATE_AFTER_DAYS = 30
 
 def _hiring_rows(batch: DataFrame) -> DataFrame:
     period = "trunc(posting_date, 'month') AS period"
-    return valid_rows(batch).selectExpr(
+    return current_versions(batch).selectExpr(
         "source_job_id", "feed_id", "country", period, "job_count", "min_salary", "max_salary"
     )
 
@@ -34,6 +34,7 @@ HIRING = RunningTotals(
     key="source_job_id",
     groups=["country", "period"],
     summarize=_hiring_totals,
+    count="postings",
 )
 
 
@@ -42,19 +43,20 @@ def stream_hiring_by_country(
     feed_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep postings, openings and mean pay per country and month current.
 
     A correction takes back all that the older version contributed, even to another month.
     """
-    snapshot = run_stream(spark, feed_dir, output_dir, HIRING.apply, files_per_batch)
+    snapshot = run_stream(spark, feed_dir, output_dir, HIRING.apply, files_per_batch, every)
     avg_salary = mean_pay(F.col("half_cents").cast("double")).alias("avg_salary")
     return snapshot.read(HIRING.name).select("country", "period", "postings", "jobs", avg_salary)
 
 
 def _mentions(batch: DataFrame) -> DataFrame:
     day, skill = utc_day("received_at").alias("day"), F.explode("skills").alias("skill_name")
-    return valid_rows(batch).select("source_job_id", day, skill)
+    return valid_rows(batch).select("source_job_id", day, skill).distinct()
 
 
 def _span_totals(mentions: DataFrame) -> DataFrame:
@@ -81,6 +83,7 @@ SKILL_DEMAND = RunningTotals(
     key="source_job_id",
     groups=["start_date", "skill_name"],
     summarize=_span_totals,
+    count="postings",
 )
 
 
@@ -89,30 +92,32 @@ def stream_skill_demand(
     feed_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the number of distinct postings that list each skill, over rolling seven-day spans.
 
     A span starts on every UTC day. Each valid row, superseded or not, counts for the seven spans
     that hold its received_at.
     """
-    snapshot = run_stream(spark, feed_dir, output_dir, SKILL_DEMAND.apply, files_per_batch)
+    snapshot = run_stream(spark, feed_dir, output_dir, SKILL_DEMAND.apply, files_per_batch, every)
     return snapshot.read(SKILL_DEMAND.name)
 
 
 _DELIVERY = ["received_date", "portal_name"]
 
 
-def _receipts(batch: DataFrame) -> DataFrame:
-    is_late = f"is_valid AND datediff(received_date, posting_date) > {LATE_AFTER_DAYS} AS is_late"
-    rows = checked_rows(batch).withColumn("received_date", utc_day("received_at"))
-    return rows.selectExpr("feed_id", *_DELIVERY, "is_valid", is_late, "1L AS copies")
-
-
 def _add_copies(receipts: DataFrame) -> DataFrame:
     version = ["feed_id", *_DELIVERY, "is_valid", "is_late"]
     return receipts.groupBy(*version).agg(F.sum("copies").alias("copies"))
 
 
+def _receipts(batch: DataFrame) -> DataFrame:
+    rows = clean(checked_rows(batch), "is_valid")
+    rows = rows.withColumn("received_date", utc_day("received_at"))
+    is_late = f"is_valid AND datediff(received_date, posting_date) > {LATE_AFTER_DAYS} AS is_late"
+    return _add_copies(rows.selectExpr("feed_id", *_DELIVERY, "is_valid", is_late, "1L AS copies"))
+
+
 def _quality_totals(versions: DataFrame) -> DataFrame:
     return versions.groupBy(*_DELIVERY).agg(
         F.sum("copies").alias("n_rows"),
@@ -128,6 +133,7 @@ FEED_QUALITY = RunningTotals(
     key="feed_id",
     groups=_DELIVERY,
     summarize=_quality_totals,
+    count="n_rows",
 )
 
 
@@ -136,10 +142,11 @@ def stream_feed_quality(
     feed_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep, per UTC day and portal, its rows, distinct versions, and invalid and late versions.
 
     A valid version is late if it arrives more than 30 days after its posting_date.
     """
-    snapshot = run_stream(spark, feed_dir, output_dir, FEED_QUALITY.apply, files_per_batch)
+    snapshot = run_stream(spark, feed_dir, output_dir, FEED_QUALITY.apply, files_per_batch, every)
     return snapshot.read(FEED_QUALITY.name)

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hiremart.plans.feed import (
-    invalid_rows,
+    current_versions,
     newest_versions,
-    valid_rows,
+    rejected_rows,
     with_link_counts,
     without_repeats,
 )
@@ -18,9 +18,9 @@ from hiremart.sources.snapshots import Draft
 from hiremart.streaming.running import RunningTable, run_stream
 
 CURRENT_POSTINGS = RunningTable(
-    "current_postings", lambda batch: with_link_counts(valid_rows(batch)), newest_versions
+    "current_postings", lambda batch: with_link_counts(current_versions(batch)), newest_versions
 )
-REJECTED_ROWS = RunningTable("rejected_rows", invalid_rows, without_repeats)
+REJECTED_ROWS = RunningTable("rejected_rows", rejected_rows, without_repeats)
 
 
 def _apply(draft: Draft, batch: DataFrame) -> None:
@@ -33,13 +33,14 @@ def stream_upsert_postings(
     feed_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each posting's current version, while versions arrive repeated, late and out of order.
 
     An older or invalid version never replaces a newer one. Invalid rows are kept in rejected_rows
     with the rules that they break. ``CURRENT_POSTINGS.read`` gives all columns of the table.
     """
-    snapshot = run_stream(spark, feed_dir, output_dir, _apply, files_per_batch)
+    snapshot = run_stream(spark, feed_dir, output_dir, _apply, files_per_batch, every)
     return CURRENT_POSTINGS.read(snapshot).select(
         "source_job_id",
         "feed_id",

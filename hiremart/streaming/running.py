@@ -18,7 +18,7 @@ from hiremart.operators.frames import empty_frame, union_all
 from hiremart.operators.joins import lookup
 from hiremart.schema import POSTING_FEED
 from hiremart.sources.feed import stream_feed
-from hiremart.sources.scratch import materialize, output_folder
+from hiremart.sources.scratch import brief_scratch, output_folder
 from hiremart.sources.snapshots import Draft, Snapshot, open_snapshot
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -32,27 +32,28 @@ FAN_IN = 4
 _APPLIED = "batches_applied"
 
 
+def _parts_to_absorb(number: int) -> int:
+    """How many of a table's latest parts the increment with this number is merged with."""
+    if number == 0 or number % FAN_IN:
+        return 0
+    return FAN_IN - 1 + _parts_to_absorb(number // FAN_IN)
+
+
 @dataclass(frozen=True)
 class RunningTable:
     """A table that takes each micro-batch as an increment, without being rewritten for it.
 
-    ``rows`` derives the table's rows from feed rows. ``merge`` reduces any mix of such rows and
-    of its own results to one row per key. Increments are merged with older ones in tiers, so a row
-    is rewritten only a logarithmic number of times, and a reader merges the few parts that remain.
+    ``increment`` turns feed rows into one table row per key, and ``merge`` reduces the rows of
+    several increments to one per key again. Increments are merged with older ones in tiers, so a
+    row is rewritten only a logarithmic number of times, and a reader merges the few that remain.
     """
 
     name: str
-    rows: Transform
+    increment: Transform
     merge: Transform
 
-    def increment(self, batch: DataFrame) -> DataFrame:
-        return self.merge(self.rows(batch))
-
     def add(self, draft: Draft, increment: DataFrame) -> None:
-        number, absorbed = max(draft.notes[_APPLIED], 1), 0
-        while number % FAN_IN == 0:
-            number, absorbed = number // FAN_IN, absorbed + FAN_IN - 1
-        if absorbed:
+        if absorbed := _parts_to_absorb(draft.notes[_APPLIED]):
             stored = draft.tables[self.name]
             recent = replace(stored, parts=stored.parts[-absorbed:]).read(draft.spark)
             draft.keep(self.name, replace(stored, parts=stored.parts[:-absorbed]))
@@ -69,8 +70,9 @@ class RunningTotals:
     """A summary table that stays equal to ``summarize`` of a ``ledger`` as rows arrive.
 
     ``summarize`` gives sums per ``groups`` to which each ``key`` of the ledger contributes on its
-    own, the first sum being a count. For the keys in a micro-batch, what they contributed before is
-    taken back and what they contribute now is added; other keys aren't summarized again.
+    own. For the keys in a micro-batch, what they contributed before is taken back and what they
+    contribute now is added; other keys aren't summarized again. A group whose sum ``count`` falls
+    to 0 is removed.
     """
 
     name: str
@@ -78,6 +80,7 @@ class RunningTotals:
     key: str
     groups: Sequence[str]
     summarize: Transform
+    count: str
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         arrived = self.ledger.increment(batch)
@@ -85,22 +88,25 @@ class RunningTotals:
             draft.write(self.name, self.summarize(draft.write(self.ledger.name, arrived)))
             return
 
-        arrived, history = materialize(arrived), draft.read(self.ledger.name)
-        keys = arrived.select(self.key).distinct()
-        known = materialize(lookup(history, keys, self.key, "left_semi", spread_by=history.columns))
+        with brief_scratch(draft.spark) as materialize:
+            arrived, history = materialize(arrived), draft.read(self.ledger.name)
+            keys = arrived.select(self.key).distinct()
+            known = lookup(history, keys, self.key, "left_semi", spread_by=history.columns)
+            draft.write(self.name, self._updated(draft.read(self.name), materialize(known), arrived))
+            self.ledger.add(draft, arrived)
+
+    def _updated(self, totals: DataFrame, known: DataFrame, arrived: DataFrame) -> DataFrame:
+        """``totals`` once rows have ``arrived`` whose keys have the ``known`` rows in the ledger."""
         before = self.summarize(self.ledger.merge(known))
         after = self.summarize(self.ledger.merge(known.unionByName(arrived)))
-
-        sums = [(name, sql_type) for name, sql_type in after.dtypes if name not in self.groups]
-        taken_back = before.selectExpr(*self.groups, *(f"-{name} AS {name}" for name, _ in sums))
-        totals = (
-            union_all([draft.read(self.name), taken_back, after])
+        sums = {name: sql_type for name, sql_type in after.dtypes if name not in self.groups}
+        taken_back = before.selectExpr(*self.groups, *(f"-{name} AS {name}" for name in sums))
+        return (
+            union_all([totals, taken_back, after])
             .groupBy(*self.groups)
-            .agg(*(F.sum(name).cast(sql_type).alias(name) for name, sql_type in sums))
+            .agg(*(F.sum(name).cast(sql_type).alias(name) for name, sql_type in sums.items()))
+            .where(F.col(self.count) > 0)
         )
-        count, _ = sums[0]
-        draft.write(self.name, totals.where(F.col(count) > 0))
-        self.ledger.add(draft, arrived)
 
 
 def run_stream(
@@ -109,6 +115,7 @@ def run_stream(
     output_dir: str | None,
     apply: Callable[[Draft, DataFrame], None],
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> Snapshot:
     """Have ``apply`` change the tables under ``output_dir`` for each unseen micro-batch.
 
@@ -129,11 +136,12 @@ def run_stream(
 
     by_count = {"maxFilesPerTrigger": str(files_per_batch)}
     limit = by_count if files_per_batch else {"maxBytesPerTrigger": str(MAX_BATCH_BYTES)}
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     (
         stream_feed(spark, feed_dir, **limit)
         .writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{root}/_progress")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
         .awaitTermination()
     )
