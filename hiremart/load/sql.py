@@ -213,6 +213,10 @@ BUILD_WAREHOUSE = " UNION ALL ".join(
     ]
 )
 
+# What a strict load judges. Its verdicts depend on each other, so the tests work them out in turn.
+CHECKED_VERSIONS = f"""
+    WITH {FEED} SELECT batch_id, source_job_id, len(rules) = 0 AS is_valid FROM versions"""
+
 INGEST_POSTING_FILES = f"""
     WITH {FEED}
     SELECT unnest(['csv', 'json', 'parquet']) AS file_format, * FROM (

@@ -63,10 +63,10 @@ def delete_postings_cascade(
 
 
 def _member_states(wh: Warehouse) -> DataFrame:
-    """Every id that a dimension has, and so ``is_member``, or that a posting or link has in_use."""
+    """Every id that ``is_member`` of a dimension, or that a posting or link has ``in_use``."""
     members = [
-        wh.table(table).selectExpr(f"{index} AS dimension", f"{table.id} AS id", "true AS is_member")
-        for index, table in enumerate(MEMBER_TABLES)
+        wh.table(table).selectExpr(f"{n} AS dimension", f"{table.id} AS id", "true AS is_member")
+        for n, table in enumerate(MEMBER_TABLES)
     ]
 
     def uses(holder: Table) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.operators.frames import row_counts, stack_tables, union_all
+from hiremart.operators.joins import shuffle_partitions
 from hiremart.plans.star import star
 from hiremart.schema import BRIDGES, DIM_LABEL, FACT, STAR_LAYOUT
 from hiremart.session import run_together
@@ -102,7 +103,7 @@ def bucket_warehouse(
     ``buckets`` as shuffle partitions. Returns the rows of each rewritten table.
     """
     wh = open_warehouse(spark, warehouse)
-    layout = Buckets(FACT.id, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    layout = Buckets(FACT.id, buckets or shuffle_partitions(spark))
     tables = {t.name: wh.table(t).select(*t.columns) for t in (FACT, *BRIDGES.values())}
     draft = wh.next_snapshot(output_dir)
     run_together(spark, [partial(draft.write_bucketed, *own, layout) for own in tables.items()])

@@ -99,7 +99,7 @@ def _edges_among_long_lists(variants: DataFrame) -> DataFrame:
     """
     alike = f"x.role = y.role AND {_PAYS_CLOSE} AND {_SKILLS_CLOSE}"
     members = _long_list_blocks(variants)
-    leaders = members.groupBy("block").agg(F.min_by("x", "node").alias("y"), F.count("*").alias("n"))
+    leaders = members.groupBy("block").agg(F.expr("min_by(x, node) AS y"), F.count("*").alias("n"))
     leaders = materialize(leaders.where("n > 1"))
     if leaders.isEmpty():
         return empty_frame(variants.sparkSession, {"a": "bigint", "b": "bigint"})

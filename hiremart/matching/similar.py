@@ -41,7 +41,9 @@ def _probes(wh: Warehouse, examples: DataFrame) -> DataFrame:
     )
 
 
-def _found_by(probes: DataFrame, profiles: DataFrame, own_role: bool, weights: Weights) -> DataFrame:
+def _found_by(
+    probes: DataFrame, profiles: DataFrame, own_role: bool, weights: Weights
+) -> DataFrame:
     """The scored candidates that ``probes`` find, in the example's own role or in all others."""
     postings = profiles.selectExpr("struct(*) AS b", "role_group", "explode(skills) AS skill_id")
     keys = ["skill_id", "role_group"] if own_role else ["skill_id"]

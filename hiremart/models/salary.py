@@ -201,9 +201,12 @@ def salary_factors(
     tenth. Unlike a plain mean, it doesn't credit a skill with the pay of the roles that use it.
     The model is found or learned as in ``score_new_postings``.
     """
-    stages = load_salary_model(spark, model_dir or _train_on_all(spark, warehouse, output_dir)).stages
-    weights = zip(stages[0].vocabulary, stages[1].coefficients.tolist()) if stages[1:] else []
-    return spark.createDataFrame(list(weights), "term string, weight double").selectExpr(
+    model = load_salary_model(spark, model_dir or _train_on_all(spark, warehouse, output_dir))
+    weights = []
+    if isinstance(model.stages[0], CountVectorizerModel):
+        terms, regression = model.stages
+        weights = list(zip(terms.vocabulary, regression.coefficients.toArray().tolist()))
+    return spark.createDataFrame(weights, "term string, weight double").selectExpr(
         "split(term, '=', 2)[0] AS input",
         "get(split(term, '=', 2), 1) AS value",
         "exp(weight) AS pay_factor",

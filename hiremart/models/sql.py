@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from hiremart.lookups.sql import name_list
+from hiremart.quality.sql import FEED
 from hiremart.reports.sql import PAY, SKILL_DEMAND_OVER_TIME, postings, ranked
 
 _DIMENSIONS = ("experience", "qualification", "job", "work_type", "location", "company")
@@ -12,6 +13,12 @@ SALARY_FEATURES = f"""
         industry, {name_list("skill")} AS skills, {PAY} AS pay
     FROM {postings(*_DIMENSIONS, join="LEFT JOIN")}"""
 
+# The postings that get an estimate from the feed, and the pay that they state.
+NEW_POSTING_PAYS = f"""
+    WITH {FEED}
+    SELECT source_job_id, {PAY} AS pay
+    FROM latest ANTI JOIN fact_job_posting USING (source_job_id)"""
+
 
 def _series(months: int) -> str:
     """A CTE, ``series``: each skill's count y in the last complete months, numbered x from 0."""

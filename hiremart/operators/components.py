@@ -27,7 +27,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Each node's ``target``, the lowest-hashing of itself and its neighbours; and the new edges."""
+    """Each node's ``target``, whichever of it and its neighbours hashes lowest; and new edges."""
     near = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, target)")
     lowest = F.expr(f"min_by(target, xxhash64(target, {seed})) AS target")
     targets = materialize(near.groupBy("node").agg(lowest))
@@ -74,5 +74,7 @@ def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> Da
         of_target = roots.withColumnRenamed("node", "target")
         traced = lookup(targets, of_target, "target", "left", spread_by=["node"])
         roots = materialize(traced.selectExpr("node", "coalesce(root, target) AS root"))
-    summary = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    summary = roots.groupBy("root").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return lookup(roots, summary, "root", spread_by=["node"]).drop("root")

@@ -20,6 +20,17 @@ def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
+def with_exactly(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """``rows`` with just these columns and SQL types; a column that they lack is null."""
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(
+            f"CAST({name if name in present else 'NULL'} AS {sql_type}) AS {name}"
+            for name, sql_type in columns.items()
+        )
+    )
+
+
 def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of several tables, each with its ``table_name`` and a ``row_count`` of 1.
 

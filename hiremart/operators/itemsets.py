@@ -31,8 +31,8 @@ def _candidates(baskets: DataFrame, size: int, frequent: Sequence[DataFrame]) ->
     """Each basket's sets of ``size`` items whose first 2, 3, ... items are among ``frequent``."""
     rows = baskets.where(f"size(items) >= {size}").withColumn("position", F.lit(-1))
     for depth, item in enumerate(_item_columns(size), start=1):
-        last_useful = f"size(items) - 1 - {size - depth}"
-        rows = rows.withColumn("position", F.expr(f"explode(sequence(position + 1, {last_useful}))"))
+        leaving_enough = f"sequence(position + 1, size(items) - 1 - {size - depth})"
+        rows = rows.withColumn("position", F.expr(f"explode({leaving_enough})"))
         rows = rows.selectExpr("*", f"items[position] AS {item}")
         if 1 < depth < size:
             chosen = _item_columns(depth)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.sources.scratch import materialize
@@ -47,20 +47,50 @@ def sampled(rows: DataFrame) -> DataFrame:
     return rows.sample(SAMPLE_FRACTION, seed=0)
 
 
-def hot_key_shards(sample: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A column with the number of shards that a row's key needs, or None if no key is hot.
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    A key is hot if it holds more of the rows than half an even shuffle partition. It is spread
-    over as many shards as there are partitions; every other key has one shard.
+
+def hot_keys(sample: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The condition that a row's key is hot, or None if no key is.
+
+    A key is hot if it holds more of the rows than half an even shuffle partition.
     """
-    partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)
     counts = sample.select(key_hash.alias("key_hash")).rollup("key_hash").count()
     commonest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    all_rows = commonest.pop(None, 0)
-    threshold = max(all_rows / partitions / 2, MIN_SAMPLED_ROWS)
+    even_partition = commonest.pop(None, 0) / shuffle_partitions(sample.sparkSession)
+    threshold = max(even_partition / 2, MIN_SAMPLED_ROWS)
     hot = [key for key, count in commonest.items() if count >= threshold]
-    return F.when(key_hash.isin(hot), partitions).otherwise(1) if hot else None
+    return key_hash.isin(hot) if hot else None
+
+
+def _partition_of(rows: DataFrame, columns: Sequence[str]) -> Column:
+    return F.pmod(F.hash(*columns), shuffle_partitions(rows.sparkSession))
+
+
+def _sent_to(rows: DataFrame, partition: Column) -> DataFrame:
+    partitions = shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("_shard", partition).repartitionById(partitions, "_shard")
+
+
+def salted(
+    rows: DataFrame, keys: Sequence[str], is_hot: Column, spread_by: Sequence[str]
+) -> DataFrame:
+    """``rows`` shuffled by ``keys``, except that those of hot keys are spread over all partitions.
+
+    They go by a hash of ``spread_by``, which a retried task reproduces. Each row carries the
+    number of its partition as ``_shard``.
+    """
+    spread = F.when(is_hot, _partition_of(rows, spread_by))
+    return _sent_to(rows, spread.otherwise(_partition_of(rows, keys)))
+
+
+def _copied(table: DataFrame, keys: Sequence[str], is_hot: Column) -> DataFrame:
+    """``table`` with each row in every partition to which ``salted`` sends rows of its key."""
+    everywhere = F.sequence(F.lit(0), F.lit(shuffle_partitions(table.sparkSession) - 1))
+    partitions = F.when(is_hot, everywhere).otherwise(F.array(_partition_of(table, keys)))
+    return _sent_to(table, F.explode(partitions))
 
 
 def lookup(
@@ -74,18 +104,22 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on keys that many of the rows may share.
 
-    A table that is checked to be small is broadcast. Beyond that, the rows of hot keys are salted
-    by a hash of ``spread_by``, which a retried task reproduces, and the table's rows for those
-    keys are repeated once per shard. ``sample_from`` is a cheaper DataFrame with the same keys in
-    which to look for the hot ones. ``how`` is inner, left, left_semi or left_anti.
+    A table that is checked to be small is broadcast. Beyond that the rows are ``salted``, and the
+    table's rows for the hot keys are copied to every partition. ``sample_from`` is a cheaper
+    DataFrame with the same keys in which to look for the hot ones. ``how`` is inner, left,
+    left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     source = rows if sample_from is None else sample_from
-    shards = hot_key_shards(sampled(source.select(*keys)), keys)
-    if shards is None:
+    is_hot = hot_keys(sampled(source.select(*keys)), keys)
+    if is_hot is None:
         return rows.join(table, keys, how)
-    salted = rows.withColumn("_shard", F.pmod(F.hash(*spread_by), shards))
-    repeated = table.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return salted.join(repeated, [*keys, "_shard"], how).drop("_shard")
+    rows, keys_and_shard = salted(rows, keys, is_hot, spread_by), [*keys, "_shard"]
+    if how in ("inner", "left"):
+        return rows.join(_copied(table, keys, is_hot), keys_and_shard, how).drop("_shard")
+    # Catalyst would move a semi or anti join in front of the salting, so this is a left join.
+    found = _copied(table.selectExpr(*keys, "true AS _found").distinct(), keys, is_hot)
+    wanted = "_found" if how == "left_semi" else "_found IS NULL"
+    return rows.join(found, keys_and_shard, "left").where(wanted).drop("_shard", "_found")

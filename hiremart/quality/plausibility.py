@@ -40,8 +40,8 @@ def salary_outliers(
 
 
 def _spellings(wh: Warehouse, table: Table) -> DataFrame:
-    """Each member with its ``name``, and as ``spelling`` that name in a form that variants share."""
-    respaced = (rf"trim(regexp_replace({column}, '[\\s\\h]+', ' '))" for column in table.natural_key)
+    """Each member with its ``name``, and the ``spelling`` that it shares with its variants."""
+    respaced = (rf"trim(regexp_replace({part}, '[\\s\\h]+', ' '))" for part in table.natural_key)
     return wh.table(table).selectExpr(
         f"'{table.name}' AS table_name",
         f"{table.id} AS member_id",
@@ -59,6 +59,8 @@ def member_name_variants(spark: SparkSession, warehouse: WarehouseLike) -> DataF
     wh = open_warehouse(spark, warehouse)
     members = union_all(_spellings(wh, table) for table in MEMBER_TABLES if table is not DIM_TIME)
     key = ["table_name", "spelling"]
-    groups = members.groupBy(*key).agg(F.min("member_id").alias("group_id"), F.count("*").alias("n"))
+    groups = members.groupBy(*key).agg(
+        F.min("member_id").alias("group_id"), F.count("*").alias("n")
+    )
     variants = lookup(members, groups.where("n > 1"), key, spread_by=["member_id"])
     return variants.select("table_name", "member_id", "name", "group_id")

@@ -103,13 +103,13 @@ def growing_industries(
     period still under way would look like a fall.
     """
     wh = open_warehouse(spark, warehouse)
-    start = f"{grain}_start"
-    postings = star(wh, ["full_date", start]).withColumnRenamed(start, "period")
-    measures = [JOBS, Measure("latest", "full_date", "max")]
-    summary = summarize(wh, ["industry", "period"], measures, postings)
-    summary = with_overall(summary, latest=F.max("latest"))
-    day = F.col("overall.latest") if as_of is None else F.to_date(F.lit(as_of))
-    summary = summary.withColumn("last_period", last_complete_period(day, grain))
+    day = F.col("full_date") if as_of is None else F.to_date(F.lit(as_of))
+    postings = star(wh, ["full_date", f"{grain}_start"]).withColumns(
+        {"period": F.col(f"{grain}_start"), "completed": last_complete_period(day, grain)}
+    )
+    summary = summarize(wh, ["industry", "period", "completed"], [JOBS], postings)
+    summary = with_overall(summary, last_period=F.max("completed"))
+    summary = summary.select("*", "overall.last_period")
     return _fastest_growing(summary, "industry", "jobs", grain, k)
 
 

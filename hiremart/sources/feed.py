@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from hiremart.operators.frames import with_exactly
 from hiremart.schema import DEFAULT_JOB_COUNT, POSTING_FEED
 from hiremart.sources import files
 from hiremart.sources.warehouse import Warehouse, table_path
@@ -28,7 +29,8 @@ _CSV_DIALECT = {
 
 # A record that doesn't fit the schema stops the read; it is never turned into nulls unnoticed.
 _READ_OPTIONS = {
-    "csv": {**_CSV_DIALECT, "mode": "FAILFAST", "enforceSchema": "false"},
+    # With a null marker that no text holds, an empty field is null and "" stays empty text.
+    "csv": {**_CSV_DIALECT, "mode": "FAILFAST", "enforceSchema": "false", "nullValue": "\0null\0"},
     "json": {"mode": "FAILFAST"},
     "parquet": {},
 }
@@ -57,13 +59,36 @@ def conform(postings: DataFrame) -> DataFrame:
     An absent job_count column becomes 1, and any other absent column null. A job_count that is
     present and null stays null.
     """
-    values = {"job_count": str(DEFAULT_JOB_COUNT)} | {name: name for name in postings.columns}
-    return postings.selectExpr(
-        *(
-            f"CAST({values.get(name, 'NULL')} AS {sql_type}) AS {name}"
-            for name, sql_type in POSTING_FEED.columns.items()
-        )
-    )
+    if "job_count" not in postings.columns:
+        postings = postings.withColumn("job_count", F.lit(DEFAULT_JOB_COUNT))
+    return with_exactly(postings, POSTING_FEED.columns)
+
+
+def _checked(file_format: str) -> str:
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
+    return file_format
+
+
+def _csv_value(name: str) -> Column:
+    """A column of CSV text as its declared type. Text that doesn't fit stops the read."""
+    text, sql_type = F.col(name), POSTING_FEED.columns[name]
+    if sql_type == "string":
+        return text
+    value = F.from_json(text, sql_type) if name == "benefits" else text.try_cast(sql_type)
+    error = F.raise_error(F.concat(F.lit(f"MALFORMED_RECORD: {name} is not {sql_type}: "), text))
+    return F.when(text != "", F.coalesce(value, error)).alias(name)
+
+
+def _read_csv(reader: DataFrameReader, path: str) -> DataFrame:
+    header = reader.load(path).columns
+    all_text = StructType([StructField(name, StringType()) for name in header])
+    text = reader.schema(all_text).load(path)
+    if header[-1].endswith("\r"):
+        # Told that lines end in CR LF, the parser would also change the line breaks inside values.
+        last = F.nullif(F.regexp_replace(text[len(header) - 1], r"\r\z", ""), F.lit(""))
+        text = text.withColumn(header[-1].removesuffix("\r"), last)
+    return conform(text.select(*(_csv_value(c) for c in text.columns if c in POSTING_FEED.columns)))
 
 
 def read_postings(
@@ -71,27 +96,19 @@ def read_postings(
 ) -> DataFrame:
     """Read a file or folder of flat postings; ``options`` go to Spark's reader.
 
-    CSV columns are found by their header, in any order, and hold benefits as a JSON array.
+    No type is inferred. CSV columns are found by their header, in any order, and hold benefits as
+    a JSON array.
     """
-    if file_format not in FILE_FORMATS:
-        raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
-    reader = spark.read.format(file_format).options(**(_READ_OPTIONS[file_format] | options))
-    if file_format != "csv":
-        return reader.schema(_feed_schema()).load(path)
-
-    header = reader.load(path).columns
-    types = {**POSTING_FEED.columns, "benefits": "string"}
-    schema = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in header)
-    postings = reader.schema(schema).load(path)
-    if "benefits" in header:
-        benefits = F.from_json("benefits", "array<string>", {"mode": "FAILFAST"})
-        postings = postings.withColumn("benefits", benefits)
-    return conform(postings)
+    reader = spark.read.format(_checked(file_format))
+    reader = reader.options(**(_READ_OPTIONS[file_format] | options))
+    if file_format == "csv":
+        return _read_csv(reader, path)
+    return reader.schema(_feed_schema()).load(path)
 
 
 def write_postings(postings: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Write flat postings to a new folder, in the form that ``read_postings`` reads."""
-    if file_format == "csv":
+    if _checked(file_format) == "csv" and "benefits" in postings.columns:
         postings = postings.withColumn("benefits", F.to_json("benefits"))
     postings.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
 

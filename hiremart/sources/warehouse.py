@@ -7,7 +7,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiremart.operators.frames import empty_frame, union_all
+from hiremart.operators.frames import empty_frame, union_all, with_exactly
 from hiremart.schema import (
     BRIDGES,
     COMPACT_LAYOUT,
@@ -153,7 +153,7 @@ def open_warehouse(
 def read_requests(wh: Warehouse, table: Table, requests: DataFrame | str | None) -> DataFrame:
     """Requests given as a DataFrame or a Parquet path; by default those beside the warehouse."""
     if isinstance(requests, DataFrame):
-        return requests
+        return with_exactly(requests, table.columns)
     if not (requests or wh.folder):
         raise ValueError(f"This warehouse has no folder to find {table.name} in; pass requests.")
     return wh.spark.read.schema(table.ddl).parquet(requests or table_path(wh.folder, table))

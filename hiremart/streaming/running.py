@@ -92,11 +92,12 @@ class RunningTotals:
             arrived, history = materialize(arrived), draft.read(self.ledger.name)
             keys = arrived.select(self.key).distinct()
             known = lookup(history, keys, self.key, "left_semi", spread_by=history.columns)
-            draft.write(self.name, self._updated(draft.read(self.name), materialize(known), arrived))
+            totals = self._updated(draft.read(self.name), materialize(known), arrived)
+            draft.write(self.name, totals)
             self.ledger.add(draft, arrived)
 
     def _updated(self, totals: DataFrame, known: DataFrame, arrived: DataFrame) -> DataFrame:
-        """``totals`` once rows have ``arrived`` whose keys have the ``known`` rows in the ledger."""
+        """``totals`` after rows have ``arrived``; ``known`` are the ledger's for their keys."""
         before = self.summarize(self.ledger.merge(known))
         after = self.summarize(self.ledger.merge(known.unionByName(arrived)))
         sums = {name: sql_type for name, sql_type in after.dtypes if name not in self.groups}

@@ -1,13 +1,17 @@
-"""Comparing Spark results with DuckDB statements and with each other."""
+"""Comparing Spark results with DuckDB statements and with each other, and reading plans."""
 
 from __future__ import annotations
 
 import math
+from functools import partial
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from hiremart import Warehouse
+from hiremart.session import run_together
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
 
 
@@ -54,3 +58,31 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         assert frame.dtypes == list(zip(result.columns, types))
         assert_rows(frame, result.fetchall())
+
+
+def sql_rows(statement: str, folder: str) -> list[tuple]:
+    with connect(folder) as connection:
+        return connection.sql(statement).fetchall()
+
+
+def contents(wh: Warehouse) -> dict[str, list[tuple]]:
+    """The declared columns of every table of a small warehouse."""
+    reads = [partial(rows_of, wh.table(table), *table.columns) for table in wh.layout]
+    return dict(zip([table.name for table in wh.layout], run_together(wh.spark, reads)))
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The text that ``frame.explain("formatted")`` prints."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(
+        frame._jdf.queryExecution(), "formatted"
+    )
+
+
+def components_of(edges: list[tuple[int, int]]) -> dict[int, set[int]]:
+    """Each node with all the nodes that it is connected to, itself included."""
+    groups: dict[int, set[int]] = {}
+    for a, b in edges:
+        if b not in groups.setdefault(a, {a}):
+            joined = groups[a] | groups.get(b, {b})
+            groups.update(dict.fromkeys(joined, joined))
+    return groups

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from hiremart import get_session, load
+from hiremart.sources import files
 from tests.tables import awkward_tables, six_postings, write_tables
 
 # These make tiny tables behave like huge ones: nothing is broadcast, and partitions stay apart.
@@ -23,11 +26,16 @@ CLUSTER_LIKE = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "6g",
+        # Tiny tables spend their time in planning, which the JVM's quick compiler serves best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -71,3 +79,23 @@ def six(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = str(tmp_path_factory.mktemp("six"))
     load.build_warehouse(spark, feed, folder)
     return folder
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@pytest.fixture
+def stopped_before_publishing(monkeypatch: pytest.MonkeyPatch):
+    """A context in which a job must fail just as it would make its written tables visible."""
+
+    def stop(*_) -> None:
+        raise Stopped
+
+    @contextmanager
+    def context() -> Iterator[None]:
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(files, "publish_text", stop)
+            yield
+
+    return context

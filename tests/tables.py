@@ -198,13 +198,14 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
             (number, label(kind)) for number in range(1, 606) for _ in range(rng.randrange(most))
         ]
 
+    bad_dates = ["", "2023-02-29", "1999-12-31"]
     versions = [
         delivered(
             feed_id,
             batch_id=rng.randrange(150),
             received_at=datetime(2024, 3, 25, tzinfo=UTC) + timedelta(hours=rng.randrange(400)),
             source_job_id=mostly(5 if feed_id % 3 == 0 else rng.randrange(820, 1100), None),
-            posting_date=mostly(pick(["2024-03-01", " 2023-12-31\t"]), "", "2023-02-29", "1999-12-31"),
+            posting_date=mostly(pick(["2024-03-01", " 2023-12-31\t"]), *bad_dates),
             country=pick(["Orvenna", "Orvenna\r\n", "orvenna", "\U0001f600"]),
             city=mostly(pick(["Hanoi", "Hue", "Line\nBreak"]), None, " "),
             latitude=mostly(pick(degrees[:4]), *degrees),

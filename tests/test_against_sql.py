@@ -1,14 +1,18 @@
-"""Every job that has an SQL statement returns that statement's columns, types and rows."""
+"""Every job that has an SQL statement returns that statement's columns, types and rows.
+
+None does so with a cross join or a row-at-a-time UDF, or broadcasts beyond the session's limit.
+"""
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from hiremart.cli import JOBS, PACKAGES
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 
 STATEMENTS = {
     name: statement
@@ -32,9 +36,14 @@ def comparisons(request):
     session, folder = map(request.getfixturevalue, request.param)
     tests = (item for item in request.session.items if item.module is request.module)
     selected = sorted({test.callspec.params["name"] for test in tests})
+    forbidden = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
+    if request.param[0] == "cluster_like":
+        forbidden += "|Broadcast"
 
     def compare(name: str) -> None:
-        assert_matches_sql(JOBS[name](session, folder), STATEMENTS[name], folder)
+        result = JOBS[name](session, folder)
+        assert not re.search(forbidden, plan_of(result))
+        assert_matches_sql(result, STATEMENTS[name], folder)
 
     pool = ThreadPoolExecutor(max_workers=6)
     yield {name: pool.submit(compare, name) for name in selected}
