@@ -24,19 +24,20 @@ def cleaned(text: str) -> str:
     return f"IF({is_blank(text)}, NULL, btrim({text}, '{PADDING}'))"
 
 
-def _matching(text: str, pattern: str) -> str:
-    """The text without outer padding if all of it matches ``pattern``, else empty text."""
-    return rf"regexp_extract({text}, '^[{PADDING}]*+({pattern})[{PADDING}]*+\\z')"
+def _typed(text: str, pattern: str, sql_type: str) -> str:
+    """The text as ``sql_type``, if it matches ``pattern`` apart from outer padding."""
+    fits = rf"{text} RLIKE '^[{PADDING}]*+{pattern}[{PADDING}]*+\\z'"
+    return f"IF({fits}, try_cast({text} AS {sql_type}), NULL)"
 
 
 def as_date(text: str) -> str:
     """A real date written exactly YYYY-MM-DD, in year 0001 or later."""
-    return f"try_cast({_matching(text, '(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}')} AS date)"
+    return _typed(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "date")
 
 
 def as_money(text: str) -> str:
     """A plain decimal number, rounded half away from zero to cents."""
-    return f"try_cast({_matching(text, '[+-]?[0-9]++(?:[.][0-9]++)?')} AS {MONEY})"
+    return _typed(text, "[+-]?[0-9]++(?:[.][0-9]++)?", MONEY)
 
 
 def digit_runs(text: str) -> str:

@@ -12,11 +12,10 @@ from hiremart.operators.frames import union_all
 from hiremart.operators.joins import narrowed_to
 from hiremart.operators.numbering import number_rows
 from hiremart.plans.feed import valid_rows
-from hiremart.schema import FACT, Table, keys_pointing_to
+from hiremart.schema import FACT, RESERVED_KEYS, Table, keys_pointing_to
 from hiremart.session import run_together
 from hiremart.sources.feed import FeedLike, feed_for
-from hiremart.sources.snapshots import Draft
-from hiremart.sources.warehouse import Warehouse, WarehouseLike, open_warehouse
+from hiremart.sources.warehouse import HIGHEST_IDS, Warehouse, WarehouseLike, open_warehouse
 
 
 def highest_ids(wh: Warehouse, tables: Sequence[Table]) -> dict[str, int]:
@@ -47,7 +46,15 @@ def highest_ids(wh: Warehouse, tables: Sequence[Table]) -> dict[str, int]:
 def stored_keys(wh: Warehouse, feed: DataFrame) -> DataFrame:
     """Both ids of at least those stored postings that ``feed`` mentions, for joining to it."""
     keys = wh.fact.select("source_job_id", "fact_job_id")
-    return narrowed_to(keys, feed.select("source_job_id")).hint("merge")
+    return narrowed_to(keys, feed.select("source_job_id"))
+
+
+def known_keys(wh: Warehouse, feed: DataFrame) -> DataFrame:
+    """``stored_keys``, each of which ``was_stored``, together with the reserved ones."""
+    keys = {True: stored_keys(wh, feed)}
+    if wh.has(RESERVED_KEYS):
+        keys[False] = wh.table(RESERVED_KEYS)
+    return union_all(rows.withColumn("was_stored", F.lit(flag)) for flag, rows in keys.items())
 
 
 def assign_posting_keys(
@@ -56,29 +63,26 @@ def assign_posting_keys(
     output_dir: str | None = None,
     feed: FeedLike | None = None,
 ) -> DataFrame:
-    """The fact_job_id of every posting that is stored or validly delivered, and if it ``is_new``.
+    """Give a feed's new postings their fact_job_id ahead of the load, for other systems to use.
 
-    New postings are numbered without gaps in source_job_id order, exactly as a load of the same
-    feed numbers them. They are published as the table new_posting_keys, and the last id issued as
-    the snapshot's note "highest_fact_job_id".
+    New postings are numbered without gaps in source_job_id order. The warehouse is published with
+    these ids reserved and the highest one recorded, so later loads honour them and number other
+    postings above them. Returns the id of every stored or reserved posting, and if it ``is_new``.
     """
     wh = open_warehouse(spark, warehouse)
     rows = feed_for(wh, feed)
     delivered = valid_rows(rows).select("source_job_id").distinct()
-    unseen = delivered.join(stored_keys(wh, rows), "source_job_id", "left_anti")
+    unseen = delivered.join(known_keys(wh, rows).hint("merge"), "source_job_id", "left_anti")
     numbered, highest = run_together(
         spark,
-        [
-            lambda: number_rows(unseen, ["source_job_id"], "number"),
-            lambda: highest_ids(wh, [FACT])[FACT.name],
-        ],
+        [lambda: number_rows(unseen, ["source_job_id"], "number"), lambda: highest_ids(wh, [FACT])],
     )
-    draft = Draft.continuing(spark, output_dir)
-    keys = numbered.selectExpr("source_job_id", f"number + {highest} AS fact_job_id")
-    issued = draft.write("new_posting_keys", keys)
-    draft.notes["highest_fact_job_id"] = highest + issued.count()
-    draft.commit()
-    stored = wh.fact.select("source_job_id", "fact_job_id")
+    keys = numbered.selectExpr(f"number + {highest[FACT.name]} AS fact_job_id", "source_job_id")
+    draft = wh.next_snapshot(output_dir)
+    highest[FACT.name] += draft.append(RESERVED_KEYS.name, keys).count()
+    draft.notes[HIGHEST_IDS] = highest
+    reserved = draft.commit().read(RESERVED_KEYS.name)
     return union_all(
-        [stored.withColumn("is_new", F.lit(False)), issued.withColumn("is_new", F.lit(True))]
+        table.select("source_job_id", "fact_job_id", F.lit(is_new).alias("is_new"))
+        for table, is_new in ((wh.fact, False), (reserved, True))
     )

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.load.facts import fact_rows, link_rows
-from hiremart.load.keys import highest_ids, stored_keys
+from hiremart.load.keys import highest_ids, known_keys
 from hiremart.load.members import new_members, overwritten_members, resolved_members, used_members
 from hiremart.operators.frames import stack_tables, union_all
-from hiremart.operators.joins import is_small, lookup, sized
+from hiremart.operators.joins import is_small, sized
 from hiremart.operators.numbering import number_rows
 from hiremart.plans.feed import current_versions, rejected_rows, with_link_counts
 from hiremart.plans.links import join_by_posting, with_links_counted, with_name_list
 from hiremart.plans.star import star
+from hiremart.quality.constraints import with_orphan_flags
 from hiremart.schema import (
     BRIDGES,
     DESCRIBED_DIMENSIONS,
@@ -25,10 +26,11 @@ from hiremart.schema import (
     DIM_LOCATION,
     DIMENSIONS,
     FACT,
+    FOREIGN_KEYS,
     LABEL_KINDS,
     LINK_KINDS,
     MEMBER_TABLES,
-    POSTING_DIMENSIONS,
+    RESERVED_KEYS,
     Table,
 )
 from hiremart.session import run_together
@@ -90,7 +92,7 @@ def load_feed(
     )
     if on_conflict == "error" and (taken := staged.where("was_stored").first()):
         raise PostingConflict(f"source_job_id {taken.source_job_id} is already stored.")
-    fact_job_id = F.coalesce("stored_id", F.col("number") + highest[FACT.name])
+    fact_job_id = F.coalesce("known_id", F.col("number") + highest[FACT.name])
     staged = staged.withColumn("fact_job_id", fact_job_id)
     incoming = staged if replace else staged.where("NOT was_stored")
     draft.notes[HIGHEST_IDS] = highest
@@ -100,13 +102,12 @@ def load_feed(
 
 
 def _stage(wh: Warehouse, feed: DataFrame) -> DataFrame:
-    """Current versions, written once, with any ``stored_id``; new ones are numbered from 1."""
-    stored = stored_keys(wh, feed).withColumnRenamed("fact_job_id", "stored_id")
-    versions = with_link_counts(current_versions(feed)).join(stored, "source_job_id", "left")
-    versions = versions.selectExpr(
-        "*", "stored_id IS NOT NULL AS was_stored", "year(posting_date) AS posting_year"
-    )
-    return number_rows(versions, ["was_stored", "source_job_id"], "number")
+    """Current versions, written once, with any ``known_id``; the others are numbered from 1."""
+    known = known_keys(wh, feed).withColumnRenamed("fact_job_id", "known_id").hint("merge")
+    versions = with_link_counts(current_versions(feed)).join(known, "source_job_id", "left")
+    versions = versions.fillna(False, "was_stored")
+    versions = versions.withColumn("posting_year", F.year("posting_date"))
+    return number_rows(versions, [F.col("known_id").isNotNull(), "source_job_id"], "number")
 
 
 def _store(wh: Warehouse, draft: Draft, postings: DataFrame, replace: bool) -> None:
@@ -137,6 +138,8 @@ def _store(wh: Warehouse, draft: Draft, postings: DataFrame, replace: bool) -> N
         ],
     )
     draft.notes[HIGHEST_IDS] = {name: max(highest[name], largest[name]) for name in highest}
+    if wh.has(RESERVED_KEYS):
+        draft.replace(RESERVED_KEYS.name, postings.select("fact_job_id"))
 
 
 def _store_members(
@@ -160,13 +163,11 @@ def _store_postings(
     wh: Warehouse, draft: Draft, replaced: DataFrame | None, table: Table, rows: DataFrame
 ) -> None:
     """Add ``rows`` to the fact or a bridge, in place of those of the ``replaced`` postings."""
-    stored = wh.table(table)
-    rows = rows.select(*stored.columns)
+    rows = rows.select(*wh.table(table).columns)
     if replaced is None:
         draft.append(table.name, rows)
     else:
-        kept = stored.join(replaced, "fact_job_id", "left_anti")
-        draft.rewrite(table.name, kept.unionByName(rows))
+        draft.replace(table.name, replaced, rows)
 
 
 def _largest_ids(tables: dict[Table, DataFrame]) -> dict[str, int]:
@@ -177,18 +178,21 @@ def _largest_ids(tables: dict[Table, DataFrame]) -> dict[str, int]:
 def _postings_reached(wh: Warehouse) -> DataFrame:
     """Per table, the number of postings whose ids lead to one of its rows."""
 
-    def counts(rows: DataFrame, witness: dict[Table, str]) -> DataFrame:
-        totals = rows.agg(*(F.count(column).alias(t.name) for t, column in witness.items()))
+    def counts(postings: DataFrame, conditions: dict[Table, str]) -> DataFrame:
+        totals = postings.selectExpr(*(f"count_if({c}) AS {t.name}" for t, c in conditions.items()))
         return totals.unpivot([], None, "table_name", "postings_reached")
 
-    names = {DIMENSIONS[name]: DIMENSIONS[name].natural_key[0] for name in POSTING_DIMENSIONS}
-    reached = [counts(star(wh, list(names.values()), "left"), {**names, FACT: "fact_job_id"})]
+    postings, broken = with_orphan_flags(wh, FACT)
+    members = {key.parent: f"NOT {broken[key.name]}" for key in FOREIGN_KEYS if key.child is FACT}
+    reached = [counts(postings, {FACT: "true", **members})]
     for kind, bridge in BRIDGES.items():
-        labels = wh.members(kind).selectExpr(f"{kind}_id", "true AS is_named")
-        links = lookup(wh.table(bridge), labels, f"{kind}_id", "left", spread_by=["fact_job_id"])
-        linked = links.groupBy("fact_job_id").agg(F.max("is_named").alias("is_named"))
-        witness = {bridge: "fact_job_id", DIMENSIONS[kind]: "is_named"}
-        reached.append(counts(join_by_posting(wh.fact, linked), witness))
+        links, broken = with_orphan_flags(wh, bridge)
+        linked = (
+            links.where(f"NOT {broken[f'fk_fact_job_{kind}']}")
+            .groupBy("fact_job_id")
+            .agg(F.expr(f"any(NOT {broken[f'fk_{kind}']}) AS has_label"))
+        )
+        reached.append(counts(linked, {bridge: "true", DIMENSIONS[kind]: "has_label"}))
     return union_all(reached)
 
 

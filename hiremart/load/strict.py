@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.rules import names_where
+from hiremart.load.keys import stored_keys
 from hiremart.operators.first_come import refused_claimants
 from hiremart.operators.joins import lookup
 from hiremart.plans.feed import as_delivered, checked_rows, clean, typed_rows, without_repeats
@@ -30,7 +31,7 @@ def _claims(wh: Warehouse, feed: DataFrame) -> DataFrame:
         .groupBy("batch_id", "source_job_id")
         .agg(F.count("*").alias("n_rows"), F.expr("count_if(NOT is_valid) AS n_invalid"))
     )
-    stored = wh.fact.selectExpr("source_job_id", "true AS is_stored")
+    stored = stored_keys(wh, feed).selectExpr("source_job_id", "true AS is_stored")
     return lookup(claims, stored, "source_job_id", "left", spread_by=["batch_id"], sample_from=feed)
 
 

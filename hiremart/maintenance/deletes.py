@@ -44,11 +44,7 @@ def delete_postings_cascade(
     named = read_requests(wh, DELETE_REQUESTS, requests).select("source_job_id").distinct()
     doomed = materialize(wh.fact.join(named, "source_job_id", "left_semi").select("fact_job_id"))
     draft = wh.next_snapshot(output_dir)
-
-    def delete_from(table: Table) -> None:
-        draft.rewrite(table.name, wh.table(table).join(doomed, "fact_job_id", "left_anti"))
-
-    deletions = [partial(delete_from, table) for table in (FACT, *BRIDGES.values())]
+    deletions = [partial(draft.replace, table.name, doomed) for table in (FACT, *BRIDGES.values())]
     highest, *_ = run_together(spark, [lambda: highest_ids(wh, [FACT]), *deletions])
     draft.notes[HIGHEST_IDS] = highest
     left = Warehouse.of(draft.commit())

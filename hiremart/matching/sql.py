@@ -55,11 +55,11 @@ RECOMMEND_MARKETS = ranked(
     WITH offers AS (
         SELECT *, {name_list("skill")} AS listed FROM {postings("job", "location", "company")}),
     fits AS (
-        SELECT *, len(list_intersect(listed, skills)) / len(list_distinct(skills)) AS coverage
+        SELECT *, len(list_intersect(listed, skills)) AS found, len(list_distinct(skills)) AS wanted
         FROM recruit_requests JOIN offers USING (role)
         WHERE min_salary + max_salary <= 2 * budget AND list_has_any(listed, skills))
-    SELECT request_id, market_type, market, sum(coverage * coalesce(job_count, 1)) AS score,
-        {MEAN_PAY} AS avg_salary
+    SELECT request_id, market_type, market,
+        sum(found * coalesce(job_count, 1)) / max(wanted) AS score, {MEAN_PAY} AS avg_salary
     FROM (
         SELECT *, 'country' AS market_type, country AS market FROM fits
         UNION ALL SELECT *, 'industry', industry FROM fits)

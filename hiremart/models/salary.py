@@ -185,7 +185,8 @@ def score_new_postings(
     wh = open_warehouse(spark, warehouse)
     model = load_salary_model(spark, model_dir or _train_on_all(spark, wh, output_dir))
     rows = feed_for(wh, feed)
-    new = current_versions(rows).join(stored_keys(wh, rows), "source_job_id", "left_anti")
+    stored = stored_keys(wh, rows).hint("merge")
+    new = current_versions(rows).join(stored, "source_job_id", "left_anti")
     return score_postings(model, new.select("*", pay()))
 
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremart.sources.scratch import materialize
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str], column: str, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order_by: Sequence[str | Column], column: str, after: int = 0
+) -> DataFrame:
     """Add ``column``, counting up from ``after`` + 1 in the order of the unique key ``order_by``.
 
     The rows are sorted into key ranges and numbered within each; adding the number of rows in the

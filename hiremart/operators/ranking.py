@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hiremart.operators.numbering import number_rows
+
 
 def rank_by(
     rows: DataFrame,
@@ -14,20 +16,24 @@ def rank_by(
     ties: Sequence[str],
     k: int | None = None,
     within: Sequence[str] = (),
+    few: bool = False,
 ) -> DataFrame:
     """Add ``rank`` from 1, by ``measure`` descending and then ``ties`` ascending, nulls last.
 
-    With ``k``, only ranks up to k are kept and ``rows`` can be of any size: every task cuts its
-    own rows down to k per group before the shuffle. Without it a group is sorted in one task, so
-    ``rows`` should be a summary with a row per country, industry or the like.
+    With ``k``, only ranks up to k are kept, and every task cuts its own rows down to k per group
+    before the shuffle. A ranking of all rows is sorted and numbered in parallel, unless the caller
+    has checked that they are ``few``.
     """
     order = [F.desc_nulls_last(measure), *(F.asc_nulls_last(column) for column in ties)]
     rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    if k is None:
-        return rows.withColumn("rank", rank)
     if within:
-        return rows.withColumn("rank", rank).where(F.col("rank") <= k)
-    return rows.orderBy(*order).limit(k).withColumn("rank", rank)
+        ranked = rows.withColumn("rank", rank)
+        return ranked if k is None else ranked.where(F.col("rank") <= k)
+    if k is not None:
+        return rows.orderBy(*order).limit(k).withColumn("rank", rank)
+    if few:
+        return rows.withColumn("rank", rank)
+    return number_rows(rows, order, "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 def at_decimals(measure: str, decimals: int) -> Column:

@@ -50,6 +50,12 @@ def members_with(wh: Warehouse, attributes: Sequence[str]) -> dict[str, DataFram
     }
 
 
+def has_few_values(wh: Warehouse, attributes: Sequence[str]) -> bool:
+    """Whether ``attributes`` belong to one small dimension, which bounds their combinations."""
+    members, *others = members_with(wh, attributes).values()
+    return not others and is_small(members)
+
+
 def join_members(
     wh: Warehouse, rows: DataFrame, members: dict[str, DataFrame], how: str = "inner"
 ) -> DataFrame:

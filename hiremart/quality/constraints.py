@@ -52,7 +52,7 @@ def _foreign_keys(table: Table) -> list[ForeignKey]:
     return [key for key in FOREIGN_KEYS if key.child is table]
 
 
-def _with_orphan_flags(wh: Warehouse, table: Table) -> tuple[DataFrame, dict[str, str]]:
+def with_orphan_flags(wh: Warehouse, table: Table) -> tuple[DataFrame, dict[str, str]]:
     """The rows of ``table``, and for each foreign key the SQL condition that it is broken.
 
     The rows are matched against a small parent's ids. For a large parent they are matched against
@@ -63,14 +63,14 @@ def _with_orphan_flags(wh: Warehouse, table: Table) -> tuple[DataFrame, dict[str
     for key in _foreign_keys(table):
         ids = wh.table(key.parent).select(key.column)
         if is_small(ids):
-            ids, broken[key.name] = ids.distinct(), f"{key.name} IS NULL"
+            ids, is_orphan = ids.distinct(), f"{key.name} IS NULL"
         else:
             missing = stored.select(key.column).distinct().join(ids, key.column, "left_anti")
-            ids, broken[key.name] = materialize(missing), key.name
+            ids, is_orphan = materialize(missing), f"{key.name} IS NOT NULL"
         listed = ids.selectExpr("*", f"true AS {key.name}")
         spread_by = table.primary_key
         rows = lookup(rows, listed, key.column, "left", spread_by=spread_by, sample_from=stored)
-        broken[key.name] += f" AND {key.column} IS NOT NULL"
+        broken[key.name] = f"({is_orphan} AND {key.column} IS NOT NULL)"
     return rows, broken
 
 
@@ -91,7 +91,7 @@ def _keys_with_repeats(wh: Warehouse) -> list[tuple[Table, Key]]:
 
 def _violations(wh: Warehouse, table: Table, repeated_keys: Sequence[Key]) -> DataFrame:
     """Each rule that a row of ``table`` breaks, with the rule's class, from one pass."""
-    rows, references = _with_orphan_flags(wh, table)
+    rows, references = with_orphan_flags(wh, table)
     unique = {}
     for key in repeated_keys:
         name = "primary_key" if key == table.primary_key else "natural_key"
@@ -176,7 +176,7 @@ def check_references(spark: SparkSession, warehouse: WarehouseLike) -> DataFrame
     wh = open_warehouse(spark, warehouse)
 
     def orphans(table: Table, member_id: str) -> DataFrame:
-        rows, broken = _with_orphan_flags(wh, table)
+        rows, broken = with_orphan_flags(wh, table)
         return (
             rows.where(any_of(broken))
             .selectExpr("*", f"explode({names_where(broken)}) AS constraint_name")

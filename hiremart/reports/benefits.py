@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.measures import SALARY, mean_pay, salary_columns
+from hiremart.operators.joins import is_small
 from hiremart.operators.ranking import rank_by
 from hiremart.plans.links import join_by_posting, named_links, summarize_links
 from hiremart.plans.star import summarize
@@ -39,7 +40,7 @@ def salary_by_benefit(
     )
     means = totals.select("benefit_name", *salary_columns(), without.alias("avg_without"))
     premiums = means.selectExpr("*", "avg_salary - avg_without AS premium")
-    return rank_by(premiums, "premium", ["benefit_name"], k)
+    return rank_by(premiums, "premium", ["benefit_name"], k, few=is_small(wh.members("benefit")))
 
 
 def benefits_per_industry(

@@ -12,7 +12,7 @@ from hiremart.operators.frames import union_all
 from hiremart.operators.ranking import rank_by, share
 from hiremart.operators.series import fill_periods, previous
 from hiremart.plans.links import join_by_posting
-from hiremart.plans.star import star, summarize, summarize_by_period
+from hiremart.plans.star import has_few_values, star, summarize, summarize_by_period
 from hiremart.sources.warehouse import Warehouse
 
 
@@ -23,12 +23,12 @@ def average_pay(wh: Warehouse, by: Sequence[str]) -> DataFrame:
 
 def pay_ranking(wh: Warehouse, by: Sequence[str], k: int | None) -> DataFrame:
     """Groups ranked by avg_salary."""
-    return rank_by(average_pay(wh, by), "avg_salary", by, k)
+    return rank_by(average_pay(wh, by), "avg_salary", by, k, few=has_few_values(wh, by))
 
 
 def jobs_ranking(wh: Warehouse, by: str, k: int | None) -> DataFrame:
     """Groups ranked by their openings."""
-    return rank_by(summarize(wh, [by], [JOBS]), "jobs", [by], k)
+    return rank_by(summarize(wh, [by], [JOBS]), "jobs", [by], k, few=has_few_values(wh, [by]))
 
 
 def jobs_breakdown(wh: Warehouse, within: Sequence[str], by: str) -> DataFrame:
@@ -56,4 +56,5 @@ def links_per_posting(wh: Warehouse, kind: str, by: str, k: int | None) -> DataF
             F.count(label_id).alias(f"distinct_{kind}s"),
         )
     )
-    return rank_by(totals.withColumn(mean, F.try_divide("links", "postings")), mean, [by], k)
+    means = totals.withColumn(mean, F.try_divide("links", "postings"))
+    return rank_by(means, mean, [by], k, few=has_few_values(wh, [by]))

@@ -252,7 +252,8 @@ PORTAL_SPECIALIZATION = ranked(
 
 HIRING_DIVERSITY = f"""
     SELECT industry, CAST(sum(r.jobs) AS BIGINT) AS jobs, count(*) AS n_roles,
-        sum(r.jobs * r.jobs) / nullif(sum(r.jobs) * sum(r.jobs), 0) AS hhi, 1 - hhi AS diversity
+        sum(CAST(r.jobs AS HUGEINT) * r.jobs) / nullif(sum(r.jobs) * sum(r.jobs), 0) AS hhi,
+        1 - hhi AS diversity
     FROM ({_jobs_by("industry, role", "company", "job")}) r
     WHERE role IS NOT NULL GROUP BY industry"""
 

@@ -229,6 +229,14 @@ def keys_pointing_to(table: Table) -> list[ForeignKey]:
     return [key for key in FOREIGN_KEYS if key.parent in parents]
 
 
+# Ids that postings were given ahead of their load. A warehouse has this table only if any were.
+RESERVED_KEYS = Table(
+    "reserved_keys",
+    {"fact_job_id": "bigint", "source_job_id": "bigint"},
+    primary_key=("fact_job_id",),
+    natural_key=("source_job_id",),
+)
+
 # Postings as the portals deliver them. A higher feed_id is a newer version of a posting, and rows
 # with equal feed_id are identical repeats.
 POSTING_FEED = Table(

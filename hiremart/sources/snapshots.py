@@ -50,6 +50,19 @@ class StoredTable:
             return union_all(reader.parquet(part) for part in self.parts)
         return reader.parquet(*self.parts)
 
+    def only(self, parts: Sequence[str]) -> StoredTable:
+        """A table like this one that consists of just ``parts``."""
+        return replace(self, parts=tuple(parts))
+
+    def parts_with(self, keys: DataFrame) -> list[str]:
+        """The parts that hold a row matching one of ``keys``."""
+        tagged = union_all(
+            self.only([part]).read(keys.sparkSession).selectExpr(*keys.columns, f"{index} AS part")
+            for index, part in enumerate(self.parts)
+        )
+        found = tagged.join(keys, keys.columns, "left_semi").select("part").distinct()
+        return [self.parts[index] for (index,) in sorted(found.collect())]
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -134,6 +147,8 @@ class Draft:
             self._unwritten[name] = table
 
     def read(self, name: str) -> DataFrame:
+        if name in self._unwritten:
+            return self._unwritten[name]
         return self.tables[name].read(self.spark)
 
     def write(
@@ -170,9 +185,23 @@ class Draft:
             return self.write(name, self._unwritten[name].unionByName(rows))
         earlier = self.tables[name].parts if name in self.tables else ()
         added = self.rewrite(name, rows)
-        self.tables[name] = replace(self.tables[name], parts=earlier + self.tables[name].parts)
+        self.keep(name, self.tables[name].only(earlier + self.tables[name].parts))
         return added
 
+    def replace(self, name: str, keys: DataFrame, rows: DataFrame | None = None) -> None:
+        """Take the rows that match ``keys`` out of a table, and put ``rows`` in.
+
+        Parts without such a row stay as they are, so correcting recent loads is cheap.
+        """
+        untouched: tuple[str, ...] = ()
+        if name not in self._unwritten and len((table := self.tables[name]).parts) > 1:
+            touched = table.parts_with(keys) or table.parts[-1:]
+            untouched = tuple(part for part in table.parts if part not in touched)
+            self.keep(name, table.only(touched))
+        kept = self.read(name).join(keys, keys.columns, "left_anti")
+        self.rewrite(name, kept if rows is None else kept.unionByName(rows))
+        self.keep(name, self.tables[name].only(untouched + self.tables[name].parts))
+
     def attach(self, name: str) -> str:
         """A path at which to save something that isn't a table, such as a fitted model."""
         path = f"{self._folder}/{name}"

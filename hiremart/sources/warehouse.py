@@ -16,6 +16,7 @@ from hiremart.schema import (
     FACT,
     KIND_OF,
     NAME_DIMENSIONS,
+    RESERVED_KEYS,
     STAR_LAYOUT,
     Table,
 )
@@ -52,9 +53,12 @@ class Warehouse:
         ids = {table.name: 0 for table in COMPACT_LAYOUT if table.natural_key}
         return cls(spark, tables, highest_ids=ids)
 
+    def has(self, table: Table) -> bool:
+        return table.name in self.sources
+
     @property
     def is_compact(self) -> bool:
-        return DIM_LABEL.name in self.sources
+        return self.has(DIM_LABEL)
 
     @property
     def layout(self) -> tuple[Table, ...]:
@@ -118,7 +122,7 @@ class Warehouse:
         in_place = in_place and files.qualified(self.spark, output_dir) == self.folder
         draft = Draft(self.spark, output_dir, self.version + 1 if in_place else None)
         draft.notes[HIGHEST_IDS] = dict(self.highest_ids)
-        for table in self.layout:
+        for table in filter(self.has, (*self.layout, RESERVED_KEYS)):
             draft.keep(table.name, self.sources[table.name])
         return draft
 
@@ -142,7 +146,7 @@ def open_warehouse(
         return warehouse
     folder = files.qualified(spark, str(warehouse))
     snapshot = open_snapshot(spark, folder, version)
-    if snapshot:
+    if snapshot and FACT.name in snapshot.tables:
         return Warehouse.of(snapshot)
     is_star = files.exists(spark, table_path(folder, DIMENSIONS["skill"]))
     layout = STAR_LAYOUT if is_star else COMPACT_LAYOUT

@@ -84,6 +84,7 @@ SKILL_DEMAND = RunningTotals(
     groups=["start_date", "skill_name"],
     summarize=_span_totals,
     count="postings",
+    reach=("day", SPAN_DAYS - 1),
 )
 
 
@@ -134,6 +135,7 @@ FEED_QUALITY = RunningTotals(
     groups=_DELIVERY,
     summarize=_quality_totals,
     count="n_rows",
+    reach=("received_date", 0),
 )
 
 

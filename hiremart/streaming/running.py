@@ -9,7 +9,7 @@ that number and skipped.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +55,8 @@ class RunningTable:
     def add(self, draft: Draft, increment: DataFrame) -> None:
         if absorbed := _parts_to_absorb(draft.notes[_APPLIED]):
             stored = draft.tables[self.name]
-            recent = replace(stored, parts=stored.parts[-absorbed:]).read(draft.spark)
-            draft.keep(self.name, replace(stored, parts=stored.parts[:-absorbed]))
+            recent = stored.only(stored.parts[-absorbed:]).read(draft.spark)
+            draft.keep(self.name, stored.only(stored.parts[:-absorbed]))
             increment = self.merge(recent.unionByName(increment))
         draft.append(self.name, increment)
 
@@ -73,6 +73,9 @@ class RunningTotals:
     own. For the keys in a micro-batch, what they contributed before is taken back and what they
     contribute now is added; other keys aren't summarized again. A group whose sum ``count`` falls
     to 0 is removed.
+
+    ``reach`` names a date column of the ledger, and the most days by which rows that affect each
+    other differ in it. A micro-batch then skips the ledger's files for all other days.
     """
 
     name: str
@@ -81,6 +84,7 @@ class RunningTotals:
     groups: Sequence[str]
     summarize: Transform
     count: str
+    reach: tuple[str, int] | None = None
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         arrived = self.ledger.increment(batch)
@@ -89,13 +93,21 @@ class RunningTotals:
             return
 
         with brief_scratch(draft.spark) as materialize:
-            arrived, history = materialize(arrived), draft.read(self.ledger.name)
+            arrived = materialize(arrived)
+            history = self._within_reach(draft.read(self.ledger.name), arrived)
             keys = arrived.select(self.key).distinct()
             known = lookup(history, keys, self.key, "left_semi", spread_by=history.columns)
             totals = self._updated(draft.read(self.name), materialize(known), arrived)
             draft.write(self.name, totals)
             self.ledger.add(draft, arrived)
 
+    def _within_reach(self, history: DataFrame, arrived: DataFrame) -> DataFrame:
+        if self.reach is None:
+            return history
+        day, days = self.reach
+        first, last = arrived.agg(F.min(day) - days, F.max(day) + days).first()
+        return history.where(F.col(day).between(F.lit(first), F.lit(last)))
+
     def _updated(self, totals: DataFrame, known: DataFrame, arrived: DataFrame) -> DataFrame:
         """``totals`` after rows have ``arrived``; ``known`` are the ledger's for their keys."""
         before = self.summarize(self.ledger.merge(known))

@@ -6,7 +6,7 @@ import pytest
 
 from hiremart import load, lookups, maintenance, open_snapshot, open_warehouse, quality
 from hiremart.load.merge import PostingConflict, load_feed
-from hiremart.schema import DIM_COMPANY, DIM_JOB, STAR_LAYOUT
+from hiremart.schema import DIM_COMPANY, DIM_JOB, RESERVED_KEYS, STAR_LAYOUT
 from hiremart.sources.feed import open_feed
 from tests.comparison import assert_rows, contents, rows_of
 from tests.tables import delivered, six_postings, stored, write_tables
@@ -117,12 +117,20 @@ def test_new_rows_never_adopt_orphans(spark, tmp_path):
     assert (new.fact_job_id, new.company_id, new.portal_id) == (10, 41, 61)
 
 
-def test_the_id_of_a_deleted_posting_is_not_issued_again(spark, six, increment, tmp_path):
+def test_ids_of_deleted_postings_stay_unused_and_reserved_ones_are_honoured(
+    spark, six, increment, tmp_path
+):
     output = f"{tmp_path}/warehouse"
     maintenance.delete_postings_cascade(spark, six, output, spark.sql("SELECT 106L source_job_id"))
-    keys = load.assign_posting_keys(spark, output, f"{tmp_path}/keys", increment)
-    assert_rows(keys.where("is_new"), [(107, 7, True)])
-    assert open_snapshot(spark, f"{tmp_path}/keys").notes["highest_fact_job_id"] == 7
+    for _ in range(2):
+        keys = load.assign_posting_keys(spark, output, output, increment)
+        assert_rows(keys.where("is_new"), [(107, 7, True)])
+        assert open_warehouse(spark, output).highest_ids["fact_job_posting"] == 7
+
+    feed = write_tables(tmp_path / "feed", posting_feed=[delivered(50), delivered(107)])
+    inserted = load.append_new_postings(spark, output, output, feed).where("action = 'inserted'")
+    assert dict(rows_of(inserted, "source_job_id", "fact_job_id")) == {107: 7, 50: 8}
+    assert open_warehouse(spark, output).table(RESERVED_KEYS).isEmpty()
 
 
 def test_dimension_jobs_publish_the_stored_rows_and_the_new_members(spark, tmp_path):

@@ -99,12 +99,12 @@ def test_itemsets_of_every_size_are_found_even_beside_a_very_long_basket(spark):
     assert_rows(union_all(frequent_itemsets(frame, 4)), expected)
 
 
-@pytest.mark.parametrize("k", [None, 3])
-def test_ranks_put_nulls_last_and_break_ties_by_name(spark, k):
+@pytest.mark.parametrize(("k", "few"), [(None, True), (None, False), (3, False)])
+def test_ranks_put_nulls_last_and_break_ties_by_name(cluster_like, k, few):
     in_order = [("z", 2), ("B", 1), ("a", 1), (None, 1), ("b", None), (None, None)]
-    rows = spark.createDataFrame(in_order[::-1], "name string, score int")
+    rows = cluster_like.createDataFrame(in_order[::-1], "name string, score int")
     expected = [(*row, rank) for rank, row in enumerate(in_order, start=1)]
-    assert_rows(rank_by(rows, "score", ["name"], k), expected[:k])
+    assert_rows(rank_by(rows, "score", ["name"], k, few=few), expected[:k])
 
 
 def test_series_are_filled_before_between_and_after(spark):

@@ -52,6 +52,19 @@ def test_appending_shares_the_earlier_files(spark, tmp_path):
     assert files_of(first) < files_of(both)
 
 
+def test_replacing_rows_rewrites_only_the_parts_that_hold_them(spark, tmp_path):
+    for start in (0, 2, 4):
+        draft = Draft.continuing(spark, str(tmp_path))
+        draft.append("numbers", spark.range(start, start + 2))
+        draft.commit()
+    draft = Draft.continuing(spark, str(tmp_path))
+    first, _, last = draft.tables["numbers"].parts
+    draft.replace("numbers", spark.range(3, 4), spark.range(9, 10))
+    snapshot = draft.commit()
+    assert rows_of(snapshot.read("numbers")) == [(0,), (1,), (2,), (4,), (5,), (9,)]
+    assert snapshot.tables["numbers"].parts[:-1] == (first, last)
+
+
 def test_a_copy_of_the_folder_reads_its_own_files(spark, tmp_path):
     publish_table("numbers", spark.range(1), f"{tmp_path}/original")
     shutil.copytree(tmp_path / "original", tmp_path / "copy")
