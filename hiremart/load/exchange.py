@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,22 +17,23 @@ from hiremart.sources.feed import FILE_FORMATS, FeedLike, open_feed, read_postin
 from hiremart.sources.scratch import output_folder
 
 
-def ingest_posting_files(
-    spark: SparkSession, feed: FeedLike, output_dir: str | None = None
-) -> DataFrame:
-    """Export a feed in all three file formats, and read each back under the declared schema.
-
-    Returns what each ``file_format`` gave for each feed_id, and in how many ``copies``, so that
-    the formats can be reconciled. No row is rejected. Every run exports to a new folder
-    ``<output_dir>/export-<run>/<format>``.
-    """
-    postings = open_feed(spark, feed)
+def export_feed(postings: DataFrame, output_dir: str | None = None) -> dict[str, str]:
+    """Write ``postings`` in every file format to new folders, and return each format's folder."""
+    spark = postings.sparkSession
     export = f"{output_folder(spark, output_dir)}/export-{uuid.uuid4().hex[:12]}"
+    folders = {file_format: f"{export}/{file_format}" for file_format in FILE_FORMATS}
+    writes = [partial(write_postings, postings, folders[name], name) for name in folders]
+    run_together(spark, writes)
+    return folders
+
 
-    def round_trip(file_format: str) -> DataFrame:
-        write_postings(postings, f"{export}/{file_format}", file_format)
-        rows = typed_rows(read_postings(spark, f"{export}/{file_format}", file_format))
-        return rows.selectExpr(
+def read_posting_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """What the folder of each ``file_format`` holds per feed_id, and in how many ``copies``.
+
+    Text is cleaned and values are typed, with null for those that don't fit. No row is rejected.
+    """
+    rows = union_all(
+        typed_rows(read_postings(spark, folder, file_format)).selectExpr(
             f"'{file_format}' AS file_format",
             "feed_id",
             "source_job_id",
@@ -40,8 +42,18 @@ def ingest_posting_files(
             "min_salary",
             f"size({list_entries('benefits')}) AS benefit_count",
         )
-
-    rows = union_all(run_together(spark, [partial(round_trip, name) for name in FILE_FORMATS]))
+        for file_format, folder in folders.items()
+    )
     keys, values = rows.columns[:2], rows.columns[2:]
     copies = rows.groupBy(*keys, *values).agg(F.count("*").alias("copies"))
     return copies.select(*keys, "copies", *values)
+
+
+def ingest_posting_files(
+    spark: SparkSession, feed: FeedLike, output_dir: str | None = None
+) -> DataFrame:
+    """Export a feed in all three file formats, and read each back so that they can be reconciled.
+
+    Every run exports to a new folder ``<output_dir>/export-<run>/<format>``.
+    """
+    return read_posting_folders(spark, export_feed(open_feed(spark, feed), output_dir))

@@ -218,14 +218,17 @@ def append_new_postings(
     warehouse: WarehouseLike,
     output_dir: str | None = None,
     feed: FeedLike | None = None,
+    fail_on_conflict: bool = False,
 ) -> DataFrame:
     """Add a feed's new postings to a warehouse, leaving every stored row as it is.
 
     Returns each posting of the result with its ``action``: inserted, skipped (delivered again) or
-    kept, some of its values, and its numbers of links.
+    kept, some of its values, and its numbers of links. With ``fail_on_conflict``, a posting that
+    is delivered again stops the load instead of being skipped.
     """
     stored = open_warehouse(spark, warehouse)
-    load = load_feed(stored, feed_for(stored, feed), output_dir, on_conflict="skip")
+    on_conflict = "error" if fail_on_conflict else "skip"
+    load = load_feed(stored, feed_for(stored, feed), output_dir, on_conflict)
     wh = load.warehouse
     postings = with_links_counted(wh, load.postings("skipped"), *LINK_KINDS)
     return star(wh, ["full_date", "company_name", "role"], "left", postings).selectExpr(

@@ -8,6 +8,7 @@ with the highest feed_id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hiremart.functions import text
 from hiremart.functions.rules import any_of, names_where
@@ -104,8 +105,9 @@ def _newest_per(rows: DataFrame, key: str) -> DataFrame:
 
 
 def without_repeats(rows: DataFrame) -> DataFrame:
-    """One row per feed_id."""
-    return _newest_per(rows, "feed_id")
+    """One row per feed_id. A null one is an error, as such rows would pass for repeats."""
+    feed_id = F.expr("coalesce(feed_id, raise_error('Every feed row needs a feed_id.'))")
+    return _newest_per(rows.withColumn("feed_id", feed_id), "feed_id")
 
 
 def newest_versions(rows: DataFrame) -> DataFrame:

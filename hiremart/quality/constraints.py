@@ -63,14 +63,15 @@ def with_orphan_flags(wh: Warehouse, table: Table) -> tuple[DataFrame, dict[str,
     for key in _foreign_keys(table):
         ids = wh.table(key.parent).select(key.column)
         if is_small(ids):
-            ids, is_orphan = ids.distinct(), f"{key.name} IS NULL"
+            parents = ids.where(F.col(key.column) == F.col(f"child.{key.column}").outer())
+            rows = rows.alias("child").withColumn(key.name, ~parents.exists())
         else:
             missing = stored.select(key.column).distinct().join(ids, key.column, "left_anti")
-            ids, is_orphan = materialize(missing), f"{key.name} IS NOT NULL"
-        listed = ids.selectExpr("*", f"true AS {key.name}")
-        spread_by = table.primary_key
-        rows = lookup(rows, listed, key.column, "left", spread_by=spread_by, sample_from=stored)
-        broken[key.name] = f"({is_orphan} AND {key.column} IS NOT NULL)"
+            missing = materialize(missing.withColumn(key.name, F.lit(True)))
+            rows = lookup(
+                rows, missing, key.column, "left", spread_by=table.primary_key, sample_from=stored
+            )
+        broken[key.name] = f"({key.name} IS TRUE AND {key.column} IS NOT NULL)"
     return rows, broken
 
 
@@ -80,13 +81,19 @@ def _repeated_values(rows: DataFrame, key: Key) -> DataFrame:
 
 
 def _keys_with_repeats(wh: Warehouse) -> list[tuple[Table, Key]]:
-    """The primary and natural keys that aren't unique, found for all tables in one query."""
+    """The primary and natural keys that may have repeats, from one shuffle for all tables.
+
+    Keys are compared by their parts' hashes, so each one returned still needs an exact check.
+    """
     keys = [(t, key) for t in wh.layout for key in (t.primary_key, t.natural_key) if key]
-    repeats = union_all(
-        _repeated_values(wh.table(table), key).selectExpr(f"{index} AS position")
+    hashes = union_all(
+        wh.table(table)
+        .dropna(subset=list(key))
+        .selectExpr(f"{index} AS key", *(f"xxhash64({c}) AS part_{n}" for n, c in enumerate(key)))
         for index, (table, key) in enumerate(keys)
     )
-    return [keys[index] for (index,) in repeats.distinct().collect()]
+    repeats = hashes.groupBy(*hashes.columns).count().where("count > 1")
+    return [keys[index] for (index,) in repeats.select("key").distinct().collect()]
 
 
 def _violations(wh: Warehouse, table: Table, repeated_keys: Sequence[Key]) -> DataFrame:

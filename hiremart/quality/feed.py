@@ -74,12 +74,12 @@ def check_feed_required(spark: SparkSession, feed: FeedLike) -> DataFrame:
 def _conflicting_keys(rows: DataFrame, table: Table, variant: Sequence[str]) -> DataFrame:
     """The natural keys of ``table`` that come with several values of the columns ``variant``."""
     key = table.natural_key
+    n_variants = f"count({', '.join(key)}) AS n_variants"  # 0 for a key that holds a null
     return (
-        rows.dropna(subset=list(key))
-        .groupBy(*key, F.struct(*variant))
-        .agg(F.count_distinct("feed_id").alias("n_rows"))
+        rows.groupBy(*key, *variant)
+        .count()
         .groupBy(*key)
-        .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_variants"))
+        .agg(F.sum("count").alias("n_rows"), F.expr(n_variants))
         .where("n_variants > 1")
         .selectExpr(
             f"'{table.name}' AS table_name",
@@ -96,11 +96,7 @@ def check_feed_unique_keys(spark: SparkSession, feed: FeedLike) -> DataFrame:
 
     Inserted as they are, these would break the warehouse's unique keys; a load keeps the latest.
     """
-    rows = clean(typed_rows(open_feed(spark, feed)))
-    return union_all(
-        [
-            _conflicting_keys(rows, FACT, ["feed_id"]),
-            _conflicting_keys(rows, DIM_COMPANY, DIM_COMPANY.attributes),
-            _conflicting_keys(rows, DIM_LOCATION, DIM_LOCATION.attributes),
-        ]
-    )
+    variants = {FACT: ("feed_id",), **{t: t.attributes for t in (DIM_COMPANY, DIM_LOCATION)}}
+    columns = [name for table, variant in variants.items() for name in table.natural_key + variant]
+    rows = clean(typed_rows(open_feed(spark, feed))).select(*columns).distinct()
+    return union_all(_conflicting_keys(rows, *own) for own in variants.items())

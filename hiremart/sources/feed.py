@@ -56,11 +56,19 @@ def _feed_schema() -> StructType:
 def conform(postings: DataFrame) -> DataFrame:
     """``postings`` with exactly the feed's columns and types.
 
-    An absent job_count column becomes 1, and any other absent column null. A job_count that is
-    present and null stays null.
+    Skills and benefits may each come as an array or as comma-separated text. An absent job_count
+    column becomes 1, though one that is present and null stays null. An absent feed_id becomes a
+    hash of the row: identical rows then count once, but of a posting's differing rows an arbitrary
+    one is current. Any other absent column is null.
     """
-    if "job_count" not in postings.columns:
-        postings = postings.withColumn("job_count", F.lit(DEFAULT_JOB_COUNT))
+    types = dict(postings.dtypes)
+    absent = {"job_count": str(DEFAULT_JOB_COUNT), "feed_id": "xxhash64(to_json(struct(*)))"}
+    changes = {name: value for name, value in absent.items() if name not in types}
+    if types.get("skills") == "array<string>":
+        changes["skills"] = "array_join(skills, ',')"
+    if types.get("benefits") == "string":
+        changes["benefits"] = "split(benefits, ',')"
+    postings = postings.withColumns({name: F.expr(value) for name, value in changes.items()})
     return with_exactly(postings, POSTING_FEED.columns)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hiremart.sources.files import OwnFolder
 
 _lock = threading.RLock()
-_folders: dict[str, OwnFolder] = {}
+_folders: dict[tuple[str, str], OwnFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +34,10 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def _key(spark: SparkSession) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, shared_folder(spark)
+
+
 def _new_folder(spark: SparkSession) -> OwnFolder:
     return OwnFolder(spark, shared_folder(spark), "hiremart-scratch")
 
@@ -49,12 +53,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The table lasts until ``release_scratch`` is called or the application ends.
     """
-    application = rows.sparkSession.sparkContext.applicationId
+    spark = rows.sparkSession
     with _lock:
-        if application not in _folders:
-            _folders[application] = _new_folder(rows.sparkSession)
-            _folders[application].remove_at_exit()
-        folder = _folders[application]
+        if (key := _key(spark)) not in _folders:
+            _folders[key] = _new_folder(spark)
+            _folders[key].remove_at_exit()
+        folder = _folders[key]
     return _written(folder, rows)
 
 
@@ -71,7 +75,7 @@ def brief_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch tables that this application wrote; call it once results are saved."""
     with _lock:
-        folder = _folders.pop(spark.sparkContext.applicationId, None)
+        folder = _folders.pop(_key(spark), None)
     if folder:
         folder.remove()
 

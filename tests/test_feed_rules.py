@@ -120,6 +120,22 @@ def test_absent_columns_get_defaults_but_a_null_job_count_stays(spark, tmp_path)
     assert rows_of(load.build_fact(spark, partial), *counts) == [(0, 0, 1)]
 
 
+def test_a_plain_table_of_postings_serves_as_a_feed(spark, tmp_path):
+    rows = [delivered(1), delivered(2, city=None), delivered(3, city=None)]
+    feed = open_feed(spark, write_tables(tmp_path, posting_feed=rows * 2))
+    plain = feed.selectExpr(
+        "* EXCEPT (feed_id, batch_id, posting_date, max_salary, skills, benefits)",
+        "DATE '2024-03-01' AS posting_date",
+        "12.5 AS max_salary",
+        "array('SQL', NULL, 'Go') AS skills",
+        "'Tea, Gym, Tea' AS benefits",
+    )
+    assert_rows(load.derive_measures(spark, plain), [(1, None, Decimal("12.5"), 2, 2, None)])
+    assert rows_of(quality.quarantine_feed_rows(spark, plain), "source_job_id") == [(2,), (3,)]
+    with pytest.raises(Exception, match="needs a feed_id"):
+        quality.quarantine_feed_rows(spark, plain.selectExpr("*", "NULL AS feed_id"))
+
+
 def test_experience_bands_can_be_chosen(spark, tmp_path):
     rows = [delivered(n, experience_text=text) for n, text in enumerate(["Any", "2", "3-5"])]
     feed = write_tables(tmp_path, posting_feed=rows)

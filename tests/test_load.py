@@ -5,9 +5,8 @@ from __future__ import annotations
 import pytest
 
 from hiremart import load, lookups, maintenance, open_snapshot, open_warehouse, quality
-from hiremart.load.merge import PostingConflict, load_feed
+from hiremart.load.merge import PostingConflict
 from hiremart.schema import DIM_COMPANY, DIM_JOB, RESERVED_KEYS, STAR_LAYOUT
-from hiremart.sources.feed import open_feed
 from tests.comparison import assert_rows, contents, rows_of
 from tests.tables import delivered, six_postings, stored, write_tables
 
@@ -92,7 +91,7 @@ def test_a_laid_out_warehouse_takes_further_loads(spark, six, increment, tmp_pat
 
 def test_a_conflict_can_be_made_to_fail_the_load(spark, six, increment, tmp_path):
     with pytest.raises(PostingConflict, match="101"):
-        load_feed(open_warehouse(spark, six), open_feed(spark, increment), str(tmp_path), "error")
+        load.append_new_postings(spark, six, str(tmp_path), increment, fail_on_conflict=True)
     assert open_snapshot(spark, str(tmp_path)) is None
 
 
