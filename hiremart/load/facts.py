@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.load.members import first_members, member_key, used_members
-from hiremart.operators.joins import lookup
+from hiremart.operators.joins import lookup, small_first
 from hiremart.operators.numbering import number_rows
 from hiremart.plans.feed import current_versions, with_link_counts
 from hiremart.schema import DIMENSIONS, FACT, POSTING_DIMENSIONS
@@ -40,7 +40,7 @@ def fact_rows(postings: DataFrame, members: Mapping[str, DataFrame]) -> DataFram
     enough to broadcast, however large the stored dimension is.
     """
     rows = postings
-    for dimension in POSTING_DIMENSIONS:
+    for dimension in small_first({name: members[name] for name in POSTING_DIMENSIONS}):
         rows = _with_id(rows, dimension, members[dimension], postings)
     return rows
 

@@ -58,11 +58,11 @@ class Load:
     warehouse: Warehouse
     delivered: DataFrame
 
-    def postings(self, stored_action: str) -> DataFrame:
-        """The resulting fact with each posting's ``action``."""
+    def with_action(self, postings: DataFrame, stored_action: str) -> DataFrame:
+        """Rows of the resulting fact with the ``action`` that the load took on each."""
         action = f"CASE was_stored WHEN true THEN '{stored_action}' WHEN false THEN 'inserted' END"
-        fact = join_by_posting(self.warehouse.fact, self.delivered, "left")
-        return fact.withColumn("action", F.expr(f"coalesce({action}, 'kept')"))
+        postings = join_by_posting(postings, self.delivered, "left")
+        return postings.withColumn("action", F.expr(f"coalesce({action}, 'kept')"))
 
 
 def load_feed(
@@ -230,7 +230,7 @@ def append_new_postings(
     on_conflict = "error" if fail_on_conflict else "skip"
     load = load_feed(stored, feed_for(stored, feed), output_dir, on_conflict)
     wh = load.warehouse
-    postings = with_links_counted(wh, load.postings("skipped"), *LINK_KINDS)
+    postings = with_links_counted(wh, load.with_action(wh.fact, "skipped"), *LINK_KINDS)
     return star(wh, ["full_date", "company_name", "role"], "left", postings).selectExpr(
         "source_job_id",
         "action",
@@ -260,9 +260,10 @@ def upsert_postings(
     stored = open_warehouse(spark, warehouse)
     load = load_feed(stored, feed_for(stored, feed), output_dir, on_conflict="replace")
     wh = load.warehouse
-    postings = with_name_list(wh, load.postings("replaced"), "skill", distinct=False)
+    postings = load.with_action(star(wh, ["industry"], "left"), "replaced")
+    postings = with_name_list(wh, postings, "skill", distinct=False)
     postings = with_links_counted(wh, postings, "benefit")
-    return star(wh, ["full_date", "city", "industry"], "left", postings).selectExpr(
+    return star(wh, ["full_date", "city"], "left", postings).selectExpr(
         "source_job_id",
         "action",
         "fact_job_id",

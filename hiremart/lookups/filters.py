@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.operators.joins import sized
+from hiremart.operators.joins import sized, small_first
 from hiremart.plans.links import join_by_posting, named_links
 from hiremart.plans.star import DIMENSION_OF, is_clustered, join_members, members_with
 from hiremart.sources.warehouse import Warehouse
@@ -40,7 +40,7 @@ def with_members(
         several = isinstance(wanted, Collection) and not isinstance(wanted, str)
         key = f"{DIMENSION_OF[attribute]}_id"
         members[key] = members[key].where(F.col(attribute).isin([*wanted] if several else [wanted]))
-    members = {key: sized(table) for key, table in members.items()}
+    members = small_first({key: sized(table) for key, table in members.items()})
     if is_clustered(wh):
         # Parquet's statistics and bloom filters only see ids that are constants of the query.
         for key, table in members.items():

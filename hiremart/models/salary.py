@@ -60,7 +60,9 @@ _MODEL = "salary_model"
 def salary_features(spark: SparkSession, warehouse: WarehouseLike) -> DataFrame:
     """Every posting with the model's inputs and its ``pay``. Nothing missing is filled in."""
     wh = open_warehouse(spark, warehouse)
-    postings = star(wh, ATTRIBUTES, "left", with_name_list(wh, wh.fact, "skill"))
+    # Companies and jobs may need a shuffle each, so they come before the skills make rows wide.
+    postings = with_name_list(wh, star(wh, ["industry", "role"], "left"), "skill")
+    postings = star(wh, [a for a in ATTRIBUTES if a not in postings.columns], "left", postings)
     return postings.select("source_job_id", *ATTRIBUTES, "skills", pay())
 
 

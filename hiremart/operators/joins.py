@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,16 @@ def is_small(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def large_first(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """``tables`` in the order for joins that widen the rows."""
+    return dict(sorted(tables.items(), key=lambda entry: is_small(entry[1])))
+
+
+def small_first(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """``tables`` in the order for joins that drop rows or narrow them."""
+    return dict(sorted(tables.items(), key=lambda entry: not is_small(entry[1])))
+
+
 def sized(rows: DataFrame) -> DataFrame:
     """``rows`` in a form that ``is_small`` judges fairly.
 

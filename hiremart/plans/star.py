@@ -21,7 +21,7 @@ from hiremart.functions.periods import (
     period_of,
     shift_period,
 )
-from hiremart.operators.joins import is_small, lookup
+from hiremart.operators.joins import is_small, large_first, lookup
 from hiremart.schema import DIMENSIONS, POSTING_DIMENSIONS
 from hiremart.sources.warehouse import Warehouse
 
@@ -71,8 +71,10 @@ def star(
     """The fact, or the given ``rows`` of it, with ``attributes`` of each posting's members.
 
     A posting whose id matches no member is left out, or with ``how="left"`` kept with nulls.
+    Dimensions that need a shuffle are joined first, while the rows are still narrow.
     """
-    return join_members(wh, wh.fact if rows is None else rows, members_with(wh, attributes), how)
+    members = large_first(members_with(wh, attributes))
+    return join_members(wh, wh.fact if rows is None else rows, members, how)
 
 
 def summarize(

@@ -23,8 +23,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
-# PySpark otherwise records a call site for every Column, which triples the time to build a plan.
-_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+_STARTUP_SETTINGS = {
+    # PySpark otherwise records a call site for every Column, which slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load or micro-batch generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def get_session(

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hiremart import get_session, load
+from hiremart.operators import joins
 from hiremart.sources import files
 from tests.tables import awkward_tables, six_postings, write_tables
 
@@ -33,7 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "6g",
         # Tiny tables spend their time in planning, which the JVM's quick compiler serves best.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.enabled": "false",
@@ -45,11 +47,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def cluster_like(spark: SparkSession) -> SparkSession:
+def cluster_like(spark: SparkSession) -> Iterator[SparkSession]:
     session = spark.newSession()
     for name, value in CLUSTER_LIKE.items():
         session.conf.set(name, value)
-    return session
+    # The usual sample of a tiny table is too small to show any key as hot.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+        yield session
 
 
 @pytest.fixture(scope="session")

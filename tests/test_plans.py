@@ -31,7 +31,7 @@ def test_salary_bounds_reach_the_scan(spark, small_sample):
 
 
 def test_postings_are_totalled_before_they_meet_a_large_dimension(cluster_like, small_sample):
-    plan = plan_of(reports.salary_by_industry(cluster_like, small_sample))
+    plan = plan_of(reports.salary_by_industry(cluster_like, small_sample, k=10))
     steps = re.findall(r"^\(\d+\) (Scan|HashAggregate|Exchange|\w*Join)", plan, re.MULTILINE)
     assert steps[:4] == ["Scan", "HashAggregate", "Exchange", "HashAggregate"]
 
