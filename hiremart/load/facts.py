@@ -30,11 +30,12 @@ def _with_id(rows: DataFrame, dimension: str, members: DataFrame, source: DataFr
     ids = members.select(member_key(table.natural_key), table.id)
     key = member_key(_feed_key(dimension))
     keyed, keys = rows.select("*", key), source.select(key)
-    return lookup(keyed, ids, "member", spread_by=["fact_job_id"], sample_from=keys).drop("member")
+    rows = lookup(keyed, ids, "member", spread_by=["source_job_id"], sample_from=keys)
+    return rows.drop("member")
 
 
 def fact_rows(postings: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
-    """Numbered ``postings`` with the ids of their nine members.
+    """``postings`` with the ids of their nine members.
 
     ``members`` has, for each dimension, those that the postings use. For an increment that is few
     enough to broadcast, however large the stored dimension is.
@@ -46,10 +47,8 @@ def fact_rows(postings: DataFrame, members: Mapping[str, DataFrame]) -> DataFram
 
 
 def link_rows(postings: DataFrame, kind: str, members: DataFrame) -> DataFrame:
-    """One row per numbered posting and skill or benefit, with the names and ids of both."""
-    entries = postings.select(
-        "source_job_id", F.explode(f"{kind}s").alias(f"{kind}_name"), "fact_job_id"
-    )
+    """``postings`` once per skill or benefit, with its name and id."""
+    entries = postings.withColumn(f"{kind}_name", F.explode(f"{kind}s"))
     return _with_id(entries, kind, members, entries)
 
 
@@ -84,7 +83,8 @@ def _build_bridge(spark: SparkSession, feed: FeedLike, kind: str) -> DataFrame:
     lists = current_versions(open_feed(spark, feed)).select("source_job_id", f"{kind}s")
     postings = number_rows(lists, ["source_job_id"], "fact_job_id")
     table = DIMENSIONS[kind]
-    return link_rows(postings, kind, first_members(table, used_members(postings, table)))
+    links = link_rows(postings, kind, first_members(table, used_members(postings, table)))
+    return links.select("source_job_id", f"{kind}_name", "fact_job_id", table.id)
 
 
 def build_skill_bridge(spark: SparkSession, feed: FeedLike) -> DataFrame:

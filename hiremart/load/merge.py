@@ -2,177 +2,24 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremart.load.facts import fact_rows, link_rows
-from hiremart.load.keys import highest_ids, known_keys
-from hiremart.load.members import new_members, overwritten_members, resolved_members, used_members
+from hiremart.load.loader import Load, load_feed
 from hiremart.operators.frames import stack_tables, union_all
-from hiremart.operators.joins import is_small, sized
-from hiremart.operators.numbering import number_rows
-from hiremart.plans.feed import current_versions, rejected_rows, with_link_counts
 from hiremart.plans.links import join_by_posting, with_links_counted, with_name_list
 from hiremart.plans.star import star
 from hiremart.quality.constraints import with_orphan_flags
-from hiremart.schema import (
-    BRIDGES,
-    DESCRIBED_DIMENSIONS,
-    DIM_COMPANY,
-    DIM_LABEL,
-    DIM_LOCATION,
-    DIMENSIONS,
-    FACT,
-    FOREIGN_KEYS,
-    LABEL_KINDS,
-    LINK_KINDS,
-    MEMBER_TABLES,
-    RESERVED_KEYS,
-    Table,
-)
-from hiremart.session import run_together
+from hiremart.schema import BRIDGES, DIMENSIONS, FACT, FOREIGN_KEYS, LINK_KINDS, Table
 from hiremart.sources.feed import FeedLike, feed_for, open_feed
-from hiremart.sources.snapshots import Draft
-from hiremart.sources.warehouse import (
-    HIGHEST_IDS,
-    Warehouse,
-    WarehouseLike,
-    labels_of_kind,
-    open_warehouse,
-)
-
-CONFLICT_POLICIES = ("skip", "replace", "error")
-
-
-class PostingConflict(ValueError):
-    """A feed delivers a posting that is already stored, and the load was told to fail on that."""
-
-
-@dataclass(frozen=True)
-class Load:
-    """A published load, and the fact_job_id of each ``delivered`` posting with ``was_stored``."""
-
-    warehouse: Warehouse
-    delivered: DataFrame
-
-    def with_action(self, postings: DataFrame, stored_action: str) -> DataFrame:
-        """Rows of the resulting fact with the ``action`` that the load took on each."""
-        action = f"CASE was_stored WHEN true THEN '{stored_action}' WHEN false THEN 'inserted' END"
-        postings = join_by_posting(postings, self.delivered, "left")
-        return postings.withColumn("action", F.expr(f"coalesce({action}, 'kept')"))
-
-
-def load_feed(
-    wh: Warehouse, feed: DataFrame, output_dir: str | None, on_conflict: str = "skip"
-) -> Load:
-    """Publish ``wh`` with the current versions of ``feed`` in it.
-
-    ``on_conflict`` says what becomes of a posting whose source_job_id is stored. With "skip" it
-    stays as stored, and the load writes only new rows. With "replace" it keeps its id and takes
-    the feed's values and links, and companies and locations take the feed's attributes. With
-    "error" the load raises ``PostingConflict``.
-
-    The feed's invalid rows go to the snapshot's table rejected_rows. Nothing is visible until
-    everything is written, and ids depend only on the data, so a stopped load is simply rerun.
-    """
-    if on_conflict not in CONFLICT_POLICIES:
-        raise ValueError(f"on_conflict must be one of {CONFLICT_POLICIES}, not {on_conflict!r}")
-    replace = on_conflict == "replace"
-    draft = wh.next_snapshot(output_dir)
-    staged, highest, _ = run_together(
-        wh.spark,
-        [
-            lambda: _stage(wh, feed),
-            lambda: highest_ids(wh, [*MEMBER_TABLES, FACT]),
-            lambda: draft.write("rejected_rows", rejected_rows(feed)),
-        ],
-    )
-    if on_conflict == "error" and (taken := staged.where("was_stored").first()):
-        raise PostingConflict(f"source_job_id {taken.source_job_id} is already stored.")
-    fact_job_id = F.coalesce("known_id", F.col("number") + highest[FACT.name])
-    staged = staged.withColumn("fact_job_id", fact_job_id)
-    incoming = staged if replace else staged.where("NOT was_stored")
-    draft.notes[HIGHEST_IDS] = highest
-    if not incoming.isEmpty():
-        _store(wh, draft, incoming, replace)
-    return Load(Warehouse.of(draft.commit()), staged.select("fact_job_id", "was_stored"))
-
-
-def _stage(wh: Warehouse, feed: DataFrame) -> DataFrame:
-    """Current versions, written once, with any ``known_id``; the others are numbered from 1."""
-    known = known_keys(wh, feed).withColumnRenamed("fact_job_id", "known_id").hint("merge")
-    versions = with_link_counts(current_versions(feed)).join(known, "source_job_id", "left")
-    versions = versions.fillna(False, "was_stored")
-    versions = versions.withColumn("posting_year", F.year("posting_date"))
-    return number_rows(versions, [F.col("known_id").isNotNull(), "source_job_id"], "number")
-
-
-def _store(wh: Warehouse, draft: Draft, postings: DataFrame, replace: bool) -> None:
-    """Put numbered ``postings``, their links and their members into ``draft``.
-
-    Once the members have their ids, no table waits for another, and all are written side by side.
-    """
-    highest = draft.notes[HIGHEST_IDS]
-
-    def resolve(table: Table) -> DataFrame:
-        used = used_members(postings, table)
-        return resolved_members(table, used, wh.table(table), highest[table.name])
-
-    steps = [partial(resolve, table) for table in MEMBER_TABLES]
-    resolved = dict(zip(MEMBER_TABLES, run_together(wh.spark, steps)))
-    members = {name: resolved[table] for name, table in DESCRIBED_DIMENSIONS.items()}
-    members |= {kind: sized(labels_of_kind(resolved[DIM_LABEL], kind)) for kind in LABEL_KINDS}
-    replaced = sized(postings.where("was_stored").select("fact_job_id")) if replace else None
-    store = partial(_store_postings, wh, draft, replaced)
-    largest, *_ = run_together(
-        wh.spark,
-        [
-            lambda: _largest_ids({**resolved, FACT: postings}),
-            lambda: store(FACT, fact_rows(postings, members)),
-            lambda: store(BRIDGES["skill"], link_rows(postings, "skill", members["skill"])),
-            lambda: store(BRIDGES["benefit"], link_rows(postings, "benefit", members["benefit"])),
-            *(partial(_store_members, wh, draft, *own, replace) for own in resolved.items()),
-        ],
-    )
-    draft.notes[HIGHEST_IDS] = {name: max(highest[name], largest[name]) for name in highest}
-    if wh.has(RESERVED_KEYS):
-        draft.replace(RESERVED_KEYS.name, postings.select("fact_job_id"))
-
-
-def _store_members(
-    wh: Warehouse, draft: Draft, table: Table, resolved: DataFrame, replace: bool
-) -> None:
-    """Bring one dimension of ``draft`` up to date with the ``resolved`` members."""
-    stored, new = wh.table(table), new_members(table, resolved)
-    if replace and table in (DIM_COMPANY, DIM_LOCATION):
-        overwritten = overwritten_members(table, resolved, stored).drop("is_changed")
-        write, rows = draft.rewrite, overwritten.unionByName(new)
-    elif is_small(stored):
-        # Rewriting is cheap here, and spares the dimension one more tiny part with every load.
-        write, rows = draft.rewrite, stored.unionByName(new)
-    else:
-        write, rows = draft.append, new
-    tables = wh.in_own_layout(table, rows)
-    run_together(wh.spark, [partial(write, name, own) for name, own in tables.items()])
-
-
-def _store_postings(
-    wh: Warehouse, draft: Draft, replaced: DataFrame | None, table: Table, rows: DataFrame
-) -> None:
-    """Add ``rows`` to the fact or a bridge, in place of those of the ``replaced`` postings."""
-    rows = rows.select(*wh.table(table).columns)
-    if replaced is None:
-        draft.append(table.name, rows)
-    else:
-        draft.replace(table.name, replaced, rows)
+from hiremart.sources.warehouse import Warehouse, WarehouseLike, open_warehouse
 
 
-def _largest_ids(tables: dict[Table, DataFrame]) -> dict[str, int]:
-    ids = union_all(rows.selectExpr(f"{t.id} AS {t.name}") for t, rows in tables.items())
-    return ids.selectExpr(*(f"max({name}) AS {name}" for name in ids.columns)).first().asDict()
+def _with_action(postings: DataFrame, load: Load, stored_action: str) -> DataFrame:
+    """Rows of the resulting fact with the ``action`` that ``load`` took on each."""
+    action = f"CASE was_stored WHEN true THEN '{stored_action}' WHEN false THEN 'inserted' END"
+    postings = join_by_posting(postings, load.delivered, "left")
+    return postings.withColumn("action", F.expr(f"coalesce({action}, 'kept')"))
 
 
 def _postings_reached(wh: Warehouse) -> DataFrame:
@@ -230,7 +77,7 @@ def append_new_postings(
     on_conflict = "error" if fail_on_conflict else "skip"
     load = load_feed(stored, feed_for(stored, feed), output_dir, on_conflict)
     wh = load.warehouse
-    postings = with_links_counted(wh, load.with_action(wh.fact, "skipped"), *LINK_KINDS)
+    postings = with_links_counted(wh, _with_action(wh.fact, load, "skipped"), *LINK_KINDS)
     return star(wh, ["full_date", "company_name", "role"], "left", postings).selectExpr(
         "source_job_id",
         "action",
@@ -260,7 +107,7 @@ def upsert_postings(
     stored = open_warehouse(spark, warehouse)
     load = load_feed(stored, feed_for(stored, feed), output_dir, on_conflict="replace")
     wh = load.warehouse
-    postings = load.with_action(star(wh, ["industry"], "left"), "replaced")
+    postings = _with_action(star(wh, ["industry"], "left"), load, "replaced")
     postings = with_name_list(wh, postings, "skill", distinct=False)
     postings = with_links_counted(wh, postings, "benefit")
     return star(wh, ["full_date", "city"], "left", postings).selectExpr(

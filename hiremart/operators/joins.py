@@ -103,6 +103,13 @@ def _copied(table: DataFrame, keys: Sequence[str], is_hot: Column) -> DataFrame:
     return _sent_to(table, F.explode(partitions))
 
 
+def _check_key_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
+    """Salting needs equal keys to hash alike, which differing types or a collation would break."""
+    left, right = ([dict(side.dtypes)[key] for key in keys] for side in (rows, table))
+    if left != right or any("collate" in sql_type for sql_type in left):
+        raise TypeError(f"The keys {keys} need the same plain types, not {left} and {right}.")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -120,6 +127,7 @@ def lookup(
     left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    _check_key_types(rows, table, keys)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     source = rows if sample_from is None else sample_from

@@ -62,5 +62,6 @@ def member_name_variants(spark: SparkSession, warehouse: WarehouseLike) -> DataF
     groups = members.groupBy(*key).agg(
         F.min("member_id").alias("group_id"), F.count("*").alias("n")
     )
-    variants = lookup(members, groups.where("n > 1"), key, spread_by=["member_id"])
+    # Keys with a collation can't be salted. Against a written table Spark splits hot ones itself.
+    variants = members.join(materialize(groups.where("n > 1")), key)
     return variants.select("table_name", "member_id", "name", "group_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from hiremart import load, lookups, maintenance, open_snapshot, open_warehouse, quality
-from hiremart.load.merge import PostingConflict
+from hiremart.load.loader import PostingConflict
 from hiremart.schema import DIM_COMPANY, DIM_JOB, RESERVED_KEYS, STAR_LAYOUT
 from tests.comparison import assert_rows, contents, rows_of
 from tests.tables import delivered, six_postings, stored, write_tables

@@ -44,6 +44,12 @@ def test_a_hot_key_is_spread_evenly_over_tasks(skewed):
     assert len(per_task) == 3 and max(per_task.values()) < 1.2 * min(per_task.values())
 
 
+def test_keys_that_would_hash_differently_are_refused(skewed):
+    rows, table = skewed
+    with pytest.raises(TypeError, match="same plain types"):
+        lookup(rows, table.selectExpr("int(key) AS key"), "key", spread_by=["id"])
+
+
 def test_only_what_is_known_to_be_small_is_broadcast(spark):
     large = spark.range(5_000_000)
     few = large.where("id % 1000000 = 0")

@@ -68,11 +68,13 @@ def test_variants_differ_only_in_case_spacing_or_unicode_form(request, tmp_path,
     folder = write_tables(
         tmp_path,
         dim_company=list(enumerate(names, start=1)),
+        dim_job=[(n, "clerk"[:n].upper() + "clerk"[n:], None) for n in range(30)],
         dim_location=[(1, "UK", "London"), (2, "Canada", "london")],
         dim_label=[(1, "skill", "SQL"), (2, "benefit", "sql"), (3, "skill", "Sql")],
     )
     variants = quality.member_name_variants(request.getfixturevalue(session), folder)
-    assert rows_of(variants, "table_name", "member_id", "group_id") == [
+    assert sorted(rows_of(variants, "table_name", "member_id", "group_id")) == [
         *(("dim_company", member, 1) for member in (1, 2, 3)),
+        *(("dim_job", member, 0) for member in range(30)),
         *(("dim_label", member, 1) for member in (1, 3)),
     ]
