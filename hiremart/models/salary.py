@@ -23,7 +23,7 @@ from hiremart.plans.star import star
 from hiremart.session import run_together
 from hiremart.sources.feed import FeedLike, feed_for
 from hiremart.sources.scratch import materialize
-from hiremart.sources.snapshots import Draft, Snapshot, open_snapshot
+from hiremart.sources.snapshots import ATTACHMENTS, Draft, Snapshot, open_snapshot
 from hiremart.sources.warehouse import WarehouseLike, open_warehouse
 
 log = logging.getLogger(__name__)
@@ -108,7 +108,7 @@ def score_postings(model: PipelineModel, features: DataFrame) -> DataFrame:
 def load_salary_model(spark: SparkSession, model_dir: str) -> PipelineModel:
     """The model that one of these jobs last published under ``model_dir``."""
     snapshot = open_snapshot(spark, model_dir)
-    if snapshot is None or _MODEL not in snapshot.notes:
+    if snapshot is None or _MODEL not in snapshot.notes.get(ATTACHMENTS, {}):
         raise FileNotFoundError(f"No salary model is published under {model_dir}")
     return PipelineModel.load(snapshot.attachment(_MODEL))
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -30,6 +31,9 @@ from hiremart.sources.scratch import output_folder
 log = logging.getLogger(__name__)
 
 MANIFESTS = "_manifests"
+ATTACHMENTS = "attachments"
+
+_ATTEMPT = re.compile(r"v(\d{8})-[0-9a-f]{12}")
 
 
 @dataclass(frozen=True)
@@ -79,7 +83,7 @@ class Snapshot:
 
     def attachment(self, name: str) -> str:
         """The path that ``Draft.attach`` gave out under ``name``."""
-        return f"{self.root}/{self.notes[name].removeprefix('./')}"
+        return f"{self.root}/{self.notes[ATTACHMENTS][name].removeprefix('./')}"
 
 
 def _ddl(rows: DataFrame) -> str:
@@ -116,6 +120,31 @@ def open_snapshot(spark: SparkSession, root: str, version: int | None = None) ->
     return Snapshot(spark, root, version, tables, manifest["notes"])
 
 
+def expired_paths(spark: SparkSession, root: str, keep: int = 1) -> list[str]:
+    """What a retention task may delete under ``root`` so that just ``keep`` versions remain.
+
+    These are the older manifests, and the tables that only they or stopped jobs wrote. Drafts of
+    the next version are never listed. Snapshots in other folders that started from this one share
+    its files and are not considered.
+    """
+    if keep < 1:
+        raise ValueError("At least the latest version has to be kept.")
+    root = files.qualified(spark, root)
+    published = versions(spark, root)
+    in_use = set()
+    for snapshot in (open_snapshot(spark, root, version) for version in published[-keep:]):
+        in_use.update(part for table in snapshot.tables.values() for part in table.parts)
+        in_use.update(snapshot.attachment(name) for name in snapshot.notes.get(ATTACHMENTS, {}))
+    written = [
+        f"{root}/{attempt}/{name}"
+        for attempt in files.list_names(spark, root)
+        if (match := _ATTEMPT.fullmatch(attempt)) and int(match[1]) <= max(published, default=0)
+        for name in files.list_names(spark, f"{root}/{attempt}")
+    ]
+    manifests = [_manifest_path(root, version) for version in published[:-keep]]
+    return manifests + [path for path in written if path not in in_use]
+
+
 class Draft:
     """The next snapshot under a folder while it is written; nobody sees it before ``commit``."""
 
@@ -205,7 +234,7 @@ class Draft:
     def attach(self, name: str) -> str:
         """A path at which to save something that isn't a table, such as a fitted model."""
         path = f"{self._folder}/{name}"
-        self.notes[name] = self._relative(path)
+        self.notes.setdefault(ATTACHMENTS, {})[name] = self._relative(path)
         return path
 
     def commit(self) -> Snapshot:

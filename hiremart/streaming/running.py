@@ -23,9 +23,6 @@ from hiremart.sources.snapshots import Draft, Snapshot, open_snapshot
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# A backlog is worked off in micro-batches of about this size, so that a stop loses little work.
-MAX_BATCH_BYTES = 256 * 1024**3
-
 # This many increments are merged into one part, this many of those into a larger one, and so on.
 FAN_IN = 4
 
@@ -147,8 +144,8 @@ def run_stream(
         apply(draft, batch)
         draft.commit()
 
-    by_count = {"maxFilesPerTrigger": str(files_per_batch)}
-    limit = by_count if files_per_batch else {"maxBytesPerTrigger": str(MAX_BATCH_BYTES)}
+    # Each micro-batch consults the history, so a backlog is cheapest when taken in one.
+    limit = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
     trigger = {"processingTime": every} if every else {"availableNow": True}
     (
         stream_feed(spark, feed_dir, **limit)

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from hiremart import open_snapshot, release_scratch
+from hiremart import expired_paths, open_snapshot, release_scratch
 from hiremart.sources.scratch import brief_scratch, materialize, shared_folder
 from hiremart.sources.snapshots import Draft, publish_table, versions
 from tests.comparison import rows_of
@@ -65,6 +65,24 @@ def test_replacing_rows_rewrites_only_the_parts_that_hold_them(spark, tmp_path):
     assert snapshot.tables["numbers"].parts[:-1] == (first, last)
 
 
+def test_only_what_no_kept_version_or_draft_needs_is_expired(spark, tmp_path):
+    def draft_with(*names: str) -> Draft:
+        draft = Draft.continuing(spark, str(tmp_path))
+        draft.write_all(dict.fromkeys(names, spark.range(1)))
+        return draft
+
+    stopped, first = draft_with("changing"), draft_with("changing", "lasting")
+    spark.range(1).write.parquet(first.attach("model"))
+    first.commit()
+    draft_with("changing").commit()
+    draft_with("changing")
+
+    assert expired_paths(spark, str(tmp_path), keep=2) == [*stopped.tables["changing"].parts]
+    manifest, *tables = expired_paths(spark, str(tmp_path))
+    assert manifest.endswith("/00000001.json")
+    assert set(tables) == {*stopped.tables["changing"].parts, *first.tables["changing"].parts}
+
+
 def test_a_copy_of_the_folder_reads_its_own_files(spark, tmp_path):
     publish_table("numbers", spark.range(1), f"{tmp_path}/original")
     shutil.copytree(tmp_path / "original", tmp_path / "copy")
