@@ -29,6 +29,9 @@ _BAND = "floor(log(1.1D, {}))"
 # most, which cores capture; postings with more are matched by ``_edges_among_long_lists``.
 _MANY_SKILLS = 12
 
+# More would make a long list's blocks smaller, but their number grows with the square.
+_DIFFERENCES_PER_HEAP = 4
+
 _PAYS_CLOSE = "10 * x.high >= 9 * y.low AND 10 * y.high >= 9 * x.low"
 _SKILLS_CLOSE = (
     "9 * size(array_intersect(x.skills, y.skills)) >= 4 * (size(x.skills) + size(y.skills))"
@@ -68,22 +71,30 @@ def _long_list_blocks(variants: DataFrame) -> DataFrame:
     """Each variant ``x`` with many skills, in blocks such that every alike pair shares one.
 
     A list of n skills differs from a longer alike one in at most n / 4. If skills are dealt into
-    more piles than that, some pile is the same for both (Arasu, Ganti and Kaushik, VLDB 2006).
-    Lengths fall into classes a factor 1.25 apart, each with enough piles for its longest list. A
-    variant enters the length classes of its shorter partners, and the bands of better-paid ones.
+    heaps, some heap gets no more than an even share of those differences. If each heap is dealt
+    into two more piles than that share, two of its piles are the same for both lists, so every two
+    piles of a heap make a block (Arasu, Ganti and Kaushik, VLDB 2006).
+
+    Lengths fall into classes a factor 1.25 apart, each dealt as its longest list needs. A variant
+    enters the length classes of its shorter partners, and the bands of better-paid ones.
     """
     length_class = "floor(log(1.25D, {}))".format
     classes = f"{length_class('ceil(size(skills) * 0.8)')}, {length_class('size(skills)')}"
     bands = f"band, {_BAND.format('high * 10 DIV 9')}"
-    pile = "filter(skills, skill -> pmod(hash(skill), piles) = pile)"
+    two_piles = "filter(skills, skill -> pmod(hash(skill), heaps * piles) - heap * piles IN (i, j))"
     return (
         variants.where(f"size(skills) >= {_MANY_SKILLS}")
         .selectExpr("*", f"explode(sequence({classes})) AS class")
-        .selectExpr("*", "floor(ceil(pow(1.25D, class + 1)) / 4) + 1 AS piles")
-        .selectExpr("*", "explode(sequence(0, piles - 1)) AS pile")
+        .selectExpr("*", "ceil(pow(1.25D, class + 1)) DIV 4 AS differences")
+        .selectExpr("*", f"differences DIV {_DIFFERENCES_PER_HEAP + 1} + 1 AS heaps")
+        .selectExpr("*", "differences DIV heaps + 2 AS piles")
+        .selectExpr("*", "explode(sequence(0, heaps - 1)) AS heap")
+        .selectExpr("*", "explode(sequence(1, piles - 1)) AS i")
+        .selectExpr("*", "explode(sequence(0, i - 1)) AS j")
+        .selectExpr("*", f"xxhash64(role, class, heap, i, j, {two_piles}) AS dealt")
         .selectExpr("*", f"explode(sequence({bands})) AS near")
         .selectExpr(
-            f"xxhash64(role, class, near, pile, {pile}) AS block",
+            "xxhash64(dealt, near) AS block",
             "id AS node",
             "struct(id, role, skills, low, high) AS x",
         )

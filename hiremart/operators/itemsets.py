@@ -6,11 +6,13 @@ Here baskets stream through a scan and only counts are shuffled, so memory doesn
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import itertools
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.operators.frames import empty_frame
 from hiremart.operators.joins import lookup
 from hiremart.sources.scratch import materialize
 
@@ -27,17 +29,21 @@ def _item_columns(size: int) -> list[str]:
     return [f"item_{number}" for number in range(1, size + 1)]
 
 
-def _candidates(baskets: DataFrame, size: int, frequent: Sequence[DataFrame]) -> DataFrame:
-    """Each basket's sets of ``size`` items whose first 2, 3, ... items are among ``frequent``."""
-    rows = baskets.where(f"size(items) >= {size}").withColumn("position", F.lit(-1))
+def _candidates(baskets: DataFrame, size: int, frequent: DataFrame) -> DataFrame:
+    """Each basket's sets of ``size`` items whose first 2, 3, ... items are among ``frequent``.
+
+    Sets are looked up by ``hash``, so that one table serves every depth. A collision would only
+    let one more candidate be counted.
+    """
+    known = frequent.select("hash")
+    rows = baskets.where(f"size(items) >= {size}").selectExpr("*", "-1 AS position", "0L AS hash")
     for depth, item in enumerate(_item_columns(size), start=1):
         leaving_enough = f"sequence(position + 1, size(items) - 1 - {size - depth})"
         rows = rows.withColumn("position", F.expr(f"explode({leaving_enough})"))
-        rows = rows.selectExpr("*", f"items[position] AS {item}")
+        chosen = F.expr("items[position]")
+        rows = rows.withColumns({item: chosen, "hash": F.xxhash64("hash", chosen)})
         if 1 < depth < size:
-            chosen = _item_columns(depth)
-            known = frequent[depth - 2].select(*chosen)
-            rows = lookup(rows, known, chosen, "left_semi", spread_by=["items"])
+            rows = lookup(rows, known, "hash", "left_semi", spread_by=["items"])
     return rows
 
 
@@ -48,14 +54,18 @@ def frequent_itemsets(baskets: DataFrame, min_count: int) -> Iterator[DataFrame]
     items are already known to be frequent, so long baskets don't expand into all of their
     subsets. ``baskets`` is scanned once per size.
     """
-    frequent: list[DataFrame] = []
-    while True:
-        size = len(frequent) + 2
+    frequent = empty_frame(baskets.sparkSession, ITEMSET_COLUMNS | {"hash": "bigint"})
+    for size in itertools.count(2):
         chosen = _item_columns(size)
-        candidates = _candidates(baskets, size, frequent)
-        counts = candidates.groupBy(*chosen).agg(F.sum("weight").alias("count"))
-        frequent.append(materialize(counts.where(F.col("count") >= min_count)))
-        yield frequent[-1].select(F.array(*chosen).alias("items"), "count")
+        counted = (
+            _candidates(baskets, size, frequent)
+            .groupBy(*chosen, "hash")
+            .agg(F.sum("weight").alias("count"))
+            .select(F.array(*chosen).alias("items"), "count", "hash")
+        )
+        frequent = materialize(frequent.unionByName(counted.where(F.col("count") >= min_count)))
+        found = frequent.where(F.size("items") == size).drop("hash")
+        yield found
         # A frequent set of one more item would have size + 1 subsets among these.
-        if len(frequent[-1].take(size + 1)) <= size:
+        if len(found.take(size + 1)) <= size:
             return
