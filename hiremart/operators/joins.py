@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +15,9 @@ from hiremart.sources.scratch import materialize
 # never which rows come out.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 5
-MAX_HOT_KEYS = 1000
+
+# The 64-bit words of a sieve, which is therefore never larger than 4 MB.
+SIEVE_WORDS = 2**18
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -52,6 +56,22 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
 
 
+def sifted(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` without a shuffle into those that may match ``keys`` and those that can't.
+
+    The sieve is a bitmap of fixed size, with one bit set for each key. The more keys there are,
+    the more rows pass it needlessly, so an exact join has to follow.
+    """
+    _check_key_types(rows, keys, keys.columns)
+    key_hash = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod(shiftright({key_hash}, 6), {SIEVE_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int({key_hash} & 63))")
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
+    passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(passes).drop("_word", "_bits"), marked.where(~passes).drop("_word", "_bits")
+
+
 def sampled(rows: DataFrame) -> DataFrame:
     """The part of ``rows`` in which to look for hot keys."""
     return rows.sample(SAMPLE_FRACTION, seed=0)
@@ -61,46 +81,44 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(sample: DataFrame, keys: Sequence[str]) -> Column | None:
-    """The condition that a row's key is hot, or None if no key is.
+def salt_counts(sample: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many partitions to spread a row's key, or None if no key needs more than one.
 
-    A key is hot if it holds more of the rows than half an even shuffle partition.
+    A key is hot if it holds more of the rows than half an even shuffle partition, so there are at
+    most twice as many hot keys as partitions. Each is cut into a power of two of pieces, none
+    larger than a quarter of a partition.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash, partitions = F.xxhash64(*keys), shuffle_partitions(sample.sparkSession)
     counts = sample.select(key_hash.alias("key_hash")).rollup("key_hash").count()
-    commonest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    even_partition = commonest.pop(None, 0) / shuffle_partitions(sample.sparkSession)
-    threshold = max(even_partition / 2, MIN_SAMPLED_ROWS)
-    hot = [key for key, count in commonest.items() if count >= threshold]
-    return key_hash.isin(hot) if hot else None
-
-
-def _partition_of(rows: DataFrame, columns: Sequence[str]) -> Column:
-    return F.pmod(F.hash(*columns), shuffle_partitions(rows.sparkSession))
-
-
-def _sent_to(rows: DataFrame, partition: Column) -> DataFrame:
+    commonest = dict(counts.orderBy(F.desc("count")).take(2 * partitions + 1))
+    even_partition = commonest.pop(None, 0) / partitions
+    by_salts = defaultdict(list)
+    for key, count in commonest.items():
+        if count >= max(even_partition / 2, MIN_SAMPLED_ROWS):
+            pieces = 2 ** math.ceil(math.log2(4 * count / even_partition))
+            by_salts[min(pieces, partitions)].append(key)
+    choices = [F.when(key_hash.isin(hot), salts) for salts, hot in by_salts.items()]
+    return F.coalesce(*choices, F.lit(1)) if choices else None
+
+
+def _sent_to(rows: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
+    """``rows`` in the partition ``salt`` places after that of their key, named by ``_shard``."""
     partitions = shuffle_partitions(rows.sparkSession)
-    return rows.withColumn("_shard", partition).repartitionById(partitions, "_shard")
+    shard = (F.pmod(F.hash(*keys), partitions) + F.col("_shard")) % partitions
+    placed = rows.withColumn("_shard", salt).withColumn("_shard", shard)
+    return placed.repartitionById(partitions, "_shard")
 
 
-def salted(
-    rows: DataFrame, keys: Sequence[str], is_hot: Column, spread_by: Sequence[str]
+def _salted(
+    rows: DataFrame, keys: Sequence[str], salts: Column, spread_by: Sequence[str]
 ) -> DataFrame:
-    """``rows`` shuffled by ``keys``, except that those of hot keys are spread over all partitions.
-
-    They go by a hash of ``spread_by``, which a retried task reproduces. Each row carries the
-    number of its partition as ``_shard``.
-    """
-    spread = F.when(is_hot, _partition_of(rows, spread_by))
-    return _sent_to(rows, spread.otherwise(_partition_of(rows, keys)))
+    """``rows`` shuffled by key and by a hash of ``spread_by``, which a retried task reproduces."""
+    return _sent_to(rows, keys, F.pmod(F.hash(*spread_by), salts))
 
 
-def _copied(table: DataFrame, keys: Sequence[str], is_hot: Column) -> DataFrame:
-    """``table`` with each row in every partition to which ``salted`` sends rows of its key."""
-    everywhere = F.sequence(F.lit(0), F.lit(shuffle_partitions(table.sparkSession) - 1))
-    partitions = F.when(is_hot, everywhere).otherwise(F.array(_partition_of(table, keys)))
-    return _sent_to(table, F.explode(partitions))
+def _copied(table: DataFrame, keys: Sequence[str], salts: Column) -> DataFrame:
+    """``table`` with each row in every partition to which ``_salted`` sends rows of its key."""
+    return _sent_to(table, keys, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def _check_key_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
@@ -121,23 +139,23 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on keys that many of the rows may share.
 
-    A table that is checked to be small is broadcast. Beyond that the rows are ``salted``, and the
-    table's rows for the hot keys are copied to every partition. ``sample_from`` is a cheaper
-    DataFrame with the same keys in which to look for the hot ones. ``how`` is inner, left,
-    left_semi or left_anti.
+    A table that is checked to be small is broadcast. Beyond that each hot key is spread over
+    partitions in proportion to its rows, and the table's rows for it are copied to those.
+    ``sample_from`` is a stored DataFrame with the same keys in which to look for the hot ones, so
+    that ``rows`` is computed only once. ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     _check_key_types(rows, table, keys)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     source = rows if sample_from is None else sample_from
-    is_hot = hot_keys(sampled(source.select(*keys)), keys)
-    if is_hot is None:
+    salts = salt_counts(sampled(source.select(*keys)), keys)
+    if salts is None:
         return rows.join(table, keys, how)
-    rows, keys_and_shard = salted(rows, keys, is_hot, spread_by), [*keys, "_shard"]
+    rows, keys_and_shard = _salted(rows, keys, salts, spread_by), [*keys, "_shard"]
     if how in ("inner", "left"):
-        return rows.join(_copied(table, keys, is_hot), keys_and_shard, how).drop("_shard")
+        return rows.join(_copied(table, keys, salts), keys_and_shard, how).drop("_shard")
     # Catalyst would move a semi or anti join in front of the salting, so this is a left join.
-    found = _copied(table.selectExpr(*keys, "true AS _found").distinct(), keys, is_hot)
+    found = _copied(table.selectExpr(*keys, "true AS _found").distinct(), keys, salts)
     wanted = "_found" if how == "left_semi" else "_found IS NULL"
     return rows.join(found, keys_and_shard, "left").where(wanted).drop("_shard", "_found")

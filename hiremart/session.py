@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +33,10 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_lock = threading.Lock()
+_holders: Counter[tuple[int, str]] = Counter()
+_replaced: dict[tuple[int, str], str | None] = {}
+
 
 def get_session(
     app_name: str = "hiremart", settings: Mapping[str, str] | None = None
@@ -43,6 +50,29 @@ def get_session(
     return spark
 
 
+@contextmanager
+def settings_held(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for a block. Of blocks that overlap, the last to end restores them."""
+    with _lock:
+        for name, value in settings.items():
+            _replaced.setdefault((id(spark), name), spark.conf.get(name, None))
+            _holders[id(spark), name] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _lock:
+            for name in settings:
+                _holders[id(spark), name] -= 1
+                if _holders[id(spark), name]:
+                    continue
+                del _holders[id(spark), name]
+                if (before := _replaced.pop((id(spark), name))) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)
+
+
 def run_together(
     spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 16
 ) -> list[T]:

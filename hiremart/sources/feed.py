@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -137,9 +135,5 @@ def feed_for(wh: Warehouse, feed: FeedLike | None) -> DataFrame:
 
 def stream_feed(spark: SparkSession, feed_dir: str, **options: str) -> DataFrame:
     """The posting_feed.parquet of a folder as a stream; ``options`` go to Spark's file source."""
-    path = table_path(feed_dir, POSTING_FEED)
-    if files.is_file(spark, path):
-        # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-        folder, name = posixpath.split(path)
-        path = f"{folder}/{{{name}}}"
+    path = files.streamable(spark, table_path(feed_dir, POSTING_FEED))
     return spark.readStream.schema(_feed_schema()).options(**options).parquet(path)

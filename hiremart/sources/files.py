@@ -30,6 +30,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def streamable(spark: SparkSession, path: str) -> str:
+    """``path`` for a file stream, which takes a folder or a pattern but not a lone file."""
+    folder, name = posixpath.split(path)
+    return f"{folder}/{{{name}}}" if is_file(spark, path) else path
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what ``folder`` holds; none if it doesn't exist."""
     system, location = _resolve(spark, folder)
@@ -56,12 +62,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all, and never replace an existing one."""
     system, location = _resolve(spark, path)
     _, hidden = _resolve(spark, f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.tmp")
     stream = system.create(hidden, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if system.exists(location) or not system.rename(hidden, location):

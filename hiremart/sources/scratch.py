@@ -15,8 +15,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hiremart.session import settings_held
 from hiremart.sources.files import OwnFolder
 
+Materialize = Callable[[DataFrame], DataFrame]
+
+# Nothing reads a table's shuffle files once it is written, but Spark would keep them until the
+# next garbage collection. A job of many steps then needs the disk of all of them at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _lock = threading.RLock()
 _folders: dict[tuple[str, str], OwnFolder] = {}
 
@@ -44,26 +51,34 @@ def _new_folder(spark: SparkSession) -> OwnFolder:
 
 def _written(folder: OwnFolder, rows: DataFrame) -> DataFrame:
     path = f"{folder.path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    with settings_held(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _lasting_folder(spark: SparkSession) -> OwnFolder:
+    with _lock:
+        if (key := _key(spark)) not in _folders:
+            _folders[key] = _new_folder(spark)
+            _folders[key].remove_at_exit()
+        return _folders[key]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and return a scan of that table.
 
     The table lasts until ``release_scratch`` is called or the application ends.
     """
-    spark = rows.sparkSession
-    with _lock:
-        if (key := _key(spark)) not in _folders:
-            _folders[key] = _new_folder(spark)
-            _folders[key].remove_at_exit()
-        folder = _folders[key]
-    return _written(folder, rows)
+    return _written(_lasting_folder(rows.sparkSession), rows)
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path for files that last as long as the tables of ``materialize``."""
+    return f"{_lasting_folder(spark).path}/{uuid.uuid4().hex}"
 
 
 @contextmanager
-def brief_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def brief_scratch(spark: SparkSession) -> Iterator[Materialize]:
     """A ``materialize`` whose tables last only for the block, as a stream may run for months."""
     folder = _new_folder(spark)
     try:
