@@ -1,29 +1,27 @@
 """Predicting pay from experience, qualification, role, work type, country, industry and skills.
 
-The model is a ridge regression on the logarithm of pay, with one weight per value of each input,
-so a value raises or lowers pay by a percentage. Stated gender preference is not an input.
+The model is a regression on the logarithm of pay, with one weight for every value of each input,
+so a value raises or lowers pay by a percentage. It is a table of terms and weights, and postings
+are scored by a join with it. Stated gender preference is not an input.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.measures import pay
 from hiremart.load.keys import stored_keys
+from hiremart.operators.joins import lookup
+from hiremart.operators.regression import fit_weights, in_steps
 from hiremart.plans.feed import current_versions
 from hiremart.plans.links import with_name_list
 from hiremart.plans.star import star
-from hiremart.session import run_together
 from hiremart.sources.feed import FeedLike, feed_for
 from hiremart.sources.scratch import materialize
-from hiremart.sources.snapshots import ATTACHMENTS, Draft, Snapshot, open_snapshot
+from hiremart.sources.snapshots import Draft, Snapshot, open_snapshot
 from hiremart.sources.warehouse import WarehouseLike, open_warehouse
 
 log = logging.getLogger(__name__)
@@ -38,21 +36,20 @@ ATTRIBUTES = (
     "industry",
 )
 
-# The most common values get a weight; a rarer or unseen one is treated as average. Up to this
-# many, Spark solves the regression exactly, in one pass over the postings.
-MAX_TERMS = 4000
+# A pay that misses its own prediction by more than this, as a logarithm, counts for less. So hourly
+# rates and misplaced zeros don't drag the weights along, while a role that always pays much does.
+OUTLIER_KNEE = 0.5
 
-# For learning, pay is limited to this factor around the typical pay, so that hourly rates and
-# misplaced zeros don't drag the weights with them.
-PAY_SPREAD = 5
+# Each weight is held back as by this many postings that show no effect.
+PENALTY = 0.1
 
 # Postings whose source_job_id is divisible by this are held out to test the model.
 HOLDOUT_EVERY = 5
 
-# Log pay is learned in steps of about 0.1%. Sums of such steps are exact in any order, so the same
-# postings give the same model however they are partitioned.
-_LOG_STEPS = 1024
-_LOG_PAY = f"rint(log1p(greatest(pay, 0)) * {_LOG_STEPS})"
+_LOG_PAY = in_steps("log1p(greatest(pay, 0))")
+
+# The term that every posting has. Its weight is the mean log pay.
+_BASE = "base"
 
 _MODEL = "salary_model"
 
@@ -73,44 +70,41 @@ def _with_terms(features: DataFrame) -> DataFrame:
     return features.selectExpr("*", f"concat(array({attributes}), {skills}) AS terms")
 
 
-def _commonest_terms(rows: DataFrame) -> list[str]:
-    counts = rows.select(F.explode("terms").alias("term")).groupBy("term").count()
-    return [row.term for row in counts.orderBy(F.desc("count"), "term").take(MAX_TERMS)]
+def fit_salary_model(features: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``term``, from the written ``features`` that have pay."""
+    training = _with_terms(features.where("pay IS NOT NULL"))
+    (mean,) = training.selectExpr(in_steps(f"avg({_LOG_PAY})")).first()
+    base = features.sparkSession.sql(f"SELECT '{_BASE}' AS term, {mean or 0}D AS weight")
+    if mean is None:
+        log.warning("No posting has a pay to learn from; every prediction will be 0.")
+        return base
+    examples = training.selectExpr("terms", f"{_LOG_PAY} - {mean}D AS label")
+    return fit_weights(examples, OUTLIER_KNEE, PENALTY).unionByName(base)
 
 
-def fit_salary_model(features: DataFrame) -> PipelineModel:
-    """Learn from the ``features`` that have pay. They are read several times, so write them."""
-    training = _with_terms(features.where("pay IS NOT NULL"))
-    totals = training.selectExpr("count(*)", f"avg(IF(pay > 0, {_LOG_PAY}, NULL))")
-    (count, typical), terms = run_together(
-        features.sparkSession, [totals.first, lambda: _commonest_terms(training)]
+def score_postings(model: DataFrame, features: DataFrame) -> DataFrame:
+    """Each row of the written ``features`` with its pay, if any, and its ``predicted_salary``.
+
+    A value that the model has not seen changes nothing.
+    """
+    posting = ["source_job_id", "pay", "inputs"]
+    entries = _with_terms(features).withColumn("inputs", F.xxhash64("terms"))
+    entries = entries.select(*posting, F.explode(F.array_append("terms", _BASE)).alias("term"))
+    return (
+        lookup(entries, model, "term", "left", spread_by=["source_job_id"])
+        .groupBy(*posting)
+        .agg(F.sum("weight").alias("total"), F.count_if(F.col("term") == _BASE).alias("copies"))
+        .withColumn("copy", F.expr("explode(sequence(1, copies))"))
+        .selectExpr(*posting[:2], "rint(expm1(total / copies) * 100) / 100 AS predicted_salary")
     )
-    if typical is None:
-        log.warning("No posting has a positive pay to learn from; every prediction will be 0.")
-        return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")])
-    spread = math.log(PAY_SPREAD) * _LOG_STEPS
-    low, high = round(typical - spread), round(typical + spread)
-    label = f"least(greatest({_LOG_PAY}, {low}), {high}) / {_LOG_STEPS} AS label"
-    stages = [
-        CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features"),
-        # A penalty worth about one posting holds back only the weights of rare values.
-        LinearRegression(regParam=1 / count, standardization=False, solver="normal"),
-    ]
-    return Pipeline(stages=stages).fit(training.selectExpr("terms", label))
-
-
-def score_postings(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Each row of ``features`` with its pay, if it has any, and its ``predicted_salary``."""
-    predicted = "rint(expm1(prediction) * 100) / 100 AS predicted_salary"
-    return model.transform(_with_terms(features)).selectExpr("source_job_id", "pay", predicted)
-
-
-def load_salary_model(spark: SparkSession, model_dir: str) -> PipelineModel:
+
+
+def load_salary_model(spark: SparkSession, model_dir: str) -> DataFrame:
     """The model that one of these jobs last published under ``model_dir``."""
     snapshot = open_snapshot(spark, model_dir)
-    if snapshot is None or _MODEL not in snapshot.notes.get(ATTACHMENTS, {}):
+    if snapshot is None or _MODEL not in snapshot.tables:
         raise FileNotFoundError(f"No salary model is published under {model_dir}")
-    return PipelineModel.load(snapshot.attachment(_MODEL))
+    return snapshot.read(_MODEL)
 
 
 def _holdout_error(predictions: DataFrame, training: DataFrame) -> DataFrame:
@@ -133,7 +127,7 @@ def _train_on_all(spark: SparkSession, warehouse: WarehouseLike, output_dir: str
     """Publish a model of all postings with pay, and return the folder to load it from."""
     features = materialize(salary_features(spark, warehouse).where("pay IS NOT NULL"))
     draft = Draft.continuing(spark, output_dir)
-    fit_salary_model(features).save(draft.attach(_MODEL))
+    draft.write(_MODEL, fit_salary_model(features))
     return draft.commit().root
 
 
@@ -143,14 +137,10 @@ def _train_and_test(
     features = materialize(salary_features(spark, warehouse).where("pay IS NOT NULL"))
     is_held_out = F.col("source_job_id") % HOLDOUT_EVERY == 0
     training = features.where(~is_held_out)
-    model = fit_salary_model(training)
     draft = Draft.continuing(spark, output_dir)
-
-    def test() -> None:
-        predictions = draft.write("predictions", score_postings(model, features.where(is_held_out)))
-        draft.write("holdout_error", _holdout_error(predictions, training))
-
-    run_together(spark, [test, lambda: model.save(draft.attach(_MODEL))])
+    model = draft.write(_MODEL, fit_salary_model(training))
+    predictions = draft.write("predictions", score_postings(model, features.where(is_held_out)))
+    draft.write("holdout_error", _holdout_error(predictions, training))
     return draft.commit()
 
 
@@ -189,7 +179,8 @@ def score_new_postings(
     rows = feed_for(wh, feed)
     stored = stored_keys(wh, rows).hint("merge")
     new = current_versions(rows).join(stored, "source_job_id", "left_anti")
-    return score_postings(model, new.select("*", pay()))
+    features = new.select("source_job_id", *ATTRIBUTES, "skills", pay())
+    return score_postings(model, materialize(features))
 
 
 def salary_factors(
@@ -205,11 +196,7 @@ def salary_factors(
     The model is found or learned as in ``score_new_postings``.
     """
     model = load_salary_model(spark, model_dir or _train_on_all(spark, warehouse, output_dir))
-    weights = []
-    if isinstance(model.stages[0], CountVectorizerModel):
-        terms, regression = model.stages
-        weights = list(zip(terms.vocabulary, regression.coefficients.toArray().tolist()))
-    return spark.createDataFrame(weights, "term string, weight double").selectExpr(
+    return model.where(F.col("term") != _BASE).selectExpr(
         "split(term, '=', 2)[0] AS input",
         "get(split(term, '=', 2), 1) AS value",
         "exp(weight) AS pay_factor",

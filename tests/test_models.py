@@ -106,3 +106,18 @@ def test_factors_separate_a_skill_from_the_role_that_uses_it(spark, tmp_path):
     factors = {row[:2]: row[2] for row in rows_of(models.salary_factors(spark, folder))}
     assert factors["skill", "Spark"] == pytest.approx(1.1, rel=0.02)
     assert factors["role", "a=b"] / factors["role", None] == pytest.approx(2, rel=0.02)
+
+
+def test_every_role_gets_its_weight_however_many_or_well_paid_they_are(spark, tmp_path):
+    pays = {job: 30_000 + 10 * job for job in range(6000)} | {6000: 600_000}
+    postings = [stored(10 * job + n, pays[job], job_id=job) for job in pays for n in range(5)]
+    # One posting of an ordinary role has two zeros too many.
+    postings.append(stored(30_006, 100 * pays[3000], job_id=3000))
+    jobs = [(job, "Title", f"role {job}") for job in pays]
+    folder = write_tables(tmp_path, dim_job=jobs, fact_job_posting=postings)
+    rows = rows_of(models.predict_salary(spark, folder, output := f"{tmp_path}/model"))
+    predicted = {key // 10: guess for key, _, guess in rows}
+    assert predicted.pop(3000) == pytest.approx(pays.pop(3000), rel=0.2)
+    assert predicted == pytest.approx(pays, rel=0.1)
+    factors = models.salary_factors(spark, folder, model_dir=output)
+    assert factors.where("input = 'role'").count() == len(jobs)
