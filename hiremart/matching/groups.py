@@ -29,9 +29,6 @@ _BAND = "floor(log(1.1D, {}))"
 # most, which cores capture; postings with more are matched by ``_edges_among_long_lists``.
 _MANY_SKILLS = 12
 
-# More would make a long list's blocks smaller, but their number grows with the square.
-_DIFFERENCES_PER_HEAP = 4
-
 _PAYS_CLOSE = "10 * x.high >= 9 * y.low AND 10 * y.high >= 9 * x.low"
 _SKILLS_CLOSE = (
     "9 * size(array_intersect(x.skills, y.skills)) >= 4 * (size(x.skills) + size(y.skills))"
@@ -70,37 +67,54 @@ def _edges_among_short_lists(variants: DataFrame) -> DataFrame:
 def _long_list_blocks(variants: DataFrame) -> DataFrame:
     """Each variant ``x`` with many skills, in blocks such that every alike pair shares one.
 
-    A list of n skills differs from a longer alike one in at most n / 4. If skills are dealt into
-    heaps, some heap gets no more than an even share of those differences. If each heap is dealt
-    into two more piles than that share, two of its piles are the same for both lists, so every two
-    piles of a heap make a block (Arasu, Ganti and Kaushik, VLDB 2006).
+    With skills ordered from the rarest up, at most a fifth of a list comes before the two rarest
+    that it shares with an alike one. So a block is a role, a pay band and two skills of that
+    prefix, and common skills alone never make one (Wang, Li and Feng, "Can We Beat the Prefix
+    Filtering?", 2012). A variant also enters the bands of better-paid partners.
 
-    Lengths fall into classes a factor 1.25 apart, each dealt as its longest list needs. A variant
-    enters the length classes of its shorter partners, and the bands of better-paid ones.
+    Its ``shape`` in a block is its size, and the most that it can share if these two are the first.
     """
-    length_class = "floor(log(1.25D, {}))".format
-    classes = f"{length_class('ceil(size(skills) * 0.8)')}, {length_class('size(skills)')}"
-    bands = f"band, {_BAND.format('high * 10 DIV 9')}"
-    two_piles = "filter(skills, skill -> pmod(hash(skill), heaps * piles) - heap * piles IN (i, j))"
+    entries = variants.where(f"size(skills) >= {_MANY_SKILLS}")
+    entries = entries.select("id", F.explode("skills").alias("skill"))
+    counts = materialize(entries.groupBy("skill").count())
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "skill"))).skill.alias("ordered")
+    ordered = lookup(entries, counts, "skill", spread_by=["id"]).groupBy("id").agg(rarest_first)
     return (
-        variants.where(f"size(skills) >= {_MANY_SKILLS}")
-        .selectExpr("*", f"explode(sequence({classes})) AS class")
-        .selectExpr("*", "ceil(pow(1.25D, class + 1)) DIV 4 AS differences")
-        .selectExpr("*", f"differences DIV {_DIFFERENCES_PER_HEAP + 1} + 1 AS heaps")
-        .selectExpr("*", "differences DIV heaps + 2 AS piles")
-        .selectExpr("*", "explode(sequence(0, heaps - 1)) AS heap")
-        .selectExpr("*", "explode(sequence(1, piles - 1)) AS i")
-        .selectExpr("*", "explode(sequence(0, i - 1)) AS j")
-        .selectExpr("*", f"xxhash64(role, class, heap, i, j, {two_piles}) AS dealt")
-        .selectExpr("*", f"explode(sequence({bands})) AS near")
+        variants.join(ordered, "id")
+        .selectExpr("*", "explode(sequence(1, size(skills) DIV 5 + 1)) AS j")
+        .selectExpr("*", "explode(sequence(0, j - 1)) AS i")
+        .selectExpr("*", f"explode(sequence(band, {_BAND.format('high * 10 DIV 9')})) AS near")
         .selectExpr(
-            "xxhash64(dealt, near) AS block",
+            "xxhash64(role, near, ordered[int(i)], ordered[int(j)]) AS block",
             "id AS node",
-            "struct(id, role, skills, low, high) AS x",
+            "struct(size(skills) AS size, size(skills) - j + 1 AS room) AS shape",
+            """struct(id, role, skills, low, high, near = band AS at_home,
+                slice(ordered, 1, int(j)) AS rarer) AS x""",
         )
     )
 
 
+def _pairs_across(members: DataFrame) -> DataFrame:
+    """The pairs ``x`` and ``y`` of different families that may be alike, each in one block only.
+
+    Shapes are matched before their members, so pairs without room for enough skills never meet.
+    """
+    families = members.groupBy("block", "family").count()
+    largest = families.groupBy("block").agg(F.expr("max(struct(count, family)).family AS largest"))
+    members = materialize(lookup(members, largest, "block", spread_by=["node"]))
+    outsiders = members.where("family != largest")
+    outsiders = outsiders.selectExpr("block", "shape AS other", "x AS y", "family AS other_family")
+    shapes, others = members.select("block", "shape"), outsiders.select("block", "other")
+    fitting = shapes.distinct().join(others.distinct(), "block")
+    fitting = fitting.where("9 * least(shape.room, other.room) >= 4 * (shape.size + other.size)")
+    asking = lookup(members, materialize(fitting), ["block", "shape"], spread_by=["node"])
+    pairs = lookup(materialize(asking), outsiders, ["block", "other"], spread_by=["node"])
+    return pairs.where(
+        """(family = largest OR family < other_family) AND (x.at_home OR y.at_home)
+        AND size(array_intersect(x.rarer, y.rarer)) = 1"""
+    )
+
+
 def _edges_among_long_lists(variants: DataFrame) -> DataFrame:
     """Connect the alike variants that have ``_MANY_SKILLS`` or more.
 
@@ -109,26 +123,21 @@ def _edges_among_long_lists(variants: DataFrame) -> DataFrame:
     All that is left to check are the pairs of a block that this hasn't already connected.
     """
     alike = f"x.role = y.role AND {_PAYS_CLOSE} AND {_SKILLS_CLOSE}"
-    members = _long_list_blocks(variants)
+    members = materialize(_long_list_blocks(variants))
     leaders = members.groupBy("block").agg(F.expr("min_by(x, node) AS y"), F.count("*").alias("n"))
     leaders = materialize(leaders.where("n > 1"))
     if leaders.isEmpty():
         return empty_frame(variants.sparkSession, {"a": "bigint", "b": "bigint"})
     members = materialize(lookup(members, leaders, "block", spread_by=["node"]))
     to_leaders = _edges(members, alike)
-    followers = members.where("n > 2 AND node != y.id").select("block", "node", "x")
+    followers = members.where("n > 2 AND node != y.id").select("block", "node", "shape", "x")
     if followers.isEmpty():
         return to_leaders
 
-    followers = followers.join(connected_components(to_leaders), "node", "left")
-    followers = materialize(followers.selectExpr("block", "x", "nvl(component, node) AS family"))
-    families = followers.groupBy("block", "family").count()
-    largest = families.groupBy("block").agg(F.expr("max(struct(count, family)).family AS family"))
-    outsiders = lookup(followers, largest, ["block", "family"], "left_anti", spread_by=["x.id"])
-    outsiders = materialize(outsiders.selectExpr("block", "x AS y", "family AS other_family"))
-    pairs = lookup(followers, outsiders, "block", spread_by=["x.id"])
+    placed = followers.join(connected_components(to_leaders), "node", "left")
+    placed = materialize(placed.selectExpr(*followers.columns, "nvl(component, node) AS family"))
     # One edge per pair of families is enough, so an edge names the families and not the variants.
-    across = pairs.where(f"family != other_family AND {alike}")
+    across = _pairs_across(placed).where(alike)
     return to_leaders.unionByName(across.selectExpr("family AS a", "other_family AS b"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.measures import HALF_CENTS, OPENINGS, Measure, mean_pay
-from hiremart.operators.joins import lookup
+from hiremart.operators.joins import is_small, lookup
 from hiremart.operators.ranking import at_decimals, rank_by
 from hiremart.plans.links import join_by_posting
 from hiremart.plans.star import join_members, roll_up, summarize
@@ -53,6 +53,9 @@ def _fitting_postings(wh: Warehouse, wanted: DataFrame) -> DataFrame:
 
     offered = join_by_posting(postings.where("half_cents IS NOT NULL"), links)
     asked = wanted.where("skill_id = skill")
+    if not is_small(asked):
+        # The search for hot keys would otherwise run the joins above a second time.
+        offered = materialize(offered)
     return (
         lookup(offered, asked, ["skill", "role"], spread_by=["fact_job_id"])
         .where("half_cents <= most_half_cents")

@@ -4,6 +4,7 @@ Whether a claimant is served depends on the ones before it, so the rule is seque
 Here the claims are sorted into ranges that are swept in parallel. A sweep leaves a claimant open
 if its fate hangs on an earlier range, and the next pass looks only at what is still open. Every
 pass settles at least its whole first range, and no claimant or key has to fit in one task.
+Ranges have a fixed size, so a larger cluster doesn't need more passes.
 """
 
 from __future__ import annotations
@@ -24,6 +25,23 @@ from hiremart.sources.scratch import materialize
 # Verdicts, ordered so that a claimant's verdict is the highest that any of its claims gets.
 SERVED, OPEN, REFUSED = 0, 1, 2
 
+# One task sweeps about this many claims, which bounds what it has to remember.
+RANGE_CLAIMS = 1_000_000
+
+
+def _contested(claims: DataFrame) -> DataFrame:
+    """One ``key`` for each set of several claimants that want the same, and the ``first`` of them.
+
+    Two deliveries with a million postings in common thus make one conflict. A set goes by the XOR
+    of its members' 128-bit hashes.
+    """
+    members = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "claimant")) for seed in (0, 1)))
+    keys = claims.groupBy("key").agg(
+        F.min("claimant").alias("first"), F.count("*").alias("n"), members.alias("members")
+    )
+    sets = keys.where("n > 1").groupBy("first", "members")
+    return sets.agg(F.min("key").alias("key")).drop("members")
+
 
 def _verdicts(claims: DataFrame) -> DataFrame:
     """One pass over ``claims``, each of which knows the ``first`` claimant of its key."""
@@ -49,7 +67,7 @@ def _verdicts(claims: DataFrame) -> DataFrame:
 
     return (
         claims.select("claimant", "key", "first")
-        .repartitionByRange("claimant", "key")
+        .repartitionByRange(claims.count() // RANGE_CLAIMS + 1, "claimant", "key")
         .sortWithinPartitions("claimant")
         .mapInArrow(sweep, "claimant bigint, verdict bigint")
         .groupBy("claimant")
@@ -65,9 +83,7 @@ def refused_claimants(claims: DataFrame) -> DataFrame:
     """
     refused = []
     while True:
-        keys = claims.groupBy("key").agg(F.min("claimant").alias("first"), F.count("*").alias("n"))
-        contested = keys.where("n > 1").drop("n")
-        claims = materialize(lookup(claims, contested, "key", spread_by=["claimant"]))
+        claims = materialize(lookup(claims, _contested(claims), "key", spread_by=["claimant"]))
         verdicts = materialize(_verdicts(claims))
         refused.append(verdicts.where(f"verdict = {REFUSED}").select("claimant"))
         if verdicts.where(f"verdict = {OPEN}").isEmpty():

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from functools import partial
 from itertools import combinations
 from typing import NamedTuple
 
 import pytest
 
 from hiremart import matching
+from hiremart.matching import groups as grouping
 from hiremart.matching.profiles import Weights
 from hiremart.matching.sql import ALL_PAIR_SCORES
+from hiremart.operators.components import connected_components
 from tests.comparison import assert_rows, components_of, rows_of, sql_rows
 from tests.tables import stored, write_tables
 
@@ -74,8 +77,17 @@ def reposts(tmp_path_factory):
     return write_postings(tmp_path_factory.mktemp("reposts"), edited_reposts(0))
 
 
+@pytest.fixture(scope="module")
+def long_lists(tmp_path_factory):
+    postings = [posting for posting in edited_reposts(3) if len(posting.skills) > 10]
+    return write_postings(tmp_path_factory.mktemp("long_lists"), postings)
+
+
 @pytest.mark.parametrize(("session", "seed"), [("spark", 1), ("cluster_like", 2)])
-def test_groups_are_those_of_comparing_every_pair(request, tmp_path, session, seed):
+def test_groups_are_those_of_comparing_every_pair(request, tmp_path, monkeypatch, session, seed):
+    if session == "cluster_like":
+        contracting = partial(connected_components, final_edges=20)
+        monkeypatch.setattr(grouping, "connected_components", contracting)
     postings = edited_reposts(seed)
     pairs = combinations(enumerate(postings), 2)
     groups = components_of([(m, n) for (m, a), (n, b) in pairs if are_alike(a, b)])
@@ -106,7 +118,7 @@ def test_examples_get_exactly_their_best_matches(spark, reposts, weights):
     assert_rows(matching.similar_postings(spark, reposts, requests, 8, weights), expected)
 
 
-@pytest.mark.parametrize("tables", ["small_sample", "awkward", "reposts", "empty"])
+@pytest.mark.parametrize("tables", ["small_sample", "awkward", "reposts", "long_lists", "empty"])
 def test_matches_for_all_have_exact_scores_and_miss_few_close_ones(request, spark, tables):
     folder = request.getfixturevalue(tables)
     true_scores, found = defaultdict(dict), defaultdict(list)
@@ -142,3 +154,23 @@ def test_recommendation_for_one_request_by_hand(spark, six):
     markets = [("country", "Vietnam"), ("industry", "Software")]
     expected = [(1, *market, 1.5, 60000.0, 1) for market in markets]
     assert_rows(matching.recommend_markets(spark, six, request), expected)
+
+
+def test_matches_in_a_hot_block_do_not_depend_on_partitioning(spark, tmp_path):
+    rng, results = random.Random(5), []
+    postings = [Posting("Data", rng.randrange(9000), frozenset([1, 2, 3])) for _ in range(3000)]
+    folder = write_postings(tmp_path, postings)
+    for partitions in (4, 16):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        results.append(rows_of(matching.similar_postings_all(session, folder)))
+    assert results[0] == results[1] and len(results[0]) == 15_000
+
+
+def test_adverts_from_one_template_are_never_paired_up(spark, tmp_path, monkeypatch):
+    made, across = [], grouping._pairs_across
+    monkeypatch.setattr(grouping, "_pairs_across", lambda m: made.append(across(m)) or made[-1])
+    own = [range(100 * n, 100 * n + 2 + n % 3) for n in range(1, 2001)]
+    postings = [Posting("Data", 1000, frozenset([*range(12), *skills])) for skills in own]
+    groups = matching.similar_posting_groups(spark, write_postings(tmp_path, postings))
+    assert groups.where("group_size > 1").isEmpty() and all(pairs.isEmpty() for pairs in made)

@@ -10,11 +10,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from hiremart.operators import first_come
 from hiremart.operators.components import connected_components
 from hiremart.operators.first_come import refused_claimants
 from hiremart.operators.frames import union_all
 from hiremart.operators.itemsets import frequent_itemsets, to_baskets
-from hiremart.operators.joins import is_small, lookup, narrowed_to, sized
+from hiremart.operators.joins import is_small, lookup, narrowed_to, salt_counts, sized
 from hiremart.operators.numbering import number_few_rows, number_rows
 from hiremart.operators.ranking import rank_by
 from hiremart.operators.series import fill_periods
@@ -78,7 +79,8 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, final_edges):
 
 
 @pytest.mark.parametrize("keys_each", [2, 30])
-def test_claimants_are_served_in_order(cluster_like, keys_each):
+def test_claimants_are_served_in_order(cluster_like, monkeypatch, keys_each):
+    monkeypatch.setattr(first_come, "RANGE_CLAIMS", 100)
     rng = random.Random(keys_each)
     wants = {n: set(rng.sample(range(20 * keys_each**2), keys_each)) for n in range(80)}
     taken, refused = set(), set()
@@ -119,3 +121,21 @@ def test_series_are_filled_before_between_and_after(spark):
     series = [(name, *entry) for name in jobs for entry in zip(quarters, jobs[name])]
     summary = spark.createDataFrame(series, "name string, period date, jobs bigint")
     assert_rows(fill_periods(summary.where("jobs > 0"), ["name"], "quarter"), series)
+
+
+def test_thousands_of_hot_keys_are_each_split_in_proportion(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4096")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "4")
+    rows = session.range(45_000).selectExpr("IF(id < 15000, -1, id % 1500) AS key")
+    salts = rows.distinct().groupBy(salt_counts(rows, ["key"])).count()
+    assert_rows(salts, [(4096, 1), (8, 1500)])
+
+
+def test_a_chain_of_claimants_takes_one_pass_on_any_cluster(cluster_like, monkeypatch):
+    passes, verdicts = [], first_come._verdicts
+    monkeypatch.setattr(first_come, "_verdicts", lambda rows: passes.append(rows) or verdicts(rows))
+    keys = "explode(sequence(10 * id, 10 * id + 19)) AS key"
+    refused = refused_claimants(cluster_like.range(400).selectExpr("id AS claimant", keys))
+    assert_rows(refused, [(claimant,) for claimant in range(1, 400, 2)])
+    assert [claims.count() for claims in passes] == [2 * 399]
