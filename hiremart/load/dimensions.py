@@ -7,10 +7,12 @@ is compared exactly: names that differ in case or Unicode form are different mem
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiremart.load.keys import highest_ids
 from hiremart.load.members import (
     EXPERIENCE_BANDS,
     first_members,
@@ -105,21 +107,24 @@ def build_dim_benefit(spark: SparkSession, feed: FeedLike) -> DataFrame:
     return _build(spark, feed, NAME_DIMENSIONS["benefit"])
 
 
+def _opened(spark: SparkSession, warehouse: WarehouseLike, table: Table) -> Warehouse:
+    """The warehouse, knowing the highest id of ``table`` that any member, posting or link has."""
+    wh = open_warehouse(spark, warehouse)
+    return replace(wh, highest_ids=highest_ids(wh, [table]))
+
+
 def _resolve(wh: Warehouse, feed: FeedLike | None, table: Table) -> DataFrame:
     """The members that a feed uses, with their stored ids or with new ones."""
-    stored = wh.table(table)
-    highest = wh.highest_ids.get(table.name) or stored.agg(F.max(table.id)).first()[0] or 0
     used = used_members(current_versions(feed_for(wh, feed)), table)
-    return resolved_members(table, used, stored, highest)
+    return resolved_members(table, used, wh.table(table), wh.highest_ids[table.name])
 
 
 def _publish(wh: Warehouse, table: Table, members: DataFrame, output_dir: str | None) -> None:
     """Publish the warehouse with ``members`` in place of one dimension."""
     draft = wh.next_snapshot(output_dir)
     draft.write_all(wh.in_own_layout(table, members.select(*table.columns)))
-    if table.name in wh.highest_ids:
-        highest = members.agg(F.max(table.id)).first()[0] or 0
-        draft.notes[HIGHEST_IDS][table.name] = max(highest, wh.highest_ids[table.name])
+    highest = members.agg(F.max(table.id)).first()[0] or 0
+    draft.notes[HIGHEST_IDS][table.name] = max(highest, wh.highest_ids[table.name])
     draft.commit()
 
 
@@ -151,7 +156,7 @@ def upsert_dim_company(
 
     Returns every company with its ``action``: inserted, updated or unchanged. Stored ids stay.
     """
-    wh = open_warehouse(spark, warehouse)
+    wh = _opened(spark, warehouse, DIM_COMPANY)
     resolved = _resolve(wh, feed, DIM_COMPANY)
     stored = overwritten_members(DIM_COMPANY, resolved, wh.table(DIM_COMPANY))
     companies = union_all([stored, new_members(DIM_COMPANY, resolved)])
@@ -171,7 +176,7 @@ def extend_dim_job(
     Returns every pair with the job_id that postings resolve to, its ``stored_job_id`` if it had
     one, and the feed's ``postings`` that use it. A null role matches a null role.
     """
-    members = _extend(open_warehouse(spark, warehouse), feed, DIM_JOB, output_dir)
+    members = _extend(_opened(spark, warehouse, DIM_JOB), feed, DIM_JOB, output_dir)
     return members.withColumnRenamed("stored_id", "stored_job_id")
 
 
@@ -185,7 +190,7 @@ def extend_name_dimensions(
 
     Returns every label with its id, whether it ``is_new``, and the feed's ``postings`` using it.
     """
-    labels = _extend(open_warehouse(spark, warehouse), feed, DIM_LABEL, output_dir)
+    labels = _extend(_opened(spark, warehouse, DIM_LABEL), feed, DIM_LABEL, output_dir)
     return labels.selectExpr(
         "kind", "label_name", "label_id", "stored_id IS NULL AS is_new", "postings"
     )

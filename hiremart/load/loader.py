@@ -22,7 +22,7 @@ from hiremart.load.members import new_members, overwritten_members, resolved_mem
 from hiremart.operators.frames import union_all
 from hiremart.operators.joins import is_small, sized
 from hiremart.operators.numbering import number_rows
-from hiremart.plans.feed import current_versions, rejected_rows, with_link_counts
+from hiremart.plans.feed import judged_rows, split_judged, with_link_counts
 from hiremart.schema import (
     BRIDGES,
     DESCRIBED_DIMENSIONS,
@@ -71,22 +71,18 @@ def load_feed(
     if on_conflict not in CONFLICT_POLICIES:
         raise ValueError(f"on_conflict must be one of {CONFLICT_POLICIES}, not {on_conflict!r}")
     draft = wh.next_snapshot(output_dir)
-    staged, highest, _ = run_together(
-        wh.spark,
-        [
-            lambda: _stage(wh, feed),
-            lambda: highest_ids(wh, [*MEMBER_TABLES, FACT]),
-            lambda: draft.write("rejected_rows", rejected_rows(feed)),
-        ],
+    (staged, rejected), highest = run_together(
+        wh.spark, [lambda: _stage(wh, feed), lambda: highest_ids(wh, [*MEMBER_TABLES, FACT])]
     )
     if on_conflict == "error" and (taken := staged.where("was_stored").first()):
         raise PostingConflict(f"source_job_id {taken.source_job_id} is already stored.")
 
     replace = on_conflict == "replace"
     incoming = staged if replace else staged.where("NOT was_stored")
-    nothing_new, keys, *members = run_together(
+    _, nothing_new, keys, *members = run_together(
         wh.spark,
         [
+            partial(draft.write, "rejected_rows", rejected),
             incoming.isEmpty,
             partial(_resolve_postings, staged, highest[FACT.name]),
             *(partial(_resolve_members, wh, t, incoming, highest[t.name]) for t in MEMBER_TABLES),
@@ -99,12 +95,16 @@ def load_feed(
     return Load(Warehouse.of(draft.commit()), keys.drop("source_job_id"))
 
 
-def _stage(wh: Warehouse, feed: DataFrame) -> DataFrame:
-    """Current versions, with any ``known_id`` and whether the posting ``was_stored``."""
-    known = known_keys(wh, feed).withColumnRenamed("fact_job_id", "known_id").hint("merge")
-    versions = with_link_counts(current_versions(feed)).join(known, "source_job_id", "left")
-    staged = materialize(versions.fillna(False, "was_stored"))
-    return staged.withColumn("posting_year", F.year("posting_date"))
+def _stage(wh: Warehouse, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Current versions, with any ``known_id`` and whether they ``was_stored``; and the rejects."""
+    known = known_keys(wh, feed).selectExpr(
+        "source_job_id AS row_key", "fact_job_id AS known_id", "was_stored"
+    )
+    # Joined on both columns that the rows are partitioned by, they need no second shuffle.
+    known = known.withColumn("is_valid", F.col("known_id").isNotNull()).hint("merge")
+    rows = with_link_counts(judged_rows(feed)).join(known, ["row_key", "is_valid"], "left")
+    staged, rejected = split_judged(materialize(rows.fillna(False, "was_stored")))
+    return staged.withColumn("posting_year", F.year("posting_date")), rejected
 
 
 def _resolve_postings(staged: DataFrame, after: int) -> DataFrame:

@@ -27,6 +27,11 @@ def _id(dimension: str) -> str:
     return f"dense_rank() OVER (ORDER BY {_NATURAL_KEYS[dimension]} NULLS FIRST) AS {dimension}_id"
 
 
+def _highest(**ids: str) -> str:
+    """The highest id in the given column of any of the named tables."""
+    return f"greatest(0, {', '.join(f'(SELECT max({c}) FROM {t})' for t, c in ids.items())})"
+
+
 def _latest_per(dimension: str) -> str:
     return f"(SELECT DISTINCT ON ({_NATURAL_KEYS[dimension]}) * FROM latest {_LATEST_FIRST})"
 
@@ -115,7 +120,7 @@ UPSERT_DIM_COMPANY = f"""
     ) USING (company_name)
     UNION ALL
     SELECT company_name,
-        (SELECT coalesce(max(company_id), 0) FROM dim_company)
+        {_highest(dim_company="company_id", fact_job_posting="company_id")}
             + row_number() OVER (ORDER BY company_name),
         {_COMPANY_ATTRIBUTES}, 'inserted'
     FROM delivered ANTI JOIN dim_company USING (company_name)"""
@@ -126,20 +131,28 @@ EXTEND_DIM_JOB = f"""
         SELECT job_title, role, min(job_id) AS stored_job_id, count(feed_id) AS postings
         FROM (FROM dim_job UNION ALL BY NAME FROM latest) GROUP BY ALL)
     SELECT job_title, role, stored_job_id,
-        coalesce(stored_job_id, (SELECT coalesce(max(job_id), 0) FROM dim_job) + row_number()
-            OVER (PARTITION BY stored_job_id ORDER BY job_title, role NULLS FIRST)) AS job_id,
+        coalesce(stored_job_id, {_highest(dim_job="job_id", fact_job_posting="job_id")}
+            + row_number() OVER (PARTITION BY stored_job_id ORDER BY job_title, role NULLS FIRST)
+        ) AS job_id,
         postings
     FROM pairs"""
 
 _KINDS = ("qualification", "work_type", "preference", "portal", "skill", "benefit")
 
+_HIGHEST_LABEL = _highest(
+    dim_label="label_id",
+    fact_job_posting="greatest(qualification_id, work_type_id, preference_id, portal_id)",
+    bridge_job_skill="skill_id",
+    bridge_job_benefit="benefit_id",
+)
+
 EXTEND_NAME_DIMENSIONS = f"""
     WITH {FEED},
     used AS (
         SELECT kind, name AS label_name, count(*) AS n
         FROM ({" UNION ALL ".join(map(_uses, _KINDS))}) GROUP BY ALL)
     SELECT kind, label_name,
-        coalesce(d.label_id, (SELECT coalesce(max(label_id), 0) FROM dim_label)
+        coalesce(d.label_id, {_HIGHEST_LABEL}
             + row_number() OVER (PARTITION BY d.label_id ORDER BY kind, label_name)) AS label_id,
         d.label_id IS NULL AS is_new, coalesce(n, 0) AS postings
     FROM dim_label d FULL JOIN used USING (kind, label_name)"""

@@ -15,16 +15,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.operators.joins import sized, small_first
+from hiremart.operators.joins import is_small, sized, small_first, with_ids_pushed
 from hiremart.plans.links import join_by_posting, named_links
 from hiremart.plans.star import DIMENSION_OF, is_clustered, join_members, members_with
 from hiremart.sources.warehouse import Warehouse
 
 Amount = int | Decimal
 
-# Up to this many member ids are written into the scan's filter.
-MAX_PUSHED_IDS = 1000
-
 
 def with_members(
     wh: Warehouse, conditions: Mapping[str, Any], rows: DataFrame | None = None
@@ -42,11 +39,8 @@ def with_members(
         members[key] = members[key].where(F.col(attribute).isin([*wanted] if several else [wanted]))
     members = small_first({key: sized(table) for key, table in members.items()})
     if is_clustered(wh):
-        # Parquet's statistics and bloom filters only see ids that are constants of the query.
         for key, table in members.items():
-            ids = [row[key] for row in table.select(key).take(MAX_PUSHED_IDS + 1)]
-            if len(ids) <= MAX_PUSHED_IDS:
-                rows = rows.where(F.col(key).isin(ids))
+            rows = with_ids_pushed(rows, table, key)
     return join_members(wh, rows.drop(*conditions), members)
 
 
@@ -75,6 +69,13 @@ def link_matches(wh: Warehouse, kind: str, names: Sequence[str]) -> DataFrame:
     )
 
 
+def join_matches(rows: DataFrame, matches: DataFrame, how: str = "inner") -> DataFrame:
+    """Join postings to ``link_matches``. If those turn out to be few, no posting is shuffled."""
+    if is_small(matches := sized(matches)):
+        return rows.join(F.broadcast(matches), "fact_job_id", how)
+    return join_by_posting(rows, matches, how)
+
+
 def with_links(
     wh: Warehouse, rows: DataFrame, kind: str, names: Sequence[str], match: str = "any"
 ) -> DataFrame:
@@ -82,4 +83,4 @@ def with_links(
     if match not in ("any", "all"):
         raise ValueError(f"match must be 'any' or 'all', not {match!r}")
     matches = link_matches(wh, kind, names)
-    return join_by_posting(rows, matches.where("has_all") if match == "all" else matches, "semi")
+    return join_matches(rows, matches.where("has_all") if match == "all" else matches, "semi")

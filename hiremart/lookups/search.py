@@ -13,6 +13,7 @@ from hiremart.functions.geography import great_circle_km
 from hiremart.functions.measures import pay
 from hiremart.lookups.filters import (
     Amount,
+    join_matches,
     link_matches,
     salary_overlaps,
     salary_within,
@@ -22,7 +23,6 @@ from hiremart.lookups.filters import (
 from hiremart.operators.frames import union_all
 from hiremart.operators.joins import sized
 from hiremart.operators.ranking import rank_by
-from hiremart.plans.links import join_by_posting
 from hiremart.plans.star import dated_between, join_members, star
 from hiremart.schema import DIM_LOCATION
 from hiremart.sources.warehouse import WarehouseLike, open_warehouse
@@ -125,7 +125,7 @@ def postings_with_skills_or_benefits(
         link_matches(wh, kind, names).withColumn("link_kind", F.lit(kind))
         for kind, names in (("skill", skills), ("benefit", benefits))
     )
-    found = join_by_posting(wh.fact, matches)
+    found = join_matches(wh.fact, matches)
     return found.select("link_kind", "source_job_id", "n_matched", "has_all")
 
 

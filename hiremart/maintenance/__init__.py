@@ -11,6 +11,7 @@ from hiremart.maintenance.deletes import (
 from hiremart.maintenance.layout import (
     bucket_warehouse,
     cluster_warehouse,
+    index_links_by_label,
     publish_warehouse_snapshot,
 )
 from hiremart.maintenance.repair import repair_warehouse
@@ -20,6 +21,7 @@ __all__ = [
     "cluster_warehouse",
     "delete_members_restrict",
     "delete_postings_cascade",
+    "index_links_by_label",
     "publish_warehouse_snapshot",
     "repair_warehouse",
     "unused_members",

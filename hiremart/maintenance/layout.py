@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +9,12 @@ from pyspark.sql import functions as F
 
 from hiremart.operators.frames import row_counts, stack_tables, union_all
 from hiremart.operators.joins import shuffle_partitions
+from hiremart.plans.links import join_by_posting
 from hiremart.plans.star import star
 from hiremart.schema import BRIDGES, DIM_LABEL, FACT, STAR_LAYOUT
 from hiremart.session import run_together
 from hiremart.sources.buckets import Buckets
-from hiremart.sources.snapshots import Draft
-from hiremart.sources.warehouse import (
-    HIGHEST_IDS,
-    Warehouse,
-    WarehouseLike,
-    open_warehouse,
-    split_labels,
-)
+from hiremart.sources.warehouse import Warehouse, WarehouseLike, open_warehouse, split_labels
 
 # The orders in which the fact can be kept; each does the work of one composite index.
 FACT_ORDERS = {
@@ -38,11 +31,6 @@ _BLOOM_FILTERS = {
 }
 
 
-def _in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``rows`` sorted into ranges. The order ends in a unique key, so hot values are split."""
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-
 def _rows_per_year(wh: Warehouse) -> DataFrame:
     fact = wh.fact.select("fact_job_id", "posting_year", "posting_date", "location_id")
     per_posting = (
@@ -80,12 +68,10 @@ def cluster_warehouse(
     dated = star(wh, ["full_date"], "left").selectExpr(
         *FACT.columns, "full_date AS posting_date", "year(full_date) AS posting_year"
     )
-    fact = _in_order(dated, ["posting_year", *FACT_ORDERS[order], FACT.id])
-    draft = wh.next_snapshot(output_dir)
-    writes = [partial(draft.write, FACT.name, fact, ["posting_year"], _BLOOM_FILTERS)]
+    draft, columns = wh.next_snapshot(output_dir), ["posting_year", *FACT_ORDERS[order], FACT.id]
+    writes = [partial(draft.write, FACT.name, dated, ["posting_year"], _BLOOM_FILTERS, columns)]
     for bridge in BRIDGES.values():
-        links = _in_order(wh.table(bridge), bridge.primary_key)
-        writes.append(partial(draft.write, bridge.name, links))
+        writes.append(partial(draft.write, bridge.name, wh.table(bridge), order=bridge.primary_key))
     run_together(spark, writes)
     return _rows_per_year(Warehouse.of(draft.commit()))
 
@@ -111,20 +97,55 @@ def bucket_warehouse(
     return row_counts({name: snapshot.read(name) for name in tables})
 
 
+def index_links_by_label(
+    spark: SparkSession, warehouse: WarehouseLike, output_dir: str | None = None
+) -> DataFrame:
+    """Publish both bridges sorted by label, so that a search for one label reads little else.
+
+    Later loads and deletes keep that order in the files that they write. Returns, for each kind
+    of link and label id, its ``links``, the different ``postings`` among them that exist, and the
+    span of their fact_job_id.
+    """
+    wh = open_warehouse(spark, warehouse)
+    draft = wh.next_snapshot(output_dir)
+
+    def index(kind: str) -> DataFrame:
+        links = draft.write(BRIDGES[kind].name, wh.bridge(kind), order=[f"{kind}_id", FACT.id])
+        return links.selectExpr(f"'{kind}' AS link_kind", f"{kind}_id AS label_id", FACT.id)
+
+    links = union_all(run_together(spark, [partial(index, kind) for kind in BRIDGES]))
+    draft.commit()
+    pairs = links.repartition(FACT.id).groupBy(*links.columns).count()
+    totals = (
+        join_by_posting(pairs, wh.fact.selectExpr(FACT.id, "true AS found"), "left")
+        .groupBy("link_kind", "label_id")
+        .agg(
+            F.sum("count").alias("links"),
+            F.count("found").alias("postings"),
+            F.min(FACT.id).alias("min_fact_job_id"),
+            F.max(FACT.id).alias("max_fact_job_id"),
+        )
+    )
+    named = totals.join(wh.table(DIM_LABEL), "label_id", "left")
+    return named.select(*totals.columns[:2], "label_name", *totals.columns[2:])
+
+
 def publish_warehouse_snapshot(
     spark: SparkSession, warehouse: WarehouseLike, output_dir: str | None = None
 ) -> DataFrame:
     """Publish a self-contained copy as the fourteen tables of the star, and open it for SQL.
 
     Every row is copied as it is, even one that breaks a rule, and each table becomes a temporary
-    view of its name. Returns each table's rows, the span of its first column, and its null cells.
+    view of its name. Reserved ids and other tables beside the warehouse are copied too. Returns
+    each table's rows, the span of its first column, and its null cells.
     """
     wh = open_warehouse(spark, warehouse)
     labels = split_labels(wh.table(DIM_LABEL))
     others = {t.name: wh.table(t).select(*t.columns) for t in STAR_LAYOUT if t.name not in labels}
-    draft = Draft(spark, output_dir)
-    draft.write_all(others | labels)
-    draft.notes[HIGHEST_IDS] = dict(wh.highest_ids)
+    beside = wh.sources.keys() - {table.name for table in wh.layout}
+    draft = wh.next_snapshot(output_dir)
+    draft.drop(DIM_LABEL.name)
+    draft.write_all(others | labels | {name: draft.read(name) for name in beside})
     published = Warehouse.of(draft.commit())
     published.create_views()
     cells = {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +52,8 @@ def repair_warehouse(
 
     Calendar fields are taken from full_date. A title that is stored several times without a role
     keeps its lowest id, and its postings follow. Links without a posting or a label are dropped,
-    and link counts are counted again. No posting is removed, and values out of range stay for a
-    person to judge. Returns the ``row_count`` that each ``repair`` changed.
+    a repeated link stays once, and link counts are counted again. No posting is removed, and values
+    out of range stay for a person to judge. Returns the ``row_count`` that each ``repair`` changed.
     """
     wh = open_warehouse(spark, warehouse)
     repeated, orphans, highest = run_together(
@@ -71,11 +73,13 @@ def repair_warehouse(
     for kind, bridge in BRIDGES.items():
         links, doomed, key = wh.table(bridge), _orphan_links(orphans, kind), [*bridge.primary_key]
         mended[f"orphan_{kind}_links"] = links.join(doomed, key, "left_semi")
-        tables[bridge.name] = links.join(doomed, key, "left_anti")
+        pairs = materialize(links.join(doomed, key, "left_anti").groupBy(*key).count())
+        extra = pairs.where("count > 1").selectExpr("explode(sequence(2, count))")
+        mended[f"repeated_{kind}_links"], tables[bridge.name] = extra, pairs.drop("count")
 
     draft = wh.next_snapshot(output_dir)
     draft.notes[HIGHEST_IDS] = highest
-    draft.write_all(tables)
+    run_together(spark, [partial(draft.rewrite, *table) for table in tables.items()])
     sound = wh.with_tables(**{name: draft.read(name) for name in tables})
     fact = draft.rewrite(FACT.name, _repaired_fact(sound, repeated))
     draft.commit()

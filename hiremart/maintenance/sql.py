@@ -96,9 +96,21 @@ REPAIR_WAREHOUSE = """
     f"""
     UNION ALL SELECT 'orphan_{kind}_links', count(*) FROM bridge_job_{kind}
     WHERE NOT ({_IS_SOUND_LINK.format(kind)})
+    UNION ALL SELECT 'repeated_{kind}_links', count(*) - count(DISTINCT (fact_job_id, {kind}_id))
+    FROM bridge_job_{kind} WHERE {_IS_SOUND_LINK.format(kind)}
     UNION ALL SELECT '{kind}_count', count(*) FROM fact_job_posting f
     WHERE {kind}_count IS DISTINCT FROM (
-        SELECT count(*) FROM bridge_job_{kind}
+        SELECT count(DISTINCT {kind}_id) FROM bridge_job_{kind}
         WHERE fact_job_id = f.fact_job_id AND {_IS_SOUND_LINK.format(kind)})"""
     for kind in ("skill", "benefit")
 )
+
+INDEX_LINKS_BY_LABEL = """
+    SELECT link_kind, label_id, label_name, count(*) AS links,
+        count(DISTINCT f.fact_job_id) AS postings,
+        min(b.fact_job_id) AS min_fact_job_id, max(b.fact_job_id) AS max_fact_job_id
+    FROM (
+        SELECT 'skill' AS link_kind, skill_id AS label_id, fact_job_id FROM bridge_job_skill
+        UNION ALL SELECT 'benefit', benefit_id, fact_job_id FROM bridge_job_benefit) b
+    LEFT JOIN fact_job_posting f USING (fact_job_id) LEFT JOIN dim_label USING (label_id)
+    GROUP BY ALL"""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiremart.functions.measures import Measure
 from hiremart.operators.ranking import at_decimals, rank_by
-from hiremart.plans.links import summarize_links
-from hiremart.plans.star import Day, last_complete_periods
+from hiremart.plans.links import recent_skill_counts
+from hiremart.plans.star import Day
 from hiremart.sources.warehouse import Warehouse, WarehouseLike, open_warehouse
 
 # Forecasts are ranked at this many decimals.
@@ -24,18 +24,19 @@ def _trend_lines(
     if history < 2 or horizon < 1:
         raise ValueError("A forecast needs at least two months of history and one of horizon.")
     months_ago = "12 * (year(last_period) - year(period)) + month(last_period) - month(period)"
-    postings = last_complete_periods(wh, history + held_back, "month", as_of)
-    postings = postings.selectExpr("fact_job_id", f"{months_ago} - {held_back} AS age")
+    counts = recent_skill_counts(wh, history + held_back, "month", as_of)
+    counts = counts.selectExpr("*", f"{months_ago} - {held_back} AS age")
     # With time counted in half-months from the middle of the history, the line follows from two
     # whole-number sums. An empty month adds nothing to either, so none has to be filled in.
     sums = [
-        Measure("postings", "IF(age >= 0, 1, 0)"),
-        Measure("moment", f"IF(age >= 0, {history - 1} - 2 * age, 0)"),
-        Measure("actual", f"IF(age = -{held_back}, 1, 0)"),
+        Measure("postings", "IF(age >= 0, postings, 0)"),
+        Measure("moment", f"IF(age >= 0, ({history - 1} - 2 * age) * postings, 0)"),
+        Measure("actual", f"IF(age = -{held_back}, postings, 0)"),
     ]
     slope = f"6 * moment / {history * (history**2 - 1)}"
     months_ahead = (history - 1) / 2 + horizon
-    return summarize_links(wh, "skill", postings, [], sums).selectExpr(
+    totals = counts.groupBy("skill_name").agg(*(measure.of_rows() for measure in sums))
+    return totals.selectExpr(
         "skill_name",
         "postings",
         f"{slope} AS slope",

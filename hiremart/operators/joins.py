@@ -16,6 +16,9 @@ from hiremart.sources.scratch import materialize
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 5
 
+# Up to this many ids are written into the filter of a scan.
+MAX_PUSHED_IDS = 1000
+
 # The 64-bit words of a sieve, which is therefore never larger than 4 MB.
 SIEVE_WORDS = 2**18
 
@@ -56,6 +59,15 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
 
 
+def with_ids_pushed(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """``rows``, filtered at the scan to the ids of ``members`` if those are few. A join follows.
+
+    Parquet's statistics and bloom filters only see ids that are constants of the query.
+    """
+    ids = [row[key] for row in members.select(key).take(MAX_PUSHED_IDS + 1)]
+    return rows.where(F.col(key).isin(ids)) if len(ids) <= MAX_PUSHED_IDS else rows
+
+
 def sifted(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` without a shuffle into those that may match ``keys`` and those that can't.
 

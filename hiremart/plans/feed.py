@@ -63,6 +63,13 @@ RULES = {
     **{f"range_{name}": f"NOT ({predicate})" for name, predicate in _RANGES.items()},
 }
 
+_AS_DELIVERED = (
+    *(f"{kept_as} AS {name}" for name, kept_as in DELIVERED.items()),
+    f"{names_where(RULES)} AS rules",
+)
+
+_FEED_ID = "coalesce(feed_id, raise_error('Every feed row needs a feed_id.'))"
+
 
 def typed_rows(feed: DataFrame) -> DataFrame:
     """Every row with its date, salaries and years typed, or null where they don't fit."""
@@ -84,14 +91,15 @@ def checked_rows(feed: DataFrame) -> DataFrame:
 
 def clean(rows: DataFrame, *extra: str) -> DataFrame:
     """Typed ``rows`` with their text cleaned and their lists as arrays of distinct entries."""
-    values = (f"{_CLEANED.get(name, name)} AS {name}" for name in POSTING_FEED.columns)
+    has_lists = dict(rows.dtypes)["skills"] != "string"
+    cleaned = _CLEANED | ({"skills": text.list_entries("skills")} if has_lists else {})
+    values = (f"{cleaned.get(name, name)} AS {name}" for name in POSTING_FEED.columns)
     return rows.selectExpr(*values, *_YEARS, *extra)
 
 
 def as_delivered(rows: DataFrame) -> DataFrame:
     """Typed ``rows`` exactly as they were delivered, with the sorted ``rules`` that they break."""
-    values = (f"{kept_as} AS {name}" for name, kept_as in DELIVERED.items())
-    return rows.selectExpr(*values, f"{names_where(RULES)} AS rules")
+    return rows.selectExpr(*_AS_DELIVERED)
 
 
 def _newest_per(rows: DataFrame, key: str) -> DataFrame:
@@ -106,8 +114,25 @@ def _newest_per(rows: DataFrame, key: str) -> DataFrame:
 
 def without_repeats(rows: DataFrame) -> DataFrame:
     """One row per feed_id. A null one is an error, as such rows would pass for repeats."""
-    feed_id = F.expr("coalesce(feed_id, raise_error('Every feed row needs a feed_id.'))")
-    return _newest_per(rows.withColumn("feed_id", feed_id), "feed_id")
+    return _newest_per(rows.withColumn("feed_id", F.expr(_FEED_ID)), "feed_id")
+
+
+def judged_rows(feed: DataFrame, key: str = "source_job_id") -> DataFrame:
+    """From one pass and one shuffle: the newest valid row per ``key``, and each invalid row once.
+
+    A row that ``is_valid`` is clean. Any other is in the struct ``rejected``, as it was delivered
+    and with its broken ``rules``. The rows are partitioned by ``row_key`` and ``is_valid``.
+    """
+    row_key = _FEED_ID if key == "feed_id" else f"IF(is_valid, {key}, {_FEED_ID})"
+    rows = checked_rows(feed).withColumn("row_key", F.expr(row_key))
+    rejected = f"IF(is_valid, NULL, struct({', '.join(_AS_DELIVERED)})) AS rejected"
+    return clean(_newest_per(rows, "row_key, is_valid"), "row_key", "is_valid", rejected)
+
+
+def split_judged(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid and the rejected ones of written ``judged_rows``."""
+    valid = rows.where("is_valid").drop("row_key", "is_valid", "rejected")
+    return valid, rows.where("NOT is_valid").select("rejected.*")
 
 
 def newest_versions(rows: DataFrame) -> DataFrame:
@@ -120,11 +145,6 @@ def valid_rows(feed: DataFrame) -> DataFrame:
     return clean(checked_rows(feed).where("is_valid"))
 
 
-def rejected_rows(feed: DataFrame) -> DataFrame:
-    """What goes into quarantine: each invalid row once, as delivered, with its broken ``rules``."""
-    return as_delivered(without_repeats(checked_rows(feed).where("NOT is_valid")))
-
-
 def current_versions(feed: DataFrame) -> DataFrame:
     """One clean row per posting. Only the versions that are kept are cleaned."""
     return clean(newest_versions(checked_rows(feed).where("is_valid")))

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.functions.measures import POSTINGS, Measure
-from hiremart.operators.joins import lookup, sized
-from hiremart.plans.star import roll_up
+from hiremart.functions.periods import last_complete_period, period_of, shift_period
+from hiremart.operators.joins import lookup, sized, with_ids_pushed
+from hiremart.plans.star import Day, last_complete_periods, latest_posting_date, roll_up, star
 from hiremart.sources.warehouse import Warehouse
 
+# A view of a warehouse may hold ``skill_counts`` by month under this name, for reports to share.
+SKILL_MONTHS = "skill_months"
+
 
 def join_by_posting(postings: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
     """Join on fact_job_id. Both sides grow with the data, so neither is ever broadcast."""
@@ -24,10 +28,18 @@ def join_by_posting(postings: DataFrame, other: DataFrame, how: str = "inner") -
 
 def named_links(wh: Warehouse, kind: str, names: Sequence[str] | None = None) -> DataFrame:
     """The links whose label exists, with ``<kind>_name``; optionally only those to ``names``."""
-    labels = wh.members(kind)
+    links, labels, label_id = wh.bridge(kind), wh.members(kind), f"{kind}_id"
     if names is not None:
         labels = sized(labels.where(F.col(f"{kind}_name").isin(list(names))))
-    return lookup(wh.bridge(kind), labels, f"{kind}_id", spread_by=["fact_job_id"])
+        links = with_ids_pushed(links, labels, label_id)
+    return lookup(links, labels, label_id, spread_by=["fact_job_id"])
+
+
+def once_per_name(wh: Warehouse, kind: str) -> DataFrame:
+    """Each posting once per ``<kind>_name``, however many of its links lead to that name."""
+    links = named_links(wh, kind).select("fact_job_id", f"{kind}_name")
+    # After the join a posting's rows are together, so this needs no further shuffle.
+    return join_by_posting(wh.fact, links).dropDuplicates(links.columns)
 
 
 def summarize_links(
@@ -48,6 +60,30 @@ def summarize_links(
     return roll_up(subtotals.join(wh.members(kind), label_id), [*by, f"{kind}_name"], measures)
 
 
+def _from_months(wh: Warehouse, grain: str) -> DataFrame:
+    period = F.expr(f"{period_of('period', grain)} AS period")
+    return roll_up(wh.sources[SKILL_MONTHS], ["skill_name", period], [POSTINGS])
+
+
+def skill_counts(wh: Warehouse, grain: str) -> DataFrame:
+    """The ``postings`` of each skill_name and ``period``."""
+    if SKILL_MONTHS in wh.sources:
+        return _from_months(wh, grain)
+    postings = star(wh, [f"{grain}_start"]).withColumnRenamed(f"{grain}_start", "period")
+    counts = summarize_links(wh, "skill", postings, ["period"])
+    return counts.select("skill_name", "period", "postings")
+
+
+def recent_skill_counts(wh: Warehouse, count: int, grain: str, as_of: Day | None) -> DataFrame:
+    """``skill_counts`` for just the ``last_complete_periods``, with the ``last_period`` of them."""
+    if SKILL_MONTHS not in wh.sources:
+        postings = last_complete_periods(wh, count, grain, as_of)
+        return summarize_links(wh, "skill", postings, ["period", "last_period"])
+    last = last_complete_period(F.lit(as_of or latest_posting_date(wh)).cast("date"), grain)
+    recent = F.col("period").between(shift_period(last, grain, 1 - count), last)
+    return _from_months(wh, grain).where(recent).withColumn("last_period", last)
+
+
 def with_name_list(
     wh: Warehouse, postings: DataFrame, kind: str, distinct: bool = True
 ) -> DataFrame:

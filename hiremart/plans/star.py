@@ -137,9 +137,10 @@ def dated_between(wh: Warehouse, first: Day | Column, last: Day | Column) -> Dat
     return star(wh, ["full_date"], rows=rows).where(F.col("full_date").between(first, last))
 
 
-def latest_posting_date(wh: Warehouse) -> date | None:
-    """The latest day that has a posting."""
-    days = wh.members("time").join(wh.fact.select("time_id").distinct(), "time_id", "left_semi")
+def latest_posting_date(wh: Warehouse, rows: DataFrame | None = None) -> date | None:
+    """The latest day that has a posting, or one of the given ``rows`` of the fact."""
+    used = (wh.fact if rows is None else rows).select("time_id").distinct()
+    days = wh.members("time").join(used, "time_id", "left_semi")
     return days.agg(F.max("full_date")).first()[0]
 
 

@@ -31,14 +31,14 @@ def schema_differences(wh: Warehouse) -> list[str]:
 
     def differences(table: Table) -> list[str]:
         source = wh.sources[table.name]
-        if isinstance(source, StoredTable):
-            source = wh.spark.read.parquet(source.parts[0])
-        found = dict(source.dtypes)
-        return [
+        parts = map(wh.spark.read.parquet, source.parts) if isinstance(source, StoredTable) else None
+        wrong = (
             f"{table.name}.{name} should be {declared} but is {found.get(name, 'missing')}"
+            for found in (dict(part.dtypes) for part in parts or [source])
             for name, declared in table.columns.items()
             if found.get(name) != declared
-        ]
+        )
+        return list(dict.fromkeys(wrong))
 
     per_table = run_together(wh.spark, [partial(differences, table) for table in wh.layout])
     return [difference for found in per_table for difference in found]

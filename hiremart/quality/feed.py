@@ -13,14 +13,14 @@ from hiremart.operators.frames import union_all
 from hiremart.plans.feed import (
     DELIVERED,
     MISTYPED,
-    checked_rows,
     clean,
-    rejected_rows,
+    judged_rows,
+    split_judged,
     typed_rows,
-    without_repeats,
 )
 from hiremart.schema import DIM_COMPANY, DIM_LOCATION, FACT, POSTING_FEED, Table
 from hiremart.sources.feed import FeedLike, open_feed
+from hiremart.sources.scratch import materialize
 from hiremart.sources.snapshots import Draft
 
 
@@ -34,8 +34,8 @@ def quarantine_feed_rows(
     """
     rows = open_feed(spark, feed)
     draft = Draft.continuing(spark, output_dir)
-    valid = clean(without_repeats(checked_rows(rows).where("is_valid")))
-    draft.write_all({"valid_rows": valid, "rejected_rows": rejected_rows(rows)})
+    valid, rejected = split_judged(materialize(judged_rows(rows, "feed_id")))
+    draft.write_all({"valid_rows": valid, "rejected_rows": rejected})
     return draft.commit().read("rejected_rows").select("feed_id", "source_job_id", "rules")
 
 

@@ -21,19 +21,20 @@ def salary_outliers(
 
     Peers have the same role and country, and ``typical_pay`` is the geometric mean of their
     positive pays, of which there must be ``min_peers``. The ``finding`` is too_low or too_high
-    where pay is more than ``factor`` times away from it.
+    where pay is more than ``factor`` times away from it. Postings without a role are peers too.
     """
     peers = ["role", "country"]
     postings = star(open_warehouse(spark, warehouse), peers).select("source_job_id", *peers, pay())
+    keyed = materialize(postings.where("pay IS NOT NULL")).withColumn("member", F.struct(*peers))
     typical = (
-        postings.where("pay > 0")
-        .groupBy(*peers)
+        keyed.where("pay > 0")
+        .groupBy("member")
         .agg(F.expr("exp(avg(ln(pay))) AS typical_pay"), F.count("*").alias("n_peers"))
         .where(F.col("n_peers") >= min_peers)
     )
     finding = "IF(pay < typical_pay, 'too_low', 'too_high') AS finding"
     return (
-        lookup(postings, materialize(typical), peers, spread_by=["source_job_id"])
+        lookup(keyed, materialize(typical), "member", spread_by=["source_job_id"])
         .where(~F.col("pay").between(F.col("typical_pay") / factor, F.col("typical_pay") * factor))
         .selectExpr(*postings.columns, "typical_pay", finding)
     )

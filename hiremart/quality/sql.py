@@ -238,7 +238,7 @@ SALARY_OUTLIERS = f"""
         SELECT source_job_id, role, country, {PAY} AS pay FROM {postings("job", "location")}),
     compared AS (
         SELECT *, exp(avg(ln(if(pay > 0, pay, NULL))) OVER peers) AS typical_pay
-        FROM paid WHERE role IS NOT NULL
+        FROM paid
         WINDOW peers AS (PARTITION BY role, country)
         QUALIFY count(*) FILTER (pay > 0) OVER peers >= 5)
     SELECT *, if(pay < typical_pay, 'too_low', 'too_high') AS finding

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hiremart.functions.measures import SALARY, mean_pay, salary_columns
 from hiremart.operators.joins import is_small
 from hiremart.operators.ranking import rank_by
-from hiremart.plans.links import join_by_posting, named_links, summarize_links
+from hiremart.plans.links import once_per_name, summarize_links
 from hiremart.plans.star import summarize
 from hiremart.reports.shapes import links_per_posting
 from hiremart.sources.warehouse import WarehouseLike, open_warehouse
@@ -29,9 +29,7 @@ def salary_by_benefit(
     those of the benefit.
     """
     wh = open_warehouse(spark, warehouse)
-    # The subtraction needs each posting once per benefit. One shuffle serves that and the join.
-    links = named_links(wh, "benefit").select("fact_job_id", "benefit_name")
-    offers = join_by_posting(wh.fact, links.repartition("fact_job_id").distinct())
+    offers = once_per_name(wh, "benefit")
     overall = summarize(wh, [], SALARY).select(F.struct("half_cents", "n_salaried")).scalar()
     totals = summarize(wh, ["benefit_name"], SALARY, offers).withColumn("overall", overall)
     without = mean_pay(

@@ -7,16 +7,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hiremart.maintenance.layout import bucket_warehouse
 from hiremart.matching import recommend, similar
 from hiremart.models import forecast
 from hiremart.models.salary import predict_salary
 from hiremart.operators.frames import row_counts
+from hiremart.plans.links import SKILL_MONTHS, skill_counts
 from hiremart.reports import benefits, employers, geography, salary, skills, trends, workforce
 from hiremart.reports.skill_sets import skill_combinations
-from hiremart.schema import RECRUIT_REQUESTS
+from hiremart.schema import FACT, RECRUIT_REQUESTS
 from hiremart.session import run_together
 from hiremart.sources import files
-from hiremart.sources.scratch import output_folder
+from hiremart.sources.scratch import materialize, output_folder, scratch_path
 from hiremart.sources.snapshots import Draft, StoredTable, open_snapshot
 from hiremart.sources.warehouse import Warehouse, WarehouseLike, open_warehouse, table_path
 
@@ -77,6 +79,18 @@ def _fingerprint(wh: Warehouse, requests: str) -> str:
     return hashlib.sha256(stamps.encode()).hexdigest()
 
 
+def _with_shared_work(wh: Warehouse) -> Warehouse:
+    """``wh`` after the work that many questions have in common.
+
+    The fact and each bridge are shuffled once, into the same buckets, so that no question shuffles
+    them again to join them. The four questions on skills over time share one table of months.
+    """
+    if not wh.sources[FACT.name].buckets:
+        bucket_warehouse(wh.spark, wh, folder := scratch_path(wh.spark))
+        wh = open_warehouse(wh.spark, folder)
+    return wh.with_tables(**{SKILL_MONTHS: materialize(skill_counts(wh, "month"))})
+
+
 def publish_all_reports(
     spark: SparkSession,
     warehouse: WarehouseLike,
@@ -100,17 +114,19 @@ def publish_all_reports(
         recommend.recommend_markets: {"requests": requests},
     }
 
-    def answer(question) -> tuple[str, DataFrame]:
+    published = {q.__name__: open_snapshot(spark, f"{root}/{q.__name__}") for q in QUESTIONS}
+    inputs = {name: own and own.notes.get("input") for name, own in published.items()}
+    # The last questions take longest, so they start first.
+    pending = [q for q in reversed(QUESTIONS) if inputs[q.__name__] != fingerprint]
+    shared = _with_shared_work(wh) if pending else wh
+
+    def answer(question) -> None:
         name = question.__name__
-        published = open_snapshot(spark, f"{root}/{name}")
-        if published is None or published.notes.get("input") != fingerprint:
-            draft = Draft(spark, f"{root}/{name}")
-            draft.write(name, question(spark, wh, **arguments.get(question, {})))
-            draft.notes["input"] = fingerprint
-            published = draft.commit()
-        return name, published.read(name)
+        draft = Draft(spark, f"{root}/{name}")
+        draft.write(name, question(spark, shared, **arguments.get(question, {})))
+        draft.notes["input"] = fingerprint
+        published[name] = draft.commit()
 
-    # The last questions take longest, so they start first.
-    steps = [partial(answer, question) for question in reversed(QUESTIONS)]
-    answers = dict(run_together(spark, steps, at_once))
+    run_together(spark, [partial(answer, question) for question in pending], at_once)
+    answers = {name: snapshot.read(name) for name, snapshot in published.items()}
     return row_counts(answers).withColumnRenamed("table_name", "report")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hiremart.functions.measures import SALARY, salary_columns
 from hiremart.operators.ranking import rank_by
-from hiremart.plans.links import summarize_links
-from hiremart.plans.star import star
+from hiremart.plans.links import once_per_name, skill_counts, summarize_links
+from hiremart.plans.star import star, summarize
 from hiremart.reports.shapes import links_per_posting
 from hiremart.sources.warehouse import WarehouseLike, open_warehouse
 
@@ -24,7 +24,7 @@ def salary_by_skill(
 ) -> DataFrame:
     """The best-paid skills, among those with at least ``min_salaried`` postings that state pay."""
     wh = open_warehouse(spark, warehouse)
-    totals = summarize_links(wh, "skill", wh.fact, measures=SALARY)
+    totals = summarize(wh, ["skill_name"], SALARY, once_per_name(wh, "skill"))
     paid = totals.where(F.col("n_salaried") >= min_salaried).select("skill_name", *salary_columns())
     return rank_by(paid, "avg_salary", ["skill_name"], k)
 
@@ -49,7 +49,4 @@ def skill_demand_over_time(
     spark: SparkSession, warehouse: WarehouseLike, grain: str = "month"
 ) -> DataFrame:
     """The postings that ask for each skill, per period in which any does."""
-    wh = open_warehouse(spark, warehouse)
-    postings = star(wh, [f"{grain}_start"]).withColumnRenamed(f"{grain}_start", "period")
-    counts = summarize_links(wh, "skill", postings, ["period"])
-    return counts.select("skill_name", "period", "postings")
+    return skill_counts(open_warehouse(spark, warehouse), grain)

@@ -133,7 +133,13 @@ SALARY_BY_PREFERENCE = f"""
 TOP_SKILLS = _top_labels("skill")
 
 SALARY_BY_SKILL = ranked(
-    f"{_pay_by('skill_name', 'skill')} HAVING n_salaried > 0", "avg_salary", "skill_name", 10
+    f"""
+    SELECT skill_name, {_SALARY} FROM (
+        SELECT DISTINCT fact_job_id, min_salary, max_salary, skill_name FROM {postings("skill")})
+    GROUP BY ALL HAVING n_salaried > 0""",
+    "avg_salary",
+    "skill_name",
+    10,
 )
 
 _NAMED_SKILLS = f"""

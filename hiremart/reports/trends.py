@@ -9,12 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.measures import JOBS, POSTINGS, SALARY, Measure, growth, salary_columns
-from hiremart.functions.periods import GRAINS, last_complete_period, period_of, shift_period
+from hiremart.functions.periods import GRAINS, period_of, shift_period
 from hiremart.operators.frames import union_all
-from hiremart.operators.ranking import rank_by, total, with_overall
+from hiremart.operators.ranking import rank_by, total
 from hiremart.operators.series import fill_periods, previous
-from hiremart.plans.links import summarize_links
-from hiremart.plans.star import last_complete_periods, roll_up, star, summarize, summarize_by_period
+from hiremart.plans.links import recent_skill_counts
+from hiremart.plans.star import (
+    join_members,
+    last_complete_periods,
+    latest_posting_date,
+    roll_up,
+    summarize,
+    summarize_by_period,
+)
 from hiremart.reports.shapes import hiring_trend
 from hiremart.reports.skills import skill_demand_over_time
 from hiremart.sources.warehouse import WarehouseLike, open_warehouse
@@ -103,13 +110,11 @@ def growing_industries(
     period still under way would look like a fall.
     """
     wh = open_warehouse(spark, warehouse)
-    day = F.col("full_date") if as_of is None else F.to_date(F.lit(as_of))
-    postings = star(wh, ["full_date", f"{grain}_start"]).withColumns(
-        {"period": F.col(f"{grain}_start"), "completed": last_complete_period(day, grain)}
-    )
-    summary = summarize(wh, ["industry", "period", "completed"], [JOBS], postings)
-    summary = with_overall(summary, last_period=F.max("completed"))
-    summary = summary.select("*", "overall.last_period")
+    if as_of is None:
+        companies = {"company_id": wh.members("company").select("company_id")}
+        as_of = latest_posting_date(wh, join_members(wh, wh.fact, companies, "left_semi"))
+    postings = last_complete_periods(wh, 2, grain, as_of)
+    summary = summarize(wh, ["industry", "period", "last_period"], [JOBS], postings)
     return _fastest_growing(summary, "industry", "jobs", grain, k)
 
 
@@ -121,7 +126,5 @@ def growing_skills(
     k: int | None = 10,
 ) -> DataFrame:
     """The skills whose postings grew fastest between the last two periods complete at ``as_of``."""
-    wh = open_warehouse(spark, warehouse)
-    postings = last_complete_periods(wh, 2, grain, as_of)
-    summary = summarize_links(wh, "skill", postings, ["period", "last_period"])
+    summary = recent_skill_counts(open_warehouse(spark, warehouse), 2, grain, as_of)
     return _fastest_growing(summary, "skill_name", "postings", grain, k)

@@ -282,6 +282,14 @@ POSTING_FEED = Table(
     ),
 )
 
+# Ordinary files of postings have these types where the portals deliver text.
+TYPED_FEED_COLUMNS = {
+    "posting_date": "date",
+    "min_salary": MONEY,
+    "max_salary": MONEY,
+    "skills": "array<string>",
+}
+
 # A posting stands for one opening unless it says otherwise.
 DEFAULT_JOB_COUNT = 1
 

@@ -6,8 +6,9 @@ just as long as it takes to write or open it; dropping such a table leaves its f
 
 from __future__ import annotations
 
+import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -36,7 +37,11 @@ class Buckets(NamedTuple):
         with _catalog_entry(rows.sparkSession) as name:
             writer.saveAsTable(name, "parquet", path=path)
 
-    def read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
+    def read(self, spark: SparkSession, parts: Sequence[str], schema: str) -> DataFrame:
+        """Open files or folders of one file system. A table has one location, so it is a pattern."""
+        shared = posixpath.commonprefix(parts).rpartition("/")[0] + "/"
+        choices = ",".join(part.removeprefix(shared) for part in parts)
+        path = parts[0] if len(parts) == 1 else f"{shared}{{{choices}}}"
         location = path.replace("\\", "\\\\").replace("'", "\\'")
         with _catalog_entry(spark) as name:
             spark.sql(

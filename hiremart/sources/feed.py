@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hiremart.operators.frames import with_exactly
-from hiremart.schema import DEFAULT_JOB_COUNT, POSTING_FEED
+from hiremart.schema import DEFAULT_JOB_COUNT, POSTING_FEED, TYPED_FEED_COLUMNS
 from hiremart.sources import files
 from hiremart.sources.warehouse import Warehouse, table_path
 
@@ -43,10 +45,15 @@ _WRITE_OPTIONS = {
 
 FILE_FORMATS = tuple(_READ_OPTIONS)
 
+_ROW_HASH = "xxhash64(to_json(struct(*)))"
+
+# So many JSON records tell whether skills come as lists or as text.
+_RECORDS_PEEKED_AT = 1000
 
-def _feed_schema() -> StructType:
+
+def _feed_schema(columns: Mapping[str, str] = POSTING_FEED.columns) -> StructType:
     """The declared schema; Spark fills in job_count for files or records that lack the column."""
-    schema = StructType.fromDDL(POSTING_FEED.ddl)
+    schema = StructType.fromDDL(", ".join(map(" ".join, columns.items())))
     schema["job_count"].metadata = {"EXISTS_DEFAULT": str(DEFAULT_JOB_COUNT)}
     return schema
 
@@ -54,20 +61,19 @@ def _feed_schema() -> StructType:
 def conform(postings: DataFrame) -> DataFrame:
     """``postings`` with exactly the feed's columns and types.
 
-    Skills and benefits may each come as an array or as comma-separated text. An absent job_count
-    column becomes 1, though one that is present and null stays null. An absent feed_id becomes a
-    hash of the row: identical rows then count once, but of a posting's differing rows an arbitrary
-    one is current. Any other absent column is null.
+    Skills and benefits may each come as comma-separated text, or as an array whose elements stay
+    whole. An absent job_count column becomes 1, though one that is present and null stays null. An
+    absent feed_id becomes a hash of the row: identical rows then count once, but of a posting's
+    differing rows an arbitrary one is current. Any other absent column is null.
     """
     types = dict(postings.dtypes)
-    absent = {"job_count": str(DEFAULT_JOB_COUNT), "feed_id": "xxhash64(to_json(struct(*)))"}
+    absent = {"job_count": str(DEFAULT_JOB_COUNT), "feed_id": _ROW_HASH}
     changes = {name: value for name, value in absent.items() if name not in types}
-    if types.get("skills") == "array<string>":
-        changes["skills"] = "array_join(skills, ',')"
+    lists = {"skills": "array<string>"} if types.get("skills") == "array<string>" else {}
     if types.get("benefits") == "string":
         changes["benefits"] = "split(benefits, ',')"
     postings = postings.withColumns({name: F.expr(value) for name, value in changes.items()})
-    return with_exactly(postings, POSTING_FEED.columns)
+    return with_exactly(postings, POSTING_FEED.columns | lists)
 
 
 def _checked(file_format: str) -> str:
@@ -97,19 +103,41 @@ def _read_csv(reader: DataFrameReader, path: str) -> DataFrame:
     return conform(text.select(*(_csv_value(c) for c in text.columns if c in POSTING_FEED.columns)))
 
 
+def _read_parquet(reader: DataFrameReader, path: str) -> DataFrame:
+    stored = dict(reader.load(path).dtypes)
+    columns = {name: stored.get(name, text) for name, text in POSTING_FEED.columns.items()}
+    rows = reader.schema(_feed_schema(columns)).load(path)
+    return conform(rows if "feed_id" in stored else rows.drop("feed_id"))
+
+
+def _read_json(reader: DataFrameReader, path: str, skill_lists: bool | None) -> DataFrame:
+    rows, as_list = reader.schema(_feed_schema()).load(path), TYPED_FEED_COLUMNS["skills"]
+    if skill_lists is None:
+        first = rows.select(F.from_json("skills", as_list)).take(_RECORDS_PEEKED_AT)
+        skill_lists = any(skills is not None for (skills,) in first)
+    if skill_lists:
+        rows = reader.schema(_feed_schema(POSTING_FEED.columns | {"skills": as_list})).load(path)
+    return conform(rows.withColumn("feed_id", F.expr(f"coalesce(feed_id, {_ROW_HASH})")))
+
+
 def read_postings(
-    spark: SparkSession, path: str, file_format: str = "parquet", **options: str
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    skill_lists: bool | None = None,
+    **options: str,
 ) -> DataFrame:
-    """Read a file or folder of flat postings; ``options`` go to Spark's reader.
+    """Read a file or folder of flat postings as ``conform`` says; ``options`` go to Spark's reader.
 
-    No type is inferred. CSV columns are found by their header, in any order, and hold benefits as
-    a JSON array.
+    Dates, salaries and skills may be text or have the types of ``TYPED_FEED_COLUMNS``. Whether
+    JSON has ``skill_lists`` is by default told from its first records. CSV columns are found by
+    their header, in any order, and hold benefits as a JSON array.
     """
     reader = spark.read.format(_checked(file_format))
     reader = reader.options(**(_READ_OPTIONS[file_format] | options))
-    if file_format == "csv":
-        return _read_csv(reader, path)
-    return reader.schema(_feed_schema()).load(path)
+    if file_format == "json":
+        return _read_json(reader, path, skill_lists)
+    return _read_csv(reader, path) if file_format == "csv" else _read_parquet(reader, path)
 
 
 def write_postings(postings: DataFrame, path: str, file_format: str = "parquet") -> None:
@@ -123,7 +151,7 @@ def open_feed(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """The feed that a job was given: a DataFrame, or a folder holding posting_feed.parquet."""
     if isinstance(feed, DataFrame):
         return conform(feed)
-    return read_postings(spark, table_path(feed, POSTING_FEED))
+    return spark.read.schema(_feed_schema()).parquet(table_path(feed, POSTING_FEED))
 
 
 def feed_for(wh: Warehouse, feed: FeedLike | None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files under ``folder`` that a scan of it would read, named as ``qualified`` does."""
+    found = spark.read.schema("unread int").parquet(folder).inputFiles()
+    return sorted(unquote(path).replace(":///", ":/", 1) for path in found)
+
+
 def stamp(spark: SparkSession, path: str) -> str:
     """Text that changes when a file is rewritten, or a folder gains or loses files."""
     system, location = _resolve(spark, path)

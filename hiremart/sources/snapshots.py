@@ -6,7 +6,7 @@ A job writes its tables into a new folder and then adds one small manifest that
     <root>/v00000002-<attempt>/<table>/    Parquet files, never changed afterwards
 
 A stopped job has written no manifest, so it shows nothing and can simply be run again. A manifest
-may list folders that earlier jobs wrote, so rows that don't change are never copied.
+may list folders and files that earlier jobs wrote, so rows that don't change are never copied.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ import logging
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import groupby
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,38 +36,50 @@ MANIFESTS = "_manifests"
 ATTACHMENTS = "attachments"
 
 _ATTEMPT = re.compile(r"v(\d{8})-[0-9a-f]{12}")
+_FILE = "_metadata.file_path"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The Parquet files or folders that together hold one table."""
+    """The Parquet files or folders that together hold one table, and how they are laid out."""
 
     parts: tuple[str, ...]
     schema: str
     partition_by: tuple[str, ...] = ()
     buckets: Buckets | None = None
+    order: tuple[str, ...] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def scans(self, spark: SparkSession) -> list[DataFrame]:
         if self.buckets:
-            return self.buckets.read(spark, self.parts[0], self.schema)
+            return [self.buckets.read(spark, self.parts, self.schema)]
         reader = spark.read.schema(self.schema)
-        if self.partition_by:
-            # Spark discovers partitions under one base folder at a time.
-            return union_all(reader.parquet(part) for part in self.parts)
-        return reader.parquet(*self.parts)
+        if not self.partition_by:
+            return [reader.parquet(*self.parts)]
+        # Spark discovers partitions under one base folder at a time.
+        by_base = groupby(self.parts, lambda part: part.split(f"/{self.partition_by[0]}=")[0])
+        return [reader.option("basePath", base).parquet(*parts) for base, parts in by_base]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return union_all(self.scans(spark))
 
     def only(self, parts: Sequence[str]) -> StoredTable:
         """A table like this one that consists of just ``parts``."""
         return replace(self, parts=tuple(parts))
 
-    def parts_with(self, keys: DataFrame) -> list[str]:
-        """The parts that hold a row matching one of ``keys``."""
-        tagged = union_all(
-            self.only([part]).read(keys.sparkSession).selectExpr(*keys.columns, f"{index} AS part")
-            for index, part in enumerate(self.parts)
-        )
-        found = tagged.join(keys, keys.columns, "left_semi").select("part").distinct()
-        return [self.parts[index] for (index,) in sorted(found.collect())]
+    def split_by(self, keys: DataFrame) -> tuple[list[str], list[str]]:
+        """The files that hold a row matching one of ``keys``, and parts that hold all others."""
+        spark = keys.sparkSession
+        rows = union_all(scan.select(*keys.columns, _FILE) for scan in self.scans(spark))
+        found = rows.join(keys, keys.columns, "left_semi").select("file_path").distinct()
+        touched = {unquote(path) for (path,) in found.collect()}
+        others = []
+        for part in self.parts:
+            if any(path.startswith(f"{part}/") for path in touched):
+                others += [path for path in files.data_files(spark, part) if path not in touched]
+            elif part not in touched:
+                others.append(part)
+        return sorted(touched), others
 
 
 @dataclass(frozen=True)
@@ -83,7 +97,11 @@ class Snapshot:
 
     def attachment(self, name: str) -> str:
         """The path that ``Draft.attach`` gave out under ``name``."""
-        return f"{self.root}/{self.notes[ATTACHMENTS][name].removeprefix('./')}"
+        return _absolute(self.root, self.notes[ATTACHMENTS][name])
+
+
+def _absolute(root: str, path: str) -> str:
+    return f"{root}/{path[2:]}" if path.startswith("./") else path
 
 
 def _ddl(rows: DataFrame) -> str:
@@ -110,10 +128,12 @@ def open_snapshot(spark: SparkSession, root: str, version: int | None = None) ->
     manifest = json.loads(files.read_text(spark, _manifest_path(root, version)))
     tables = {
         name: StoredTable(
-            tuple(f"{root}/{p[2:]}" if p.startswith("./") else p for p in table["parts"]),
+            tuple(_absolute(root, part) for part in table["parts"]),
             table["schema"],
             tuple(table["partition_by"]),
             table["buckets"] and Buckets(*table["buckets"]),
+            tuple(table.get("order", ())),
+            table.get("options", {}),
         )
         for name, table in manifest["tables"].items()
     }
@@ -123,7 +143,7 @@ def open_snapshot(spark: SparkSession, root: str, version: int | None = None) ->
 def expired_paths(spark: SparkSession, root: str, keep: int = 1) -> list[str]:
     """What a retention task may delete under ``root`` so that just ``keep`` versions remain.
 
-    These are the older manifests, and the tables that only they or stopped jobs wrote. Drafts of
+    These are the older manifests, and the files that only they or stopped jobs wrote. Drafts of
     the next version are never listed. Snapshots in other folders that started from this one share
     its files and are not considered.
     """
@@ -142,7 +162,11 @@ def expired_paths(spark: SparkSession, root: str, keep: int = 1) -> list[str]:
         for name in files.list_names(spark, f"{root}/{attempt}")
     ]
     manifests = [_manifest_path(root, version) for version in published[:-keep]]
-    return manifests + [path for path in written if path not in in_use]
+    unused = []
+    for path in written:
+        partly_used = any(part.startswith(f"{path}/") for part in in_use)
+        unused += files.data_files(spark, path) if partly_used else [path]
+    return manifests + [path for path in unused if path not in in_use]
 
 
 class Draft:
@@ -186,27 +210,38 @@ class Draft:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
+        order: Sequence[str] = (),
     ) -> DataFrame:
-        """Make ``rows`` the whole table ``name``, and return a scan of what was written."""
-        path = f"{self._folder}/{name}"
-        rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(path)
-        self.keep(name, StoredTable((path,), _ddl(rows), tuple(partition_by)))
+        """Make ``rows`` the whole table ``name``, and return a scan of what was written.
+
+        With an ``order``, each file holds one sorted range of it. It should end in a unique key,
+        so that hot values are split.
+        """
+        path, options = f"{self._folder}/{name}", dict(options or {})
+        if order:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows.write.options(**options).partitionBy(*partition_by).parquet(path)
+        layout = tuple(partition_by), None, tuple(order), options
+        self.keep(name, StoredTable((path,), _ddl(rows), *layout))
         return self.read(name)
 
-    def write_bucketed(self, name: str, rows: DataFrame, buckets: Buckets) -> None:
-        """``write`` into buckets. The table has them until it is next appended to or rewritten."""
+    def write_bucketed(self, name: str, rows: DataFrame, buckets: Buckets) -> DataFrame:
+        """``write`` into buckets."""
         path = f"{self._folder}/{name}"
         buckets.write(rows, path)
         self.keep(name, StoredTable((path,), _ddl(rows), buckets=buckets))
+        return self.read(name)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write independent tables side by side."""
         run_together(self.spark, [partial(self.write, *table) for table in tables.items()])
 
     def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the rows of a table, keeping the way it is partitioned."""
-        before = self.tables.get(name)
-        return self.write(name, rows, before.partition_by if before else ())
+        """Replace the rows of a table, keeping the way it is laid out."""
+        before = self.tables.get(name) or StoredTable((), "")
+        if before.buckets:
+            return self.write_bucketed(name, rows, before.buckets)
+        return self.write(name, rows, before.partition_by, before.options, before.order)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table without touching its files; return a scan of the new part."""
@@ -220,16 +255,19 @@ class Draft:
     def replace(self, name: str, keys: DataFrame, rows: DataFrame | None = None) -> None:
         """Take the rows that match ``keys`` out of a table, and put ``rows`` in.
 
-        Parts without such a row stay as they are, so correcting recent loads is cheap.
+        Only the files that hold such a row are rewritten, so a change costs what it touches.
         """
-        untouched: tuple[str, ...] = ()
-        if name not in self._unwritten and len((table := self.tables[name]).parts) > 1:
-            touched = table.parts_with(keys) or table.parts[-1:]
-            untouched = tuple(part for part in table.parts if part not in touched)
-            self.keep(name, table.only(touched))
+        untouched: list[str] = []
+        if name not in self._unwritten:
+            touched, untouched = self.tables[name].split_by(keys)
+            if not touched:
+                if rows is not None:
+                    self.append(name, rows)
+                return
+            self.keep(name, self.tables[name].only(touched))
         kept = self.read(name).join(keys, keys.columns, "left_anti")
         self.rewrite(name, kept if rows is None else kept.unionByName(rows))
-        self.keep(name, self.tables[name].only(untouched + self.tables[name].parts))
+        self.keep(name, self.tables[name].only([*untouched, *self.tables[name].parts]))
 
     def attach(self, name: str) -> str:
         """A path at which to save something that isn't a table, such as a fitted model."""
@@ -237,6 +275,14 @@ class Draft:
         self.notes.setdefault(ATTACHMENTS, {})[name] = self._relative(path)
         return path
 
+    def keep_attachments(self, snapshot: Snapshot) -> None:
+        for name in snapshot.notes.get(ATTACHMENTS, {}):
+            self.notes.setdefault(ATTACHMENTS, {})[name] = self._relative(snapshot.attachment(name))
+
+    def drop(self, name: str) -> None:
+        self.tables.pop(name, None)
+        self._unwritten.pop(name, None)
+
     def commit(self) -> Snapshot:
         """Publish the draft. Raises FileExistsError if another job published in the meantime."""
         self.write_all(dict(self._unwritten))
@@ -246,6 +292,8 @@ class Draft:
                 "schema": table.schema,
                 "partition_by": table.partition_by,
                 "buckets": table.buckets,
+                "order": table.order,
+                "options": table.options,
             }
             for name, table in sorted(self.tables.items())
         }

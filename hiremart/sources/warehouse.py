@@ -16,7 +16,6 @@ from hiremart.schema import (
     FACT,
     KIND_OF,
     NAME_DIMENSIONS,
-    RESERVED_KEYS,
     STAR_LAYOUT,
     Table,
 )
@@ -115,6 +114,7 @@ class Warehouse:
     def next_snapshot(self, output_dir: str | None) -> Draft:
         """A draft that starts out equal to this warehouse, sharing its files.
 
+        What was published beside its tables, such as the quarantine or a model, stays as well.
         In the warehouse's own folder the draft claims the version after the one that was read,
         so it can't be committed over changes that it has not seen.
         """
@@ -122,8 +122,10 @@ class Warehouse:
         in_place = in_place and files.qualified(self.spark, output_dir) == self.folder
         draft = Draft(self.spark, output_dir, self.version + 1 if in_place else None)
         draft.notes[HIGHEST_IDS] = dict(self.highest_ids)
-        for table in filter(self.has, (*self.layout, RESERVED_KEYS)):
-            draft.keep(table.name, self.sources[table.name])
+        for name, source in self.sources.items():
+            draft.keep(name, source)
+        if self.version:
+            draft.keep_attachments(open_snapshot(self.spark, self.folder, self.version))
         return draft
 
 

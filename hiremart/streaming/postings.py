@@ -7,25 +7,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hiremart.plans.feed import (
-    current_versions,
+    judged_rows,
     newest_versions,
-    rejected_rows,
+    split_judged,
     with_link_counts,
     without_repeats,
 )
 from hiremart.session import run_together
+from hiremart.sources.scratch import brief_scratch
 from hiremart.sources.snapshots import Draft
 from hiremart.streaming.running import RunningTable, run_stream
 
+# Both take their increments from a micro-batch's judged rows.
 CURRENT_POSTINGS = RunningTable(
-    "current_postings", lambda batch: with_link_counts(current_versions(batch)), newest_versions
+    "current_postings", lambda rows: with_link_counts(split_judged(rows)[0]), newest_versions
 )
-REJECTED_ROWS = RunningTable("rejected_rows", rejected_rows, without_repeats)
+REJECTED_ROWS = RunningTable("rejected_rows", lambda rows: split_judged(rows)[1], without_repeats)
 
 
 def _apply(draft: Draft, batch: DataFrame) -> None:
     tables = (CURRENT_POSTINGS, REJECTED_ROWS)
-    run_together(draft.spark, [partial(t.add, draft, t.increment(batch)) for t in tables])
+    with brief_scratch(draft.spark) as materialize:
+        rows = materialize(judged_rows(batch))
+        run_together(draft.spark, [partial(t.add, draft, t.increment(rows)) for t in tables])
 
 
 def stream_upsert_postings(

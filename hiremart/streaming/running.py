@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.operators.frames import empty_frame, union_all
@@ -26,6 +28,9 @@ Transform = Callable[[DataFrame], DataFrame]
 # This many increments are merged into one part, this many of those into a larger one, and so on.
 FAN_IN = 4
 
+# The keys of a micro-batch are covered by at most about this many ranges.
+KEY_RANGES = 64
+
 _APPLIED = "batches_applied"
 
 
@@ -36,6 +41,14 @@ def _parts_to_absorb(number: int) -> int:
     return FAN_IN - 1 + _parts_to_absorb(number // FAN_IN)
 
 
+def key_ranges(rows: DataFrame, key: str) -> Column:
+    """A few ranges that cover the integer ``key`` of all ``rows``, as a filter for a scan."""
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    width = 1 if low is None else (high - low) // KEY_RANGES + 1
+    spans = rows.groupBy(F.expr(f"{key} DIV {width}")).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(first, last) for _, first, last in spans), F.lit(False))
+
+
 @dataclass(frozen=True)
 class RunningTable:
     """A table that takes each micro-batch as an increment, without being rewritten for it.
@@ -73,6 +86,7 @@ class RunningTotals:
 
     ``reach`` names a date column of the ledger, and the most days by which rows that affect each
     other differ in it. A micro-batch then skips the ledger's files for all other days.
+    Without one, the ledger is sorted by its numeric key, and only the ranges touched are read.
     """
 
     name: str
@@ -84,13 +98,13 @@ class RunningTotals:
     reach: tuple[str, int] | None = None
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        arrived = self.ledger.increment(batch)
-        if self.name not in draft.tables:
-            draft.write(self.name, self.summarize(draft.write(self.ledger.name, arrived)))
-            return
-
         with brief_scratch(draft.spark) as materialize:
-            arrived = materialize(arrived)
+            arrived = materialize(self.ledger.increment(batch))
+            if self.name not in draft.tables:
+                order = () if self.reach else [self.key]
+                ledger = draft.write(self.ledger.name, arrived, order=order)
+                draft.write(self.name, self.summarize(ledger))
+                return
             history = self._within_reach(draft.read(self.ledger.name), arrived)
             keys = arrived.select(self.key).distinct()
             known = lookup(history, keys, self.key, "left_semi", spread_by=history.columns)
@@ -100,7 +114,7 @@ class RunningTotals:
 
     def _within_reach(self, history: DataFrame, arrived: DataFrame) -> DataFrame:
         if self.reach is None:
-            return history
+            return history.where(key_ranges(arrived, self.key))
         day, days = self.reach
         first, last = arrived.agg(F.min(day) - days, F.max(day) + days).first()
         return history.where(F.col(day).between(F.lit(first), F.lit(last)))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from hiremart import read_postings, write_postings
+from hiremart import open_snapshot, quality, read_postings, write_postings
 from hiremart.sources.feed import FILE_FORMATS, open_feed
 from tests.comparison import rows_of
 from tests.tables import delivered, write_tables
@@ -86,3 +88,21 @@ def test_an_unknown_format_is_refused(spark, postings, tmp_path):
         read_postings(spark, str(tmp_path), "xml")
     with pytest.raises(ValueError, match="file_format"):
         write_postings(postings, str(tmp_path), "xml")
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_ordinary_files_have_real_types_and_no_feed_id(spark, postings, tmp_path, file_format):
+    values = {
+        "posting_date": "DATE '2024-03-01'",
+        "min_salary": "CAST(1234.5 AS decimal(12,2))",
+        "skills": "array('Reading, Writing', ' SQL ')",
+    }
+    typed = postings.where("feed_id IN (1, 3)").drop("feed_id", "batch_id", "received_at")
+    typed = typed.withColumns({name: F.expr(value) for name, value in values.items()})
+    write_postings(typed, f"{tmp_path}/feed", file_format)
+    read = read_postings(spark, f"{tmp_path}/feed", file_format)
+    rejected = quality.quarantine_feed_rows(spark, read, f"{tmp_path}/out")
+    broken = ["missing_company_name", "range_latitude"]
+    assert rows_of(rejected, "source_job_id", "rules") == [(1, broken)]
+    valid = open_snapshot(spark, f"{tmp_path}/out").read("valid_rows")
+    assert rows_of(valid, *values) == [(date(2024, 3, 1), 1234.5, ["Reading, Writing", "SQL"])]

@@ -9,7 +9,7 @@ import pytest
 
 from hiremart import lookups, maintenance, open_warehouse, quality, reports
 from hiremart.maintenance.layout import FACT_ORDERS
-from hiremart.schema import STAR_LAYOUT
+from hiremart.schema import BRIDGES, STAR_LAYOUT
 from tests.comparison import assert_rows, contents, plan_of, rows_of
 
 
@@ -71,8 +71,10 @@ def test_repair_leaves_only_what_needs_a_person(spark, awkward, tmp_path):
     assert set(rows_of(findings, "finding")) == {("negative_maximum",)}
     broken = quality.check_references(spark, output)
     assert broken.where("constraint_name RLIKE 'skill|benefit'").isEmpty()
+    stored = open_warehouse(spark, awkward)
+    once = stored.with_tables(**{t.name: stored.table(t).distinct() for t in BRIDGES.values()})
     for view in (lookups.posting_star_view, lookups.posting_link_rows):
-        assert rows_of(view(spark, output)) == rows_of(view(spark, awkward))
+        assert rows_of(view(spark, output)) == rows_of(view(spark, once))
 
 
 @pytest.mark.parametrize("order", FACT_ORDERS)
@@ -91,6 +93,8 @@ def test_lookups_skip_data_in_a_clustered_warehouse(spark, awkward, tmp_path):
     plan = plan_of(lookups.slice_period(spark, str(tmp_path)))
     assert "PartitionFilters: [isnotnull(posting_year" in plan
     assert "GreaterThanOrEqual(posting_date,2022-11-15)" in plan and "In(location_id" in plan
+    plan = plan_of(reports.growing_industries(spark, str(tmp_path)))
+    assert "PartitionFilters: [isnotnull(posting_year" in plan
 
 
 def test_bucketed_postings_meet_their_links_without_a_shuffle(spark, awkward, tmp_path):

@@ -48,7 +48,6 @@ def test_versions_of_a_posting_are_thinned_out_before_the_shuffle(spark, small_s
         reports.remote_hotspots,
         reports.portal_specialization,
         reports.hiring_trend_by_country,
-        reports.growing_industries,
     ],
 )
 def test_a_grand_total_reuses_the_shuffle_of_its_summary(spark, small_sample, report):

@@ -7,13 +7,14 @@ from datetime import date
 
 import pytest
 
-from hiremart import lookups, models, open_snapshot, open_warehouse, reports
+from hiremart import lookups, maintenance, models, open_snapshot, open_warehouse, quality, reports
 from hiremart.lookups.filters import with_members
 from hiremart.reports import publish
-from hiremart.reports.sql import EXACT_SKILL_REACH, PAYS_BY_ROLE_AND_COUNTRY, SALARY_BY_COUNTRY
+from hiremart.reports.sql import EXACT_SKILL_REACH, PAYS_BY_ROLE_AND_COUNTRY
 from hiremart.sources.snapshots import Draft, versions
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
 from tests.tables import stored, write_tables
+from tests.test_against_sql import STATEMENTS
 
 # A job, its arguments, and its answer for the six postings.
 BY_HAND = [
@@ -191,8 +192,9 @@ def test_publishing_all_reports_resumes_where_it_failed(spark, awkward, tmp_path
     row_counts = dict(rows_of(reports.publish_all_reports(spark, awkward, str(tmp_path))))
     assert len(row_counts) == 43 and all(row_counts.values())
     assert all(versions(spark, f"{tmp_path}/{name}") == [1] for name in row_counts)
-    answer = open_snapshot(spark, f"{tmp_path}/salary_by_country").read("salary_by_country")
-    assert_matches_sql(answer, SALARY_BY_COUNTRY, awkward)
+    for name in row_counts.keys() & STATEMENTS.keys():
+        answer = open_snapshot(spark, f"{tmp_path}/{name}").read(name)
+        assert_matches_sql(answer, STATEMENTS[name], awkward)
 
 
 def test_reports_are_published_anew_when_the_input_changes(spark, tmp_path, monkeypatch):
@@ -201,3 +203,27 @@ def test_reports_are_published_anew_when_the_input_changes(spark, tmp_path, monk
         folder = write_tables(tmp_path, dim_label=[(1, "skill", "SQL")], bridge_job_skill=links)
         published = reports.publish_all_reports(spark, folder, f"{tmp_path}/reports")
         assert_rows(published, [("top_skills", len(links))])
+
+
+def test_a_posting_counts_once_for_labels_of_one_name(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        fact_job_posting=[stored(1, 100), stored(2, 400)],
+        dim_label=[(7, "skill", "SQL"), (8, "benefit", "SQL")],
+        bridge_job_skill=[(1, 7), (1, 8), (1, 8), (2, 7)],
+    )
+    assert_rows(reports.salary_by_skill(spark, folder), [("SQL", 250.0, 2, 1)])
+    mended = dict(rows_of(maintenance.repair_warehouse(spark, folder, f"{tmp_path}/out")))
+    assert mended["repeated_skill_links"] == 1
+    assert rows_of(open_warehouse(spark, f"{tmp_path}/out").fact, "skill_count") == [(1,), (2,)]
+
+
+def test_postings_without_a_role_are_each_others_peers(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        fact_job_posting=[*(stored(n, 100) for n in range(5)), stored(9, 6400)],
+        dim_job=[(1, "Title", None)],
+        dim_location=[(1, "UK", "London")],
+    )
+    expected = [(9, None, "UK", 6400.0, 200.0, "too_high")]
+    assert_rows(quality.salary_outliers(spark, folder), expected)

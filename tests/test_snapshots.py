@@ -55,7 +55,7 @@ def test_appending_shares_the_earlier_files(spark, tmp_path):
 def test_replacing_rows_rewrites_only_the_parts_that_hold_them(spark, tmp_path):
     for start in (0, 2, 4):
         draft = Draft.continuing(spark, str(tmp_path))
-        draft.append("numbers", spark.range(start, start + 2))
+        draft.append("numbers", spark.range(start, start + 2).coalesce(1))
         draft.commit()
     draft = Draft.continuing(spark, str(tmp_path))
     first, _, last = draft.tables["numbers"].parts
