@@ -21,11 +21,14 @@ _BAND = 512
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Row i has ``lengths[i]`` entries; those of all rows follow one another."""
+    """Row i has ``lengths[i]`` entries; those of all rows follow one another.
+
+    Without ``values``, every entry is 1.
+    """
 
     lengths: np.ndarray
     columns: np.ndarray
-    values: np.ndarray
+    values: np.ndarray | None = None
 
     def times(self, dense: np.ndarray) -> np.ndarray:
         """The matrix product. With the longest rows first, each pass adds to a leading block."""
@@ -35,9 +38,8 @@ class SparseRows:
         longer = len(order) - np.cumsum(np.bincount(self.lengths))
         for slot, count in enumerate(longer[:-1]):
             entries = starts[:count] + slot
-            rows = dense[self.columns[entries]]
-            rows *= self.values[entries, None]
-            product[:count] += rows
+            rows = dense.take(self.columns[entries], axis=0)
+            product[:count] += rows if self.values is None else rows * self.values[entries, None]
         return product[np.argsort(order)]
 
     def transposed(self, n_columns: int) -> SparseRows:
@@ -59,11 +61,14 @@ class Passages:
     lengths: np.ndarray
     terms: np.ndarray
 
+    def norms(self, idf: np.ndarray) -> np.ndarray:
+        squares = np.bincount(owners(self.lengths), idf[self.terms] ** 2, len(self.lengths))
+        return np.sqrt(np.maximum(squares, 1e-9)).astype(np.float32)
+
     def weighted(self, idf: np.ndarray) -> SparseRows:
         """TF-IDF rows of length 1. A term counts once, so no repeated word outweighs the rest."""
-        weights, passage = idf[self.terms], owners(self.lengths)
-        norms = np.sqrt(np.bincount(passage, weights**2))
-        return SparseRows(self.lengths, self.terms, (weights / norms[passage]).astype(np.float32))
+        values = idf[self.terms] / np.repeat(self.norms(idf), self.lengths)
+        return SparseRows(self.lengths, self.terms, values.astype(np.float32))
 
 
 def cut_passages(terms: np.ndarray, counts: np.ndarray, width: int) -> Passages:
