@@ -124,7 +124,7 @@ def plan_mix(
     spark = docs.sparkSession
     size = F.coalesce(size.cast("bigint"), F.lit(0)).alias("size")
     with brief_scratch(spark) as briefly:
-        rows = briefly(docs.select(_pattern(sources), _turn(seed), size).dropna())
+        rows = briefly(docs.select(_pattern(sources), _turn(seed), size).where("pattern IS NOT NULL"))
         totals = rows.groupBy("pattern").agg(F.sum("size"), F.count("*"))
         totals = totals.orderBy("pattern").take(max_patterns + 1)
         if len(totals) > max_patterns:

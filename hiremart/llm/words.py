@@ -34,8 +34,12 @@ def fold_case(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
-    runs = F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-    return runs.cast("bigint")
+
+    @F.arrow_udf("bigint")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([split_words(texts[part]).counts for part in pieces(texts)]))
+
+    return count(text)
 
 
 def span_keys(data: bytes, start: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
