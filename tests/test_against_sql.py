@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
@@ -53,3 +54,13 @@ def comparisons(request):
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_its_statement(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize(
+    "name", ["salary_by_skill", "salary_outliers", "repair_warehouse", "index_links_by_label"]
+)
+def test_the_sample_with_nulls_and_repeated_rows(spark, small_sample, name):
+    odd = Path(small_sample).with_name("odd")
+    if not odd.exists():
+        pytest.skip("The sample folder has no odd tables.")
+    assert_matches_sql(JOBS[name](spark, str(odd)), STATEMENTS[name], str(odd))
