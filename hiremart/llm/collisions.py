@@ -76,7 +76,8 @@ class _Sets:
         return others[common * self.least.denominator >= union * self.least.numerator]
 
     def possibly_alike(self, member: int, others: np.ndarray) -> np.ndarray:
-        return self._enough(member, others, np.minimum(self.n_shared[others], self.n_shared[member]))
+        at_most = np.minimum(self.n_shared[others], self.n_shared[member])
+        return self._enough(member, others, at_most)
 
     def alike(self, member: int, others: np.ndarray) -> np.ndarray:
         own, lengths = self.shared[self.offsets[member] : self.offsets[member + 1]], self.n_shared

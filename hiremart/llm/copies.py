@@ -3,7 +3,7 @@
 Two streams keep an index up to date. The first hashes each new file once into a **ledger** of
 digests, ids and **locators** (file and row number). The second folds the ledger into RocksDB state
 that never expires: for each digest, how many rows have it, and the id and locator of the one that
-stays. That is an aggregation, so a text with a billion copies reaches its state as one row per task.
+stays. That is an aggregation, so a billion copies of a text reach its state as one row per task.
 
 A digest with several rows is only a suspicion. Their texts are fetched through the locators and
 compared in full. Everything runs in the JVM, and only the texts of such hits are shuffled.

@@ -96,7 +96,9 @@ class Franchise:
         passed_on = (strength + discount * totals.tables)[restaurant] * lower[self.parent[dishes]]
         return np.append(lower, (kept + passed_on) / (strength + totals.guests)[restaurant])
 
-    def probabilities(self, customers: np.ndarray, tables: np.ndarray, totals: Totals) -> np.ndarray:
+    def probabilities(
+        self, customers: np.ndarray, tables: np.ndarray, totals: Totals
+    ) -> np.ndarray:
         """The predictive probability of each dish in its restaurant, under one seating."""
         predicted = 1 / (totals.customers[:1] + 1)
         for order, (dishes, prior) in enumerate(zip(self.orders, self.priors)):

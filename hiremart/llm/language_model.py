@@ -112,7 +112,8 @@ class _Sampler:
         return receive(replies.filter(pc.field("step") == 0), franchise.keys, self.gram_shards)
 
     def _totals(self, franchise: Franchise, replies: pa.Table, step: int) -> Totals:
-        of_step, keys = replies.filter(pc.field("step") == step), franchise.keys[: franchise.n_inner]
+        of_step = replies.filter(pc.field("step") == step)
+        keys = franchise.keys[: franchise.n_inner]
         return Totals(*receive(of_step, keys, self.inner_shards)[:-1])
 
     def count(self, batches: Batches) -> Batches:

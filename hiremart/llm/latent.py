@@ -49,7 +49,7 @@ class SparseRows:
 
     def to_arrow(self, scale: float = 1.0) -> pa.RecordBatch:
         parts = {"terms": self.columns, "values": self.values * np.float32(scale)}
-        return pa.record_batch({name: list_array(part, self.lengths) for name, part in parts.items()})
+        return pa.record_batch({name: list_array(parts[name], self.lengths) for name in parts})
 
 
 @dataclass(frozen=True)

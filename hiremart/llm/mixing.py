@@ -69,7 +69,7 @@ class Mix:
         return rows.select(F.col("whole").withField(column, drawn).alias("whole")).select("whole.*")
 
     def sample(self, docs: DataFrame, sources: Column) -> DataFrame:
-        """The mixed corpus: each drawn row once per ``copy``, with the source it is ``drawn_for``."""
+        """The mix: each drawn row once per ``copy``, with the source it is ``drawn_for``."""
         drawn = self.draw(docs, sources).drop("copy")
         others = (drawn[index] for index, name in enumerate(drawn.columns) if name != "drawn_for")
         return drawn.select(*others, F.posexplode("drawn_for").alias("copy", "drawn_for"))
@@ -124,7 +124,8 @@ def plan_mix(
     spark = docs.sparkSession
     size = F.coalesce(size.cast("bigint"), F.lit(0)).alias("size")
     with brief_scratch(spark) as briefly:
-        rows = briefly(docs.select(_pattern(sources), _turn(seed), size).where("pattern IS NOT NULL"))
+        rows = docs.select(_pattern(sources), _turn(seed), size)
+        rows = briefly(rows.where("pattern IS NOT NULL"))
         totals = rows.groupBy("pattern").agg(F.sum("size"), F.count("*"))
         totals = totals.orderBy("pattern").take(max_patterns + 1)
         if len(totals) > max_patterns:

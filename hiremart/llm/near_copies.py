@@ -70,7 +70,7 @@ def _twins(signed: DataFrame, briefly: Materialize) -> DataFrame:
 
 
 def _prefixes(nodes: DataFrame, needed: int, briefly: Materialize) -> DataFrame:
-    """The shared keys in each node's ``prefix``, and its collisions with all others (``degree``)."""
+    """The shared keys in each node's ``prefix``, and its collisions with others (``degree``)."""
     postings = nodes.select("node", F.explode("signature").alias("key"))
     lists = briefly(postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1"))
     likely, _ = sifted(postings, lists.select("key"))
@@ -222,14 +222,15 @@ def find_near_copies(
         rows = lookup(rows, of_first, "first", "left", spread_by=["node"])
         rows = briefly(rows.withColumn("component", F.coalesce("component", "first")))
         summary = F.min("origin.doc_id").alias("component_id"), F.count("*").alias("group_size")
-        rows = lookup(rows, rows.groupBy("component").agg(*summary), "component", spread_by=["node"])
+        groups = rows.groupBy("component").agg(*summary)
+        rows = lookup(rows, groups, "component", spread_by=["node"])
         kept = "origin.doc_id <=> component_id AS kept"
         columns = "origin.doc_id", "n_shingles", "component_id", kept, "group_size", "origin"
         return materialize(rows.selectExpr(*columns))
 
 
 def drop_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``find_near_copies`` keeps; a repeated one only once."""
+    """The rows of ``docs``, unchanged, that ``find_near_copies`` keeps; a repeated one once."""
     grouped = materialize(find_near_copies(docs, resemblance).where("group_size > 1"))
     keepers = materialize(grouped.where("kept").select("origin").distinct())
     rows = wrapped(docs, origin())

@@ -110,13 +110,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses with its repeated passages, and a digest of the rest."""
     cleaned = remove_repeats(read_table(spark, folder, "documents"), REPEAT_WINDOW)
     spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+    digest = F.sha2(spaced, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict of ``URL_RULES`` on each page. A page that no rule fits is allowed."""
     rules = spark.createDataFrame(pa.table(list(zip(*URL_RULES)), ["host", "path", "verdict"]))
-    return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return judge_urls(pages, rules).drop("url")
 
 
 def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -197,7 +197,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     for seed in range(ATTEMPTS):
         with brief_scratch(docs.sparkSession) as until_cut:
             with brief_scratch(docs.sparkSession) as briefly:
-                spans = until_cut(_compacted(_repeated_pieces(texts, window, seed, briefly), window))
+                pieces = _repeated_pieces(texts, window, seed, briefly)
+                spans = until_cut(_compacted(pieces, window))
             result = materialize(cut_spans(texts, spans))
         if spans_agree(result):
             return result.drop("digests")

@@ -97,7 +97,7 @@ def _many_tables(
 def draw_tables(
     customers: np.ndarray, opening: np.ndarray, discount: float, keys: np.ndarray
 ) -> np.ndarray:
-    """At how many tables the ``customers`` of each dish sit, given the weight of ``opening`` one."""
+    """At how many tables the ``customers`` of each dish sit, if ``opening`` one weighs so."""
     tables, numbers = np.minimum(customers, 1), stirling_numbers(discount, TABULATED)
     most = 2
     while most <= TABULATED:

@@ -34,8 +34,8 @@ SNIPPET_CHARS = 160
 # One bit for each class of byte: lower case, upper case, digit, and beyond ASCII.
 _DIGIT = 4
 _CLASSES = bytes(
-    8 if byte > 127 else chr(byte).islower() + 2 * chr(byte).isupper() + _DIGIT * chr(byte).isdigit()
-    for byte in range(256)
+    char.islower() + 2 * char.isupper() + _DIGIT * char.isdigit() if char.isascii() else 8
+    for char in map(chr, range(256))
 )
 _LENGTH_CLASS = np.searchsorted([2, 3, 5, 8, 12, 16, 20, 28], np.arange(29), side="right")
 
@@ -127,7 +127,7 @@ def fit_secret_tagger(docs: DataFrame, n_examples: int = 6000, seed: int = 0) ->
     text = plain_text()
     draw = F.xxhash64(F.lit(seed), text)
     start = F.pmod(draw, F.greatest(F.length(text) - SNIPPET_CHARS, F.lit(1))).cast("int") + 1
-    snippets = docs.select(draw.alias("draw"), F.substring(text, start, SNIPPET_CHARS).alias("text"))
+    snippets = docs.select(draw, F.substring(text, start, SNIPPET_CHARS)).toDF("draw", "text")
     chosen = [row.text for row in snippets.distinct().orderBy("draw", "text").take(n_examples)]
 
     rng = random.Random(seed)

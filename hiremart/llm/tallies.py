@@ -1,7 +1,7 @@
 """Summing counters by key across blocks of a corpus, and giving each block the sums for its keys.
 
 This is a grouping and a join back, with the rows that travel between one block and one shard packed
-together. A reply then needs no keys, and a counter costs about a byte where a row would cost thirty.
+together. A reply then needs no keys, and a counter costs about a byte where a row costs thirty.
 A block names each key once, so not even the commonest word is a hot key.
 """
 

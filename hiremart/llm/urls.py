@@ -42,7 +42,8 @@ def _cleaned(rules: DataFrame) -> DataFrame:
     known = F.when(F.col("verdict").isin(*VERDICTS), F.col("verdict"))
     verdict = known.otherwise(F.raise_error(f"A rule's verdict must be one of {VERDICTS}."))
     keys = fold_case(F.col("host")).alias("host"), plain_text("path").alias("path")
-    return rules.dropna(subset=["host", "verdict"]).groupBy(*keys).agg(F.max(verdict).alias("verdict"))
+    usable = rules.dropna(subset=["host", "verdict"])
+    return usable.groupBy(*keys).agg(F.max(verdict).alias("verdict"))
 
 
 def _entries(rules: DataFrame) -> DataFrame:

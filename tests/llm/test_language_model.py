@@ -1,4 +1,4 @@
-"""The Pitman-Yor model: its sampler against exact distributions, and its scores on held-out text."""
+"""The Pitman-Yor model: its sampler against exact distributions, and held-out scores."""
 
 from __future__ import annotations
 
@@ -91,7 +91,8 @@ def test_longer_contexts_predict_held_out_texts_better(spark):
     results = []
     for options in ({}, {"priors": TRIGRAM_PRIORS}):
         held_out = score_language(docs, F.col("doc_id") >= 30, **options).where("NOT learned")
-        results.append(held_out.selectExpr(*map(perplexity.format, ["base_score", "score"])).first())
+        both = map(perplexity.format, ["base_score", "score"])
+        results.append(held_out.selectExpr(*both).first())
     (unigram, bigram), (_, trigram) = results
     assert trigram < 2.5 and trigram < bigram < unigram / 2
 

@@ -78,7 +78,8 @@ def test_another_seed_draws_other_documents_without_a_shuffle(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, ["a"], 5), (1, ["a"], 5), (None, ["a"], None), (2, None, 9), (3, [], 0), (4, ["b"], 0)]
+    rows = [(1, ["a"], 5), (1, ["a"], 5), (None, ["a"], None)]
+    rows += [(2, None, 9), (3, [], 0), (4, ["b"], 0)]
     docs = with_clashes(table(spark, rows, DOCS)).withColumns({"copy": F.lit(9), "turn": F.lit(9)})
     mix = planned(docs, lambda sources: dict.fromkeys(sources, 1), volume=5, max_repeats=2)
     assert_rows(mix.sources, [("a", 10, 20.0, 20), ("b", 0, 0.0, 0)])

@@ -31,7 +31,7 @@ def by_comparing(rows: list[Row]) -> list[tuple]:
 
 
 def crowded_rows() -> list[Row]:
-    """Clouds of edits around the threshold, a drifting chain, and texts that are mostly a footer."""
+    """Clouds of edits around the threshold, a drifting chain, and texts with a long footer."""
     rng = random.Random(13)
     texts, footer = [prose(rng, 100)], prose(rng, 90)
     for _ in range(40):

@@ -52,7 +52,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, medium_sa
         FROM {mixed} GROUP BY ALL ORDER BY source""",
         mixed=mixed,
     ).collect()
-    assert sum(s.target for s in sources) == pytest.approx(1.5 * sum(s.source_size for s in sources))
+    total = sum(s.source_size for s in sources)
+    assert sum(s.target for s in sources) == pytest.approx(1.5 * total)
     rate = max(s.target / (5, 2, 1)[place % 3] for place, s in enumerate(sources))
     for place, s in enumerate(sources):
         assert s.target == pytest.approx(min(rate * (5, 2, 1)[place % 3], 2 * s.source_size))

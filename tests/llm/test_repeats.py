@@ -34,7 +34,9 @@ def test_against_counting_every_window(request, session, window):
     rng = random.Random(window)
     passages = [prose(rng, size) for size in (window - 1, window, window + 1, 80, 400) if size]
     texts = [
-        prose(rng, rng.randint(0, 40)) + edited(rng, rng.choice(passages), n % 2) + prose(rng, n % 7)
+        prose(rng, rng.randint(0, 40))
+        + edited(rng, rng.choice(passages), n % 2)
+        + prose(rng, n % 7)
         for n in range(80)
     ]
     texts += [rng.choices("ab", k=300), passages[-2] * 3, list("abc" * 20)[: window + 3]]

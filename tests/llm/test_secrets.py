@@ -37,7 +37,8 @@ def test_viterbi_finds_the_best_of_all_paths(seed):
 
 def test_marginals_are_sums_over_all_paths_and_ignore_padding():
     rng = np.random.default_rng(0)
-    transitions, scores, expected = rng.normal(size=(3, 3)), rng.normal(size=(6, 3)), np.zeros((3, 3))
+    transitions, scores = rng.normal(size=(3, 3)), rng.normal(size=(6, 3))
+    expected = np.zeros((3, 3))
     for path, score in path_scores(scores[:4], transitions).items():
         expected[path[1:3]] += np.exp(score)
     found = pair_marginals(scores[:, None], transitions, np.arange(6)[:, None] < 4)
