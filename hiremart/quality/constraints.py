@@ -31,10 +31,11 @@ def schema_differences(wh: Warehouse) -> list[str]:
 
     def differences(table: Table) -> list[str]:
         source = wh.sources[table.name]
-        parts = map(wh.spark.read.parquet, source.parts) if isinstance(source, StoredTable) else None
+        is_stored = isinstance(source, StoredTable)
+        parts = map(wh.spark.read.parquet, source.parts) if is_stored else [source]
         wrong = (
             f"{table.name}.{name} should be {declared} but is {found.get(name, 'missing')}"
-            for found in (dict(part.dtypes) for part in parts or [source])
+            for found in (dict(part.dtypes) for part in parts)
             for name, declared in table.columns.items()
             if found.get(name) != declared
         )

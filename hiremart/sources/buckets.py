@@ -38,7 +38,7 @@ class Buckets(NamedTuple):
             writer.saveAsTable(name, "parquet", path=path)
 
     def read(self, spark: SparkSession, parts: Sequence[str], schema: str) -> DataFrame:
-        """Open files or folders of one file system. A table has one location, so it is a pattern."""
+        """Open files or folders of one file system, as a table whose location is a pattern."""
         shared = posixpath.commonprefix(parts).rpartition("/")[0] + "/"
         choices = ",".join(part.removeprefix(shared) for part in parts)
         path = parts[0] if len(parts) == 1 else f"{shared}{{{choices}}}"
