@@ -29,6 +29,14 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
+def repeated(values: np.ndarray) -> np.ndarray:
+    """The ``values`` that occur more than once, ascending."""
+    values = np.sort(values)
+    is_repeat = values[1:] == values[:-1]
+    is_repeat[1:] &= ~is_repeat[:-1]
+    return values[1:][is_repeat]
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive lists starts, and then where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -8,14 +8,26 @@ from fractions import Fraction
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from hiremart.llm.arrays import chain, distinct, flattened, mix, offsets_of, owners, ranges
+from hiremart.llm.arrays import (
+    chain,
+    distinct,
+    flattened,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    repeated,
+)
 from hiremart.llm.words import over_windows, split_words
 
 # So many shingles are permuted at once, however long a text is.
 _SHINGLES_AT_ONCE = 1024
 
+LINKS = "a bigint, b bigint"
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -64,11 +76,12 @@ class _Sets:
 
     def __init__(self, column: pa.ChunkedArray, threshold: float) -> None:
         shingles, self.sizes = flattened(column)
-        _, number, holders = np.unique(shingles, return_inverse=True, return_counts=True)
-        is_shared = holders[number] > 1
+        common = repeated(shingles)
+        number = pd.Index(common).get_indexer(shingles)
+        is_shared = number >= 0
         self.offsets = offsets_of(is_shared)[offsets_of(self.sizes)]
         self.shared, self.n_shared = number[is_shared], np.diff(self.offsets)
-        self.marks = np.zeros(len(holders), bool)
+        self.marks = np.zeros(len(common), bool)
         self.least = Fraction(threshold).limit_denominator(10**6)
 
     def _enough(self, member: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hiremart.llm.arrays import distinct, flattened, list_array, offsets_of, owners, ranges
+from hiremart.llm.tasks import Batches, map_batches, map_groups
 
 ROWS = "terms array<bigint>, values array<float>"
 
@@ -103,7 +103,7 @@ def _gram_times(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
     """AᵀA times ``basis``, for the matrix A of ``rows``: tasks multiply, and Spark adds up."""
     shared = rows.sparkSession.sparkContext.broadcast(basis.astype(np.float32))
 
-    def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial_product(batches: Batches) -> Batches:
         total = np.zeros_like(shared.value)
         for batch in batches:
             terms, lengths = flattened(batch["terms"])
@@ -117,7 +117,7 @@ def _gram_times(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
         return pa.table(_band_rows(band[None], parts["band"][0].as_py()))
 
     schema = "band bigint, cells binary"
-    bands = rows.mapInArrow(partial_product, schema).groupBy("band").applyInArrow(add_up, schema)
+    bands = map_groups(map_batches(rows, partial_product, schema), "band", add_up, schema)
     return np.concatenate(_cells(bands.toArrow().sort_by("band"))).reshape(basis.shape)
 
 

@@ -15,7 +15,6 @@ copies takes linear work. Only nodes that resemble each other without being alik
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.llm.arrays import list_array
-from hiremart.llm.collisions import Resemblance, spanning_links
+from hiremart.llm.collisions import LINKS, Resemblance, spanning_links
 from hiremart.llm.documents import ORIGIN, fetched, origin, texts_of, without, wrapped
+from hiremart.llm.tasks import Batches, map_batches, map_groups, small_batches
 from hiremart.llm.words import in_pieces
 from hiremart.operators.components import connected_components
 from hiremart.operators.joins import lookup, sifted
@@ -37,8 +37,6 @@ GUEST_EVERY = 16
 # A component of this many nodes gets tiles of its own, which need not meet each other.
 SETTLED_NODES = 32
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def _signed(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Each row as a ``node``, with the size and ``digest`` of its set and its ``signature``."""
@@ -58,7 +56,7 @@ def _signed(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
             )
 
     schema = f"origin {ORIGIN}, n_shingles bigint, digest binary, signature array<bigint>"
-    return texts.mapInArrow(sign, schema).withColumn("node", F.monotonically_increasing_id())
+    return map_batches(texts, sign, schema).withColumn("node", F.monotonically_increasing_id())
 
 
 def _twins(signed: DataFrame, briefly: Materialize) -> DataFrame:
@@ -107,7 +105,8 @@ def _with_sets(texts: DataFrame, wanted: DataFrame, resemblance: Resemblance) ->
 
     likely, _ = sifted(texts, wanted.select("origin"))
     rows = likely.dropDuplicates(["origin"]).join(wanted, "origin").drop("origin")
-    return rows.mapInArrow(add_sets, f"{rows.drop('text').schema.toDDL()}, shingles array<bigint>")
+    schema = f"{rows.drop('text').schema.toDDL()}, shingles array<bigint>"
+    return map_batches(rows, add_sets, schema)
 
 
 def _tiled(
@@ -170,9 +169,7 @@ def _later_seats(postings: DataFrame, tile_keys: int, briefly: Materialize) -> D
 
 def _meet(members: DataFrame, seats: DataFrame, resemblance: Resemblance) -> DataFrame:
     rows = members.select("node", "degree", "signature", "prefix", "shingles").join(seats, "node")
-    return rows.groupBy("cell").applyInArrow(
-        lambda cell: spanning_links(cell, resemblance), "a bigint, b bigint"
-    )
+    return map_groups(rows, "cell", lambda cell: spanning_links(cell, resemblance), LINKS)
 
 
 def _components(
@@ -205,7 +202,7 @@ def find_near_copies(
     null id is smallest only in a group that has no other. Other columns are ignored.
     """
     texts = texts_of(docs)
-    with brief_scratch(docs.sparkSession) as briefly:
+    with small_batches(docs.sparkSession), brief_scratch(docs.sparkSession) as briefly:
         signed = briefly(_signed(texts, resemblance))
         twins = briefly(_twins(signed, briefly))
         nodes = without(signed.where("n_shingles > 0"), twins, "node")

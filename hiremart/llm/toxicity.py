@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hiremart.llm.arrays import chain, distinct, owners
 from hiremart.llm.documents import plain_text
+from hiremart.llm.tasks import map_groups, release_memory
 from hiremart.llm.words import LETTERS_AND_DIGITS, pieces, split_words
 from hiremart.sources.scratch import brief_scratch
 
@@ -126,13 +127,11 @@ def _epoch(
     """The state after every example was seen once more. It has only the features that matter."""
     shared = examples.sparkSession.sparkContext.broadcast(state)
     turn = F.xxhash64("doc_id", "text", F.lit(seed))
-    added = (
-        examples.select("text", "label", turn.alias("turn"), F.pmod(turn, shards).alias("shard"))
-        .groupBy("shard")
-        .applyInArrow(
-            lambda shard: _learn_shard(shard, shared.value, ftrl, prior),
-            "feature bigint, z bigint, norm bigint",
-        )
+    added = map_groups(
+        examples.select("text", "label", turn.alias("turn"), F.pmod(turn, shards).alias("shard")),
+        "shard",
+        lambda shard: _learn_shard(shard, shared.value, ftrl, prior),
+        "feature bigint, z bigint, norm bigint",
     )
     in_units = (state * shards / _UNIT).round().astype("int64").reset_index()
     before = examples.sparkSession.createDataFrame(pa.Table.from_pandas(in_units))
@@ -190,6 +189,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     def score(texts: pa.Array) -> pa.Array:
         features, weights = shared.value
         text, place = _present(texts, features)
+        release_memory()
         return pa.array(_logistic(prior + np.bincount(text, weights[place], len(texts))))
 
     # Otherwise Catalyst computes the score once for a filter and again for the result.
