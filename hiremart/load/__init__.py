@@ -32,6 +32,7 @@ from hiremart.load.keys import assign_posting_keys
 from hiremart.load.merge import append_new_postings, build_warehouse, upsert_postings
 from hiremart.load.preview import preview_corrections, refresh_salary_report
 from hiremart.load.strict import load_batches_strict
+from hiremart.load.typed import load_typed_postings
 
 __all__ = [
     "append_new_postings",
@@ -56,6 +57,7 @@ __all__ = [
     "extend_name_dimensions",
     "ingest_posting_files",
     "load_batches_strict",
+    "load_typed_postings",
     "preview_corrections",
     "refresh_salary_report",
     "upsert_dim_company",

@@ -68,9 +68,15 @@ def load_feed(
     The feed's invalid rows go to the snapshot's table rejected_rows. Nothing is visible until
     everything is written, and ids depend only on the data, so a stopped load is simply rerun.
     """
+    draft = wh.next_snapshot(output_dir)
+    delivered = load_into(draft, wh, feed, on_conflict)
+    return Load(Warehouse.of(draft.commit()), delivered)
+
+
+def load_into(draft: Draft, wh: Warehouse, feed: DataFrame, on_conflict: str = "skip") -> DataFrame:
+    """``load_feed`` into a new ``draft`` of ``wh``, without publishing; returns ``delivered``."""
     if on_conflict not in CONFLICT_POLICIES:
         raise ValueError(f"on_conflict must be one of {CONFLICT_POLICIES}, not {on_conflict!r}")
-    draft = wh.next_snapshot(output_dir)
     (staged, rejected), highest = run_together(
         wh.spark, [lambda: _stage(wh, feed), lambda: highest_ids(wh, [*MEMBER_TABLES, FACT])]
     )
@@ -92,7 +98,7 @@ def load_feed(
     draft.notes[HIGHEST_IDS] = highest
     if not nothing_new:
         _store(wh, draft, incoming, {FACT: keys, **dict(zip(MEMBER_TABLES, members))}, replace)
-    return Load(Warehouse.of(draft.commit()), keys.drop("source_job_id"))
+    return keys.drop("source_job_id")
 
 
 def _stage(wh: Warehouse, feed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,27 +1,33 @@
-"""Changing a stored warehouse: deleting rows, laying tables out, and publishing a full copy.
+"""Changing a stored warehouse: deleting and merging rows, laying tables out, and making copies.
 
 Each job publishes a new snapshot under ``output_dir``. The files it read stay as they are.
 """
 
+from hiremart.maintenance.consolidate import consolidate_members
 from hiremart.maintenance.deletes import (
     delete_members_restrict,
     delete_postings_cascade,
     unused_members,
 )
+from hiremart.maintenance.export import export_for_database
 from hiremart.maintenance.layout import (
     bucket_warehouse,
     cluster_warehouse,
     index_links_by_label,
     publish_warehouse_snapshot,
 )
+from hiremart.maintenance.nightly import nightly_refresh
 from hiremart.maintenance.repair import repair_warehouse
 
 __all__ = [
     "bucket_warehouse",
     "cluster_warehouse",
+    "consolidate_members",
     "delete_members_restrict",
     "delete_postings_cascade",
+    "export_for_database",
     "index_links_by_label",
+    "nightly_refresh",
     "publish_warehouse_snapshot",
     "repair_warehouse",
     "unused_members",

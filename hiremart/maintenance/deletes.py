@@ -17,6 +17,7 @@ from hiremart.operators.joins import lookup, narrowed_to
 from hiremart.schema import BRIDGES, DELETE_REQUESTS, FACT, MEMBER_TABLES, Table, keys_pointing_to
 from hiremart.session import run_together
 from hiremart.sources.scratch import materialize
+from hiremart.sources.snapshots import Draft
 from hiremart.sources.warehouse import (
     HIGHEST_IDS,
     Warehouse,
@@ -29,6 +30,15 @@ from hiremart.sources.warehouse import (
 _MEMBER = ["dimension", "id"]
 
 
+def delete_from(draft: Draft, requests: DataFrame) -> DataFrame:
+    """Take the requested postings and their links out of ``draft``; return their fact_job_id."""
+    named, postings = requests.select("source_job_id").distinct(), draft.read(FACT.name)
+    doomed = materialize(postings.join(named, "source_job_id", "left_semi").select("fact_job_id"))
+    tables = (FACT, *BRIDGES.values())
+    run_together(draft.spark, [partial(draft.replace, table.name, doomed) for table in tables])
+    return doomed
+
+
 def delete_postings_cascade(
     spark: SparkSession,
     warehouse: WarehouseLike,
@@ -41,11 +51,9 @@ def delete_postings_cascade(
     Returns what remains: each fact_job_id with its source_job_id and its numbers of links.
     """
     wh = open_warehouse(spark, warehouse)
-    named = read_requests(wh, DELETE_REQUESTS, requests).select("source_job_id").distinct()
-    doomed = materialize(wh.fact.join(named, "source_job_id", "left_semi").select("fact_job_id"))
     draft = wh.next_snapshot(output_dir)
-    deletions = [partial(draft.replace, table.name, doomed) for table in (FACT, *BRIDGES.values())]
-    highest, *_ = run_together(spark, [lambda: highest_ids(wh, [FACT]), *deletions])
+    delete = partial(delete_from, draft, read_requests(wh, DELETE_REQUESTS, requests))
+    highest, _ = run_together(spark, [lambda: highest_ids(wh, [FACT]), delete])
     draft.notes[HIGHEST_IDS] = highest
     left = Warehouse.of(draft.commit())
     return (

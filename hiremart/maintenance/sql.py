@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hiremart.quality.sql import FEED
+from hiremart.reports.sql import MEAN_PAY
 from hiremart.schema import NAME_DIMENSIONS, STAR_LAYOUT
 
 DELETE_POSTINGS_CASCADE = """
@@ -114,3 +116,115 @@ INDEX_LINKS_BY_LABEL = """
         UNION ALL SELECT 'benefit', benefit_id, fact_job_id FROM bridge_job_benefit) b
     LEFT JOIN fact_job_posting f USING (fact_job_id) LEFT JOIN dim_label USING (label_id)
     GROUP BY ALL"""
+
+_POSTING_LABELS = ("qualification", "work_type", "preference", "portal")
+
+
+def _survivors(dimension: str, *names: str, exact: str = "") -> str:
+    """A CTE, ``<dimension>_ids``: each ``old`` id, and the ``new`` one of its spelling."""
+    spellings = (
+        rf"trim(regexp_replace(lower(nfc_normalize({name})), '[ \t\r\n\xA0]+', ' ', 'g'), ' ')"
+        for name in names
+    )
+    return f"""{dimension}_ids AS (
+        SELECT {dimension}_id AS old,
+            min({dimension}_id) OVER (PARTITION BY {exact} {", ".join(spellings)}) AS new
+        FROM dim_{dimension})"""
+
+
+def _surviving(name: str, dimension: str) -> str:
+    return f"coalesce((SELECT new FROM {dimension}_ids WHERE old = t.{name}_id), t.{name}_id)"
+
+
+def _surviving_links(kind: str) -> str:
+    return f"""LEFT JOIN (
+        SELECT fact_job_id, list_sort(list(DISTINCT {_surviving(kind, "label")})) AS {kind}s
+        FROM bridge_job_{kind} t GROUP BY 1) USING (fact_job_id)"""
+
+
+_DIMENSION_OF = {name: name for name in ("location", "company", "job", "experience")}
+_DIMENSION_OF |= dict.fromkeys(_POSTING_LABELS, "label")
+
+CONSOLIDATE_MEMBERS = f"""
+    WITH {_survivors("location", "country", "city")}, {_survivors("company", "company_name")},
+        {_survivors("job", "job_title", "role")}, {_survivors("experience", "experience_text")},
+        {_survivors("label", "label_name", exact="kind,")}
+    SELECT fact_job_id,
+        {", ".join(f"{_surviving(*pair)} AS {pair[0]}_id" for pair in _DIMENSION_OF.items())},
+        coalesce(skills, []) AS skill_ids, coalesce(benefits, []) AS benefit_ids
+    FROM fact_job_posting t {_surviving_links("skill")} {_surviving_links("benefit")}"""
+
+# Each dimension's natural key, and the condition under which a member breaks a range.
+_EXPORT_RULES = {
+    "time": (
+        "full_date",
+        """day NOT BETWEEN 1 AND 31 OR month NOT BETWEEN 1 AND 12
+        OR quarter NOT BETWEEN 1 AND 4 OR year < 2000""",
+    ),
+    "location": ("country, city", "abs(latitude) > 90 OR abs(longitude) > 180"),
+    "company": ("company_name", "false"),
+    "job": ("job_title, role, if(role IS NULL, job_id, 0)", "false"),
+    "experience": ("experience_text", "min_years < 0 OR max_years < min_years"),
+    **dict.fromkeys(NAME_DIMENSIONS, ("label_name", "false")),
+}
+
+
+def _renumbered(name: str) -> str:
+    """A join to the exported members of a dimension, which adds ``new_<name>``."""
+    key, broken = _EXPORT_RULES[name]
+    labels = f"(SELECT label_id AS {name}_id, label_name FROM dim_label WHERE kind = '{name}')"
+    return f"""JOIN (
+        SELECT {name}_id, CAST(row_number() OVER (ORDER BY {name}_id) AS INT) AS new_{name}
+        FROM (
+            FROM {labels if name in NAME_DIMENSIONS else f"dim_{name}"}
+            QUALIFY {name}_id = min({name}_id) OVER (PARTITION BY {key}))
+        WHERE ({broken}) IS NOT TRUE) USING ({name}_id)"""
+
+
+def _exported_links(kind: str) -> str:
+    return f"""LEFT JOIN (
+        SELECT fact_job_id, list_sort(list(DISTINCT new_{kind})) AS {kind}s
+        FROM bridge_job_{kind} {_renumbered(kind)} GROUP BY 1) USING (fact_job_id)"""
+
+
+EXPORT_FOR_DATABASE = f"""
+    SELECT fact_job_id, source_job_id, min_salary, max_salary,
+        {", ".join(f"new_{name} AS {name}_id" for name in ("time", *_DIMENSION_OF))},
+        coalesce(skills, []) AS skill_ids, coalesce(benefits, []) AS benefit_ids
+    FROM fact_job_posting {" ".join(map(_renumbered, ("time", *_DIMENSION_OF)))}
+    {_exported_links("skill")} {_exported_links("benefit")}
+    WHERE (min_salary < 0 OR max_salary < min_salary OR skill_count < 0 OR benefit_count < 0
+        OR job_count < 1) IS NOT TRUE"""
+
+_MEASURED = "source_job_id, posting_date, min_salary, max_salary, job_count"
+
+_LINKED_NAMES = " UNION ".join(
+    f"""
+    SELECT '{kind}', label_name, {_MEASURED}
+    FROM kept JOIN bridge_job_{kind} USING (fact_job_id) JOIN dim_label ON label_id = {kind}_id
+    UNION SELECT '{kind}', unnest({kind}_names), {_MEASURED} FROM latest"""
+    for kind in ("skill", "benefit")
+)
+
+NIGHTLY_REFRESH = f"""
+    WITH {FEED},
+    kept AS (
+        SELECT f.*, full_date AS posting_date
+        FROM fact_job_posting f JOIN dim_time USING (time_id)
+        ANTI JOIN latest USING (source_job_id)),
+    delivered AS (
+        SELECT DISTINCT ON (company_name) company_name, industry AS new_industry, true AS is_new
+        FROM latest ORDER BY posting_date DESC, source_job_id DESC),
+    named AS (
+        SELECT 'country' AS subject, country AS name, {_MEASURED}
+        FROM kept JOIN dim_location USING (location_id)
+        UNION SELECT 'country', country, {_MEASURED} FROM latest
+        UNION SELECT 'industry', if(is_new, new_industry, industry), {_MEASURED}
+        FROM kept JOIN dim_company USING (company_id) LEFT JOIN delivered USING (company_name)
+        UNION SELECT 'industry', new_industry, {_MEASURED}
+        FROM latest JOIN delivered USING (company_name)
+        UNION {_LINKED_NAMES})
+    SELECT subject, name, CAST(date_trunc('month', posting_date) AS DATE) AS period,
+        count(*) AS postings, CAST(sum(coalesce(job_count, 1)) AS BIGINT) AS jobs,
+        {MEAN_PAY} AS avg_salary
+    FROM named ANTI JOIN delete_requests USING (source_job_id) GROUP BY 1, 2, 3"""

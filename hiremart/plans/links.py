@@ -15,6 +15,7 @@ from hiremart.functions.measures import POSTINGS, Measure
 from hiremart.functions.periods import last_complete_period, period_of, shift_period
 from hiremart.operators.joins import lookup, sized, with_ids_pushed
 from hiremart.plans.star import Day, last_complete_periods, latest_posting_date, roll_up, star
+from hiremart.schema import LINK_KINDS
 from hiremart.sources.warehouse import Warehouse
 
 # A view of a warehouse may hold ``skill_counts`` by month under this name, for reports to share.
@@ -105,3 +106,14 @@ def with_links_counted(wh: Warehouse, postings: DataFrame, *kinds: str) -> DataF
         postings = join_by_posting(postings, counts, "left")
         postings = postings.withColumn(column, F.coalesce(column, F.lit(0)))
     return postings
+
+
+def with_link_ids(wh: Warehouse, postings: DataFrame) -> DataFrame:
+    """``postings`` with ``skill_ids`` and ``benefit_ids``, ascending and empty if none."""
+    for kind in LINK_KINDS:
+        column = f"{kind}_ids"
+        ids = F.sort_array(F.collect_list(f"{kind}_id")).alias(column)
+        lists = wh.bridge(kind).groupBy("fact_job_id").agg(ids)
+        postings = join_by_posting(postings, lists, "left")
+        postings = postings.withColumn(column, F.coalesce(column, F.array()))
+    return postings

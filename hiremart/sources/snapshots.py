@@ -15,6 +15,7 @@ import json
 import logging
 import re
 import uuid
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -179,6 +180,7 @@ class Draft:
         self.tables: dict[str, StoredTable] = {}
         self.notes: dict[str, Any] = {}
         self._unwritten: dict[str, DataFrame] = {}
+        self._writes: Counter[str] = Counter()
         self._folder = f"{self.root}/v{self.version:08d}-{uuid.uuid4().hex[:12]}"
 
     @classmethod
@@ -217,7 +219,7 @@ class Draft:
         With an ``order``, each file holds one sorted range of it. It should end in a unique key,
         so that hot values are split.
         """
-        path, options = f"{self._folder}/{name}", dict(options or {})
+        path, options = self._new_path(name), dict(options or {})
         if order:
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         rows.write.options(**options).partitionBy(*partition_by).parquet(path)
@@ -227,7 +229,7 @@ class Draft:
 
     def write_bucketed(self, name: str, rows: DataFrame, buckets: Buckets) -> DataFrame:
         """``write`` into buckets."""
-        path = f"{self._folder}/{name}"
+        path = self._new_path(name)
         buckets.write(rows, path)
         self.keep(name, StoredTable((path,), _ddl(rows), buckets=buckets))
         return self.read(name)
@@ -302,6 +304,12 @@ class Draft:
         log.info("Published version %d of %s", self.version, self.root)
         return Snapshot(self.spark, self.root, self.version, dict(self.tables), dict(self.notes))
 
+    def _new_path(self, name: str) -> str:
+        """Each write gets a folder of its own, as one job may change a table several times."""
+        self._writes[name] += 1
+        suffix = f"-{self._writes[name]}" if self._writes[name] > 1 else ""
+        return f"{self._folder}/{name}{suffix}"
+
     def _relative(self, part: str) -> str:
         """Parts inside the root are listed relative to it, so that the root can be moved."""
         return f".{part.removeprefix(self.root)}" if part.startswith(f"{self.root}/") else part

@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame
 from hiremart import Warehouse
 from hiremart.session import run_together
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "VARCHAR[]": "array<string>",
+    "INTEGER[]": "array<int>",
+    "BIGINT[]": "array<bigint>",
+}
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:

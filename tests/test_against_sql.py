@@ -57,7 +57,16 @@ def test_job_matches_its_statement(comparisons, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["salary_by_skill", "salary_outliers", "repair_warehouse", "index_links_by_label"]
+    "name",
+    [
+        "salary_by_skill",
+        "salary_outliers",
+        "repair_warehouse",
+        "index_links_by_label",
+        "consolidate_members",
+        "export_for_database",
+        "nightly_refresh",
+    ],
 )
 def test_the_sample_with_nulls_and_repeated_rows(spark, small_sample, name):
     odd = Path(small_sample).with_name("odd")
