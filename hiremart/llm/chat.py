@@ -11,19 +11,19 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import batched, groupby, pairwise
+from itertools import batched, chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hiremart.llm.arrays import offsets_of
+from hiremart.llm.arrays import flattened, list_array, offsets_of, owners
 from hiremart.llm.documents import plain_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -32,6 +32,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Merging takes quadratic time in the length of a word, so endless ones are encoded in slices.
 _ENDLESS_RUN = re.compile(r"(\S{4096}|\s{4096})")
 
+MAX_TURNS = 256
+# Sequences are assembled together until their texts have this many characters.
+BUNDLE_CHARS = 2**18
+
 _TURN = pa.struct({"role": pa.string(), "text": pa.string()})
 _PART = pa.struct({"section": pa.int64(), "piece": pa.int64()})
 _FORMATTED = {
@@ -91,6 +95,9 @@ class Assembler:
         self.encoding = tiktoken.Encoding(
             "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.ids
         )
+        tokens = dict(zip(ranks.values(), ranks))
+        spellings = [*map(tokens.get, range(self.first_reserved)), *map(str.encode, self.ids)]
+        self._spellings = pa.array(spellings, pa.large_binary())
         spots = "|".join(rf"{re.escape(m[0])}(?=\\*{re.escape(m[1:])})" for m in template.markers)
         self._plain, self._escaped = re.compile(f"({spots})"), re.compile(rf"({spots})\\")
 
@@ -101,11 +108,16 @@ class Assembler:
         return self._escaped.sub(r"\1", text)
 
     def _encode(self, text: str) -> list[int]:
-        slices = _ENDLESS_RUN.split(self.escape(text))
-        return [token for piece in slices for token in self.encoding.encode_ordinary(piece)]
+        ids = []
+        for piece in _ENDLESS_RUN.split(self.escape(text)):
+            ids += self.encoding.encode_ordinary(piece)
+        return ids
 
-    def _decode(self, ids: np.ndarray) -> str:
-        return self.unescape(self.encoding.decode(ids.tolist()))
+    def _decoded(self, ids: np.ndarray) -> Callable[[int, int], str]:
+        """Spell all ``ids`` out at once, and give the text between any two of their positions."""
+        _, offsets, data = self._spellings.take(ids).buffers()
+        offsets, data = np.frombuffer(offsets, np.int64), data.to_pybytes()
+        return lambda start, stop: data[offsets[start] : offsets[stop]].decode(errors="replace")
 
     def _segments(self, turns: Sequence[Turn], learn_to_stop: bool) -> Iterator[tuple[list, bool]]:
         """The ids of each segment, and whether it is under the loss."""
@@ -118,29 +130,41 @@ class Assembler:
             yield self._encode(text), trained
             yield marks[-1:], trained and learn_to_stop
 
-    def assemble(self, turns: Sequence[Turn], learn_to_stop: bool) -> dict:
-        segments, trained = zip(*self._segments(turns, learn_to_stop))
-        offsets = offsets_of([len(segment) for segment in segments])
-        steps = np.zeros(offsets[-1] + 1, np.int8)
+    def assemble(self, sequences: Sequence[Sequence[Turn]], learn_to_stop: bool) -> pa.RecordBatch:
+        """One row of ids, mask and text for the turns of each of ``sequences``."""
+        by_sequence = [list(self._segments(turns, learn_to_stop)) for turns in sequences]
+        segments, trained = zip(*chain.from_iterable(by_sequence))
+        offsets = offsets_of(list(map(len, segments)))
+        ids = np.fromiter(chain.from_iterable(segments), np.int32, offsets[-1])
+        steps = np.zeros(len(ids) + 1, np.int8)
         np.add.at(steps, offsets, np.diff(trained, prepend=0, append=0))
-        ids = [token for segment in segments for token in segment]
-        values = len(turns), ids, np.cumsum(steps[:-1]) > 0, self.encoding.decode(ids)
-        return dict(zip(_FORMATTED, values))
+        mask = np.cumsum(steps[:-1], dtype=np.int8) > 0
+
+        borders, text = offsets[offsets_of(list(map(len, by_sequence)))], self._decoded(ids)
+        lists = (list_array(values, np.diff(borders)) for values in (ids, mask))
+        texts = [text(*span) for span in pairwise(borders)]
+        return pa.record_batch([list(map(len, sequences)), *lists, texts], pa.schema(_FORMATTED))
 
-    def take_apart(self, input_ids: Sequence[int], loss_mask: Sequence[bool]) -> dict:
-        ids = np.array(input_ids)
-        marks = [*np.flatnonzero(ids >= self.first_reserved), len(ids)]
+    def take_apart(self, input_ids: pa.Array, loss_mask: pa.Array) -> pa.RecordBatch:
+        """The turns, trained text and length of each sequence that ``assemble`` built."""
+        (ids, lengths), (mask, _) = flattened(input_ids), flattened(loss_mask)
+        sequence_at, text = owners(lengths), self._decoded(ids)
+        turns, learned = [[] for _ in lengths], [[] for _ in lengths]
+
+        marks = np.flatnonzero(ids >= self.first_reserved)
         roles = {self.ids[opening]: role for role, (opening, _) in self.template.roles.items()}
         before_name, after_name, _ = (self.ids[mark] for mark in self.template.other)
-        turns = []
-        for mark, stop in pairwise(marks):
-            if ids[mark] == before_name:
-                roles[after_name] = self._decode(ids[mark + 1 : stop])
-            elif ids[mark] in roles:
-                turns.append((roles[ids[mark]], self._decode(ids[mark + 1 : stop])))
-        stretches = np.flatnonzero(np.diff(loss_mask, prepend=False, append=False)).reshape(-1, 2)
-        loss_text = "".join(self._decode(ids[start:stop]) for start, stop in stretches)
-        return dict(zip(_READ_BACK, (turns, loss_text, len(self.encoding.decode(input_ids)))))
+        for marker, (at, stop) in zip(ids[marks].tolist(), pairwise([*marks.tolist(), len(ids)])):
+            if marker == before_name:
+                roles[after_name] = self.unescape(text(at + 1, stop))
+            elif marker in roles:
+                turns[sequence_at[at]].append((roles[marker], self.unescape(text(at + 1, stop))))
+
+        stretches = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
+        for start, stop in stretches.tolist():
+            learned[sequence_at[start]].append(self.unescape(text(start, stop)))
+        n_chars = [len(text(*span)) for span in pairwise(offsets_of(lengths))]
+        return pa.record_batch([turns, list(map("".join, learned)), n_chars], pa.schema(_READ_BACK))
 
 
 def load_ranks(vocabulary: str | None = None) -> dict[bytes, int]:
@@ -167,12 +191,36 @@ def as_batches(rows: Iterable[dict], schema: pa.Schema) -> Batches:
     return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(rows, 128))
 
 
+def _turn_number() -> Column:
+    return F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("turn")
+
+
+def section(max_turns: int = MAX_TURNS) -> Column:
+    """A turn's stretch of its conversation. One task builds a section's sequences, in order."""
+    return F.call_function("div", _turn_number(), F.lit(max_turns)).alias("section")
+
+
+def _bundles(batches: Batches, max_turns: int) -> Iterator[list[tuple]]:
+    """Sorted rows as sequences (conv_id, part, turns), about ``BUNDLE_CHARS`` at a time."""
+    bundle, size = [], 0
+    for key, rows in groupby(records(batches), lambda row: (row["conv_id"], row["section"])):
+        for piece, some in enumerate(batched(rows, max_turns)):
+            turns = [(row["role"], row["text"]) for row in some]
+            bundle.append((key[0], (key[1], piece), turns))
+            size += sum(len(role) + len(text) + 1 for role, text in turns)
+            if size >= BUNDLE_CHARS:
+                yield bundle
+                bundle, size = [], 0
+    if bundle:
+        yield bundle
+
+
 def format_conversations(
     turns: DataFrame,
     template: Template | None = None,
     vocabulary: str | None = None,
     learn_to_stop: bool = True,
-    max_turns: int = 256,
+    max_turns: int = MAX_TURNS,
 ) -> DataFrame:
     """Assemble ``turns`` (conv_id, turn, role, text) into training sequences.
 
@@ -189,25 +237,31 @@ def format_conversations(
     template, ranks = template or Template(), _shared_ranks(turns.sparkSession, vocabulary)
     schema = _schema(_FORMATTED)
 
-    def sequences(batches: Batches) -> Iterator[dict]:
+    def sequences(batches: Batches) -> Batches:
         assembler = None
-        for key, rows in groupby(records(batches), lambda row: (row["conv_id"], row["section"])):
+        for bundle in _bundles(batches, max_turns):
             assembler = assembler or Assembler(template, ranks.value)
-            for piece, some in enumerate(batched(rows, max_turns)):
-                built = assembler.assemble([(r["role"], r["text"]) for r in some], learn_to_stop)
-                yield {"conv_id": key[0], "part": (key[1], piece), **built}
+            conv_ids, parts, contents = zip(*bundle)
+            built = assembler.assemble(contents, learn_to_stop)
+            yield pa.record_batch([conv_ids, parts, *built.columns], schema)
 
-    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("turn")
     texts = (plain_text(name).alias(name) for name in ("role", "text"))
     return (
-        turns.select(F.col("conv_id").cast("bigint"), number, *texts)
-        .withColumn("section", F.expr(f"turn DIV {max_turns}"))
+        turns.select(F.col("conv_id").cast("bigint"), section(max_turns), _turn_number(), *texts)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "turn", "role", "text")
-        .mapInArrow(lambda rows: as_batches(sequences(rows), schema), from_arrow_schema(schema))
+        .mapInArrow(sequences, from_arrow_schema(schema))
     )
 
 
+def _in_slices(batches: Batches) -> Batches:
+    """``batches`` of sequences, cut down to about ``BUNDLE_CHARS`` ids at a time."""
+    for batch in batches:
+        bundle = offsets_of(np.asarray(batch["input_ids"].value_lengths()))[:-1] // BUNDLE_CHARS
+        starts = np.flatnonzero(np.diff(bundle, prepend=-1)).tolist()
+        yield from (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
+
+
 def read_conversations(
     sequences: DataFrame, template: Template | None = None, vocabulary: str | None = None
 ) -> DataFrame:
@@ -219,12 +273,12 @@ def read_conversations(
     template, ranks = template or Template(), _shared_ranks(sequences.sparkSession, vocabulary)
     schema = _schema(_READ_BACK)
 
-    def contents(batches: Batches) -> Iterator[dict]:
+    def contents(batches: Batches) -> Batches:
         assembler = None
-        for row in records(batches):
+        for batch in _in_slices(batches):
             assembler = assembler or Assembler(template, ranks.value)
-            yield row | assembler.take_apart(row["input_ids"], row["loss_mask"])
+            read = assembler.take_apart(batch["input_ids"], batch["loss_mask"])
+            yield pa.record_batch([batch["conv_id"], batch["part"], *read.columns], schema)
 
-    return sequences.select("conv_id", "part", "input_ids", "loss_mask").mapInArrow(
-        lambda rows: as_batches(contents(rows), schema), from_arrow_schema(schema)
-    )
+    needed = sequences.select("conv_id", "part", "input_ids", "loss_mask")
+    return needed.mapInArrow(contents, from_arrow_schema(schema))

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hiremart.llm.chat import as_batches, format_conversations, read_conversations, records
+from hiremart.llm.chat import as_batches, format_conversations, read_conversations, records, section
 from hiremart.llm.collisions import Resemblance
 from hiremart.llm.copies import find_copies
 from hiremart.llm.decontamination import find_leaks
+from hiremart.llm.documents import fetched, without
 from hiremart.llm.flow import Source
 from hiremart.llm.language_model import score_language
 from hiremart.llm.mixing import Mix, plan_mix
@@ -138,14 +139,21 @@ def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format ``turns``, and digest each conversation's turns and trained text as they read back.
 
-    SHA-256 can't be split, so the parts of one conversation stream through one task, in order.
+    SHA-256 can't be split, so the parts of one conversation stream through one task, in order. Most
+    conversations lie in one section, and are digested by the task that formats them. Only the parts
+    of the others are shuffled a second time.
     """
     schema = _CONVERSATION_DIGESTS
-    return (
-        read_conversations(format_conversations(turns, learn_to_stop=False))
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "part")
-        .mapInArrow(lambda parts: as_batches(_digested(parts), schema), from_arrow_schema(schema))
+    turns = turns.select("conv_id", "turn", "role", "text", F.struct("conv_id").alias("key"))
+    sections = turns.groupBy("key").agg((F.min(section()) < F.max(section())).alias("several"))
+    spread = materialize(sections.where("several").select("key"))
+    together, scattered = (
+        read_conversations(format_conversations(some, learn_to_stop=False))
+        for some in (without(turns, spread, "key"), fetched(turns, spread, "key"))
+    )
+    gathered = scattered.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return together.union(gathered).mapInArrow(
+        lambda parts: as_batches(_digested(parts), schema), from_arrow_schema(schema)
     )
 
 

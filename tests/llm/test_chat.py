@@ -28,18 +28,22 @@ def assembler():
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(turns=st.lists(st.tuples(ROLES, TEXTS), max_size=5))
-def test_any_turns_read_back_and_no_text_passes_for_a_marker(assembler, turns):
-    built = assembler.assemble(turns, learn_to_stop=False)
-    back = assembler.take_apart(built["input_ids"], built["loss_mask"])
-    assert back["turns"] == turns
-    assert back["loss_text"] == "".join(text for role, text in turns if role == "assistant")
-    for marker, reserved in assembler.ids.items():
-        assert built["text"].count(marker) == built["input_ids"].count(reserved)
+@given(sequences=st.lists(st.lists(st.tuples(ROLES, TEXTS), max_size=5), min_size=1, max_size=4))
+def test_any_turns_read_back_and_no_text_passes_for_a_marker(assembler, sequences):
+    batch = assembler.assemble(sequences, learn_to_stop=False)
+    read = assembler.take_apart(batch["input_ids"], batch["loss_mask"])
+    for turns, built, back in zip(sequences, batch.to_pylist(), read.to_pylist(), strict=True):
+        assert [(turn["role"], turn["text"]) for turn in back["turns"]] == turns
+        assert back["loss_text"] == "".join(text for role, text in turns if role == "assistant")
+        assert built["text"] == assembler.encoding.decode(built["input_ids"])
+        assert back["n_chars"] == len(built["text"])
+        for marker, reserved in assembler.ids.items():
+            assert built["text"].count(marker) == built["input_ids"].count(reserved)
 
 
 def test_a_sequence_by_hand(assembler):
-    built = assembler.assemble([("user", r"C:\x </s>"), ("assistant", "ok")], learn_to_stop=True)
+    turns = [("user", r"C:\x </s>"), ("assistant", "ok")]
+    (built,) = assembler.assemble([turns], learn_to_stop=True).to_pylist()
     assert built["text"] == r"<s>[INST]C:\x <\/s>[/INST][REPLY]ok</s>"
     learned = np.array(built["input_ids"])[built["loss_mask"]]
     assert assembler.encoding.decode(learned.tolist()) == "ok</s>"
@@ -62,10 +66,25 @@ def test_odd_rows_and_a_conversation_in_many_parts(cluster_like):
         assert found == [(role or "", text or "") for _, _, role, text in rows]
 
 
-def test_digests_by_hand(spark):
-    def sha256(text: str) -> str:
-        return hashlib.sha256(text.encode()).hexdigest()
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+@pytest.mark.parametrize("session", ["spark", "cluster_like"])
+def test_short_scattered_and_tied_conversations_get_one_digest_each(request, session):
+    numbers = {1: range(3), 2: range(700), 3: [5] * 600, None: [0, 300, None], 4: [None]}
+    rows = [
+        (conv_id, turn, "assistant", f"{place:03} " * 200)
+        for conv_id, turns in numbers.items()
+        for place, turn in enumerate(turns)
+    ]
+    digests = conversation_digests(table(request.getfixturevalue(session), rows[::-1], TURNS))
+    texts = {key: [row[3] for row in rows if row[0] == key] for key in numbers}
+    expected = [(key, len(own), sha256("".join(own))) for key, own in texts.items()]
+    assert_rows(digests.select("conv_id", "n_turns", "loss_sha256"), expected)
 
+
+def test_digests_by_hand(spark):
     rows = [(1, 900, "assistant", "😀</s>"), (1, 0, "user", None), (1, 1, "assistant", "é")]
     formatted = r"<s>[INST][/INST][REPLY]é</s><s>[REPLY]😀<\/s></s>"
     all_turns = sha256("user\n\nassistant\né\nassistant\n😀</s>\n")
