@@ -2,7 +2,8 @@
 
 The weights are a table and are never gathered. They minimise a Huber loss with a ridge penalty, by
 conjugate gradients that each term's own curvature preconditions. A step is one aggregation by term
-and one join back to the examples.
+and one join back to the examples. Until the end a term goes by its 64-bit hash, which keeps the
+rows of every step narrow.
 """
 
 from __future__ import annotations
@@ -46,7 +47,8 @@ def fit_weights(
     trust = f"{knee}D / greatest(abs(residual), {knee}D)"
     shares = {"gradient": pull, "curvature": trust}
     with brief_scratch(examples.sparkSession) as write:
-        rows = examples.selectExpr("monotonically_increasing_id() id", "terms", "label AS residual")
+        hashed = "transform(terms, term -> xxhash64(term)) AS terms"
+        rows = examples.selectExpr("monotonically_increasing_id() id", hashed, "label AS residual")
         rows = write(rows)
         entries = rows.select(F.explode("terms").alias("term"))
         terms = entries.limit(0).selectExpr("term", "0D weight", "0D direction", "0D descent")
@@ -79,4 +81,6 @@ def fit_weights(
             rows = rows.selectExpr("id", "terms", f"residual - {length}D * change AS residual")
             if length * (slope + keep * rest) / 2 <= tolerance * loss:
                 break
-        return materialize(terms.select("term", "weight"))
+        names = examples.select(F.explode("terms").alias("name")).distinct()
+        named = names.join(terms, F.xxhash64("name") == F.col("term"))
+        return materialize(named.selectExpr("name AS term", "weight"))
