@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hiremart.matching.profiles import Weights, posting_profiles, with_score
 from hiremart.operators.frames import union_all
-from hiremart.operators.joins import lookup
+from hiremart.operators.joins import lookup, narrowed_to
 from hiremart.operators.ranking import at_decimals, rank_by
 from hiremart.schema import RECRUIT_REQUESTS
 from hiremart.sources.scratch import materialize
@@ -45,6 +45,8 @@ def _found_by(
     probes: DataFrame, profiles: DataFrame, own_role: bool, weights: Weights
 ) -> DataFrame:
     """The scored candidates that ``probes`` find, in the example's own role or in all others."""
+    if own_role:
+        profiles = narrowed_to(profiles, probes.select("role_group"))
     postings = profiles.selectExpr("struct(*) AS b", "role_group", "explode(skills) AS skill_id")
     keys = ["skill_id", "role_group"] if own_role else ["skill_id"]
     probes = probes.select(*keys, "example_job_id", "a", "rarer")

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.operators.frames import empty_frame
-from hiremart.operators.joins import lookup
+from hiremart.operators.joins import lookup, sampled
 from hiremart.sources.scratch import materialize
 
 ITEMSET_COLUMNS = {"items": "array<bigint>", "count": "bigint"}
@@ -29,21 +30,31 @@ def _item_columns(size: int) -> list[str]:
     return [f"item_{number}" for number in range(1, size + 1)]
 
 
+def _extended(sets: DataFrame, item: str, to_follow: int) -> DataFrame:
+    """Each set with each later ``item`` of its basket that has ``to_follow`` more behind it."""
+    later = F.expr(f"explode(sequence(position + 1, size(items) - 1 - {to_follow}))")
+    chosen = F.expr("items[position]")
+    added = {item: chosen, "hash": F.xxhash64("hash", chosen)}
+    return sets.withColumn("position", later).withColumns(added)
+
+
 def _candidates(baskets: DataFrame, size: int, frequent: DataFrame) -> DataFrame:
     """Each basket's sets of ``size`` items whose first 2, 3, ... items are among ``frequent``.
 
     Sets are looked up by ``hash``, so that one table serves every depth. A collision would only
-    let one more candidate be counted.
+    let one more candidate be counted. Hot sets are found by growing a sample of the baskets too.
     """
-    known = frequent.select("hash")
+    known = partial(lookup, table=frequent.select("hash"), on="hash", how="left_semi")
     rows = baskets.where(f"size(items) >= {size}").selectExpr("*", "-1 AS position", "0L AS hash")
+    sample = sampled(rows)
     for depth, item in enumerate(_item_columns(size), start=1):
-        leaving_enough = f"sequence(position + 1, size(items) - 1 - {size - depth})"
-        rows = rows.withColumn("position", F.expr(f"explode({leaving_enough})"))
-        chosen = F.expr("items[position]")
-        rows = rows.withColumns({item: chosen, "hash": F.xxhash64("hash", chosen)})
+        rows = _extended(rows, item, size - depth)
+        if 2 < depth < size:
+            sample = known(sample, spread_by=["items"], sample=sample)
+        if depth < size:
+            sample = _extended(sample, item, size - depth)
         if 1 < depth < size:
-            rows = lookup(rows, known, "hash", "left_semi", spread_by=["items"])
+            rows = known(rows, spread_by=["items"], sample=sample)
     return rows
 
 

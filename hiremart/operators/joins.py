@@ -148,20 +148,23 @@ def lookup(
     *,
     spread_by: Sequence[str],
     sample_from: DataFrame | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on keys that many of the rows may share.
 
     A table that is checked to be small is broadcast. Beyond that each hot key is spread over
     partitions in proportion to its rows, and the table's rows for it are copied to those.
     ``sample_from`` is a stored DataFrame with the same keys in which to look for the hot ones, so
-    that ``rows`` is computed only once. ``how`` is inner, left, left_semi or left_anti.
+    that ``rows`` is computed only once. Where no stored table has the keys, ``sample`` is what
+    ``rows`` would be for a ``sampled`` input. ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     _check_key_types(rows, table, keys)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    source = rows if sample_from is None else sample_from
-    salts = salt_counts(sampled(source.select(*keys)), keys)
+    if sample is None:
+        sample = sampled((rows if sample_from is None else sample_from).select(*keys))
+    salts = salt_counts(sample, keys)
     if salts is None:
         return rows.join(table, keys, how)
     rows, keys_and_shard = _salted(rows, keys, salts, spread_by), [*keys, "_shard"]

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hiremart.operators.joins import lookup
 from hiremart.operators.numbering import number_rows
+from hiremart.sources.scratch import materialize
 
 
 def rank_by(
@@ -41,14 +43,36 @@ def at_decimals(measure: str, decimals: int) -> Column:
     return F.expr(f"rint({measure} * 1e{decimals})")
 
 
-def total(measure: str, within: Sequence[str]) -> Column:
-    """The sum of ``measure`` over the rows of a summary that agree on ``within``."""
-    return F.sum(measure).over(Window.partitionBy(*within))
+def with_totals(summary: DataFrame, measure: str, few: bool, **within: Sequence[str]) -> DataFrame:
+    """Add a column for each of ``within``: the sum of ``measure`` over the rows that agree on it.
 
-
-def share(measure: str, within: Sequence[str]) -> Column:
-    """A summary row's part of its ``total``; null where that total is 0."""
-    return F.try_divide(measure, total(measure, within))
+    A window takes each group through one task, so it serves only where the caller has checked that
+    groups have ``few`` rows. Otherwise the totals are aggregated and joined back, and large groups
+    are spread over tasks. Null is a value like any other.
+    """
+    if few:
+        windows = {name: Window.partitionBy(*keys) for name, keys in within.items()}
+        return summary.withColumns({name: F.sum(measure).over(w) for name, w in windows.items()})
+    rows = stored = materialize(summary)
+    for name, keys in within.items():
+        group = F.struct(*keys).alias("_group")
+        totals = materialize(stored.groupBy(group).agg(F.sum(measure).alias(name)))
+        rows, groups = rows.select("*", group), stored.select(group)
+        rows = lookup(rows, totals, "_group", spread_by=summary.columns, sample_from=groups)
+        rows = rows.drop("_group")
+    return rows
+
+
+def with_preceding(rows: DataFrame, measure: str, order: Sequence[Column], few: bool) -> DataFrame:
+    """Add ``preceding``, the ``measure`` of the row before in an ``order`` without ties.
+
+    The rows pass through one task only if the caller has checked that they are ``few``.
+    """
+    if few:
+        return rows.withColumn("preceding", F.lag(measure).over(Window.orderBy(*order)))
+    numbered = number_rows(rows, order, "_place")
+    before = numbered.selectExpr("_place + 1 AS _place", f"{measure} AS preceding")
+    return numbered.join(before, "_place", "left").drop("_place")
 
 
 def with_overall(summary: DataFrame, **aggregates: Column) -> DataFrame:

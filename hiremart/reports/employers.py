@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.measures import JOBS, POSTINGS
-from hiremart.operators.ranking import rank_by, share, total, with_overall
-from hiremart.plans.star import summarize
+from hiremart.operators.ranking import rank_by, with_overall, with_totals
+from hiremart.plans.star import has_few_values, summarize
 from hiremart.reports.shapes import hiring_trend, jobs_ranking
 from hiremart.sources.warehouse import WarehouseLike, open_warehouse
 
@@ -47,10 +47,14 @@ def portal_specialization(
     ``lift`` is the portal's share of the role's openings over its share of all openings, so 1
     means no specialization. ``min_jobs`` keeps roles with few openings out of the ranking.
     """
-    pairs = summarize(open_warehouse(spark, warehouse), ["portal_name", "role"], [JOBS])
+    wh = open_warehouse(spark, warehouse)
+    pairs = summarize(wh, ["portal_name", "role"], [JOBS])
+    few = all(has_few_values(wh, [name]) for name in ("portal_name", "role"))
+    totals = with_overall(pairs, jobs=F.sum("jobs"))
+    totals = with_totals(totals, "jobs", few, role_jobs=["role"], portal_jobs=["portal_name"])
     # The second factor is the same throughout a portal, so equal lifts are equal doubles and tie.
-    lift = share("jobs", ["role"]) * F.try_divide("overall.jobs", total("jobs", ["portal_name"]))
-    pairs = with_overall(pairs, jobs=F.sum("jobs")).select(*pairs.columns, lift.alias("lift"))
+    lift = "try_divide(jobs, role_jobs) * try_divide(overall.jobs, portal_jobs) AS lift"
+    pairs = totals.selectExpr(*pairs.columns, lift)
     if min_jobs is not None:
         pairs = pairs.where(F.col("jobs") >= min_jobs)
     return rank_by(pairs, "lift", ["role"], k, within=["portal_name"])

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.measures import SALARY, Measure, mean_pay, salary_columns
-from hiremart.operators.ranking import with_overall
-from hiremart.plans.star import summarize
+from hiremart.operators.ranking import with_overall, with_preceding
+from hiremart.plans.star import has_few_values, summarize
 from hiremart.reports.shapes import average_pay, pay_ranking
 from hiremart.sources.warehouse import WarehouseLike, open_warehouse
 
@@ -53,10 +53,11 @@ def salary_by_experience(spark: SparkSession, warehouse: WarehouseLike) -> DataF
 
     Postings that name no years are listed too, but stand outside the order and have no step.
     """
-    levels = average_pay(open_warehouse(spark, warehouse), ["min_years", "experience_band"])
-    ascending = Window.orderBy(F.asc_nulls_last("min_years"), F.asc_nulls_last("experience_band"))
-    step = F.col("avg_salary") - F.lag("avg_salary").over(ascending)
-    return levels.withColumn("step", F.when(F.col("min_years").isNotNull(), step))
+    wh, by = open_warehouse(spark, warehouse), ["min_years", "experience_band"]
+    levels, ascending = average_pay(wh, by), [F.asc_nulls_last(name) for name in by]
+    return with_preceding(levels, "avg_salary", ascending, has_few_values(wh, by)).selectExpr(
+        *levels.columns, "IF(min_years IS NULL, NULL, avg_salary - preceding) AS step"
+    )
 
 
 def top_paying_roles(

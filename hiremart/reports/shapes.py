@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hiremart.functions.measures import JOBS, POSTINGS, SALARY, growth, salary_columns
 from hiremart.operators.frames import union_all
-from hiremart.operators.ranking import rank_by, share
+from hiremart.operators.ranking import rank_by, with_totals
 from hiremart.operators.series import fill_periods, previous
 from hiremart.plans.links import join_by_posting
 from hiremart.plans.star import has_few_values, star, summarize, summarize_by_period
@@ -33,7 +33,9 @@ def jobs_ranking(wh: Warehouse, by: str, k: int | None) -> DataFrame:
 
 def jobs_breakdown(wh: Warehouse, within: Sequence[str], by: str) -> DataFrame:
     """Openings per ``within`` and ``by``, and their ``share`` of all those of ``within``."""
-    return summarize(wh, [*within, by], [JOBS]).withColumn("share", share("jobs", within))
+    parts = summarize(wh, [*within, by], [JOBS])
+    totals = with_totals(parts, "jobs", has_few_values(wh, [by]), all_jobs=within)
+    return totals.selectExpr(*parts.columns, "try_divide(jobs, all_jobs) AS share")
 
 
 def hiring_trend(wh: Warehouse, by: str, grain: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from hiremart.functions.measures import JOBS, POSTINGS, SALARY, Measure, growth, salary_columns
 from hiremart.functions.periods import GRAINS, period_of, shift_period
 from hiremart.operators.frames import union_all
-from hiremart.operators.ranking import rank_by, total
+from hiremart.operators.joins import is_small
+from hiremart.operators.ranking import rank_by, with_totals
 from hiremart.operators.series import fill_periods, previous
 from hiremart.plans.links import recent_skill_counts
 from hiremart.plans.star import (
@@ -62,12 +63,10 @@ def skill_demand_trend(
     # denominator, and stretches the calendar over periods in which no skill was named.
     everything = summarize_by_period(wh, [], grain, [Measure("all_postings", "1")])
     counts = union_all([skill_demand_over_time(spark, wh, grain), everything])
-    series = fill_periods(counts, ["skill_name"], grain).withColumns(
-        {
-            "previous": previous("postings", ["skill_name"]),
-            "share": F.try_divide("postings", total("all_postings", ["period"])),
-        }
-    )
+    series, few = fill_periods(counts, ["skill_name"], grain), is_small(wh.members("skill"))
+    series = series.withColumn("previous", previous("postings", ["skill_name"]))
+    series = with_totals(series, "all_postings", few, in_period=["period"])
+    series = series.withColumn("share", F.try_divide("postings", "in_period"))
     return series.where("skill_name IS NOT NULL").select(
         "skill_name", "period", "postings", "share", growth("postings", "previous")
     )

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from datetime import date
+from datetime import UTC, date, datetime
+from decimal import Decimal
 
 import pytest
 
@@ -122,6 +123,31 @@ def test_answer_by_hand(spark, six, feed, name):
     assert_rows(result.where(condition), expected)
 
 
+def test_every_file_format_gives_back_the_same_cleaned_postings(spark, tmp_path):
+    quoted = delivered(1, company_name=' A "b",\nc ', min_salary="1.005", benefits=["x,y", "z"])
+    mistyped = delivered(2, posting_date="2023-02-30", min_salary="much", skills="SQL, R")
+    folder = write_tables(tmp_path, posting_feed=[quoted, quoted, mistyped])
+    postings = [
+        (1, 2, 1, 'A "b",\nc', "Engineer", None, date(2024, 3, 1), Decimal("1.01"), 2),
+        (2, 1, 2, "Acme", "Engineer", "SQL, R", None, None, 0),
+    ]
+    result = JOBS["ingest_posting_files"](spark, folder)
+    assert_rows(result, [(name, *row) for name in ("csv", "json", "parquet") for row in postings])
+
+
+def test_a_posting_counts_once_in_each_week_that_mentions_its_skill(spark, tmp_path):
+    def mention(feed_id: int, posting: int, day: int) -> dict:
+        received_at = datetime(2024, 3, day, 23, 59, tzinfo=UTC)
+        return delivered(feed_id, source_job_id=posting, received_at=received_at, skills="SQL")
+
+    invalid = mention(4, 9, 10) | {"city": None}
+    rows = [mention(1, 7, 10), mention(2, 7, 12), mention(3, 8, 13), invalid]
+    # Posting 7 lies in the weeks that start on March 4 to 12, and posting 8 in those of 7 to 13.
+    weeks = enumerate([1, 1, 1, 2, 2, 2, 2, 2, 2, 1], start=4)
+    result = JOBS["stream_skill_demand"](spark, write_tables(tmp_path, posting_feed=rows))
+    assert_rows(result, [(date(2024, 3, day), "SQL", postings) for day, postings in weeks])
+
+
 def test_a_degree_of_latitude_is_near_only_within_its_length(spark, feed):
     (posting,) = JOBS["postings_near"](spark, feed, 0, 0, 112).collect()
     assert posting.distance_km == pytest.approx(6371 * math.pi / 180, rel=1e-4)

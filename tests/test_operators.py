@@ -10,14 +10,14 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from hiremart.operators import first_come
+from hiremart.operators import first_come, joins
 from hiremart.operators.components import connected_components
 from hiremart.operators.first_come import refused_claimants
 from hiremart.operators.frames import union_all
 from hiremart.operators.itemsets import frequent_itemsets, to_baskets
 from hiremart.operators.joins import is_small, lookup, narrowed_to, salt_counts, sized
 from hiremart.operators.numbering import number_few_rows, number_rows
-from hiremart.operators.ranking import rank_by
+from hiremart.operators.ranking import rank_by, with_preceding, with_totals
 from hiremart.operators.series import fill_periods
 from tests.comparison import assert_rows, components_of, plan_of, rows_of
 
@@ -115,6 +115,37 @@ def test_ranks_put_nulls_last_and_break_ties_by_name(cluster_like, k, few):
     assert_rows(rank_by(rows, "score", ["name"], k, few=few), expected[:k])
 
 
+def test_totals_of_a_large_group_are_spread_over_tasks(skewed):
+    rows, _ = skewed
+    joined, windowed = (with_totals(rows, "id", few, total=["key"]) for few in (False, True))
+    assert rows_of(joined) == rows_of(windowed) and "Window" not in plan_of(joined)
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    assert len({task for key, task in placed if key == 0}) == 3
+
+
+@pytest.mark.parametrize("few", [True, False])
+def test_each_row_gets_the_value_before_it(cluster_like, few):
+    values = [None if n % 7 == 3 else n * n for n in range(50)]
+    rows = cluster_like.createDataFrame(list(enumerate(values))[::-1], "n int, value int")
+    found = with_preceding(rows, "value", [F.asc("n")], few)
+    assert_rows(found, list(zip(range(50), values, [None, *values])))
+    assert ("SinglePartition" in plan_of(found)) == few
+
+
+def test_hot_itemsets_are_looked_for_in_a_sample_of_the_baskets(cluster_like, monkeypatch):
+    plans = []
+
+    def watched(sample, keys):
+        plans.append(plan_of(sample))
+        return salt_counts(sample, keys)
+
+    monkeypatch.setattr(joins, "salt_counts", watched)
+    baskets = cluster_like.range(9, 20).selectExpr("array(0L, 1, 2, 3, id) AS items", "1L weight")
+    expected = [(list(items), 11) for n in (2, 3, 4) for items in combinations(range(4), n)]
+    assert_rows(union_all(frequent_itemsets(baskets, 2)), expected)
+    assert plans and all(plan.index(") Sample") < plan.index(") Generate") for plan in plans)
+
+
 def test_series_are_filled_before_between_and_after(spark):
     quarters = [date(2023, 10, 1), date(2024, 1, 1), date(2024, 4, 1)]
     jobs = {"a": [1, 0, 2], None: [0, 3, 0]}

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from hiremart import load, lookups, reports
+from hiremart import load, lookups, matching, reports
 from tests.comparison import plan_of
 
 
@@ -42,6 +42,11 @@ def test_versions_of_a_posting_are_thinned_out_before_the_shuffle(spark, small_s
     assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
 
 
+def test_a_search_within_roles_drops_other_postings_before_listing_skills(spark, small_sample):
+    tree = plan_of(matching.similar_postings(spark, small_sample)).split("\n\n")[0]
+    assert re.search(r"Generate.*\n(.*Project.*\n)?.*BroadcastHashJoin LeftSemi", tree)
+
+
 @pytest.mark.parametrize(
     "report",
     [
