@@ -4,10 +4,18 @@ The weights are a table and are never gathered. They minimise a Huber loss with
 conjugate gradients that each term's own curvature preconditions. A step is one aggregation by term
 and one join back to the examples. Until the end a term goes by its 64-bit hash, which keeps the
 rows of every step narrow.
+
+The steps start from the average of what bounded shards of the examples find on their own (Zhang,
+Duchi and Wainwright, 2013). That is close to the optimum, so few steps over all examples are left.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -19,6 +27,10 @@ from hiremart.sources.scratch import Materialize, brief_scratch, materialize
 # the same examples give the same weights however they are partitioned.
 _STEPS = 2**20
 
+# A shard holds examples with about this many terms in all, and takes this many steps of its own.
+SHARD_ENTRIES = 500_000
+SHARD_STEPS = 40
+
 
 def in_steps(value: str) -> str:
     return f"rint(({value}) * {_STEPS}) / {_STEPS}"
@@ -35,23 +47,73 @@ def _written(rows: DataFrame, write: Materialize, *values: str) -> tuple[DataFra
     return table, [seen.get[name] for name in names]
 
 
+def _fit_shard(shard: pa.Table, knee: float, penalty: float) -> pa.Table:
+    """The ``weight`` and ``curvature`` of each ``term`` by one shard's examples alone."""
+    shard = shard.sort_by("key")
+    residual, copies = shard["residual"].to_numpy(), shard["count"].to_numpy()
+    names, term = np.unique(pc.list_flatten(shard["terms"]), return_inverse=True)
+    example = np.repeat(np.arange(len(shard)), pc.list_value_length(shard["terms"]))
+    weight, direction, descent = np.zeros((3, len(names)))
+    slope_before = 1.0
+    for _ in range(SHARD_STEPS):
+        trust = copies * knee / np.maximum(np.abs(residual), knee)
+        curvature = np.bincount(term, trust[example])
+        gradient = np.bincount(term, (trust * residual)[example]) - penalty * weight
+        ahead = gradient / (curvature + penalty)
+        if (slope := np.sum(gradient * ahead)) < _STEPS**-2:
+            break
+        direction = ahead + max(slope - np.sum(gradient * descent), 0) / slope_before * direction
+        change = np.bincount(example, direction[term], len(shard))
+        bend = np.sum(trust * change**2) + penalty * np.sum(direction**2)
+        length = np.sum(gradient * direction) / bend
+        weight, residual = weight + length * direction, residual - length * change
+        descent, slope_before = ahead, slope
+    return pa.table({"term": names, "weight": weight, "curvature": np.ceil(curvature)})
+
+
+def _first_weights(rows: DataFrame, n_shards: int, knee: float, penalty: float) -> DataFrame:
+    """The shards' mean ``weight`` for each ``term``. Equal examples enter their shard as one."""
+    distinct = rows.groupBy("terms", "residual").count()
+    fits = (
+        distinct.withColumn("key", F.xxhash64("terms", "residual"))
+        .withColumn("shard", F.pmod("key", n_shards))
+        .groupBy("shard")
+        .applyInArrow(
+            lambda shard: _fit_shard(shard, knee, penalty),
+            "term bigint, weight double, curvature double",
+        )
+    )
+    mean = in_steps(f"sum({in_steps('weight')} * curvature) / sum(curvature)")
+    return fits.groupBy("term").agg(F.expr(f"{mean} AS weight"))
+
+
+def _with_change(rows: DataFrame, terms: DataFrame, value: str, entries: DataFrame) -> DataFrame:
+    """``rows`` with the sum of their terms' ``value`` as ``change``."""
+    moved = rows.withColumn("term", F.explode("terms"))
+    moved = lookup(moved, terms, "term", spread_by=["id"], sample_from=entries)
+    return moved.groupBy(*rows.columns).agg(F.sum(value).alias("change"))
+
+
 def fit_weights(
     examples: DataFrame, knee: float, penalty: float, max_steps: int = 25, tolerance: float = 0.003
 ) -> DataFrame:
     """The ``weight`` of each ``term``, such that an example's ``terms`` add up to its ``label``.
 
     A residual beyond ``knee`` pulls no harder than one at it. Steps end once one of them lowers
-    the loss by less than the fraction ``tolerance``. There must be at least one example.
+    the loss by less than the fraction ``tolerance``. There must be examples, each with a term.
     """
     pull = f"greatest(least(residual, {knee}D), -{knee}D)"
     trust = f"{knee}D / greatest(abs(residual), {knee}D)"
     shares = {"gradient": pull, "curvature": trust}
     with brief_scratch(examples.sparkSession) as write:
-        hashed = "transform(terms, term -> xxhash64(term)) AS terms"
+        hashed = "sort_array(transform(terms, term -> xxhash64(term))) AS terms"
         rows = examples.selectExpr("monotonically_increasing_id() id", hashed, "label AS residual")
-        rows = write(rows)
+        rows, (n_entries,) = _written(rows, write, "double(size(terms))")
         entries = rows.select(F.explode("terms").alias("term"))
-        terms = entries.limit(0).selectExpr("term", "0D weight", "0D direction", "0D descent")
+        terms = write(_first_weights(rows, math.ceil(n_entries / SHARD_ENTRIES), knee, penalty))
+        rows = _with_change(rows, terms, "weight", entries)
+        rows = write(rows.selectExpr("id", "terms", "residual - change AS residual"))
+        terms = terms.selectExpr("term", "weight", "0D direction", "0D descent")
         slope_before = 1.0
         for _ in range(max_steps):
             parts = (f"{in_steps(share)} AS {name}" for name, share in shares.items())
@@ -68,9 +130,7 @@ def fit_weights(
             keep, slope_before = max((slope - turn) / slope_before, 0), slope
             direction = f"{in_steps(f'ahead + {keep}D * direction')} AS direction"
             terms = terms.selectExpr("term", "weight", direction, "ahead AS descent")
-            moved = rows.withColumn("term", F.explode("terms"))
-            moved = lookup(moved, terms, "term", spread_by=["id"], sample_from=entries)
-            rows = moved.groupBy(*rows.columns).agg(F.sum("direction").alias("change"))
+            rows = _with_change(rows, terms, "direction", entries)
             losses = f"{pull} * (residual - {pull} / 2)"
             rows, (bend, loss) = _written(rows, write, f"{trust} * change * change", losses)
 

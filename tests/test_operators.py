@@ -7,10 +7,11 @@ from collections import Counter
 from datetime import date
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hiremart.operators import first_come, joins
+from hiremart.operators import first_come, joins, regression
 from hiremart.operators.components import connected_components
 from hiremart.operators.first_come import refused_claimants
 from hiremart.operators.frames import union_all
@@ -146,6 +147,20 @@ def test_hot_itemsets_are_looked_for_in_a_sample_of_the_baskets(cluster_like, mo
     assert plans and all(plan.index(") Sample") < plan.index(") Generate") for plan in plans)
 
 
+@pytest.mark.parametrize("shard_entries", [300, 10**6])
+def test_weights_reach_the_exact_ridge_fit_from_any_shards(spark, monkeypatch, shard_entries):
+    monkeypatch.setattr(regression, "SHARD_ENTRIES", shard_entries)
+    rng = np.random.default_rng(3)
+    design = np.array([rng.permutation(40) < 3 for _ in range(600)], float)
+    labels = design @ rng.normal(size=40) + rng.normal(0, 0.1, 600)
+    design[:200], labels[:200] = design[0], labels[0]
+    rows = [(np.flatnonzero(own).tolist(), float(label)) for own, label in zip(design, labels)]
+    examples = spark.createDataFrame(rows, "terms array<int>, label double")
+    found = dict(regression.fit_weights(examples, knee=100, penalty=0.1).collect())
+    exact = np.linalg.solve(design.T @ design + 0.1 * np.eye(40), design.T @ labels)
+    assert found == pytest.approx(dict(enumerate(exact)), abs=0.02)
+
+
 def test_series_are_filled_before_between_and_after(spark):
     quarters = [date(2023, 10, 1), date(2024, 1, 1), date(2024, 4, 1)]
     jobs = {"a": [1, 0, 2], None: [0, 3, 0]}
