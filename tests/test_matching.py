@@ -11,6 +11,7 @@ from typing import NamedTuple
 import pytest
 
 from hiremart import matching
+from hiremart.matching import descent, neighbours
 from hiremart.matching import groups as grouping
 from hiremart.matching.profiles import Weights
 from hiremart.matching.sql import ALL_PAIR_SCORES
@@ -140,6 +141,45 @@ def test_matches_for_all_have_exact_scores_and_miss_few_close_ones(request, spar
     assert met >= 0.9 * close
 
 
+def crowded_role() -> list[Posting]:
+    """Postings that draw on so few skills that unlike ones are each other's neighbours in pay."""
+    rng = random.Random(7)
+    return [
+        Posting(
+            rng.choices(ROLES, [1, 20, 2])[0],
+            rng.choices([None, 0, -5, 500, rng.randrange(100, 9000)], [2, 1, 1, 2, 14])[0],
+            frozenset(rng.choices(range(30), [1 / n for n in range(1, 31)], k=rng.randint(1, 9))),
+        )
+        for _ in range(900)
+    ]
+
+
+def assert_best_scores(spark, folder, postings, k=5, weights=Weights(), min_score=0.0):
+    found, folder = defaultdict(list), write_postings(folder, postings)
+    matches = matching.similar_postings_all(spark, folder, k, weights, min_score).collect()
+    assert len({row[:2] for row in matches}) == len(matches)
+    for m, n, value, _ in sorted(matches, key=lambda row: row.rank):
+        assert m != n and value == pytest.approx(score(postings[m], postings[n], weights))
+        found[m].append(value)
+    for m, a in enumerate(postings):
+        others = (b for n, b in enumerate(postings) if m != n and a.skills & b.skills)
+        best = sorted((score(a, b, weights) for b in others), reverse=True)[:k]
+        assert found[m] == pytest.approx([value for value in best if value >= min_score])
+
+
+def test_matches_for_all_are_the_best_of_comparing_every_pair(spark, tmp_path):
+    assert_best_scores(spark, tmp_path, crowded_role() + edited_reposts(4))
+
+
+def test_matches_for_all_stay_the_best_in_small_tiles(cluster_like, tmp_path, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_SKILLS", 1500)
+    monkeypatch.setattr(descent, "FEW_MEMBERS", 1)
+    monkeypatch.setattr(descent, "PAIRS_AT_ONCE", 500)
+    monkeypatch.setattr(descent, "MEMBERS_AT_ONCE", 200)
+    postings = crowded_role() + edited_reposts(5)[:200]
+    assert_best_scores(cluster_like, tmp_path, postings, 3, Weights(0.5, 0.4, 0.1), 0.5)
+
+
 def test_matches_for_all_do_not_depend_on_the_batch_size(spark, reposts):
     small_batches = spark.newSession()
     small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
