@@ -10,7 +10,7 @@ starting from the same state, and Spark averages what they add to it. Scoring ne
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.llm.arrays import chain, distinct, owners
+from hiremart.llm.arrays import chain, distinct, flattened, list_array, owners
 from hiremart.llm.documents import plain_text
 from hiremart.llm.tasks import map_groups, release_memory
 from hiremart.llm.words import LETTERS_AND_DIGITS, pieces, split_words
@@ -35,6 +35,8 @@ INTERCEPT = 0
 SHARD_BYTES = 4_000_000
 # Tasks report in whole multiples of this, so that their sum doesn't depend on its order.
 _UNIT = 2.0**-24
+# Their reports are summed in bands of features that agree in this many leading bits.
+_BAND_BITS = 7
 
 
 @dataclass(frozen=True)
@@ -99,16 +101,75 @@ def _present(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(distinct(np.concatenate(pairs)), 2**32)
 
 
+def _in_bands(feature: np.ndarray, **amounts: np.ndarray) -> pa.Table:
+    """Ascending features and their ``amounts``, as one row of lists per ``band``."""
+    bands, lengths = np.unique(feature >> (HASH_BITS - _BAND_BITS), return_counts=True)
+    lists = {"feature": feature, **amounts}
+    return pa.table({"band": bands, **{name: list_array(lists[name], lengths) for name in lists}})
+
+
+def _summed(
+    examples: DataFrame,
+    report: Callable[[pa.Table], pa.Table],
+    amounts: Sequence[str],
+    keep: Callable[[pa.Table], np.ndarray] | None = None,
+) -> pd.DataFrame:
+    """By feature, the sums of the ``amounts`` that the shards of ``examples`` report in bands."""
+
+    def add_up(band: pa.Table) -> pa.Table:
+        features, place = np.unique(flattened(band["feature"])[0], return_inverse=True)
+        sums = {name: np.zeros(len(features), np.int64) for name in amounts}
+        for name in amounts:
+            np.add.at(sums[name], place, flattened(band[name])[0])
+        rows = pa.table({"feature": features, **sums})
+        return rows.filter(keep(rows)) if keep else rows
+
+    names = "feature", *amounts
+    lists = ", ".join(f"{name} array<bigint>" for name in names)
+    bands = map_groups(examples, "shard", report, f"band bigint, {lists}")
+    sums = map_groups(bands, "band", add_up, ", ".join(f"{name} bigint" for name in names))
+    with brief_scratch(examples.sparkSession) as briefly:
+        return briefly(sums).toArrow().to_pandas().set_index("feature").sort_index()
+
+
+def _dealt(examples: DataFrame, shards: int, seed: int) -> DataFrame:
+    turn = F.xxhash64("doc_id", "text", F.lit(seed))
+    return examples.select("text", "label", turn.alias("turn"), F.pmod(turn, shards).alias("shard"))
+
+
+def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The features of ``texts``, ascending, and how often each occurs."""
+    seen = np.concatenate([found for piece in pieces(texts) for _, found in _grams(texts[piece])])
+    return np.unique(seen, return_counts=True)
+
+
+def _first_state(examples: DataFrame, shards: int, epochs: int, ftrl: Ftrl) -> pd.DataFrame:
+    """Zeros for every feature that could ever get a weight. The others can't affect the model.
+
+    A gradient is at most 1. Without a weight, the ``z`` of a feature that occurs n times in all
+    examples therefore moves by at most n / shards in an epoch, and by at most n - 1 more in a
+    shard before it is last used there.
+    """
+
+    def count(shard: pa.Table) -> pa.Table:
+        features, n = _occurrences(shard["text"].combine_chunks())
+        return _in_bands(features, n=n)
+
+    def within_reach(counts: pa.Table) -> np.ndarray:
+        n = counts["n"].to_numpy()
+        return (epochs - 1) * n / shards + np.maximum(n / shards, n - 1) > ftrl.l1
+
+    features = _summed(_dealt(examples, shards, 0), count, ["n"], within_reach).index
+    return pd.DataFrame({"z": 0.0, "norm": 0.0}, features)
+
+
 def _learn_shard(examples: pa.Table, state: pd.DataFrame, ftrl: Ftrl, prior: float) -> pa.Table:
-    """What one pass over ``examples`` adds to each feature's ``z`` and ``norm``."""
+    """What one pass over ``examples`` adds to the ``z`` and ``norm`` of features of ``state``."""
     examples = examples.sort_by([(name, "ascending") for name in ("turn", "label")])
     texts = examples["text"].combine_chunks()
-    seen = np.concatenate([found for piece in pieces(texts) for _, found in _grams(texts[piece])])
-    seen.sort()
-    # A gradient is under 1, so a feature that occurs only this often can't outweigh the L1 term.
-    rare = int(ftrl.l1)
-    common = seen[rare:][seen[rare:] == seen[: max(len(seen) - rare, 0)]]
-    before = state.reindex(distinct(np.concatenate([common, state.index])), fill_value=0.0)
+    seen, known = _occurrences(texts)[0], state.index.to_numpy()
+    at = np.searchsorted(known, seen)
+    before = state.iloc[at[known.take(at, mode="clip") == seen]]
 
     text, place = _present(texts, before.index)
     z, norm = before["z"].to_numpy(copy=True), before["norm"].to_numpy(copy=True)
@@ -117,30 +178,21 @@ def _learn_shard(examples: pa.Table, state: pd.DataFrame, ftrl: Ftrl, prior: flo
         ftrl.learn(z, norm, present, label, prior)
     added = {"z": z - before["z"].to_numpy(), "norm": norm - before["norm"].to_numpy()}
     in_units = {name: np.rint(change / _UNIT).astype(np.int64) for name, change in added.items()}
-    moved = np.maximum(np.abs(added["z"]), added["norm"]) > ftrl.l1 / 100
-    return pa.table({"feature": before.index.to_numpy(), **in_units}).filter(moved)
+    return _in_bands(before.index.to_numpy(), **in_units)
 
 
 def _epoch(
     examples: DataFrame, shards: int, state: pd.DataFrame, ftrl: Ftrl, prior: float, seed: int
 ) -> pd.DataFrame:
-    """The state after every example was seen once more. It has only the features that matter."""
+    """The state after every example was seen once more."""
     shared = examples.sparkSession.sparkContext.broadcast(state)
-    turn = F.xxhash64("doc_id", "text", F.lit(seed))
-    added = map_groups(
-        examples.select("text", "label", turn.alias("turn"), F.pmod(turn, shards).alias("shard")),
-        "shard",
+    added = _summed(
+        _dealt(examples, shards, seed),
         lambda shard: _learn_shard(shard, shared.value, ftrl, prior),
-        "feature bigint, z bigint, norm bigint",
+        ["z", "norm"],
     )
-    in_units = (state * shards / _UNIT).round().astype("int64").reset_index()
-    before = examples.sparkSession.createDataFrame(pa.Table.from_pandas(in_units))
-    means = ((F.sum(name) * _UNIT / shards).alias(name) for name in state.columns)
-    after = added.unionByName(before).groupBy("feature").agg(*means)
-    # A feature starts afresh if it is far from getting a weight and has hardly slowed down.
-    after = after.where(F.greatest(F.abs("z"), "norm") > ftrl.l1 / 4)
-    with brief_scratch(examples.sparkSession) as briefly:
-        return briefly(after).toArrow().to_pandas().set_index("feature").sort_index()
+    shared.destroy()
+    return state + added * (_UNIT / shards)
 
 
 def fit_toxicity(
@@ -161,7 +213,6 @@ def fit_toxicity(
     marks = marks.groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = marks.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_examples)
     texts = docs.select("doc_id", plain_text().alias("text"))
-    state = pd.DataFrame({"z": [], "norm": []}, pd.Index([], "int64", name="feature"))
     with brief_scratch(docs.sparkSession) as briefly:
         examples = briefly(texts.join(F.broadcast(chosen), "doc_id").distinct())
         totals = examples.selectExpr("sum(octet_length(text))", "sum(label)", "sum(1 - label)")
@@ -169,8 +220,10 @@ def fit_toxicity(
         shards, prior = size // SHARD_BYTES + 1, math.log((toxic + 0.01) / (clean + 1))
         # Averaging shrinks the noise that the L1 term is there to suppress.
         ftrl = replace(ftrl, l1=ftrl.l1 / math.sqrt(shards))
-        for epoch in range(epochs if toxic else 0):
+        state = _first_state(examples, shards, epochs, ftrl)
+        for epoch in range(epochs if toxic and len(state) else 0):
             state = _epoch(examples, shards, state, ftrl, prior, seed + epoch)
+            release_memory()
     weights = ftrl.weights(state["z"].to_numpy(), state["norm"].to_numpy())
     return ToxicityModel(state.index.to_numpy()[weights != 0], weights[weights != 0], prior)
 

@@ -57,6 +57,29 @@ def test_words_word_pairs_and_skip_grams_are_learned_with_few_weights(spark, mod
     assert len(model.weights) < 100
 
 
+def test_insults_with_only_six_examples_are_recalled(spark):
+    rng, insults = random.Random(6), ["grobnik", "snarfle", "blorgut"]
+
+    def text(*extra: str) -> str:
+        return " ".join([*(f"w{rng.getrandbits(40)}" for _ in range(8)), *extra])
+
+    texts = [text(insult) for insult in insults * 6] + [text() for _ in range(200)]
+    labels = table(spark, [(n, int(n < 18)) for n in range(len(texts))], LABELS)
+    model = fit_toxicity(documents(spark, list(enumerate(texts))), labels)
+    unseen = documents(spark, list(enumerate([text(), *map(text, insults)])))
+    assert rows_of(drop_toxic(unseen, model), "doc_id") == [(0,)]
+
+
+@pytest.mark.parametrize("shard_bytes", [toxicity.SHARD_BYTES, 12_000])
+def test_the_model_is_that_of_keeping_every_feature(training, monkeypatch, shard_bytes):
+    monkeypatch.setattr(toxicity, "SHARD_BYTES", shard_bytes)
+    model, first_state = fit_toxicity(*training), toxicity._first_state
+    monkeypatch.setattr(toxicity, "_first_state", lambda *a: first_state(*a[:-1], Ftrl(l1=0)))
+    whole = fit_toxicity(*training)
+    assert model.features.tolist() == whole.features.tolist()
+    assert model.weights == pytest.approx(whole.weights, abs=1e-5)
+
+
 def test_shards_learn_together_whatever_the_partitioning(spark, training, monkeypatch):
     monkeypatch.setattr(toxicity, "SHARD_BYTES", 60_000)
     docs, labels = training
