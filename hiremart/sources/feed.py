@@ -47,9 +47,6 @@ FILE_FORMATS = tuple(_READ_OPTIONS)
 
 _ROW_HASH = "xxhash64(to_json(struct(*)))"
 
-# So many JSON records tell whether skills come as lists or as text.
-_RECORDS_PEEKED_AT = 1000
-
 
 def _feed_schema(columns: Mapping[str, str] = POSTING_FEED.columns) -> StructType:
     """The declared schema; Spark fills in job_count for files or records that lack the column."""
@@ -111,12 +108,17 @@ def _read_parquet(reader: DataFrameReader, path: str) -> DataFrame:
 
 
 def _read_json(reader: DataFrameReader, path: str, skill_lists: bool | None) -> DataFrame:
-    rows, as_list = reader.schema(_feed_schema()).load(path), TYPED_FEED_COLUMNS["skills"]
+    def with_skills_as(sql_type: str) -> DataFrame:
+        return reader.schema(_feed_schema(POSTING_FEED.columns | {"skills": sql_type})).load(path)
+
+    as_list = TYPED_FEED_COLUMNS["skills"]
+    rows = with_skills_as(as_list if skill_lists else "string")
     if skill_lists is None:
-        first = rows.select(F.from_json("skills", as_list)).take(_RECORDS_PEEKED_AT)
-        skill_lists = any(skills is not None for (skills,) in first)
-    if skill_lists:
-        rows = reader.schema(_feed_schema(POSTING_FEED.columns | {"skills": as_list})).load(path)
+        # A variant tells a list from text that only looks like one.
+        either, listed = with_skills_as("variant"), F.col("skills").try_cast(as_list)
+        if either.select(F.bool_or(listed.isNotNull())).first()[0]:
+            split = F.split(F.col("skills").cast("string"), ",")
+            rows = either.withColumn("skills", F.coalesce(listed, split))
     return conform(rows.withColumn("feed_id", F.expr(f"coalesce(feed_id, {_ROW_HASH})")))
 
 
@@ -129,9 +131,10 @@ def read_postings(
 ) -> DataFrame:
     """Read a file or folder of flat postings as ``conform`` says; ``options`` go to Spark's reader.
 
-    Dates, salaries and skills may be text or have the types of ``TYPED_FEED_COLUMNS``. Whether
-    JSON has ``skill_lists`` is by default told from its first records. CSV columns are found by
-    their header, in any order, and hold benefits as a JSON array.
+    Dates, salaries and skills may be text or have the types of ``TYPED_FEED_COLUMNS``. Unless
+    ``skill_lists`` says which, each JSON record may hold its skills either way: if any record has
+    a list, the text of the others is split at commas. Finding that out takes one more scan.
+    CSV columns are found by their header, in any order, and hold benefits as a JSON array.
     """
     reader = spark.read.format(_checked(file_format))
     reader = reader.options(**(_READ_OPTIONS[file_format] | options))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 import pytest
@@ -106,3 +107,14 @@ def test_ordinary_files_have_real_types_and_no_feed_id(spark, postings, tmp_path
     assert rows_of(rejected, "source_job_id", "rules") == [(1, broken)]
     valid = open_snapshot(spark, f"{tmp_path}/out").read("valid_rows")
     assert rows_of(valid, *values) == [(date(2024, 3, 1), 1234.5, ["Reading, Writing", "SQL"])]
+
+
+@pytest.mark.parametrize("n_before", [0, 1500])
+def test_each_json_record_may_hold_its_skills_as_a_list_or_as_text(spark, tmp_path, n_before):
+    skills = [None] * n_before + ["Python,SQL", ["Reading, Writing", "SQL"], '["Go"]', [], None]
+    records = (json.dumps({"feed_id": n, "skills": value}) for n, value in enumerate(skills))
+    (tmp_path / "feed.json").write_text("\n".join(records))
+    read = read_postings(spark, f"{tmp_path}/feed.json", "json").orderBy("feed_id").collect()
+    expected = [["Python", "SQL"], ["Reading, Writing", "SQL"], ['["Go"]'], [], None]
+    assert [row.skills for row in read] == [None] * n_before + expected
+    assert {row.job_count for row in read} == {1}
