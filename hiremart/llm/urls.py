@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import posixpath
-import uuid
 from collections.abc import Sequence
 
 import numpy as np
@@ -25,7 +24,7 @@ from hiremart.llm.arrays import ranges
 from hiremart.llm.documents import plain_text
 from hiremart.llm.words import fold_case
 from hiremart.operators.joins import lookup
-from hiremart.sources.files import OwnFolder, publish_bytes
+from hiremart.sources.files import OwnFolder, data_files
 from hiremart.sources.scratch import brief_scratch, shared_folder
 
 VERDICTS = ("allow", "block")
@@ -56,7 +55,8 @@ def _entries(rules: DataFrame) -> DataFrame:
 
 def _shard_file(entries: pa.Table) -> pa.Table:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_file(sink, entries.schema) as writer:
+    # An Arrow stream marks its own end, so the line break that Spark writes after it does no harm.
+    with pa.ipc.new_stream(sink, entries.schema) as writer:
         writer.write_table(entries.sort_by("digest").combine_chunks())
     return pa.table({"shard": entries["shard"][:1], "content": [sink.getvalue().to_pybytes()]})
 
@@ -73,11 +73,14 @@ def _publish(entries: DataFrame, n_shards: int, digest_bits: int) -> list[str |
         .groupBy("shard")
         .applyInArrow(_shard_file, "shard bigint, content binary")
     )
+    # Each shard is written by a task of its own, which also gives its file a name of its own.
+    shards = shards.repartitionById(n_shards, F.expr("int(shard)"))
+    writer = shards.selectExpr("shard", "string(content)").write.partitionBy("shard")
+    writer.text(f"{folder.path}/index", compression="none")
     names: list[str | None] = [None] * n_shards
-    for shard, content in shards.repartitionById(n_shards, F.expr("int(shard)")).toLocalIterator():
-        names[shard] = f"rules-{uuid.uuid4().hex}.arrow"
-        path = posixpath.join(folder.path, names[shard])
-        publish_bytes(spark, path, content)
+    for path in data_files(spark, f"{folder.path}/index"):
+        parent, name = posixpath.split(path)
+        names[int(parent.rpartition("=")[2])] = name
         spark.sparkContext.addFile(path)
     return names
 
@@ -92,7 +95,7 @@ def _probe(index: Sequence[str | None], keys: list[str], column: str, digest_bit
         if name is None or not len(asked):
             continue
         with pa.memory_map(SparkFiles.get(name)) as mapped:
-            entries = pa.ipc.open_file(mapped).get_batch(0)
+            entries = pa.ipc.open_stream(mapped).read_next_batch()
             stored = entries["digest"].to_numpy()
             first = np.searchsorted(stored, digests[asked])
             n_equal = np.searchsorted(stored, digests[asked], side="right") - first

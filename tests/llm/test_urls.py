@@ -65,3 +65,19 @@ def test_no_url_is_shuffled_and_empty_tables_are_fine(spark):
 def test_an_unknown_verdict_is_refused(spark):
     with pytest.raises(Exception, match="verdict must be"):
         judge_urls(table(spark, [], PAGES), table(spark, [("a", "/", "deny")], RULES))
+
+
+def test_tasks_write_the_index_without_it_being_collected(spark, monkeypatch):
+    monkeypatch.setattr(urls, "SHARD_BYTES", 2000)
+    hosts = [f"host{n}.example" for n in range(200)]
+    rules = table(spark, [(host, "/", "block") for host in hosts], RULES)
+    pages = table(spark, [(f"x://{host}/a", 0, 0) for host in hosts], PAGES)
+    for name in ("toLocalIterator", "collect", "toArrow"):
+
+        def without_bytes(rows, *args, fetch=getattr(type(rules), name)):
+            assert "binary" not in dict(rows.dtypes).values()
+            return fetch(rows, *args)
+
+        monkeypatch.setattr(type(rules), name, without_bytes)
+    judged = judge_urls(pages, rules).select("host", "verdict")
+    assert_rows(judged, [(host, "block") for host in hosts])
