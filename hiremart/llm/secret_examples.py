@@ -9,7 +9,7 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 # For each kind, a pattern whose last group is the secret, and the least length of that group.
 BASE_PATTERNS = {
@@ -62,14 +62,17 @@ _LOOK_ALIKES = (
 )
 
 
-def base_spans(text: str, kinds: Iterable[str] = BASE_PATTERNS) -> list[Span]:
-    """The leftmost, non-overlapping matches of each kind that are long enough."""
-    spans = []
+def _base_matches(text: str, kinds: Iterable[str]) -> Iterator[tuple[str, re.Match]]:
+    """The leftmost, non-overlapping matches of each kind whose secret is long enough."""
     for kind in kinds:
         pattern, least = BASE_PATTERNS[kind]
-        found = (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))
-        spans += [(kind, start, end) for start, end in found if end - start >= least]
-    return spans
+        found = re.finditer(pattern, text, re.ASCII)
+        yield from ((kind, match) for match in found if len(match[match.lastindex]) >= least)
+
+
+def base_spans(text: str, kinds: Iterable[str] = BASE_PATTERNS) -> list[Span]:
+    """The span of each whole match, which for an assignment begins at its keyword."""
+    return [(kind, *match.span()) for kind, match in _base_matches(text, kinds)]
 
 
 def _random_text(rng: random.Random, alphabet: str, shortest: int, longest: int) -> str:
@@ -106,4 +109,6 @@ def example_from(snippet: str, rng: random.Random) -> tuple[str, list[Span]]:
         words.insert(place, before + secret + after)
         planted.append(("planted", start, start + len(secret)))
     text = " ".join(words)
-    return text, base_spans(text) + planted
+    # As with planted secrets, the tagger learns the secret itself and not its cue.
+    matches = _base_matches(text, BASE_PATTERNS)
+    return text, [(kind, *match.span(match.lastindex)) for kind, match in matches] + planted

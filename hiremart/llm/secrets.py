@@ -172,9 +172,9 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger, column: str = "secrets")
     """``docs`` with the spans (kind, start, end) of the secrets in each whole ``text``.
 
     Places count code points from 0, and the end is exclusive. Spans are ordered by start and then
-    as in ``KINDS``. Every match of a base pattern is listed, and a ``tagged`` span wherever the
-    field marks something more. A null or empty text has none. Every row stays, repeated ones too,
-    and an existing ``column`` is replaced.
+    as in ``KINDS``. Every match of a base pattern is listed whole, an assignment from its keyword
+    on, and a ``tagged`` span wherever the field marks something more. A null or empty text has
+    none. Every row stays, repeated ones too, and an existing ``column`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast((tagger.weights, tagger.transitions))
 

@@ -64,8 +64,9 @@ def test_base_spans_are_those_of_the_plain_patterns(scan):
     parts = ["Token", "api_KEY", "ſecret", "=", ": ", "'", " ", "AKIA", "0a1b2c3d4e5f", "Q7" * 4, "😀"]
     texts = ["".join(rng.choices(parts, k=25)) for _ in range(400)]
     for text, spans in zip(texts, scan(texts)):
+        assignments = re.finditer(ASSIGN, text, re.I | re.A)
         matches = [
-            *((m.span(2), 0, "assign", 6) for m in re.finditer(ASSIGN, text, re.I | re.A)),
+            *((m.span(), 0, "assign", 6) for m in assignments if len(m[2]) >= 6),
             *((m.span(), 1, "access", 20) for m in re.finditer("AKIA[A-Z0-9]+", text)),
             *((m.span(), 2, "hex", 24) for m in re.finditer("[0-9a-f]+", text)),
         ]
@@ -74,6 +75,15 @@ def test_base_spans_are_those_of_the_plain_patterns(scan):
         assert [span for span in spans if span[0] != "tagged"] == expected
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_has_to_be_long(scan):
+    texts = ['😀 API_KEY" : "abc123"', "password=abc12", "token=" + "0f" * 12]
+    assert [[span for span in spans if span[0] != "tagged"] for spans in scan(texts)] == [
+        [("assign", 2, 20)],
+        [],
+        [("assign", 0, 30), ("hex", 6, 30)],
+    ]
+
+
 def test_the_field_finds_secrets_that_no_pattern_does(scan):
     rng, texts, expected = random.Random(8), [], []
     forms = [("", "ghp_", 36), ("", "unseen_", 32), ("Bearer ", "", 30), ("db://root:", "", 16)]
@@ -98,7 +108,7 @@ def test_harmless_and_odd_texts_have_no_secrets(scan):
 
 
 def test_a_secret_at_the_end_of_a_very_long_text(scan):
-    assert scan(["é " * 200_000 + "token=abc123"]) == [[("assign", 400_006, 400_012)]]
+    assert scan(["é " * 200_000 + "token=abc123"]) == [[("assign", 400_000, 400_012)]]
 
 
 def test_no_documents(spark):
