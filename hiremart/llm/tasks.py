@@ -56,3 +56,21 @@ def map_groups(
         return result
 
     return rows.groupBy(key).applyInArrow(task, schema)
+
+
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """``map_groups`` for the rows that two tables have under each ``key``. One may have none."""
+
+    def task(first: pa.Table, second: pa.Table) -> pa.Table:
+        result = work(first, second)
+        if first.get_total_buffer_size() + second.get_total_buffer_size() >= BATCH_BYTES:
+            release_memory()
+        return result
+
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(task, schema)

@@ -4,13 +4,16 @@ Training is FTRL-proximal (McMahan et al., "Ad Click Prediction: a View from the
 Every coordinate has its own learning rate, and the L1 term leaves nearly all weights at exactly
 zero. The hash space can therefore be so large that features hardly ever collide, while the model
 stays small enough to broadcast. In each epoch, tasks learn from their shards of the examples, all
-starting from the same state, and Spark averages what they add to it. Scoring needs no shuffle.
+starting from the same state, and Spark averages what they add to it. That state is far larger than
+the model, so it stays a table, of which a shard gets only its own features. Scoring needs no
+shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.llm.arrays import chain, distinct, flattened, list_array, owners
+from hiremart.llm.arrays import chain, distinct, owners
 from hiremart.llm.documents import plain_text
-from hiremart.llm.tasks import map_groups, release_memory
+from hiremart.llm.tallies import pack, unpack
+from hiremart.llm.tasks import Batches, map_batches, map_cogroups, map_groups, release_memory
 from hiremart.llm.words import LETTERS_AND_DIGITS, pieces, split_words
 from hiremart.sources.scratch import brief_scratch
 
@@ -35,8 +39,13 @@ INTERCEPT = 0
 SHARD_BYTES = 4_000_000
 # Tasks report in whole multiples of this, so that their sum doesn't depend on its order.
 _UNIT = 2.0**-24
-# Their reports are summed in bands of features that agree in this many leading bits.
+# The state is kept and summed in bands of features that agree in this many leading bits.
 _BAND_BITS = 7
+# A row holds a packed matrix of integers: ascending features, and below them their amounts.
+_PACKED = "band bigint, shard bigint, matrix array<binary>"
+_PACKED_ARROW = pa.schema(
+    {"band": pa.int64(), "shard": pa.int64(), "matrix": pa.list_(pa.binary())}
+)
 
 
 @dataclass(frozen=True)
@@ -101,35 +110,48 @@ def _present(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(distinct(np.concatenate(pairs)), 2**32)
 
 
-def _in_bands(feature: np.ndarray, **amounts: np.ndarray) -> pa.Table:
-    """Ascending features and their ``amounts``, as one row of lists per ``band``."""
-    bands, lengths = np.unique(feature >> (HASH_BITS - _BAND_BITS), return_counts=True)
-    lists = {"feature": feature, **amounts}
-    return pa.table({"band": bands, **{name: list_array(lists[name], lengths) for name in lists}})
+def _packed(parts: Iterable[tuple[int, int, np.ndarray]]) -> pa.Table:
+    """A ``_PACKED`` row for each band, shard and matrix that has features."""
+    rows = []
+    for band, shard, (features, *amounts) in parts:
+        if len(features):
+            signed = np.diff(features, prepend=0), *amounts
+            matrix = [pack(numbers << 1 ^ numbers >> 63) for numbers in signed]
+            rows.append({"band": band, "shard": shard, "matrix": matrix})
+    return pa.Table.from_pylist(rows, _PACKED_ARROW)
 
 
-def _summed(
-    examples: DataFrame,
-    report: Callable[[pa.Table], pa.Table],
-    amounts: Sequence[str],
-    keep: Callable[[pa.Table], np.ndarray] | None = None,
-) -> pd.DataFrame:
-    """By feature, the sums of the ``amounts`` that the shards of ``examples`` report in bands."""
+def _unpacked(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
+    for band, shard, packed in zip(rows["band"], rows["shard"], rows["matrix"]):
+        matrix = np.stack([unpack(numbers) for numbers in packed.as_py()])
+        matrix = matrix >> 1 ^ -(matrix & 1)
+        matrix[0] = np.cumsum(matrix[0])
+        yield band.as_py(), shard.as_py(), matrix
 
-    def add_up(band: pa.Table) -> pa.Table:
-        features, place = np.unique(flattened(band["feature"])[0], return_inverse=True)
-        sums = {name: np.zeros(len(features), np.int64) for name in amounts}
-        for name in amounts:
-            np.add.at(sums[name], place, flattened(band[name])[0])
-        rows = pa.table({"feature": features, **sums})
-        return rows.filter(keep(rows)) if keep else rows
 
-    names = "feature", *amounts
-    lists = ", ".join(f"{name} array<bigint>" for name in names)
-    bands = map_groups(examples, "shard", report, f"band bigint, {lists}")
-    sums = map_groups(bands, "band", add_up, ", ".join(f"{name} bigint" for name in names))
-    with brief_scratch(examples.sparkSession) as briefly:
-        return briefly(sums).toArrow().to_pandas().set_index("feature").sort_index()
+def _side_by_side(rows: pa.Table) -> np.ndarray:
+    return np.hstack([matrix for _, _, matrix in _unpacked(rows.sort_by("band"))])
+
+
+def _in_bands(examples: pa.Table, features: np.ndarray, *amounts: np.ndarray) -> pa.Table:
+    """Ascending ``features`` of a shard of ``examples`` and their ``amounts``, a row per band."""
+    cuts = np.searchsorted(features, np.arange(1, 2**_BAND_BITS) << (HASH_BITS - _BAND_BITS))
+    parts, shard = np.hsplit(np.stack([features, *amounts]), cuts), examples["shard"][0].as_py()
+    return _packed((band, shard, matrix) for band, matrix in enumerate(parts))
+
+
+def _sums(rows: pa.Table) -> np.ndarray:
+    """One matrix for the ``rows`` of a band, with the amounts of each feature added up."""
+    features, *amounts = _side_by_side(rows)
+    features, place = np.unique(features, return_inverse=True)
+    sums = np.zeros((len(amounts), len(features)), np.int64)
+    for total, amount in zip(sums, amounts):
+        np.add.at(total, place, amount)
+    return np.vstack([features, sums])
+
+
+def _state_row(band: pa.Table, matrix: np.ndarray) -> pa.Table:
+    return _packed([(band["band"][0].as_py(), 0, matrix)])
 
 
 def _dealt(examples: DataFrame, shards: int, seed: int) -> DataFrame:
@@ -143,56 +165,82 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(seen, return_counts=True)
 
 
-def _first_state(examples: DataFrame, shards: int, epochs: int, ftrl: Ftrl) -> pd.DataFrame:
+def _first_state(examples: DataFrame, shards: int, epochs: int, ftrl: Ftrl) -> DataFrame:
     """Zeros for every feature that could ever get a weight. The others can't affect the model.
 
     A gradient is at most 1. Without a weight, the ``z`` of a feature that occurs n times in all
     examples therefore moves by at most n / shards in an epoch, and by at most n - 1 more in a
     shard before it is last used there.
+
+    The amounts of a state are ``z`` and ``norm``, in multiples of ``_UNIT`` / ``shards``.
     """
 
     def count(shard: pa.Table) -> pa.Table:
-        features, n = _occurrences(shard["text"].combine_chunks())
-        return _in_bands(features, n=n)
+        return _in_bands(shard, *_occurrences(shard["text"].combine_chunks()))
 
-    def within_reach(counts: pa.Table) -> np.ndarray:
-        n = counts["n"].to_numpy()
-        return (epochs - 1) * n / shards + np.maximum(n / shards, n - 1) > ftrl.l1
+    def within_reach(band: pa.Table) -> pa.Table:
+        features, n = _sums(band)
+        features = features[(epochs - 1) * n / shards + np.maximum(n / shards, n - 1) > ftrl.l1]
+        return _state_row(band, np.vstack([features, np.zeros((2, len(features)), np.int64)]))
 
-    features = _summed(_dealt(examples, shards, 0), count, ["n"], within_reach).index
-    return pd.DataFrame({"z": 0.0, "norm": 0.0}, features)
+    counts = map_groups(_dealt(examples, shards, 0), "shard", count, _PACKED)
+    return map_groups(counts, "band", within_reach, _PACKED)
 
 
-def _learn_shard(examples: pa.Table, state: pd.DataFrame, ftrl: Ftrl, prior: float) -> pa.Table:
+def _learn_shard(
+    examples: pa.Table, state: pa.Table, shards: int, ftrl: Ftrl, prior: float
+) -> pa.Table:
     """What one pass over ``examples`` adds to the ``z`` and ``norm`` of features of ``state``."""
+    if not len(state):
+        return _packed([])
     examples = examples.sort_by([(name, "ascending") for name in ("turn", "label")])
-    texts = examples["text"].combine_chunks()
-    seen, known = _occurrences(texts)[0], state.index.to_numpy()
-    at = np.searchsorted(known, seen)
-    before = state.iloc[at[known.take(at, mode="clip") == seen]]
+    texts, known = examples["text"].combine_chunks(), _side_by_side(state)
+    features, before = known[0], known[1:] * (_UNIT / shards)
 
-    text, place = _present(texts, before.index)
-    z, norm = before["z"].to_numpy(copy=True), before["norm"].to_numpy(copy=True)
+    text, place = _present(texts, pd.Index(features))
+    z, norm = after = before.copy()
     by_text = np.split(place, np.searchsorted(text, np.arange(1, len(texts))))
     for present, label in zip(by_text, examples["label"].to_pylist()):
         ftrl.learn(z, norm, present, label, prior)
-    added = {"z": z - before["z"].to_numpy(), "norm": norm - before["norm"].to_numpy()}
-    in_units = {name: np.rint(change / _UNIT).astype(np.int64) for name, change in added.items()}
-    return _in_bands(before.index.to_numpy(), **in_units)
+    return _in_bands(examples, features, *np.rint((after - before) / _UNIT).astype(np.int64))
 
 
 def _epoch(
-    examples: DataFrame, shards: int, state: pd.DataFrame, ftrl: Ftrl, prior: float, seed: int
-) -> pd.DataFrame:
+    examples: DataFrame, shards: int, state: DataFrame, ftrl: Ftrl, prior: float, seed: int
+) -> DataFrame:
     """The state after every example was seen once more."""
-    shared = examples.sparkSession.sparkContext.broadcast(state)
-    added = _summed(
-        _dealt(examples, shards, seed),
-        lambda shard: _learn_shard(shard, shared.value, ftrl, prior),
-        ["z", "norm"],
-    )
-    shared.destroy()
-    return state + added * (_UNIT / shards)
+
+    def ask(shard: pa.Table) -> pa.Table:
+        return _in_bands(shard, _occurrences(shard["text"].combine_chunks())[0])
+
+    def answers(asked: pa.Table, band: pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
+        for number, _, known in _unpacked(band):
+            for _, shard, (features,) in _unpacked(asked):
+                at = np.searchsorted(known[0], features)
+                yield number, shard, known[:, at[known[0].take(at, mode="clip") == features]]
+
+    def learn(shard: pa.Table, own: pa.Table) -> pa.Table:
+        return _learn_shard(shard, own, shards, ftrl, prior)
+
+    dealt = _dealt(examples, shards, seed)
+    asked = map_groups(dealt, "shard", ask, _PACKED)
+    own = map_cogroups(asked, state, "band", lambda *both: _packed(answers(*both)), _PACKED)
+    both = map_cogroups(dealt, own, "shard", learn, _PACKED).unionByName(state)
+    return map_groups(both, "band", lambda band: _state_row(band, _sums(band)), _PACKED)
+
+
+def _model(state: DataFrame, shards: int, ftrl: Ftrl, prior: float) -> ToxicityModel:
+    """The weights of ``state`` that aren't zero. Nothing else of it leaves the executors."""
+
+    def weighted(batches: Batches) -> Batches:
+        for batch in batches:
+            for _, _, matrix in _unpacked(batch):
+                weights = ftrl.weights(*matrix[1:] * (_UNIT / shards))
+                rows = pa.record_batch({"feature": matrix[0], "weight": weights})
+                yield rows.filter(weights != 0)
+
+    rows = map_batches(state, weighted, "feature bigint, weight double").toArrow()
+    return ToxicityModel(*(column.to_numpy() for column in rows.sort_by("feature").columns), prior)
 
 
 def fit_toxicity(
@@ -213,19 +261,23 @@ def fit_toxicity(
     marks = marks.groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = marks.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_examples)
     texts = docs.select("doc_id", plain_text().alias("text"))
-    with brief_scratch(docs.sparkSession) as briefly:
+    with brief_scratch(docs.sparkSession) as briefly, ExitStack() as latest:
+
+        def stored(state: DataFrame) -> DataFrame:
+            """Write ``state``, and then give up the table of the one before."""
+            with latest.pop_all():
+                return latest.enter_context(brief_scratch(docs.sparkSession))(state)
+
         examples = briefly(texts.join(F.broadcast(chosen), "doc_id").distinct())
         totals = examples.selectExpr("sum(octet_length(text))", "sum(label)", "sum(1 - label)")
         size, toxic, clean = (total or 0 for total in totals.first())
         shards, prior = size // SHARD_BYTES + 1, math.log((toxic + 0.01) / (clean + 1))
         # Averaging shrinks the noise that the L1 term is there to suppress.
         ftrl = replace(ftrl, l1=ftrl.l1 / math.sqrt(shards))
-        state = _first_state(examples, shards, epochs, ftrl)
-        for epoch in range(epochs if toxic and len(state) else 0):
-            state = _epoch(examples, shards, state, ftrl, prior, seed + epoch)
-            release_memory()
-    weights = ftrl.weights(state["z"].to_numpy(), state["norm"].to_numpy())
-    return ToxicityModel(state.index.to_numpy()[weights != 0], weights[weights != 0], prior)
+        state = stored(_first_state(examples, shards, epochs, ftrl))
+        for epoch in range(epochs if toxic else 0):
+            state = stored(_epoch(examples, shards, state, ftrl, prior, seed + epoch))
+        return _model(state, shards, ftrl, prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:

@@ -88,6 +88,14 @@ def test_shards_learn_together_whatever_the_partitioning(spark, training, monkey
     assert first.weights.tolist() == second.weights.tolist()
 
 
+def test_only_the_weights_of_the_model_are_collected(training, monkeypatch):
+    collected, frame = [], type(training[0])
+    to_arrow = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda f: collected.append(to_arrow(f)) or collected[-1])
+    model = fit_toxicity(*training)
+    assert sum(map(len, collected)) == len(model.weights) > 0
+
+
 def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
     at_the_very_end = (7, "quiet " * 100_000 + "You GROBNIK!")
     docs = documents(spark, [*odd_rows(), at_the_very_end])
