@@ -8,6 +8,7 @@ from functools import partial
 from itertools import combinations
 from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from hiremart import matching
@@ -214,3 +215,22 @@ def test_adverts_from_one_template_are_never_paired_up(spark, tmp_path, monkeypa
     postings = [Posting("Data", 1000, frozenset([*range(12), *skills])) for skills in own]
     groups = matching.similar_posting_groups(spark, write_postings(tmp_path, postings))
     assert groups.where("group_size > 1").isEmpty() and all(pairs.isEmpty() for pairs in made)
+
+
+def test_a_crowd_with_the_same_few_skills_is_not_compared_pair_by_pair(monkeypatch):
+    compared, compare = [], descent._Search.compare
+
+    def counting(search, probes, members, starts, lengths):
+        compared.append(lengths.sum())
+        compare(search, probes, members, starts, lengths)
+
+    monkeypatch.setattr(descent._Search, "compare", counting)
+    alike = {"role_key": 1, "skills": [1, 2, 3], "n": 3, "at": 0, "own_role": True, "cell": 0}
+    rows = [
+        {"source_job_id": n, "pay": 1000.0 + n, "bar": bar, **alike}
+        for n in range(2000)
+        for bar in (0.0, None)
+    ]
+    found = descent.search_cells(pa.Table.from_pylist(rows), 5, Weights())
+    assert len(found) == 5 * 2000 and min(found["score"].to_pylist()) > 0.999
+    assert sum(compared) < 100 * 2000
