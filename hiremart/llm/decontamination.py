@@ -2,8 +2,7 @@
 
 1. Documents and items are cut into overlapping passages. The items' words are the vocabulary, and
    one pass over all documents tells how rare each of them is.
-2. A randomised SVD of the TF-IDF passages of the items and of a sample of documents gives the
-   latent space.
+2. A randomised SVD of the TF-IDF passages of the items and of all documents gives the latent space.
 3. Every passage of every document is folded into that space and compared with the items by cosine.
    As the space blurs, a passage is also a candidate if it has an item's rarest run of words.
 4. Around each candidate, the longest common subsequence of words and the answer decide.
@@ -156,19 +155,17 @@ def _latent_space(texts: DataFrame, items: pa.ListArray, rank: int, fit_passages
     passages = _passages(items, vocabulary, ITEM_PASSAGE_WORDS)
     item_rows = passages.weighted(idf)
 
-    # Taken together, the sampled passages weigh no more than the benchmark's.
-    fraction = min(fit_passages / max(n_passages, 1), 1)
-    scale = math.sqrt(min(len(passages.text) / max(fraction * n_passages, 1), 1))
+    # Taken together, the documents' passages weigh no more than the benchmark's.
+    scale = math.sqrt(min(len(passages.text) / max(n_passages, 1), 1))
 
     def rows_of(batches: Batches) -> Batches:
         for batch in in_pieces(batches):
             yield _passages(_word_lists(batch["text"]), vocabulary).weighted(idf).to_arrow(scale)
 
-    sample = texts.where(F.pmod(F.xxhash64("origin"), 2**53) < fraction * 2**53)
-    rows = map_batches(sample.select("text"), rows_of, ROWS)
+    rows = map_batches(texts.select("text"), rows_of, ROWS)
     rows = rows.unionByName(spark.createDataFrame(pa.table(item_rows.to_arrow())))
     with brief_scratch(spark) as briefly:
-        _, basis = randomised_svd(briefly(rows.hint("rebalance")), len(vocabulary), rank)
+        _, basis = randomised_svd(briefly(rows), len(vocabulary), rank, at_once=fit_passages)
 
     # Scaled so that an item's cosine with itself stays 1, however much of it the space leaves out.
     latent = item_rows.times(basis)
@@ -297,7 +294,7 @@ def find_leaks(
 
     The columns are ``doc_id``, ``origin``, ``item_id``, and for the best passage its ``cosine``,
     the ``share`` of the item's words found in order, and whether it is ``answered``. Each space is
-    fitted on about ``fit_passages`` passages of documents, but all are counted and searched.
+    fitted on every passage of every document; a task takes at most ``fit_passages`` at a time.
 
     Null and empty texts leak nothing, on either side. Repeated items count once, and a repeated
     document is listed each time. Ids may be null. Other columns are ignored.

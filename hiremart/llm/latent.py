@@ -17,6 +17,10 @@ ROWS = "terms array<bigint>, values array<float>"
 OVERSAMPLING = 8
 # Partial products are summed in bands of this many terms.
 _BAND = 512
+# A product takes about this many entries at a time, whose dense rows stay in the processor's cache.
+_ENTRIES = 768
+# The commonest terms are in so many rows that their columns are cheaper to multiply as dense ones.
+_DENSE_COLUMNS = 128
 
 
 @dataclass(frozen=True)
@@ -31,22 +35,46 @@ class SparseRows:
     values: np.ndarray | None = None
 
     def times(self, dense: np.ndarray) -> np.ndarray:
-        """The matrix product. With the longest rows first, each pass adds to a leading block."""
-        order = np.argsort(-self.lengths)
-        starts = offsets_of(self.lengths)[order]
+        """The matrix product. Rows of one length are multiplied together."""
+        order, starts = np.argsort(self.lengths, kind="stable"), offsets_of(self.lengths)
+        entries = ranges(starts[order], self.lengths[order])
+        columns = self.columns[entries]
+        values = np.ones(len(entries), dense.dtype) if self.values is None else self.values[entries]
         product = np.zeros((len(order), dense.shape[1]), dense.dtype)
-        longer = len(order) - np.cumsum(np.bincount(self.lengths))
-        for slot, count in enumerate(longer[:-1]):
-            entries = starts[:count] + slot
-            rows = dense.take(self.columns[entries], axis=0)
-            product[:count] += rows if self.values is None else rows * self.values[entries, None]
-        return product[np.argsort(order)]
+        lengths, firsts = np.unique(self.lengths[order], return_index=True)
+        done = 0
+        for length, rows in zip(lengths.tolist(), np.split(order, firsts[1:])):
+            step = _ENTRIES // max(length, 1) + 1
+            for at in range(0, len(rows) if length else 0, step):
+                some = rows[at : at + step]
+                own = slice(done, done + len(some) * length)
+                taken = dense.take(columns[own].reshape(-1, length), axis=0)
+                product[some] = np.matmul(values[own].reshape(-1, 1, length), taken)[:, 0]
+                done = own.stop
+        return product
 
     def transposed(self, n_columns: int) -> SparseRows:
-        order = np.argsort(self.columns, kind="stable")
+        order = np.argsort(self.columns.astype(np.min_scalar_type(n_columns)), kind="stable")
         lengths = np.bincount(self.columns, minlength=n_columns)
         return SparseRows(lengths, owners(self.lengths)[order], self.values[order])
 
+    def gram_times(self, dense: np.ndarray) -> np.ndarray:
+        """AᵀA times ``dense``, for the matrix A of these rows, none of which repeats a column."""
+        common = np.argsort(-np.bincount(self.columns, minlength=len(dense)))[:_DENSE_COLUMNS]
+        places = np.full(len(dense), -1)
+        places[common] = np.arange(len(common))
+        row, place = owners(self.lengths), places[self.columns]
+        often, seldom = np.flatnonzero(place >= 0), np.flatnonzero(place < 0)
+        full = np.zeros((len(self.lengths), len(common)), dense.dtype)
+        full[row[often], place[often]] = self.values[often]
+        lengths = np.bincount(row[seldom], minlength=len(full))
+        rest = SparseRows(lengths, self.columns[seldom], self.values[seldom])
+        image = rest.times(dense)
+        image += full @ dense[common]
+        product = rest.transposed(len(dense)).times(image)
+        product[common] = full.T @ image
+        return product
+
     def to_arrow(self, scale: float = 1.0) -> pa.RecordBatch:
         parts = {"terms": self.columns, "values": self.values * np.float32(scale)}
         return pa.record_batch({name: list_array(parts[name], self.lengths) for name in parts})
@@ -99,16 +127,16 @@ def _cells(bands: pa.Table) -> list[np.ndarray]:
     return [np.frombuffer(cells, np.float32) for cells in bands["cells"].to_pylist()]
 
 
-def _gram_times(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
+def _gram_times(rows: DataFrame, basis: np.ndarray, at_once: int) -> np.ndarray:
     """AᵀA times ``basis``, for the matrix A of ``rows``: tasks multiply, and Spark adds up."""
-    shared = rows.sparkSession.sparkContext.broadcast(basis.astype(np.float32))
+    shared = rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis, np.float32))
 
     def partial_product(batches: Batches) -> Batches:
-        total = np.zeros_like(shared.value)
-        for batch in batches:
+        total = np.zeros(shared.value.shape)
+        for batch in (b[at : at + at_once] for b in batches for at in range(0, len(b), at_once)):
             terms, lengths = flattened(batch["terms"])
             part = SparseRows(lengths, terms, flattened(batch["values"])[0])
-            total += part.transposed(len(total)).times(part.times(shared.value))
+            total += part.gram_times(shared.value)
         if total.any():
             yield _band_rows(total)
 
@@ -122,18 +150,24 @@ def _gram_times(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
 
 
 def randomised_svd(
-    rows: DataFrame, n_terms: int, rank: int, power_steps: int = 2, seed: int = 0
+    rows: DataFrame,
+    n_terms: int,
+    rank: int,
+    power_steps: int = 2,
+    seed: int = 0,
+    at_once: int = 50_000,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The leading singular values of the matrix of ``ROWS``, and its right singular vectors.
 
     This is subspace iteration from a random start (Halko, Martinsson and Tropp, "Finding Structure
     with Randomness", 2011). Only matrices of ``n_terms`` by about ``rank`` leave the executors.
+    A task multiplies at most ``at_once`` rows at a time.
     """
     width = min(rank + OVERSAMPLING, n_terms)
     image = np.random.default_rng(seed).standard_normal((n_terms, width))
     for _ in range(power_steps + 1):
         basis = np.linalg.qr(image.astype(np.float64)).Q
-        image = _gram_times(rows, basis)
+        image = _gram_times(rows, basis, at_once)
     squares, rotation = np.linalg.eigh(basis.T @ image)
     leading = np.argsort(-squares)[:rank]
     values = np.sqrt(np.maximum(squares[leading], 0))

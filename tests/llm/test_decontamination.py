@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hiremart.llm import drop_leaks, find_leaks
+from hiremart.llm import decontamination, drop_leaks, find_leaks
 from hiremart.llm.decontamination import common_subsequence
 from hiremart.llm.latent import ROWS, randomised_svd
 from tests.comparison import rows_of
@@ -85,6 +85,22 @@ def test_short_items_are_found_among_other_words_of_the_benchmark(spark, rank):
     assert {(n, n) for n in range(len(short))} <= set(rows_of(leaks, "doc_id", "item_id"))
 
 
+def test_the_space_is_fitted_on_every_passage(spark, monkeypatch):
+    rng, fitted = random.Random(10), []
+
+    def counting(rows, *arguments, **options):
+        values, vectors = randomised_svd(rows, *arguments, **options)
+        fitted.append((rows.count(), values))
+        return values, vectors
+
+    monkeypatch.setattr(decontamination, "randomised_svd", counting)
+    texts = [(n, " ".join(prose(rng, 20))) for n in range(300)]
+    for at_once in (20, 1000):
+        find_leaks(documents(spark, texts), table(spark, texts[:3], ITEMS), fit_passages=at_once)
+    assert [count for count, _ in fitted] == [303, 303]
+    assert fitted[0][1] == pytest.approx(fitted[1][1], abs=1e-3)
+
+
 def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     question = "which river flows past seven old mills before it reaches that quiet northern town"
     question += " where barley grows well"
