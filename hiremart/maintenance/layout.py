@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hiremart.operators.frames import row_counts, stack_tables, union_all
 from hiremart.operators.joins import shuffle_partitions
+from hiremart.operators.partitions import partitions_for, shuffles_sized_for
 from hiremart.plans.links import join_by_posting
 from hiremart.plans.star import star
 from hiremart.schema import BRIDGES, DIM_LABEL, FACT, STAR_LAYOUT
@@ -113,9 +114,10 @@ def index_links_by_label(
         links = draft.write(BRIDGES[kind].name, wh.bridge(kind), order=[f"{kind}_id", FACT.id])
         return links.selectExpr(f"'{kind}' AS link_kind", f"{kind}_id AS label_id", FACT.id)
 
-    links = union_all(run_together(spark, [partial(index, kind) for kind in BRIDGES]))
+    with shuffles_sized_for(union_all(map(wh.bridge, BRIDGES))):
+        links = union_all(run_together(spark, [partial(index, kind) for kind in BRIDGES]))
     draft.commit()
-    pairs = links.repartition(FACT.id).groupBy(*links.columns).count()
+    pairs = links.repartition(partitions_for(links), FACT.id).groupBy(*links.columns).count()
     totals = (
         join_by_posting(pairs, wh.fact.selectExpr(FACT.id, "true AS found"), "left")
         .groupBy("link_kind", "label_id")
