@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hiremart.functions.measures import HALF_CENTS, OPENINGS, Measure, mean_pay
 from hiremart.operators.joins import is_small, lookup
 from hiremart.operators.ranking import at_decimals, rank_by
-from hiremart.plans.links import join_by_posting
-from hiremart.plans.star import join_members, roll_up, summarize
+from hiremart.plans.links import by_posting, join_by_posting
+from hiremart.plans.star import join_members, star, summarize
 from hiremart.schema import RECRUIT_REQUESTS
 from hiremart.sources.scratch import materialize
 from hiremart.sources.warehouse import Warehouse, WarehouseLike, open_warehouse, read_requests
@@ -48,24 +48,23 @@ def _fitting_postings(wh: Warehouse, wanted: DataFrame) -> DataFrame:
     )
     labels = wanted.select("skill_id", "skill").distinct()
     links = lookup(wh.bridge("skill"), labels, "skill_id", spread_by=["fact_job_id"])
+    asked = wanted.where("skill_id = skill")
+    (per_link,) = asked.groupBy("skill", "role").count().agg(F.avg("count")).first()
     # From this shuffle on a posting's rows stay together, so its requests are never shuffled.
-    links = links.select("fact_job_id", "skill").repartition("fact_job_id").distinct()
+    links = by_posting(wh, "skill", links.select("fact_job_id", "skill"), per_link or 1).distinct()
 
-    offered = join_by_posting(postings.where("half_cents IS NOT NULL"), links)
-    asked = wanted.where("skill_id = skill")
+    placed = star(wh, ["country", "industry"], rows=postings.where("half_cents IS NOT NULL"))
+    offered = join_by_posting(placed, links)
     if not is_small(asked):
         # The search for hot keys would otherwise run the joins above a second time.
         offered = materialize(offered)
     return (
         lookup(offered, asked, ["skill", "role"], spread_by=["fact_job_id"])
         .where("half_cents <= most_half_cents")
-        .groupBy("fact_job_id", "request_id")
+        .groupBy("fact_job_id", "request_id", "country", "industry")
         .agg(
             F.count("*").alias("n_listed"),
-            *(
-                F.max(name).alias(name)
-                for name in ("n_wanted", "location_id", "company_id", "half_cents", "openings")
-            ),
+            *(F.max(name).alias(name) for name in ("n_wanted", "half_cents", "openings")),
         )
     )
 
@@ -85,11 +84,11 @@ def recommend_markets(
     """
     wh = open_warehouse(spark, warehouse)
     fits = _fitting_postings(wh, _wanted_skills(wh, read_requests(wh, RECRUIT_REQUESTS, requests)))
-    request = ["request_id", "n_wanted"]
-    cells = summarize(wh, [*request, "country", "industry"], _TOTALS, fits).selectExpr(
+    fits = fits.selectExpr(
         "*", "stack(2, 'country', country, 'industry', industry) AS (market_type, market)"
     )
-    markets = roll_up(cells, [*request, "market_type", "market"], _TOTALS).select(
+    markets = summarize(wh, ["request_id", "n_wanted", "market_type", "market"], _TOTALS, fits)
+    markets = markets.select(
         "request_id",
         "market_type",
         "market",

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from hiremart.functions.measures import POSTINGS, Measure
 from hiremart.functions.periods import last_complete_period, period_of, shift_period
-from hiremart.operators.joins import lookup, sized, with_ids_pushed
+from hiremart.operators.joins import is_small, lookup, sized, with_ids_pushed
+from hiremart.operators.partitions import partitions_for
 from hiremart.plans.star import Day, last_complete_periods, latest_posting_date, roll_up, star
-from hiremart.schema import LINK_KINDS
+from hiremart.schema import BRIDGES, LINK_KINDS
 from hiremart.sources.warehouse import Warehouse
 
 # A view of a warehouse may hold ``skill_counts`` by month under this name, for reports to share.
@@ -27,6 +28,18 @@ def join_by_posting(postings: DataFrame, other: DataFrame, how: str = "inner") -
     return postings.join(other.hint("merge"), "fact_job_id", how)
 
 
+def by_posting(wh: Warehouse, kind: str, links: DataFrame, copies: float = 1) -> DataFrame:
+    """``links`` from a bridge, each posting's together, in more partitions the larger it is.
+
+    There is room for ``copies`` rows per link. A bucketed bridge stays in its buckets.
+    """
+    if buckets := getattr(wh.sources[BRIDGES[kind].name], "buckets", None):
+        return links.repartition(buckets.number, "fact_job_id")
+    if is_small(wh.bridge(kind)):
+        return links.repartition("fact_job_id")
+    return links.repartition(partitions_for(wh.bridge(kind), copies), "fact_job_id")
+
+
 def named_links(wh: Warehouse, kind: str, names: Sequence[str] | None = None) -> DataFrame:
     """The links whose label exists, with ``<kind>_name``; optionally only those to ``names``."""
     links, labels, label_id = wh.bridge(kind), wh.members(kind), f"{kind}_id"

@@ -6,11 +6,14 @@ import re
 
 import pytest
 
-from hiremart import maintenance
+from hiremart import maintenance, matching
 from hiremart.maintenance import sql as maintenance_sql
+from hiremart.matching import sql as matching_sql
 from hiremart.operators import partitions
 from hiremart.operators.joins import shuffle_partitions
+from hiremart.plans.links import by_posting
 from hiremart.sources.snapshots import Draft
+from hiremart.sources.warehouse import open_warehouse
 from tests.comparison import assert_matches_sql, plan_of, sql_rows
 
 NEEDED = 5
@@ -45,3 +48,11 @@ def test_indexing_more_links_takes_more_tasks(cluster_like, awkward, written_wit
     assert partitions_by_posting(totals) == written_with["bridge_job_skill"] >= NEEDED
     assert shuffle_partitions(cluster_like) == 3
     assert_matches_sql(totals, maintenance_sql.INDEX_LINKS_BY_LABEL, awkward)
+
+
+def test_recommending_from_more_links_takes_more_tasks(cluster_like, awkward):
+    markets = matching.recommend_markets(cluster_like, awkward)
+    assert not re.search(r"Keys \[\d+\]: .*company_id", plan_of(markets))
+    assert_matches_sql(markets, matching_sql.RECOMMEND_MARKETS, awkward)
+    wh = open_warehouse(cluster_like, awkward)
+    assert partitions_by_posting(by_posting(wh, "skill", wh.bridge("skill"), copies=3)) == 14
