@@ -51,9 +51,15 @@ def named_links(wh: Warehouse, kind: str, names: Sequence[str] | None = None) ->
 
 def once_per_name(wh: Warehouse, kind: str) -> DataFrame:
     """Each posting once per ``<kind>_name``, however many of its links lead to that name."""
-    links = named_links(wh, kind).select("fact_job_id", f"{kind}_name")
+    labels, label_id = wh.members(kind), f"{kind}_id"
+    if is_small(labels):
+        # Only ids are shuffled and sorted; the names follow by broadcast.
+        linked = join_by_posting(wh.fact, by_posting(wh, kind, wh.bridge(kind)))
+        named = linked.join(F.broadcast(labels), label_id)
+    else:
+        named = join_by_posting(wh.fact, by_posting(wh, kind, named_links(wh, kind)))
     # After the join a posting's rows are together, so this needs no further shuffle.
-    return join_by_posting(wh.fact, links).dropDuplicates(links.columns)
+    return named.drop(label_id).dropDuplicates(["fact_job_id", f"{kind}_name"])
 
 
 def summarize_links(

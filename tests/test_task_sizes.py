@@ -6,12 +6,13 @@ import re
 
 import pytest
 
-from hiremart import maintenance, matching
+from hiremart import maintenance, matching, reports
 from hiremart.maintenance import sql as maintenance_sql
 from hiremart.matching import sql as matching_sql
 from hiremart.operators import partitions
 from hiremart.operators.joins import shuffle_partitions
 from hiremart.plans.links import by_posting
+from hiremart.reports import sql as reports_sql
 from hiremart.sources.snapshots import Draft
 from hiremart.sources.warehouse import open_warehouse
 from tests.comparison import assert_matches_sql, plan_of, sql_rows
@@ -56,3 +57,11 @@ def test_recommending_from_more_links_takes_more_tasks(cluster_like, awkward):
     assert_matches_sql(markets, matching_sql.RECOMMEND_MARKETS, awkward)
     wh = open_warehouse(cluster_like, awkward)
     assert partitions_by_posting(by_posting(wh, "skill", wh.bridge("skill"), copies=3)) == 14
+
+
+def test_pay_by_benefit_takes_more_tasks_for_more_links(cluster_like, awkward, monkeypatch):
+    [(links,)] = sql_rows("SELECT count(*) FROM bridge_job_benefit", awkward)
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", links / 6.5)
+    report = reports.salary_by_benefit(cluster_like, awkward, k=1000)
+    assert partitions_by_posting(report) == 7
+    assert_matches_sql(report, reports_sql.SALARY_BY_BENEFIT, awkward)
