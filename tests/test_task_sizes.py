@@ -65,3 +65,11 @@ def test_pay_by_benefit_takes_more_tasks_for_more_links(cluster_like, awkward, m
     report = reports.salary_by_benefit(cluster_like, awkward, k=1000)
     assert partitions_by_posting(report) == 7
     assert_matches_sql(report, reports_sql.SALARY_BY_BENEFIT, awkward)
+
+
+def test_pay_by_skill_takes_more_tasks_for_more_links(cluster_like, awkward, monkeypatch):
+    [(links,)] = sql_rows("SELECT count(*) FROM bridge_job_skill", awkward)
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", links / 6.5)
+    report = reports.salary_by_skill(cluster_like, awkward)
+    assert partitions_by_posting(report) == 7
+    assert_matches_sql(report, reports_sql.SALARY_BY_SKILL, awkward)
