@@ -73,3 +73,9 @@ def test_pay_by_skill_takes_more_tasks_for_more_links(cluster_like, awkward, mon
     report = reports.salary_by_skill(cluster_like, awkward)
     assert partitions_by_posting(report) == 7
     assert_matches_sql(report, reports_sql.SALARY_BY_SKILL, awkward)
+
+
+def test_a_nightly_run_over_more_links_takes_more_tasks(cluster_like, awkward, written_with):
+    summary = maintenance.nightly_refresh(cluster_like, awkward)
+    assert set(written_with.values()) == {NEEDED} and shuffle_partitions(cluster_like) == 3
+    assert_matches_sql(summary, maintenance_sql.NIGHTLY_REFRESH, awkward)
