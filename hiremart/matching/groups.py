@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from hiremart.matching.profiles import CORE, posting_profiles, with_cores
 from hiremart.operators.components import connected_components
 from hiremart.operators.frames import empty_frame, union_all
-from hiremart.operators.joins import lookup
+from hiremart.operators.joins import lookup, sifted, sized
+from hiremart.operators.partitions import shuffles_sized_for
 from hiremart.session import run_together
 from hiremart.sources.scratch import materialize
-from hiremart.sources.warehouse import WarehouseLike, open_warehouse
+from hiremart.sources.warehouse import Warehouse, WarehouseLike, open_warehouse
 
 # Pays are compared as whole half-cents, so the limit of 9/10 is exact. A pay band spans a factor
 # of 1.1, a little under 10/9, so any two pays in one band are close enough.
@@ -48,14 +49,21 @@ def _edges_among_short_lists(variants: DataFrame) -> DataFrame:
     Variants with at most half that many extras are alike to each other, and every alike pair has
     one of them. They merge into one hub per core and pay band, and variants link only to hubs.
     """
-    cores = with_cores(variants.where(f"size(skills) <= {_MANY_SKILLS + 1}"), "size(skills) DIV 5")
-    cores = cores.withColumn("extras", F.size("extras"))
-    cores = cores.selectExpr("*", "size(skills) - extras AS shared")
-    hubs = (
-        cores.where("8 * extras <= shared")
+    short = variants.where(f"size(skills) <= {_MANY_SKILLS + 1}")
+
+    def cores_of(some: DataFrame, spare: str) -> DataFrame:
+        cores = with_cores(some, spare).withColumn("extras", F.size("extras"))
+        return cores.selectExpr("*", "size(skills) - extras AS shared")
+
+    merged = (
+        cores_of(short.where("size(skills) > 8"), "1")
+        .where("extras = 1")
         .groupBy(*CORE, "extras", "band")
         .agg(F.min("id").alias("id"), F.min("low").alias("low"), F.max("high").alias("high"))
     )
+    # A core and a band have only one variant without extras, so those need no merging.
+    hubs = cores_of(short, "0").select(*merged.columns).unionByName(merged)
+    cores = cores_of(short, "size(skills) DIV 5")
     summary = "struct(id, low, high, extras)"
     # Nothing follows this join in its stage, so Spark splits the partitions of a popular core.
     pairs = cores.selectExpr(*CORE, "shared", f"{summary} AS x").join(
@@ -74,8 +82,8 @@ def _long_list_blocks(variants: DataFrame) -> DataFrame:
 
     Its ``shape`` in a block is its size, and the most that it can share if these two are the first.
     """
-    entries = variants.where(f"size(skills) >= {_MANY_SKILLS}")
-    entries = entries.select("id", F.explode("skills").alias("skill"))
+    variants = variants.where(f"size(skills) >= {_MANY_SKILLS}")
+    entries = variants.select("id", F.explode("skills").alias("skill"))
     counts = materialize(entries.groupBy("skill").count())
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "skill"))).skill.alias("ordered")
     ordered = lookup(entries, counts, "skill", spread_by=["id"]).groupBy("id").agg(rarest_first)
@@ -141,13 +149,8 @@ def _edges_among_long_lists(variants: DataFrame) -> DataFrame:
     return to_leaders.unionByName(across.selectExpr("family AS a", "other_family AS b"))
 
 
-def similar_posting_groups(spark: SparkSession, warehouse: WarehouseLike) -> DataFrame:
-    """Each posting with its group of near-identical postings, such as the reposts of a vacancy.
-
-    ``group_id`` is the group's smallest source_job_id and ``group_size`` its number of postings.
-    A posting that is alike to no other is a group of one.
-    """
-    wh = open_warehouse(spark, warehouse)
+def _groups(wh: Warehouse) -> DataFrame:
+    """The ``connected_components`` of the postings that are alike to another."""
     comparable = posting_profiles(wh).where("role IS NOT NULL AND pay > 0")
     postings = materialize(
         comparable.selectExpr("source_job_id", "role", "skills", f"{_AMOUNT} AS amount")
@@ -163,19 +166,31 @@ def similar_posting_groups(spark: SparkSession, warehouse: WarehouseLike) -> Dat
     )
 
     def edges_within_variants() -> DataFrame:
-        copied = variants.where("copies > 1").select(*_VARIANT, "id")
-        pairs = lookup(postings, copied, _VARIANT, spread_by=["source_job_id"])
+        copied = sized(variants.where("copies > 1").select(*_VARIANT, "id"))
+        suspects = sifted(postings, copied.select(*_VARIANT))[0]
+        pairs = lookup(suspects, copied, _VARIANT, spread_by=["source_job_id"])
         return pairs.selectExpr("source_job_id AS a", "id AS b")
 
     edges = run_together(
-        spark,
+        wh.spark,
         [
             edges_within_variants,
             lambda: materialize(_edges_among_short_lists(variants)),
             lambda: _edges_among_long_lists(variants),
         ],
     )
-    groups = connected_components(union_all(edges)).withColumnRenamed("node", "source_job_id")
+    return connected_components(union_all(edges))
+
+
+def similar_posting_groups(spark: SparkSession, warehouse: WarehouseLike) -> DataFrame:
+    """Each posting with its group of near-identical postings, such as the reposts of a vacancy.
+
+    ``group_id`` is the group's smallest source_job_id and ``group_size`` its number of postings.
+    A posting that is alike to no other is a group of one.
+    """
+    wh = open_warehouse(spark, warehouse)
+    with shuffles_sized_for(wh.bridge("skill")):
+        groups = _groups(wh).withColumnRenamed("node", "source_job_id")
     return wh.fact.join(groups, "source_job_id", "left").selectExpr(
         "source_job_id", "nvl(component, source_job_id) AS group_id", "nvl(size, 1) AS group_size"
     )

@@ -8,6 +8,7 @@ import pytest
 
 from hiremart import maintenance, matching, reports
 from hiremart.maintenance import sql as maintenance_sql
+from hiremart.matching import groups
 from hiremart.matching import sql as matching_sql
 from hiremart.operators import partitions
 from hiremart.operators.joins import shuffle_partitions
@@ -79,3 +80,13 @@ def test_a_nightly_run_over_more_links_takes_more_tasks(cluster_like, awkward, w
     summary = maintenance.nightly_refresh(cluster_like, awkward)
     assert set(written_with.values()) == {NEEDED} and shuffle_partitions(cluster_like) == 3
     assert_matches_sql(summary, maintenance_sql.NIGHTLY_REFRESH, awkward)
+
+
+def test_grouping_more_postings_takes_more_tasks(cluster_like, awkward, monkeypatch):
+    plans, among = [], groups._edges_among_short_lists
+    monkeypatch.setattr(
+        groups, "_edges_among_short_lists", lambda v: plans.append(plan_of(among(v))) or among(v)
+    )
+    found = matching.similar_posting_groups(cluster_like, awkward)
+    assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", plans[0])) == {str(NEEDED)}
+    assert_matches_sql(found, matching_sql.SIMILAR_POSTING_GROUPS, awkward)
