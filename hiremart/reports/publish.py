@@ -12,6 +12,7 @@ from hiremart.matching import recommend, similar
 from hiremart.models import forecast
 from hiremart.models.salary import predict_salary
 from hiremart.operators.frames import row_counts
+from hiremart.operators.partitions import shuffles_sized_for
 from hiremart.plans.links import SKILL_MONTHS, skill_counts
 from hiremart.reports import benefits, employers, geography, salary, skills, trends, workforce
 from hiremart.reports.skill_sets import skill_combinations
@@ -118,15 +119,17 @@ def publish_all_reports(
     inputs = {name: own and own.notes.get("input") for name, own in published.items()}
     # The last questions take longest, so they start first.
     pending = [q for q in reversed(QUESTIONS) if inputs[q.__name__] != fingerprint]
-    shared = _with_shared_work(wh) if pending else wh
 
-    def answer(question) -> None:
+    def answer(question, shared: Warehouse) -> None:
         name = question.__name__
         draft = Draft(spark, f"{root}/{name}")
         draft.write(name, question(spark, shared, **arguments.get(question, {})))
         draft.notes["input"] = fingerprint
         published[name] = draft.commit()
 
-    run_together(spark, [partial(answer, question) for question in pending], at_once)
+    if pending:
+        with shuffles_sized_for(wh.bridge("skill")):
+            shared = _with_shared_work(wh)
+            run_together(spark, [partial(answer, q, shared) for q in pending], at_once)
     answers = {name: snapshot.read(name) for name, snapshot in published.items()}
     return row_counts(answers).withColumnRenamed("table_name", "report")

@@ -13,6 +13,7 @@ from hiremart.matching import sql as matching_sql
 from hiremart.operators import partitions
 from hiremart.operators.joins import shuffle_partitions
 from hiremart.plans.links import by_posting
+from hiremart.reports import publish
 from hiremart.reports import sql as reports_sql
 from hiremart.sources.snapshots import Draft
 from hiremart.sources.warehouse import open_warehouse
@@ -90,3 +91,14 @@ def test_grouping_more_postings_takes_more_tasks(cluster_like, awkward, monkeypa
     found = matching.similar_posting_groups(cluster_like, awkward)
     assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", plans[0])) == {str(NEEDED)}
     assert_matches_sql(found, matching_sql.SIMILAR_POSTING_GROUPS, awkward)
+
+
+def test_publishing_from_more_links_takes_more_buckets(
+    cluster_like, awkward, written_with, monkeypatch
+):
+    def buckets(spark, wh):
+        return spark.range(wh.sources["fact_job_posting"].buckets.number)
+
+    monkeypatch.setattr(publish, "QUESTIONS", (buckets,))
+    assert reports.publish_all_reports(cluster_like, awkward).collect() == [("buckets", NEEDED)]
+    assert written_with == {"buckets": NEEDED}
