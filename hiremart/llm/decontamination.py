@@ -31,7 +31,7 @@ from hiremart.llm.latent import ROWS, SparseRows, cut_passages, randomised_svd
 from hiremart.llm.tasks import Batches, map_batches, small_batches
 from hiremart.llm.words import LETTERS_AND_DIGITS, in_pieces, split_words
 from hiremart.operators.frames import empty_frame, union_all
-from hiremart.sources.scratch import brief_scratch, materialize
+from hiremart.sources.scratch import materialize
 
 PASSAGE_WORDS = 32
 ITEM_PASSAGE_WORDS = 64
@@ -164,8 +164,7 @@ def _latent_space(texts: DataFrame, items: pa.ListArray, rank: int, fit_passages
 
     rows = map_batches(texts.select("text"), rows_of, ROWS)
     rows = rows.unionByName(spark.createDataFrame(pa.table(item_rows.to_arrow())))
-    with brief_scratch(spark) as briefly:
-        _, basis = randomised_svd(briefly(rows), len(vocabulary), rank, at_once=fit_passages)
+    _, basis = randomised_svd(rows, len(vocabulary), rank, at_once=fit_passages, counts=counts)
 
     # Scaled so that an item's cosine with itself stays 1, however much of it the space leaves out.
     latent = item_rows.times(basis)

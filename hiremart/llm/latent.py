@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hiremart.llm.arrays import distinct, flattened, list_array, offsets_of, owners, ranges
-from hiremart.llm.tasks import Batches, map_batches, map_groups
+from hiremart.llm.tasks import Batches, map_batches, map_groups, small_batches
+from hiremart.sources.scratch import brief_scratch
 
 ROWS = "terms array<bigint>, values array<float>"
 
@@ -19,8 +23,20 @@ OVERSAMPLING = 8
 _BAND = 512
 # A product takes about this many entries at a time, whose dense rows stay in the processor's cache.
 _ENTRIES = 768
-# The commonest terms are in so many rows that their columns are cheaper to multiply as dense ones.
-_DENSE_COLUMNS = 128
+
+# The cells of the lower triangle of AᵀA are numbered row by row, and travel in strips of this many.
+# A strip lists only its cells that aren't zero.
+_STRIP = 2**14
+_STRIPS = "strip bigint, cells binary"
+_CELL = np.dtype([("place", "<u2"), ("value", "<f4")])
+# A task sums this many cells, those of the commonest terms, in an array of 64 MB.
+_DENSE_CELLS = 2**23
+# It lists the products for all other cells, and hands them on whenever it has this many.
+_LISTED_CELLS = 2**19
+
+
+def _first_cell(terms: np.ndarray | int) -> np.ndarray | int:
+    return terms * (terms + 1) // 2
 
 
 @dataclass(frozen=True)
@@ -58,22 +74,15 @@ class SparseRows:
         lengths = np.bincount(self.columns, minlength=n_columns)
         return SparseRows(lengths, owners(self.lengths)[order], self.values[order])
 
-    def gram_times(self, dense: np.ndarray) -> np.ndarray:
-        """AᵀA times ``dense``, for the matrix A of these rows, none of which repeats a column."""
-        common = np.argsort(-np.bincount(self.columns, minlength=len(dense)))[:_DENSE_COLUMNS]
-        places = np.full(len(dense), -1)
-        places[common] = np.arange(len(common))
-        row, place = owners(self.lengths), places[self.columns]
-        often, seldom = np.flatnonzero(place >= 0), np.flatnonzero(place < 0)
-        full = np.zeros((len(self.lengths), len(common)), dense.dtype)
-        full[row[often], place[often]] = self.values[often]
-        lengths = np.bincount(row[seldom], minlength=len(full))
-        rest = SparseRows(lengths, self.columns[seldom], self.values[seldom])
-        image = rest.times(dense)
-        image += full @ dense[common]
-        product = rest.transposed(len(dense)).times(image)
-        product[common] = full.T @ image
-        return product
+    def pair_products(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Cells of AᵀA and what to add to them, for these rows, none of which repeats a column."""
+        starts = offsets_of(self.lengths)[:-1]
+        for length in distinct(self.lengths).tolist():
+            firsts = starts[self.lengths == length, None]
+            entries = (firsts + np.argsort(self.columns[firsts + np.arange(length)])).T.copy()
+            columns, values = self.columns[entries], self.values[entries].astype(np.float64)
+            for at, first in enumerate(_first_cell(columns)):
+                yield (first + columns[: at + 1]).ravel(), (values[at] * values[: at + 1]).ravel()
 
     def to_arrow(self, scale: float = 1.0) -> pa.RecordBatch:
         parts = {"terms": self.columns, "values": self.values * np.float32(scale)}
@@ -127,16 +136,88 @@ def _cells(bands: pa.Table) -> list[np.ndarray]:
     return [np.frombuffer(cells, np.float32) for cells in bands["cells"].to_pylist()]
 
 
-def _gram_times(rows: DataFrame, basis: np.ndarray, at_once: int) -> np.ndarray:
-    """AᵀA times ``basis``, for the matrix A of ``rows``: tasks multiply, and Spark adds up."""
-    shared = rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis, np.float32))
+def _strips(cells: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """The ``values`` of ascending ``cells`` as rows of ``_STRIPS``."""
+    packed, strip = np.empty(len(cells), _CELL), cells // _STRIP
+    packed["place"], packed["value"] = cells - strip * _STRIP, values
+    firsts = np.flatnonzero(np.diff(strip, prepend=-1))
+    parts = pa.array([part.tobytes() for part in np.split(packed, firsts)[1:]], pa.binary())
+    return pa.record_batch({"strip": strip[firsts], "cells": parts})
+
+
+def _unpacked(batch: pa.RecordBatch) -> list[tuple[int, np.ndarray]]:
+    return [(row["strip"], np.frombuffer(row["cells"], _CELL)) for row in batch.to_pylist()]
+
+
+def _summed(products: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    cells, values = map(np.concatenate, zip(*products))
+    cells, places = np.unique(cells, return_inverse=True)
+    return _strips(cells, np.bincount(places, values))
+
+
+def _gram(rows: DataFrame, numbers: np.ndarray, at_once: int) -> DataFrame:
+    """The ``_STRIPS`` of AᵀA, for the matrix A of ``rows`` with term i in column ``numbers[i]``."""
+    n_cells, most_listed = _first_cell(len(numbers)), _LISTED_CELLS
+    n_dense = min(n_cells, _DENSE_CELLS)
+
+    def products(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in (b[at : at + at_once] for b in batches for at in range(0, len(b), at_once)):
+            (terms, lengths), (values, _) = flattened(batch["terms"]), flattened(batch["values"])
+            yield from SparseRows(lengths, numbers[terms], values).pair_products()
+
+    def partial_sums(batches: Batches) -> Batches:
+        dense, listed, n_listed = np.zeros(n_dense), [], 0
+        for cells, values in products(batches):
+            if n_dense < n_cells and (rare := cells >= n_dense).any():
+                listed.append((cells[rare], values[rare]))
+                n_listed += np.count_nonzero(rare)
+                cells, values = cells[~rare], values[~rare]
+            np.add.at(dense, cells, values)
+            if n_listed >= most_listed:
+                yield _summed(listed)
+                listed, n_listed = [], 0
+        if listed:
+            yield _summed(listed)
+        for first in range(0, n_dense, most_listed):
+            cells = first + np.flatnonzero(dense[first : first + most_listed] != 0)
+            if len(cells):
+                yield _strips(cells, dense[cells])
+
+    def add_up(batches: Batches) -> Batches:
+        in_order = (part for batch in batches for part in _unpacked(batch))
+        for strip, parts in groupby(in_order, itemgetter(0)):
+            total = np.zeros(_STRIP)
+            for _, part in parts:
+                total += np.bincount(part["place"], part["value"], _STRIP)
+            yield _strips(strip * _STRIP + np.flatnonzero(total), total[total != 0])
+
+    # A strip has parts from every task, so they are streamed and never held as one group.
+    parts = map_batches(rows, partial_sums, _STRIPS).repartition("strip")
+    return map_batches(parts.sortWithinPartitions("strip"), add_up, _STRIPS)
+
+
+def _half(strips: pa.RecordBatch, n_terms: int) -> SparseRows:
+    """The matrix of ``strips`` with its diagonal halved. Its transpose is the other half."""
+    parts = _unpacked(strips.sort_by("strip"))
+    cells = np.concatenate([part["place"].astype(np.int64) + at * _STRIP for at, part in parts])
+    values = np.concatenate([part["value"] for _, part in parts])
+    lengths = np.diff(np.searchsorted(cells, _first_cell(np.arange(n_terms + 1))))
+    row = owners(lengths)
+    columns = cells - _first_cell(row)
+    values[columns == row] /= 2
+    return SparseRows(lengths, columns, values)
+
+
+def _gram_times(gram: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """AᵀA times ``basis``, from the strips in ``gram``: tasks multiply, and Spark adds up."""
+    shared = gram.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis, np.float32))
 
     def partial_product(batches: Batches) -> Batches:
         total = np.zeros(shared.value.shape)
-        for batch in (b[at : at + at_once] for b in batches for at in range(0, len(b), at_once)):
-            terms, lengths = flattened(batch["terms"])
-            part = SparseRows(lengths, terms, flattened(batch["values"])[0])
-            total += part.gram_times(shared.value)
+        for batch in filter(len, batches):
+            half = _half(batch, len(total))
+            total += half.times(shared.value)
+            total += half.transposed(len(total)).times(shared.value)
         if total.any():
             yield _band_rows(total)
 
@@ -145,7 +226,7 @@ def _gram_times(rows: DataFrame, basis: np.ndarray, at_once: int) -> np.ndarray:
         return pa.table(_band_rows(band[None], parts["band"][0].as_py()))
 
     schema = "band bigint, cells binary"
-    bands = map_groups(map_batches(rows, partial_product, schema), "band", add_up, schema)
+    bands = map_groups(map_batches(gram, partial_product, schema), "band", add_up, schema)
     return np.concatenate(_cells(bands.toArrow().sort_by("band"))).reshape(basis.shape)
 
 
@@ -156,18 +237,27 @@ def randomised_svd(
     power_steps: int = 2,
     seed: int = 0,
     at_once: int = 50_000,
+    counts: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The leading singular values of the matrix of ``ROWS``, and its right singular vectors.
 
     This is subspace iteration from a random start (Halko, Martinsson and Tropp, "Finding Structure
     with Randomness", 2011). Only matrices of ``n_terms`` by about ``rank`` leave the executors.
-    A task multiplies at most ``at_once`` rows at a time.
+
+    The rows are read once, at most ``at_once`` at a time in a task, to sum up AᵀA. Every step then
+    multiplies by that table, whose size is bounded by the terms however many rows there are. A row
+    costs the square of its length, which suits passages. ``counts`` of the rows that have each term
+    let tasks sum the commonest pairs before the shuffle; the result doesn't depend on them.
     """
     width = min(rank + OVERSAMPLING, n_terms)
     image = np.random.default_rng(seed).standard_normal((n_terms, width))
-    for _ in range(power_steps + 1):
-        basis = np.linalg.qr(image.astype(np.float64)).Q
-        image = _gram_times(rows, basis, at_once)
+    order = np.arange(n_terms) if counts is None else np.argsort(-counts, kind="stable")
+    numbers = np.argsort(order)
+    with small_batches(rows.sparkSession), brief_scratch(rows.sparkSession) as briefly:
+        gram = briefly(_gram(rows, numbers, at_once))
+        for _ in range(power_steps + 1):
+            basis = np.linalg.qr(image.astype(np.float64)).Q
+            image = _gram_times(gram, basis[order])[numbers]
     squares, rotation = np.linalg.eigh(basis.T @ image)
     leading = np.argsort(-squares)[:rank]
     values = np.sqrt(np.maximum(squares[leading], 0))

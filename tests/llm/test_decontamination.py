@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hiremart.llm import decontamination, drop_leaks, find_leaks
+from hiremart.llm import decontamination, drop_leaks, find_leaks, latent
 from hiremart.llm.decontamination import common_subsequence
 from hiremart.llm.latent import ROWS, randomised_svd
 from tests.comparison import rows_of
@@ -39,6 +39,33 @@ def test_the_distributed_svd_equals_a_dense_one(spark):
     assert np.abs(dense.Vh[:4] @ vectors) == pytest.approx(np.eye(4), abs=0.01)
 
 
+def test_the_svd_reads_each_row_once_however_many_steps_it_takes(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = table(spark, [([n % 7, 7 + n % 5], [1.0, 2.0]) for n in range(50)], ROWS)
+    randomised_svd(rows.mapInArrow(counted, ROWS), 12, rank=2, power_steps=3)
+    assert read.value == 50
+
+
+@pytest.mark.parametrize("dense_cells", [0, 20_000, 10**6])
+def test_pairs_of_rare_terms_count_like_those_of_common_ones(spark, monkeypatch, dense_cells):
+    monkeypatch.setattr(latent, "_DENSE_CELLS", dense_cells)
+    monkeypatch.setattr(latent, "_LISTED_CELLS", 3000)
+    rng = np.random.default_rng(1)
+    matrix = rng.normal(size=(400, 300)) * (rng.random((400, 300)) < rng.random(300) / 8)
+    matrix[:5] = 0
+    terms = [rng.permutation(np.flatnonzero(row)) for row in matrix]
+    rows = table(spark, [(t.tolist(), row[t].tolist()) for t, row in zip(terms, matrix)], ROWS)
+    counts = np.count_nonzero(matrix, axis=0)
+    values, vectors = randomised_svd(rows.repartition(3), 300, rank=300, counts=counts)
+    assert np.abs(vectors * values**2 @ vectors.T - matrix.T @ matrix).max() < 1e-3
+
+
 @pytest.mark.parametrize("options", [{}, {"rank": 64}, {"block_bytes": 12_000}])
 def test_recall_against_brute_force(spark, options):
     rng = random.Random(3)
