@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from hiremart.functions.measures import POSTINGS, Measure
 from hiremart.functions.periods import last_complete_period, period_of, shift_period
 from hiremart.operators.joins import is_small, lookup, sized, with_ids_pushed
-from hiremart.operators.partitions import partitions_for
+from hiremart.operators.partitions import partitions_for, sized_scan
 from hiremart.plans.star import Day, last_complete_periods, latest_posting_date, roll_up, star
-from hiremart.schema import BRIDGES, LINK_KINDS
+from hiremart.schema import BRIDGES, FACT, LINK_KINDS, Table
+from hiremart.sources.snapshots import StoredTable
 from hiremart.sources.warehouse import Warehouse
 
 # A view of a warehouse may hold ``skill_counts`` by month under this name, for reports to share.
@@ -58,6 +59,14 @@ def named_links(wh: Warehouse, kind: str, names: Sequence[str] | None = None) ->
     return lookup(links, labels, label_id, spread_by=["fact_job_id"])
 
 
+def _to_shuffle(wh: Warehouse, table: Table) -> DataFrame:
+    """The rows of ``table``, read by more tasks the more there are, unless they are in buckets."""
+    source = wh.sources[table.name]
+    if isinstance(source, StoredTable) and not source.buckets:
+        return sized_scan(wh.spark, source.read)
+    return wh.table(table)
+
+
 def _once_per(rows: DataFrame, *keys: str) -> DataFrame:
     """One row for each value of ``keys``, found by a sort that a merge join can use as well."""
     copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
@@ -70,7 +79,7 @@ def once_per_name(wh: Warehouse, kind: str) -> DataFrame:
     Repeats are dropped from each side as it streams into the join, so a task holds only the join's
     two sorts, and no table of the links that it has seen.
     """
-    links, labels, label_id = wh.bridge(kind), wh.members(kind), f"{kind}_id"
+    links, labels, label_id = _to_shuffle(wh, BRIDGES[kind]), wh.members(kind), f"{kind}_id"
     partitions = _posting_partitions(wh, kind)
     if is_small(labels):
         # Only ids are shuffled; the names follow by broadcast.
@@ -78,7 +87,7 @@ def once_per_name(wh: Warehouse, kind: str) -> DataFrame:
     else:
         named = lookup(links, labels, label_id, spread_by=["fact_job_id"], partitions=partitions)
         named = _dealt(named, partitions)
-    postings = _once_per(_dealt(wh.fact, partitions), "fact_job_id")
+    postings = _once_per(_dealt(_to_shuffle(wh, FACT), partitions), "fact_job_id")
     return join_by_posting(postings, _once_per(named.drop(label_id), "fact_job_id", f"{kind}_name"))
 
 

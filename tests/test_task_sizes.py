@@ -15,6 +15,7 @@ from hiremart.operators.joins import shuffle_partitions
 from hiremart.plans.links import by_posting, once_per_name
 from hiremart.reports import publish
 from hiremart.reports import sql as reports_sql
+from hiremart.session import settings_held
 from hiremart.sources.snapshots import Draft
 from hiremart.sources.warehouse import Warehouse, open_warehouse
 from tests.comparison import assert_matches_sql, plan_of, sql_rows
@@ -93,6 +94,20 @@ def test_more_links_meet_large_labels_in_more_tasks(cluster_like, awkward, monke
     assert_matches_sql(report, reports_sql.SALARY_BY_SKILL, awkward)
 
 
+def test_more_links_are_read_by_more_tasks(cluster_like, awkward):
+    in_one_task = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "1"}
+    with settings_held(cluster_like, in_one_task):
+        settings = cluster_like.conf.getAll
+        named = once_per_name(open_warehouse(cluster_like, awkward), "skill")
+        assert named.sparkSession is cluster_like and cluster_like.conf.getAll == settings
+        leaves = named._jdf.queryExecution().sparkPlan().collectLeaves()
+        scans = [leaves.apply(at) for at in range(leaves.size())]
+        [links] = [s for s in scans if "bridge_job_skill" in s.relation().inputFiles()[0]]
+        assert links.inputRDD().getNumPartitions() in (NEEDED, NEEDED + 1)
+        report = reports.salary_by_skill(cluster_like, awkward)
+        assert_matches_sql(report, reports_sql.SALARY_BY_SKILL, awkward)
+
+
 @pytest.mark.parametrize("session", ["spark", "cluster_like"])
 def test_repeated_postings_links_and_names_count_once(request, session):
     spark = request.getfixturevalue(session)
